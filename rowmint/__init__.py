@@ -1,0 +1,45 @@
+"""Made-up but realistic tables from JSON specs, generated and delivered by Spark."""
+
+from rowmint.errors import PackError, RowmintError, SpecError, TooFewValuesError
+from rowmint.jobs.export import JobResult, TableSpec, export_table, generate_table, handle_event, parse_spec, run_job
+from rowmint.operators.columns import ColumnSpec, numbered_rows, with_generated
+from rowmint.operators.masking import fill_missing, mask_columns
+from rowmint.operators.shaping import flatten_newlines, inject_nulls, limit_cells
+from rowmint.operators.unique import unique_values
+from rowmint.session import build_session
+from rowmint.sinks.tables import write_by_location, write_table
+from rowmint.sources.catalog import Catalog, read_catalog
+from rowmint.sources.folders import read_folder
+from rowmint.sources.open_catalog import extended, parse_pack, starter_catalog
+
+__all__ = [
+    "Catalog",
+    "ColumnSpec",
+    "JobResult",
+    "PackError",
+    "RowmintError",
+    "SpecError",
+    "TableSpec",
+    "TooFewValuesError",
+    "build_session",
+    "export_table",
+    "extended",
+    "fill_missing",
+    "flatten_newlines",
+    "generate_table",
+    "handle_event",
+    "inject_nulls",
+    "limit_cells",
+    "mask_columns",
+    "numbered_rows",
+    "parse_pack",
+    "parse_spec",
+    "read_catalog",
+    "read_folder",
+    "run_job",
+    "starter_catalog",
+    "unique_values",
+    "with_generated",
+    "write_by_location",
+    "write_table",
+]

@@ -8,13 +8,14 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain
+from itertools import chain
 
 from rowmint.functions.projection import Projection
+from rowmint.functions.sql import lookup
 
 DEFAULT_SEED = 42
 
-_COIN_BITS = 30
+_FRACTION_BITS = 30
 _CHANCE_STEPS = 10**12
 _NULL_CHOICE = -3
 
@@ -60,16 +61,14 @@ class Urn:
     weights: tuple[float, ...]
 
     @cached_property
-    def is_even(self) -> bool:
-        """Whether all items are equally likely."""
-        return len(set(self.weights)) == 1
-
-    @cached_property
-    def alias_table(self) -> tuple[list[int], list[str | int]]:
+    def alias_table(self) -> tuple[list[int], tuple[str | int, ...]]:
         """Walker's alias table, which turns a weighted choice into an even choice and a biased coin.
 
-        Place i has a cut and a pair of items. It gives the first if the coin falls below the cut.
+        Returns a pointer for each even choice, and the outcomes. A pointer is a place among the outcomes plus
+        a fraction, in fixed point. Adding a random fraction to it reaches the next outcome with that chance.
         """
+        if len(set(self.weights)) == 1:
+            return [place << _FRACTION_BITS for place in range(len(self.items))], self.items
         scale = len(self.weights) / sum(self.weights)
         fill = [weight * scale for weight in self.weights]
         others = list(self.items)
@@ -81,23 +80,23 @@ class Urn:
             fill[donor] -= 1 - fill[place]
             if fill[donor] < 1:
                 short.append(tall.pop())
-        cuts = [int(min(level, 1) * 2**_COIN_BITS) for level in fill]
-        return cuts, list(chain.from_iterable(zip(self.items, others)))
+        pointers = [int((2 * place + max(0, 1 - level)) * 2**_FRACTION_BITS) for place, level in enumerate(fill)]
+        return pointers, tuple(chain.from_iterable(zip(self.items, others)))
 
 
 def pick(projection: Projection, urns: Sequence[Urn | None], which: str | int, bits: str) -> str:
     """An item of `urns[which]` by weight, in constant time; NULL where there is no such urn."""
     if isinstance(which, int):
         urns, which = [urns[which]], 0
-    distinct = list(dict.fromkeys(filter(None, urns)))
-    offsets = dict(zip(distinct, accumulate((len(urn.items) for urn in distinct), initial=0)))
-    start = projection.lookup([offsets.get(urn) for urn in urns], which)
-    size = projection.lookup([urn and len(urn.items) for urn in urns], which)
-    place = f"{start} + int(shiftright(({bits} & 4294967295) * {size}, 32))"
-    if all(urn.is_even for urn in distinct):
-        return projection.lookup([item for urn in distinct for item in urn.items], place)
-
-    cuts, pairs = (list(chain.from_iterable(parts)) for parts in zip(*(urn.alias_table for urn in distinct)))
-    place = projection.let(place)
-    coin = f"shiftrightunsigned({bits}, {64 - _COIN_BITS})"
-    return projection.lookup(pairs, f"2 * {place} + int({coin} >= {projection.lookup(cuts, place)})")
+    starts = {}
+    for urn in dict.fromkeys(filter(None, urns)):
+        pointers, outcomes = urn.alias_table
+        all_outcomes, first_outcome = projection.hold(outcomes)
+        shift = first_outcome << _FRACTION_BITS
+        all_pointers, starts[urn] = projection.hold([pointer + shift for pointer in pointers])
+
+    start = lookup([starts.get(urn) for urn in urns], which)
+    size = lookup([urn and len(urn.items) for urn in urns], which)
+    pointer = f"{all_pointers}[{start} + shiftright(({bits} & {2**32 - 1}) * {size}, 32)]"
+    fraction = f"shiftrightunsigned({bits}, {64 - _FRACTION_BITS})"
+    return f"{all_outcomes}[shiftright({pointer} + {fraction}, {_FRACTION_BITS})]"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 
 from rowmint.functions.cell import Cell
 from rowmint.functions.draws import draw
-from rowmint.functions.sql import concat
+from rowmint.functions.sql import concat, lookup
 
 DIGIT_SIGN = {"#": string.digits}
 LETTER_SIGN = {"?": string.ascii_letters}
@@ -40,7 +40,7 @@ def mask_of(default: str, alphabets: Mapping[str, str]) -> Callable[[Cell], str]
 
     def build(cell: Cell) -> str:
         def one_of(alphabet: str) -> Callable[[int | str], str]:
-            return lambda place: cell.projection.lookup(list(alphabet), f"int({cell.below(place, len(alphabet))})")
+            return lambda place: lookup(list(alphabet), f"int({cell.below(place, len(alphabet))})")
 
         return cell.fill_template("text", default, {sign: one_of(alphabet) for sign, alphabet in alphabets.items()})
 

@@ -7,8 +7,7 @@
 
 import csv
 import io
-import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from rowmint.errors import SpecError
@@ -36,12 +35,16 @@ _XML_NAME_START = (
     "A-Z_a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02ff\u0370-\u037d\u037f-\u1fff\u200c-\u200d\u2070-\u218f"
     "\u2c00-\u2fef\u3001-\ud7ff\uf900-\ufdcf\ufdf0-\ufffd\U00010000-\U000effff"
 )
-XML_NAME = f"[{_XML_NAME_START}][-.0-9{_XML_NAME_START}\u00b7\u0300-\u036f\u203f-\u2040]*+"
-XML_FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+_XML_NAME_REST = f"-.0-9{_XML_NAME_START}\u00b7\u0300-\u036f\u203f-\u2040"
+_XML_FORBIDDEN = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+
+# Java tests a class with many ranges slowly, so these patterns first try a simple one that covers most text.
+XML_NAME = rf"(?>\p{{Alpha}}|[{_XML_NAME_START}])(?:\w+|(?![ =>])[{_XML_NAME_REST}])*+"
+_XML_WRITABLE = rf"(?:[ -\ud7ff]+|(?!{_XML_FORBIDDEN})(?s:.))*+"
 
 # A parser would normalise a raw CR in text, and any raw tab or line break in an attribute.
-_XML_TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_XML_ATTRIBUTE_ESCAPES = {**_XML_TEXT_ESCAPES, '"': "&quot;", "\t": "&#9;", "\n": "&#10;"}
+_XML_TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
+_XML_ATTRIBUTE_ESCAPES = {**_XML_TEXT_ESCAPES, "\t": "&#9;", "\n": "&#10;"}
 
 _ASCII_JSON = "map('writeNonAsciiCharacterAsCodePoint', 'true', 'ignoreNullFields', 'false')"
 
@@ -60,9 +63,10 @@ def flattened(value: str) -> str:
 
 def csv_field(value: str, alone: str = "false") -> str:
     """The value as a CSV field. An empty one that is `alone` in its line is quoted, or the line would be lost."""
-    return rf"""CASE
+    needs_quotes = _contains_any(value, ',"\r\n')
+    return f"""CASE
         WHEN {value} IS NULL OR {value} = '' THEN IF({alone}, '""', '')
-        WHEN {value} RLIKE '[,"\r\n]' THEN concat('"', replace({value}, '"', '""'), '"')
+        WHEN {needs_quotes} THEN concat('"', replace({value}, '"', '""'), '"')
         ELSE {value} END"""
 
 
@@ -86,36 +90,53 @@ def ascii_json(value: str) -> str:
 
 def json_string(value: str) -> str:
     r"""The value as a JSON string of printable ASCII with lower-case \u escapes, or as null."""
-    special = literal(r"[^ !#-\[\]-~]")
+    needs_escapes = _contains_any(value, '"\\') + f" OR NOT {matches(value, '(?>[ -~]*)')}"
     escapes_and_runs = literal(r"(?<!^)(?:\\u....|\\.|[^\\]+(?=.))")
     pieces = f"regexp_extract_all({ascii_json(f'array({value})')}, {escapes_and_runs}, 0)"
     lowered = rf"array_join(transform({pieces}, piece -> IF(startswith(piece, '\\u'), lower(piece), piece)), '')"
     return rf"""CASE
         WHEN {value} IS NULL THEN 'null'
-        WHEN {value} RLIKE {special} THEN replace({lowered}, '\u007f', '\\u007f')
+        WHEN {needs_escapes} THEN replace({lowered}, '\u007f', '\\u007f')
         ELSE concat('"', {value}, '"') END"""
 
 
+def is_xml_writable(text: str) -> str:
+    """Whether the text is free of the characters that XML 1.0 forbids."""
+    return matches(text, _XML_WRITABLE)
+
+
 def xml_text(value: str) -> str:
     """The value as the text of an element."""
-    return _replaced(value, _XML_TEXT_ESCAPES)
+    is_plain = matches(value, f"(?>[^{''.join(_XML_TEXT_ESCAPES)}]*)")
+    return f"IF({is_plain}, {value}, {_replaced(value, _XML_TEXT_ESCAPES)})"
+
+
+def has_xml_tag(name: str, clashes: str | bool = False) -> str:
+    """Whether the column name, with underscores for spaces, is a legal tag. One that `clashes` is not used."""
+    return f"({matches(underscored(name), XML_NAME)} AND NOT ({clashes}))"
 
 
-def has_xml_tag(name: str) -> str:
-    """Whether the column name, with underscores for spaces, is a legal tag."""
-    return matches(underscored(name), XML_NAME)
+def tag_clashes(name: str, names: Collection[str]) -> bool:
+    """Whether underscores for its spaces would make a name known in Python equal to another of `names`."""
+    return " " in name and sum(other.replace(" ", "_") == name.replace(" ", "_") for other in names) > 1
 
 
-def xml_tag(name: str) -> str:
+def tag_clashes_sql(name: str, names: str) -> str:
+    """`tag_clashes` as an expression."""
+    equals = f"filter({names}, other -> {underscored('other')} = {underscored(name)})"
+    return f"contains({name}, ' ') AND size({equals}) > 1"
+
+
+def xml_tag(name: str, clashes: str | bool = False) -> str:
     """The tag of a column's elements; `key` if its name cannot be one."""
-    return f"IF({has_xml_tag(name)}, {underscored(name)}, 'key')"
+    return f"IF({has_xml_tag(name, clashes)}, {underscored(name)}, 'key')"
 
 
-def xml_opening(name: str) -> str:
+def xml_opening(name: str, clashes: str | bool) -> str:
     """The start tag of a column's elements, up to the type attribute."""
-    writable = f"regexp_replace({name}, {literal(XML_FORBIDDEN)}, '\\ufffd')"
+    writable = f"regexp_replace({name}, {literal(_XML_FORBIDDEN)}, '\\ufffd')"
     keyed = f"""concat('<key name="', {_replaced(writable, _XML_ATTRIBUTE_ESCAPES)}, '"')"""
-    return f"IF({has_xml_tag(name)}, concat('<', {underscored(name)}), {keyed})"
+    return f"IF({has_xml_tag(name, clashes)}, concat('<', {underscored(name)}), {keyed})"
 
 
 def xml_element(opening: str, tag: str, value: str) -> str:
@@ -124,12 +145,6 @@ def xml_element(opening: str, tag: str, value: str) -> str:
         concat({opening}, ' type="str">', {xml_text(value)}, '</', {tag}, '>'))"""
 
 
-def tag_for(name: str) -> str | None:
-    """The tag for a column name known in Python, or None if its cells stand in `key` elements."""
-    tag = name.replace(" ", "_")
-    return tag if re.fullmatch(XML_NAME, tag) else None
-
-
 def underscored(name: str) -> str:
     """The name as XML spells it, which is also how names are compared across formats."""
     return f"replace({name}, ' ', '_')"
@@ -140,6 +155,10 @@ def all_underscored(names: str) -> str:
     return f"transform({names}, name -> {underscored('name')})"
 
 
+def _contains_any(value: str, characters: str) -> str:
+    return " OR ".join(f"contains({value}, {literal(character)})" for character in characters)
+
+
 def _replaced(value: str, replacements: Mapping[str, str]) -> str:
     for old, new in replacements.items():
         value = f"replace({value}, {literal(old)}, {literal(new)})"

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from rowmint.functions import check_digits, identifiers, moments, prose
 from rowmint.functions.cell import Cell
 from rowmint.functions.draws import element_of
-from rowmint.functions.patterns import kind_forms, pack_value
-from rowmint.functions.sql import is_among, literal, position_in, switch
+from rowmint.functions.patterns import Forms, kind_forms, pack_value
+from rowmint.functions.sql import is_among, literal, lookup, position_in, switch
 from rowmint.sources.catalog import Catalog
 
 # Methods whose values are computed rather than drawn from a pack. A pack that has the kind takes precedence.
@@ -26,11 +26,9 @@ def method_value(cell: Cell, method: str) -> str:
     catalog = cell.catalog
     if not _is_kind(catalog, method):
         return _builder(catalog, method)(cell)
-    kinds = [
-        kind_forms(catalog, locale, method) if isinstance(cell.locale, str) or cell.locale == place else None
-        for place, locale in enumerate(catalog.locales)
-    ]
-    return _with_link_options(cell, pack_value(cell.projection, kinds, cell.locale, cell.seed))
+    if isinstance(cell.locale, int):
+        return _from_packs(cell, [kind_forms(catalog, catalog.locales[cell.locale], method)], 0)
+    return _from_packs(cell, [_forms_if_any(catalog, locale, method) for locale in catalog.locales], cell.locale)
 
 
 def any_method_value(cell: Cell, method_no: str) -> str:
@@ -45,13 +43,8 @@ def any_method_value(cell: Cell, method_no: str) -> str:
         with cell.projection.only_where(is_among(method_no, relatives)):
             branches[number] = _builder(catalog, method)(cell)
 
-    kinds = [
-        None if number in computed else kind_forms(catalog, locale, method)
-        for locale in catalog.locales
-        for number, method in enumerate(methods)
-    ]
-    from_pack = pack_value(cell.projection, kinds, f"{cell.locale} * {len(methods)} + {method_no}", cell.seed)
-    return switch(method_no, branches, _with_link_options(cell, from_pack))
+    kinds = [_forms_if_any(catalog, locale, method) for locale in catalog.locales for method in methods]
+    return switch(method_no, branches, _from_packs(cell, kinds, f"{cell.locale} * {len(methods)} + {method_no}"))
 
 
 def method_number(catalog: Catalog, method: str) -> str:
@@ -65,7 +58,7 @@ def locale_number(catalog: Catalog, locale: str) -> str:
 
 
 def _is_kind(catalog: Catalog, method: str) -> bool:
-    return all(catalog.entries(locale, method) for locale in catalog.locales)
+    return any(catalog.entries(locale, method) for locale in catalog.locales)
 
 
 def _builder(catalog: Catalog, method: str) -> Callable[[Cell], str]:
@@ -73,8 +66,16 @@ def _builder(catalog: Catalog, method: str) -> Callable[[Cell], str]:
     return catalog.methods[method].builder or BUILDERS.get(method, lambda _: undefined)
 
 
-def _with_link_options(cell: Cell, value: str) -> str:
-    """Apply the options that rework a pack value: an email's `domain` and a URL's `schemes`."""
+def _forms_if_any(catalog: Catalog, locale: str, method: str) -> Forms | None:
+    return kind_forms(catalog, locale, method) if catalog.entries(locale, method) else None
+
+
+def _from_packs(cell: Cell, kinds: list[Forms | None], which: int | str) -> str:
+    """A value of `kinds[which]`, reworked by an email's `domain` or a URL's `schemes` if those are given."""
+    value = pack_value(cell.projection, kinds, which, cell.seed)
+    if None in kinds:
+        is_lacking = f"{lookup([kind and 1 for kind in kinds], which)} IS NULL"
+        value = f"IF({is_lacking}, raise_error('a method was asked of a locale that has no entries for it'), {value})"
     if not cell.options:
         return value
     value = cell.projection.let(value)

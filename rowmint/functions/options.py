@@ -8,7 +8,7 @@ import re
 
 from rowmint.errors import SpecError
 from rowmint.functions.moments import DATE_CODES, FIRST_DAY
-from rowmint.functions.sql import is_among, literal, matches, switch
+from rowmint.functions.sql import is_among, literal, matches, switch, unquoted
 from rowmint.sources.catalog import Catalog
 
 PERCENT_TEXT = r"[0-9]+(?:\.[0-9]+)?"
@@ -42,12 +42,12 @@ def option_entries(text: str) -> str:
     types = {"'": "string", '"': "string", "[": "list", "d": "date", "T": "boolean", "F": "boolean", "N": "none"}
     kind = switch("left(entry.source, 1)", {sign: literal(name) for sign, name in types.items()}, "'integer'")
     year, month, day = (f"try_cast(regexp_extract(entry.source, {literal(_DAY)}, {part}) AS INT)" for part in (1, 2, 3))
-    strings = f"transform(regexp_extract_all(entry.source, {literal(_STRING)}, 0), item -> {_unquoted('item')})"
+    strings = f"transform(regexp_extract_all(entry.source, {literal(_STRING)}, 0), item -> {unquoted('item')})"
     return f"""IF({matches(text, _ENTRIES)}, transform({written}, entry -> named_struct(
         'name', entry.name,
         'type', {kind},
         'source', entry.source,
-        'string', IF({kind} = 'string', {_unquoted("entry.source")}, NULL),
+        'string', IF({kind} = 'string', {unquoted("entry.source")}, NULL),
         'strings', IF({kind} = 'list', {strings}, NULL),
         'day', IF({kind} = 'date' AND {year} >= 1 AND {year} <= 9999,
                   date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)), NULL))), NULL)"""
@@ -107,7 +107,3 @@ def checked_percent(percent: float | str | None) -> float:
     if not is_number or not 0 <= float(percent) <= 100:
         raise SpecError(f"null percent {percent!r} is not a number from 0 to 100")
     return float(percent)
-
-
-def _unquoted(quoted: str) -> str:
-    return f"substring({quoted}, 2, length({quoted}) - 2)"

@@ -15,6 +15,7 @@ from functools import lru_cache
 from rowmint.errors import PackError
 from rowmint.functions.draws import Urn, draw, pick
 from rowmint.functions.projection import Projection
+from rowmint.functions.sql import lookup
 from rowmint.sources.catalog import PLACEHOLDER, Catalog, Entries
 
 # What each sign in a pack's pattern may become.
@@ -85,16 +86,15 @@ def pack_value(projection: Projection, kinds: Sequence[Forms | None], which: str
     """A value of `kinds[which]`; empty text where there is no such kind."""
     if isinstance(which, int):
         kinds, which = [kinds[which]], 0
-    numbers = itertools.count()
-    urns = {
-        kind: Urn(tuple(next(numbers) for _ in kind.choices), tuple(form.chance for form in kind.choices))
-        for kind in dict.fromkeys(filter(None, kinds))
-    }
-    forms = [form for kind in urns for form in kind.choices]
+    distinct = list(dict.fromkeys(filter(None, kinds)))
+    # With the longest forms first, the lists for the later slots end early.
+    forms = sorted(dict.fromkeys(form for kind in distinct for form in kind.choices), key=lambda form: -len(form.slots))
+    numbers = {form: number for number, form in enumerate(forms)}
+    urns = {kind: Urn(*zip(*((numbers[form], form.chance) for form in kind.choices))) for kind in distinct}
     if which == 0 and len(forms) == 1:
         form_no = 0
     else:
-        form_no = projection.let(pick(projection, [urns.get(kind) for kind in kinds], which, draw(seed, 0)))
+        form_no = projection.let(f"int({pick(projection, [urns.get(kind) for kind in kinds], which, draw(seed, 0))})")
 
     pieces = ["''"]
     all_texts = itertools.zip_longest(*(form.texts for form in forms))
@@ -103,7 +103,7 @@ def pack_value(projection: Projection, kinds: Sequence[Forms | None], which: str
         words = [slot if isinstance(slot, Urn) else None for slot in slots]
         nested = [slot if isinstance(slot, Forms) else None for slot in slots]
         if any(texts):
-            pieces.append(projection.lookup([text or None for text in texts], form_no))
+            pieces.append(lookup([text or None for text in texts], form_no))
         if any(words):
             pieces.append(pick(projection, words, form_no, draw(seed, place)))
         if any(nested):

@@ -6,22 +6,26 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rowmint.functions.sql import json_literal, literal
 from rowmint.session import keep_generated_code_compilable
 
-MAX_LITERAL_ELEMENTS = 500
-
 _STEP_NAME = re.compile(r"__step_(\d+)_\d+")
 
 
 class Projection:
-    """Gathers what generated expressions depend on, then applies them to a DataFrame without a shuffle."""
+    """Gathers what generated expressions depend on, then applies them to a DataFrame without a shuffle.
+
+    Vocabularies share one array of strings and one of numbers, which reach the plan as session variables.
+    However many expressions index them, a task gets each array once, as one block of bytes. Literals would be
+    copied for every use and printed with every plan.
+    """
 
     def __init__(self) -> None:
-        self._view = f"lookups_{uuid.uuid4().hex}"
-        self._arrays: dict[tuple, str] = {}
+        suffix = uuid.uuid4().hex
+        self._strings, self._numbers = f"strings_{suffix}", f"numbers_{suffix}"
+        self._arrays: dict[str, list] = {self._strings: [], self._numbers: []}
+        self._starts: dict[tuple, int] = {}
         self._layers: dict[int, dict[str, str]] = {}
         self._condition: str | None = None
 
@@ -42,30 +46,36 @@ class Projection:
         finally:
             self._condition = None
 
-    def lookup(self, values: Sequence[str | int | None], index: str | int) -> str:
-        """`values[index]` for constant strings or integers; NULL for a NULL index.
-
-        A long array becomes a scalar subquery on a one-row table. Unlike a literal, that is neither printed
-        with every plan nor serialised element by element.
-        """
-        if isinstance(index, int):
-            return literal(values[index])
-        if len(values) > MAX_LITERAL_ELEMENTS:
-            name = self._arrays.setdefault(tuple(values), f"array_{len(self._arrays)}")
-            return f"get((SELECT {name} FROM {self._view}), {index})"
-        element = "STRING" if any(isinstance(value, str) for value in values) else "INT"
-        return f"get({json_literal(values, f'ARRAY<{element}>')}, {index})"
+    def hold(self, values: Sequence[str] | Sequence[int]) -> tuple[str, int]:
+        """Keep constant strings or numbers. Returns the array that holds them and where in it they start."""
+        values = tuple(values)
+        array = self._strings if isinstance(values[0], str) else self._numbers
+        if values not in self._starts:
+            self._starts[values] = len(self._arrays[array])
+            self._arrays[array] += values
+        return array, self._starts[values]
 
     def select(self, rows: DataFrame, *items: str) -> DataFrame:
         """Like `rows.selectExpr(*items)`, for items built with this projection."""
-        spark = rows.sparkSession
-        keep_generated_code_compilable(spark)
-        if self._arrays:
-            one_row = {name: [values] for values, name in self._arrays.items()}
-            spark.createDataFrame(pa.table(one_row)).createTempView(self._view)
-        try:
+        keep_generated_code_compilable(rows.sparkSession)
+        with self._declared(rows.sparkSession):
             for _, layer in sorted(self._layers.items()):
                 rows = rows.selectExpr("*", *(f"{expression} AS {name}" for expression, name in layer.items()))
             return rows.selectExpr(*items)
+
+    @contextmanager
+    def _declared(self, spark: SparkSession) -> Iterator[None]:
+        """The arrays as session variables. A plan keeps their values, so they can go once it is analysed."""
+        if not self._starts:
+            yield
+            return
+        schema = pa.schema({self._strings: pa.list_(pa.string()), self._numbers: pa.list_(pa.int64())})
+        one_row = spark.createDataFrame(pa.Table.from_pylist([self._arrays], schema))
+        try:
+            spark.sql(f"DECLARE {self._strings} ARRAY<STRING>")
+            spark.sql(f"DECLARE {self._numbers} ARRAY<BIGINT>")
+            spark.sql(f"SET VAR ({self._strings}, {self._numbers}) = (SELECT * FROM {{one_row}})", one_row=one_row)
+            yield
         finally:
-            spark.catalog.dropTempView(self._view)
+            for name in self._arrays:
+                spark.sql(f"DROP TEMPORARY VARIABLE IF EXISTS {name}")

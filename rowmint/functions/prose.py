@@ -1,5 +1,6 @@
 """Filler sentences, paragraphs and texts from the words of the cell's locale."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import lru_cache
 
@@ -13,42 +14,47 @@ SENTENCES_PER_PARAGRAPH = range(2, 5)
 MAX_TEXT_LENGTH = 200
 
 
-def sentence(cell: Cell, number: int = 0) -> str:
+def sentence(cell: Cell, number: int | str = 0) -> str:
     """Four to eight words with a capital and a full stop. `number` tells a cell's sentences apart."""
     words = [cell.catalog.entries(locale, "word") for locale in cell.catalog.locales]
     if any(entries is None or entries.are_patterns for entries in words):
         raise PackError("filler text needs words of kind 'word'")
-    by_place = [list(map(_capitalised, words))] + [words] * (WORDS_PER_SENTENCE[-1] - 1)
-    first_choice = number * WORDS_PER_SENTENCE.stop
-    picks = [
-        pick(cell.projection, urns, cell.locale, cell.bits(first_choice + place))
-        for place, urns in enumerate(by_place, start=1)
-    ]
-    return cell.projection.let(f"concat({_join_some(cell, first_choice, picks, WORDS_PER_SENTENCE)}, '.')")
+
+    def choice(place: int | str) -> str:
+        return f"{number} * {WORDS_PER_SENTENCE.stop} + {place}"
+
+    def word(urns: list[Entries], place: int | str) -> str:
+        return pick(cell.projection, urns, cell.locale, cell.bits(choice(place)))
+
+    further = range(WORDS_PER_SENTENCE.start - 1, WORDS_PER_SENTENCE.stop - 1)
+    rest = _join_some(cell, choice(further.stop), further, "word_no", lambda place: word(words, place))
+    return f"concat({word(list(map(_capitalised, words)), 0)}, ' ', {rest}, '.')"
 
 
 def paragraph(cell: Cell) -> str:
     """Two to four sentences."""
-    return _join_some(cell, -1, _sentences(cell), SENTENCES_PER_PARAGRAPH)
+    return _join_some(cell, -1, SENTENCES_PER_PARAGRAPH, "sentence_no", lambda number: sentence(cell, number))
 
 
 def text(cell: Cell) -> str:
-    """Up to four whole sentences, as many as fit into 200 characters."""
-    start = cell.projection.let(f"left(concat_ws(' ', {', '.join(_sentences(cell))}), {MAX_TEXT_LENGTH})")
+    """As many of a paragraph's sentences as fit into 200 characters."""
+    start = cell.projection.let(f"left({paragraph(cell)}, {MAX_TEXT_LENGTH})")
     whole_sentences = f"left({start}, length({start}) - length(substring_index({start}, '.', -1)))"
     shortened_first = f"concat(rtrim(left({start}, {MAX_TEXT_LENGTH - 1})), '.')"
     return f"IF(contains({start}, '.'), {whole_sentences}, {shortened_first})"
 
 
-def _sentences(cell: Cell) -> list[str]:
-    return [sentence(cell, number) for number in range(SENTENCES_PER_PARAGRAPH[-1])]
-
+def _join_some(cell: Cell, choice: int | str, counts: range, counter: str, part: Callable[[int | str], str]) -> str:
+    """Parts 1 to n joined by spaces, n being drawn evenly from `counts`.
 
-def _join_some(cell: Cell, choice: int, parts: list[str], counts: range) -> str:
-    """The first n parts joined by spaces, n being drawn evenly from `counts`."""
-    extra = cell.projection.let(cell.below(choice, len(counts)))
-    optional = (f"IF({extra} > {skipped}, {part}, NULL)" for skipped, part in enumerate(parts[counts.start :]))
-    return f"concat_ws(' ', {', '.join([*parts[: counts.start], *optional])})"
+    For a column of text the loop is unrolled, which runs faster. Where rows have their own locale and perhaps
+    another method, it stays a loop, which keeps their shared expression small.
+    """
+    count = f"int({counts.start} + {cell.below(choice, len(counts))})"
+    if isinstance(cell.locale, str):
+        return f"array_join(transform(sequence(1, {count}), {counter} -> {part(counter)}), ' ')"
+    parts = (part(at) if at <= counts.start else f"IF({count} >= {at}, {part(at)}, NULL)" for at in range(1, counts.stop))
+    return f"concat_ws(' ', {', '.join(parts)})"
 
 
 @lru_cache(maxsize=64)

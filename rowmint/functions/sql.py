@@ -2,7 +2,7 @@
 
 import datetime
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 # The dollar sign is escaped because Spark substitutes ${...} before it parses a statement.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -26,6 +26,15 @@ def json_literal(value: object, data_type: str) -> str:
     return f"from_json({literal(json.dumps(value, ensure_ascii=False, default=str))}, '{data_type}')"
 
 
+def lookup(values: Sequence[str | int | None], index: str | int) -> str:
+    """`values[index]` for a short list of constants; NULL for a NULL index."""
+    if isinstance(index, int):
+        return literal(values[index])
+    last = max(place for place, value in enumerate(values) if value is not None)
+    element = "STRING" if isinstance(values[last], str) else "BIGINT"
+    return f"get({json_literal(values[: last + 1], f'ARRAY<{element}>')}, {index})"
+
+
 def identifier(name: str) -> str:
     """A column name quoted so that dots, spaces and backticks are plain characters."""
     return "`" + name.replace("`", "``") + "`"
@@ -72,6 +81,11 @@ def matches(subject: str, regex: str) -> str:
     return f"({subject} RLIKE {whole})"
 
 
+def unquoted(quoted: str) -> str:
+    """The text between its first and last character."""
+    return f"substring({quoted}, 2, length({quoted}) - 2)"
+
+
 def evaluated_once(**columns: str) -> str:
     """A select item that adds `columns` and keeps later filters from evaluating them again.
 

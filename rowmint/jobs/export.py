@@ -1,6 +1,7 @@
 """The main job: one spec file in, its table delivered to a folder."""
 
 import secrets
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JError
@@ -12,6 +13,7 @@ from rowmint.errors import RowmintError, SpecError
 from rowmint.functions.budget import MAX_CELLS, granted_rows
 from rowmint.functions.draws import DEFAULT_SEED, column_salt
 from rowmint.functions.layouts import DEFAULT_FORMAT, NO_FRAME, checked_format
+from rowmint.functions.locations import REMOTE_PREFIX
 from rowmint.functions.options import OPTIONS_TYPE, checked_percent
 from rowmint.functions.sql import json_literal, literal
 from rowmint.operators.cells import generate_file_pieces
@@ -50,7 +52,7 @@ class JobResult:
     """Status 200 with what was delivered, or 500 with the error. The same seed repeats the same rows."""
 
     status: int
-    seed: int
+    seed: int | None = None
     rows: int = 0
     files: int = 0
     error: str | None = None
@@ -143,6 +145,14 @@ def run_job(
     return JobResult(STATUS_SUCCESS, seed, delivery.rows, delivery.files)
 
 
+def handle_event(spark: SparkSession, event: Mapping[str, object], catalog: Catalog) -> JobResult:
+    """Serve one hosted call. Its `config_file` and `output_loc` must both be in the object store."""
+    locations = [event.get("config_file"), event.get("output_loc")]
+    if not all(isinstance(location, str) and location.startswith(REMOTE_PREFIX) for location in locations):
+        return JobResult(STATUS_FAILURE, error=f"config_file and output_loc must both start with {REMOTE_PREFIX}")
+    return run_job(spark, *locations, catalog=catalog, compat=True)
+
+
 def _file_descriptions(spark: SparkSession, spec: TableSpec, catalog: Catalog, seed: int, count: int) -> DataFrame:
     """The table as up to `count` files of consecutive rows, each in a partition of its own."""
     catalog.check_locale(spec.locale)

@@ -43,8 +43,9 @@ def export_resumably(
     spark = table.sparkSession
     folder, layout = storage.qualified(spark, folder), checked_format(output_format)
     read_options(spark, columns, catalog)
-    rows = table.count()
-    asked = {"key": key, "rows": rows, "seed": seed, "format": layout, "columns": [list(astuple(c)) for c in columns]}
+    rows, checksum = table.selectExpr("count(*)", f"bit_xor(xxhash64({identifier(key)}))").first()
+    definitions = [list(astuple(column)) for column in columns]
+    asked = {"key": key, "rows": rows, "checksum": checksum, "seed": seed, "format": layout, "columns": definitions}
     first_plan = {
         "name": str(uuid.uuid4()),
         "files": max(MIN_FILES, tasks_for_cells(spark, rows * (len(columns) + 1))),

@@ -58,10 +58,11 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
         return switch("format_no", {0: csv, 1: json}, xml)
 
     head = by_format(layouts.csv_line("columns.column_name"), literal(JSON_FRAME.head), literal(XML_FRAME.head))
+    clashes = layouts.tag_clashes_sql("c.column_name", "columns.column_name")
     before = by_format(
         "IF(place = 0, '', ',')",
         f"concat(IF(place = 0, '{{', ', '), {layouts.json_string('c.column_name')}, ': ')",
-        f"concat(IF(place = 0, '<item>', ''), {layouts.xml_opening('c.column_name')})",
+        f"concat(IF(place = 0, '<item>', ''), {layouts.xml_opening('c.column_name', clashes)})",
     )
     prepared = f"""transform(columns, (c, place) -> named_struct({shaping}
         'column_seed', c.column_seed,
@@ -69,7 +70,7 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
         'opens_row', place = 0,
         'closes_row', place = size(columns) - 1,
         'before', {before},
-        'tag', {by_format("NULL", "NULL", layouts.xml_tag("c.column_name"))}))"""
+        'tag', {by_format("NULL", "NULL", layouts.xml_tag("c.column_name", clashes))}))"""
     # A file's path and head ride only on its first cell, so that the other cells stay a few bytes wide.
     cells = (
         files.where("first_row <= last_row")

@@ -18,13 +18,7 @@ def render_records(
     With `path_is_last`, the last column is no cell but tells where the row belongs.
     """
     layout = layouts.checked_format(output_format)
-    names = table.columns[:-1] if path_is_last else table.columns
-    if not names or len(set(names)) < len(names):
-        raise SpecError(f"a file needs distinct column names, not {names}")
-
-    # Column names are free text and may differ only in case, so cells are addressed by place.
-    places = [f"c{place}" for place in range(len(table.columns))]
-    cells = {name: f"string({place})" for name, place in zip(names, places)}
+    placed, cells = by_place(table, table.columns[:-1] if path_is_last else table.columns)
     if layout == "csv":
         text, frame = _csv_record(cells, multiline)
     elif layout == "json":
@@ -32,8 +26,19 @@ def render_records(
         text, frame = layouts.ascii_json(f"named_struct({fields})"), JSON_FRAME
     else:
         text, frame = _xml_record(cells), XML_FRAME
-    path = places[-1] if path_is_last else "''"
-    return table.toDF(*places).selectExpr(f"{path} AS path", f"{text} AS text", "1 AS rows"), frame
+    path = placed.columns[-1] if path_is_last else "''"
+    return placed.selectExpr(f"{path} AS path", f"{text} AS text", "1 AS rows"), frame
+
+
+def by_place(table: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The table with numbered columns, and each of its leading `names` with an expression for that cell's text.
+
+    Column names are free text and may differ only in case, which Spark could not tell apart.
+    """
+    if not names or len(set(names)) < len(names):
+        raise SpecError(f"a file needs distinct column names, not {names}")
+    places = [f"c{place}" for place in range(len(table.columns))]
+    return table.toDF(*places), {name: f"string({place})" for name, place in zip(names, places)}
 
 
 def has_xml_forbidden(columns: Iterable[str]) -> str:
@@ -42,7 +47,8 @@ def has_xml_forbidden(columns: Iterable[str]) -> str:
 
 
 def _any_forbidden(cells: Iterable[str]) -> str:
-    return f"(concat_ws('', {', '.join(cells)}) RLIKE {literal(layouts.XML_FORBIDDEN)})"
+    all_text = f"concat_ws('', {', '.join(cells)})"
+    return f"(NOT {layouts.is_xml_writable(all_text)})"
 
 
 def _csv_record(cells: dict[str, str], multiline: bool) -> tuple[str, Frame]:
@@ -54,9 +60,9 @@ def _csv_record(cells: dict[str, str], multiline: bool) -> tuple[str, Frame]:
 
 
 def _xml_record(cells: dict[str, str]) -> str:
-    elements = (
-        layouts.xml_element(layouts.xml_opening(literal(name)), layouts.xml_tag(literal(name)), cell)
-        for name, cell in cells.items()
-    )
+    elements = []
+    for name, cell in cells.items():
+        naming = (literal(name), layouts.tag_clashes(name, cells))
+        elements.append(layouts.xml_element(layouts.xml_opening(*naming), layouts.xml_tag(*naming), cell))
     item = concat([literal("<item>"), *elements, literal("</item>")])
     return f"IF({_any_forbidden(cells.values())}, raise_error('a cell holds a character that XML forbids'), {item})"

@@ -12,15 +12,16 @@ from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rowmint import storage
-from rowmint.functions.layouts import DEFAULT_FORMAT
+from rowmint.functions.layouts import CRLF, DEFAULT_FORMAT, checked_format, flattened
 from rowmint.functions.locations import folder_of
 from rowmint.functions.sql import identifier, literal
 from rowmint.session import core_count
 from rowmint.sinks.documents import publish, stage_files
-from rowmint.sinks.records import render_records
+from rowmint.sinks.records import by_place, render_records
 from rowmint.sinks.stores import Ledger
 
 # A JSON array or XML document is read by one task, so files are closed at about this size.
@@ -28,6 +29,16 @@ MAX_FILE_BYTES = 128 * 2**20
 
 RECEIPT_SCHEMA = "staged STRING, target STRING, rows BIGINT, run_id STRING"
 
+# The comment sign is set to one that no field starts with, because the writer quotes fields that do.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": CRLF,
+    "comment": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class Delivery(NamedTuple):
     """What one run added. Its files are named `<UUID>.<format>`, and all those UUIDs start with `run_id`."""
@@ -59,9 +70,12 @@ def write_table(
     unless it is `multiline`, with quoted line breaks and LF line ends. XML fails on characters that it cannot
     hold; `has_xml_forbidden` finds such rows beforehand.
     """
-    records, frame = render_records(table.coalesce(1) if single_file else table, output_format, multiline=multiline)
+    spark, table = table.sparkSession, table.coalesce(1) if single_file else table
+    if checked_format(output_format) == "csv" and not multiline and all(map(_is_plain_heading, table.columns)):
+        return _write_csv(table, folder, output_format)
+
+    records, frame = render_records(table, output_format, multiline=multiline)
     stage = partial(stage_files, records, frame=frame, max_bytes=math.inf if single_file else MAX_FILE_BYTES)
-    spark = table.sparkSession
     delivery = deliver(spark, stage, folder, output_format)
     if delivery.files:
         return delivery
@@ -113,3 +127,22 @@ def deliver(
     totals = published.selectExpr(f"coalesce(max(run_id), '{run_id}')", "count(*)", "coalesce(sum(rows), 0)").first()
     storage.discard(staging)
     return Delivery(*totals)
+
+
+def _is_plain_heading(name: str) -> bool:
+    return name.splitlines() == [name]
+
+
+def _write_csv(table: DataFrame, folder: str, extension: str) -> Delivery:
+    """Spark's own writer can spell the csv layout, so these rows never leave the JVM."""
+    spark, written = table.sparkSession, Observation()
+    placed, cells = by_place(table, table.columns)
+    rows = placed.observe(written, F.expr("count(*) AS rows")).selectExpr(*map(flattened, cells.values())).toDF(*cells)
+    empty = '""' if len(cells) == 1 else ""
+
+    def stage(staging: str) -> DataFrame:
+        rows.write.options(**_CSV_OPTIONS, nullValue=empty, emptyValue=empty).csv(f"{staging}/csv")
+        files = spark.read.format("binaryFile").load(storage.unglobbed(f"{staging}/csv"))
+        return files.selectExpr("'' AS folder", "path AS staged", "0L AS rows")
+
+    return deliver(spark, stage, folder, extension)._replace(rows=written.get.get("rows", 0))

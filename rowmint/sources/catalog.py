@@ -81,12 +81,10 @@ class Catalog:
 
 def catalog_from_tables(methods: DataFrame, words: DataFrame, formats: DataFrame) -> Catalog:
     """Load a catalog from tables shaped like method_catalog, locale_words and locale_formats."""
-    entries = words.selectExpr("locale", "kind", "false AS is_pattern", "word AS text", "weight").union(
-        formats.selectExpr("locale", "kind", "true", "pattern", "weight")
-    )
     grouped = defaultdict(dict)
-    for locale, kind, is_pattern, text, weight in sorted(_bounded_rows(entries)):
-        grouped[locale, kind, is_pattern][text] = weight
+    for table, column in ((words, "word"), (formats, "pattern")):
+        for locale, kind, text, weight in sorted(_bounded_rows(table.selectExpr("locale", "kind", column, "weight"))):
+            grouped[locale, kind, column == "pattern"][text] = weight
     return Catalog(
         methods=_methods_by_name(methods),
         packs={(locale, kind): Entries.of(texts, is_pattern) for (locale, kind, is_pattern), texts in grouped.items()},
@@ -122,4 +120,4 @@ def _bounded_rows(table: DataFrame) -> list[tuple]:
     fetched = table.limit(MAX_PACK_ROWS + 1).toArrow()
     if fetched.num_rows > MAX_PACK_ROWS:
         raise PackError(f"the packs have more than {MAX_PACK_ROWS} rows")
-    return list(zip(*(column.to_pylist() for column in fetched.columns)))
+    return list(zip(*(column.to_numpy().tolist() for column in fetched.columns)))

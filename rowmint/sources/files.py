@@ -2,50 +2,14 @@
 
 Every file has its own columns, so Spark's readers, which need one schema, do not apply. They would also mend
 or skip damage that has to be reported. Each layout is checked and taken apart by expressions instead, a file
-at a time and without a shuffle. All repetitions in the patterns are possessive, so their time is linear and
-their stack use constant, however long a file is.
+at a time and without a shuffle.
 """
 
 from pyspark.sql import DataFrame
 
-from rowmint.functions.layouts import FORMATS, XML_FORBIDDEN, XML_NAME
-from rowmint.functions.sql import evaluated_once, literal, matches, switch
-
-_CSV_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
-_CSV_NEXT_FIELD = rf"\G({_CSV_FIELD})(?:,|\r\n)"
-
-_SPACE = r"[ \t\r\n]"
-_GAP = f"{_SPACE}*+"
-
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_JSON_MEMBER = f"{_JSON_STRING}{_GAP}:{_GAP}(?:{_JSON_STRING}|null){_GAP}"
-_JSON_OBJECT = rf"\{{{_GAP}(?:{_JSON_MEMBER}(?:,{_GAP}{_JSON_MEMBER})*+)?+\}}{_GAP}"
-_JSON_FILE = rf"{_GAP}\[{_GAP}(?:{_JSON_OBJECT}(?:,{_GAP}{_JSON_OBJECT})*+)?+\]{_GAP}"
-
-# The five entities that XML predefines. The ampersand comes last, so that nothing is decoded twice.
-_XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
-_XML_CHARACTER_NUMBER = "&#(?:[0-9]++|x[0-9a-fA-F]++);"
-_XML_ESCAPE = f"{'|'.join(_XML_ENTITIES)}|{_XML_CHARACTER_NUMBER}"
-_XML_COMMENT = "<!--(?:[^-]++|-(?!-))*+-->"
-_XML_CDATA = r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
-_XML_GAP = f"(?:{_SPACE}++|{_XML_COMMENT})*+"
-_XML_TEXT = rf"(?:[^<&\]]++|\](?!\]>)|{_XML_ESCAPE}|{_XML_CDATA}|{_XML_COMMENT})*+"
-_XML_QUOTED = f"""(?:"(?:[^"<&]++|{_XML_ESCAPE})*+"|'(?:[^'<&]++|{_XML_ESCAPE})*+')"""
-_XML_EQUALS = f"{_GAP}={_GAP}"
-_XML_OTHER_ATTRIBUTES = f"(?:{_SPACE}++(?!type{_XML_EQUALS}){XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*+"
-_XML_TYPE = f"""{_SPACE}++type{_XML_EQUALS}(?:"(?:str|null)"|'(?:str|null)')"""
-_XML_CELL = (
-    f"<(?<tag>{XML_NAME}){_XML_OTHER_ATTRIBUTES}{_XML_TYPE}{_XML_OTHER_ATTRIBUTES}{_GAP}"
-    rf"(?:/>|>(?<text>{_XML_TEXT})</\k<tag>{_GAP}>)"
-)
-_XML_ANY_ATTRIBUTES = f"(?:{_SPACE}++{XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*+{_GAP}"
-_XML_ITEM = f"<item{_XML_ANY_ATTRIBUTES}(?:/>|>{_XML_GAP}(?:{_XML_CELL}{_XML_GAP})*+</item{_GAP}>)"
-_XML_PROLOG = rf"\ufeff?+(?:<\?xml{_SPACE}[^?]*+\?>)?+{_XML_GAP}<root{_XML_ANY_ATTRIBUTES}"
-_XML_FILE = f"{_XML_PROLOG}(?:/>|>{_XML_GAP}(?:{_XML_ITEM}{_XML_GAP})*+</root{_GAP}>){_XML_GAP}"
-_XML_NEXT_ITEM = rf"\G(?:{_XML_PROLOG}>)?+{_XML_GAP}({_XML_ITEM})"
-_XML_NEXT_CELL = rf"\G(?:\A<item{_XML_ANY_ATTRIBUTES}/?>)?+{_XML_GAP}({_XML_CELL})"
-_XML_KEY_NAME = rf"\A<key(?:{_SPACE}++{XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*?{_SPACE}++name{_XML_EQUALS}({_XML_QUOTED})"
-_XML_NULL_CELL = rf"\A<{XML_NAME}{_XML_OTHER_ATTRIBUTES}{_SPACE}++type{_XML_EQUALS}.null"
+from rowmint.functions import decoding
+from rowmint.functions.layouts import FORMATS
+from rowmint.functions.sql import evaluated_once, literal, switch
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -60,40 +24,36 @@ def parse_files(files: DataFrame) -> DataFrame:
     Cells are only decoded if the query goes on to use them.
     """
     ending = literal(rf"\.({'|'.join(FORMATS)})\z")
-    header = f"regexp_extract_all(concat(substring_index(content, '\\r\\n', 1), ','), {literal(_CSV_NEXT_FIELD)})"
-    objects = "from_json(content, 'ARRAY<MAP<STRING, STRING>>')"
-    items = f"""transform(regexp_extract_all(content, {literal(_XML_NEXT_ITEM)}),
-        item -> regexp_extract_all(item, {literal(_XML_NEXT_CELL)}))"""
+    header_end = r"instr(content, '\n')"
 
     def by_format(**branches: str) -> str:
         return switch("file_format", branches)
 
     split = files.selectExpr("*", f"nullif(regexp_extract(lower(file_name), {ending}), '') AS file_format").selectExpr(
         "*",
-        f"IF(file_format = 'csv', {header}, NULL) AS __header",
-        f"IF(file_format = 'json' AND {matches('content', _JSON_FILE)}, {objects}, NULL) AS __objects",
-        f"IF(file_format = 'xml' AND {_is_xml_file('content')}, {items}, NULL) AS __items",
+        f"{by_format(csv=decoding.csv_values(f'left(content, {header_end})'))} AS __header",
+        f"{by_format(json=decoding.json_objects('content'))} AS __objects",
+        f"{by_format(xml=decoding.xml_items('content'))} AS __items",
     )
     row_count = by_format(
-        csv="octet_length(content) - octet_length(replace(content, '\\n', '')) - 1",
+        csv=r"octet_length(content) - octet_length(replace(content, '\n', '')) - 1",
         json="size(__objects)",
         xml="size(__items)",
     )
     first_names = by_format(
-        csv=f"transform(__header, field -> coalesce({_csv_value('field')}, ''))",
+        csv="transform(__header, name -> coalesce(name, ''))",
         json="map_keys(get(__objects, 0))",
-        xml=_xml_names("get(__items, 0)"),
+        xml=decoding.xml_names("get(__items, 0)"),
     )
     is_regular = by_format(
-        csv=_is_csv_file("content", "size(__header)"),
+        csv=decoding.is_csv_file("content", "size(__header)"),
         json="forall(__objects, object -> map_keys(object) = __names)",
-        xml=f"forall(__items, item -> {_xml_names('item')} = __names)",
+        xml=f"forall(__items, item -> {decoding.xml_names('item')} = __names)",
     )
-    fields = f"regexp_extract_all(substring(content, instr(content, '\\n') + 1), {literal(_CSV_NEXT_FIELD)})"
     cells = by_format(
-        csv=f"transform({fields}, field -> {_csv_value('field')})",
+        csv=decoding.csv_values(f"substring(content, {header_end} + 1)"),
         json="flatten(transform(__objects, object -> map_values(object)))",
-        xml=f"transform(flatten(__items), element -> {_xml_value('element')})",
+        xml=decoding.xml_values("flatten(__items)"),
     )
     intact = f"coalesce({is_regular} AND (__rows = 0 OR size(array_distinct(__names)) = size(__names)), false)"
     return (
@@ -153,62 +113,3 @@ def filled_cells(columns: DataFrame, *kept: str) -> DataFrame:
 
 def _decoded(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (cells)", evaluated_once(__cells="cells"))
-
-
-def _is_csv_file(content: str, width: str) -> str:
-    before, after = literal(rf"\A(?:{_CSV_FIELD}(?:,{_CSV_FIELD}){{"), literal(r"}+\r\n)++\z")
-    return f"{content} RLIKE concat({before}, string(greatest({width} - 1, 0)), {after})"
-
-
-def _csv_value(field: str) -> str:
-    return f"""CASE
-        WHEN {field} = '' OR {field} = '""' THEN NULL
-        WHEN startswith({field}, '"') THEN replace({_inner(field)}, '""', '"')
-        ELSE {field} END"""
-
-
-def _is_xml_file(content: str) -> str:
-    numbers = f"regexp_extract_all({content}, {literal(f'{_XML_CDATA}|{_XML_COMMENT}|({_XML_CHARACTER_NUMBER})')})"
-    return f"""{matches(content, _XML_FILE)} AND {content} NOT RLIKE {literal(XML_FORBIDDEN)}
-        AND (NOT contains({content}, '&#') OR forall(
-            transform(array_remove({numbers}, ''), number -> {_code_point("number")}),
-            code -> code IN (9, 10, 13) OR code >= 32 AND code < 55296
-                OR code >= 57344 AND code < 65534 OR code >= 65536 AND code < 1114112))"""
-
-
-def _code_point(number: str) -> str:
-    """The code point that an escape such as &#233; or &#xE9; names; NULL if it is far too large."""
-    digits = f"regexp_extract({number}, '^&#x?0*([0-9a-fA-F]{{1,7}});')"
-    return f"try_cast(conv({digits}, IF(startswith({number}, '&#x'), 16, 10), 10) AS INT)"
-
-
-def _xml_decoded(text: str) -> str:
-    """The characters that XML text stands for, given that its line ends are already normalised."""
-    pieces = literal(f"{_XML_ESCAPE}|{_XML_CDATA}|{_XML_COMMENT}|[^<&]++")
-    entities = {entity: literal(character) for entity, character in _XML_ENTITIES.items()}
-    return f"""array_join(transform(regexp_extract_all({text}, {pieces}, 0), piece -> CASE
-        WHEN startswith(piece, '&#') THEN decode(unhex(concat('0000FEFF', lpad(hex({_code_point("piece")}), 8, '0'))), 'UTF-32')
-        WHEN startswith(piece, '<![') THEN substring(piece, 10, length(piece) - 12)
-        WHEN startswith(piece, '<!--') THEN ''
-        ELSE {switch("piece", entities, "piece")} END), '')"""
-
-
-def _xml_names(elements: str) -> str:
-    quoted = f"regexp_extract(element, {literal(_XML_KEY_NAME)})"
-    spaced = f"regexp_replace({_inner(quoted)}, {literal(rf'\r\n|{_SPACE}')}, ' ')"
-    tag = literal(r"\A<([^ \t\r\n]++)")
-    return f"""transform({elements}, element ->
-        IF(startswith(element, '<key') AND {quoted} != '', {_xml_decoded(spaced)}, regexp_extract(element, {tag})))"""
-
-
-def _xml_value(element: str) -> str:
-    plain = literal(r'\A<[^ ]++ type="str">([^<&\r]*+)</')
-    text = f"regexp_replace(regexp_extract({element}, {literal(_XML_CELL)}, 2), {literal(r'\r\n?')}, '\\n')"
-    return f"""CASE
-        WHEN {element} RLIKE {plain} THEN regexp_extract({element}, {plain})
-        WHEN {element} RLIKE {literal(_XML_NULL_CELL)} THEN NULL
-        ELSE {_xml_decoded(text)} END"""
-
-
-def _inner(quoted: str) -> str:
-    return f"substring({quoted}, 2, length({quoted}) - 2)"

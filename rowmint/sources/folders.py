@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowmint import storage
-from rowmint.errors import SpecError
-from rowmint.functions.layouts import checked_format, tag_for
+from rowmint.functions.decoding import xml_decoded
+from rowmint.functions.layouts import checked_format, tag_clashes, xml_opening
 from rowmint.functions.locations import location_of
+from rowmint.functions.sql import literal
 
-_XML_CELL = StructType([StructField("_type", StringType()), StructField("_VALUE", StringType())])
+_FILE_PATH = "_metadata.file_path"
 
 
 def read_folder(
@@ -21,32 +22,26 @@ def read_folder(
     multiline: bool = False,
     with_path: bool = False,
 ) -> DataFrame:
-    """The rows of the files of one format in a folder and its subfolders, as the string `columns`.
+    """The rows of the files of one format in a folder and its subfolders, under the string `columns` declared.
 
     With `run_id`, only the files of that delivery are read. `with_path` adds each row's `file_path`.
     """
-    layout = checked_format(output_format)
+    layout, folder = checked_format(output_format), storage.qualified(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in layout)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{run_id}*.{any_case}").format(layout)
+    reader = spark.read.options(
+        path=storage.unglobbed(folder), recursiveFileLookup=True, pathGlobFilter=f"{run_id}*.{any_case}", mode="FAILFAST"
+    )
     places = [f"c{place}" for place in range(len(columns))]
-    cells = places
-    if layout == "csv":
-        reader = reader.schema(_strings(places)).options(header=True, escape='"', maxColumns=len(columns) + 1)
-        if multiline:
-            reader = reader.options(multiLine=True, lineSep="\n")
+    if not storage.exists(folder):
+        rows = spark.createDataFrame([], _strings([*places, "file_path"]))
+    elif layout == "csv":
+        rows = _csv_reader(reader, len(columns), multiline).schema(_strings(places)).load().select("*", _FILE_PATH)
     elif layout == "json":
-        reader = reader.schema(_strings(columns)).options(multiLine=True, encoding="UTF-8")
+        rows = reader.load(format="json", schema=_strings(columns), multiLine=True).select("*", _FILE_PATH)
     else:
-        reader = _xml_reader(reader, columns)
-        cells = [f"IF({place}._type = 'str', coalesce({place}._VALUE, ''), NULL)" for place in places]
-
-    names = [*columns, "file_path"] if with_path else columns
-    folder = storage.qualified(spark, folder)
-    if not storage.exists(folder):
-        return spark.createDataFrame([], _strings(names))
-    rows = reader.option("mode", "FAILFAST").load(storage.unglobbed(folder))
-    rows = rows.selectExpr("*", "_metadata.file_path").toDF(*places, "file_path")
-    return rows.selectExpr(*cells, *names[len(cells) :]).toDF(*names)
+        rows = _xml_rows(reader, columns)
+    rows = rows.toDF(*places, "file_path")
+    return rows.toDF(*columns, "file_path") if with_path else rows.drop("file_path").toDF(*columns)
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +59,33 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _xml_reader(reader: DataFrameReader, columns: list[str]) -> DataFrameReader:
-    tags = [tag_for(name) for name in columns]
-    if None in tags:
-        raise SpecError(f"column {columns[tags.index(None)]!r} has no XML tag of its own; use parse_files")
-    schema = StructType([StructField(tag, _XML_CELL) for tag in tags])
-    return reader.schema(schema).options(rowTag="item", ignoreSurroundingSpaces=False)
+def _csv_reader(reader: DataFrameReader, width: int, multiline: bool) -> DataFrameReader:
+    # Reading line by line would skip a row whose only cell is blank.
+    reader = reader.format("csv").options(header=True, escape='"', multiLine=multiline or width == 1)
+    return reader.option("lineSep", "\n") if multiline else reader
+
+
+def _xml_rows(reader: DataFrameReader, columns: list[str]) -> DataFrame:
+    """Spark's XML reader loses cells that are only white space, so files are read as text, split at each item.
+
+    That also lets several tasks share a large file. Tags must be spelled as the writers here spell them.
+    """
+    items = reader.load(format="text", lineSep="<item>").where("contains(value, '</item>')")
+    # Once null cells have an end tag as well, every second piece is a start tag with its cell's text.
+    pieces = """split(replace(value, ' type="null"/><', ' type="null"/></><'), '<') AS pieces"""
+
+    def cell(place: int, name: str) -> str:
+        piece = f"get(pieces, {2 * place + 1})"
+        opening = f"substring({xml_opening(literal(name), tag_clashes(name, columns))}, 2)"
+        start = f"""concat({opening}, ' type="str">')"""
+        text = f"substring({piece}, length({start}) + 1)"
+        return f"""CASE
+            WHEN startswith({piece}, {start}) THEN IF(contains({piece}, '&'), {xml_decoded(text)}, {text})
+            WHEN {piece} = concat({opening}, ' type="null"/>') THEN NULL
+            ELSE raise_error(concat(file_path, {literal(f" has a row that lacks the column {name}")})) END"""
+
+    cells = (f"{cell(place, name)} AS c{place}" for place, name in enumerate(columns))
+    return items.selectExpr(_FILE_PATH, pieces).selectExpr(*cells, "file_path")
 
 
 def _strings(names: list[str]) -> StructType:
