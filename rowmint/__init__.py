@@ -6,6 +6,7 @@ from rowmint.operators.columns import ColumnSpec, numbered_rows, with_generated
 from rowmint.operators.masking import fill_missing, mask_columns
 from rowmint.operators.shaping import flatten_newlines, inject_nulls, limit_cells
 from rowmint.operators.unique import unique_values
+from rowmint.operators.vocabulary import with_drawn
 from rowmint.session import build_session
 from rowmint.sinks.tables import write_by_location, write_table
 from rowmint.sources.catalog import Catalog, read_catalog
@@ -39,6 +40,7 @@ __all__ = [
     "run_job",
     "starter_catalog",
     "unique_values",
+    "with_drawn",
     "with_generated",
     "write_by_location",
     "write_table",

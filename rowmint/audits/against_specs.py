@@ -109,8 +109,8 @@ def word_frequencies(files: DataFrame, specs: DataFrame, catalog: Catalog) -> Da
     )
 
 
-def has_shape(value: str, shape: str) -> str:
-    """An expression for whether the whole value matches a method's shape, however long the value is."""
+def _fits(value: str, shape: str) -> str:
+    """Whether the whole value matches a method's shape, however long the value is."""
     possessive = _OPEN_GROUP_REPEAT.sub(lambda found: found[1] or f"{found[2]}+", shape)
     if possessive == shape:
         return matches(value, shape)
@@ -118,7 +118,7 @@ def has_shape(value: str, shape: str) -> str:
 
 
 def _has_shape(catalog: Catalog, methods: list[str]) -> str:
-    return switch("method_name", {name: has_shape("value", catalog.methods[name].shape) for name in methods})
+    return switch("method_name", {name: _fits("value", catalog.methods[name].shape) for name in methods})
 
 
 def _columns_of(files: DataFrame, specs: DataFrame, methods: list[str], *kept: str) -> DataFrame:

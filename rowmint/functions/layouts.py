@@ -76,6 +76,11 @@ def csv_line(values: str) -> str:
     return f"concat(regexp_replace(array_join({fields}, ','), {literal(r'\A\z')}, '\"\"'), {literal(CRLF)})"
 
 
+def is_one_line(name: str) -> bool:
+    """Whether a column name is neither empty nor has a line break, as Spark's CSV reader and writer require."""
+    return name.splitlines() == [name]
+
+
 def csv_header(names: list[str]) -> str:
     """The header for column names known in Python, without its line end."""
     line = io.StringIO()

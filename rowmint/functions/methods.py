@@ -1,12 +1,13 @@
 """From a method's name to the SQL of its values, for one column or for rows that each name their own."""
 
 from collections.abc import Callable
+from itertools import product
 
 from rowmint.functions import check_digits, identifiers, moments, prose
 from rowmint.functions.cell import Cell
 from rowmint.functions.draws import element_of
-from rowmint.functions.patterns import Forms, kind_forms, pack_value
-from rowmint.functions.sql import is_among, literal, lookup, position_in, switch
+from rowmint.functions.patterns import kind_forms, pack_value
+from rowmint.functions.sql import literal, position_in, switch
 from rowmint.sources.catalog import Catalog
 
 # Methods whose values are computed rather than drawn from a pack. A pack that has the kind takes precedence.
@@ -26,9 +27,10 @@ def method_value(cell: Cell, method: str) -> str:
     catalog = cell.catalog
     if not _is_kind(catalog, method):
         return _builder(catalog, method)(cell)
-    if isinstance(cell.locale, int):
-        return _from_packs(cell, [kind_forms(catalog, catalog.locales[cell.locale], method)], 0)
-    return _from_packs(cell, [_forms_if_any(catalog, locale, method) for locale in catalog.locales], cell.locale)
+    if isinstance(cell.locale, str):
+        return _from_packs(cell, [method], cell.locale)
+    forms = kind_forms(catalog, catalog.locales[cell.locale], method)
+    return _with_link_options(cell, pack_value(cell.projection, [forms], 0, cell.seed))
 
 
 def any_method_value(cell: Cell, method_no: str) -> str:
@@ -38,13 +40,9 @@ def any_method_value(cell: Cell, method_no: str) -> str:
 
     branches = {}
     for number, method in computed.items():
-        family = catalog.methods[method].family
-        relatives = [other for other, name in computed.items() if catalog.methods[name].family == family]
-        with cell.projection.only_where(is_among(method_no, relatives)):
+        with cell.projection.only_where(f"{method_no} = {number}"):
             branches[number] = _builder(catalog, method)(cell)
-
-    kinds = [_forms_if_any(catalog, locale, method) for locale in catalog.locales for method in methods]
-    return switch(method_no, branches, _from_packs(cell, kinds, f"{cell.locale} * {len(methods)} + {method_no}"))
+    return switch(method_no, branches, _from_packs(cell, methods, f"{cell.locale} * {len(methods)} + {method_no}"))
 
 
 def method_number(catalog: Catalog, method: str) -> str:
@@ -66,16 +64,24 @@ def _builder(catalog: Catalog, method: str) -> Callable[[Cell], str]:
     return catalog.methods[method].builder or BUILDERS.get(method, lambda _: undefined)
 
 
-def _forms_if_any(catalog: Catalog, locale: str, method: str) -> Forms | None:
-    return kind_forms(catalog, locale, method) if catalog.entries(locale, method) else None
-
-
-def _from_packs(cell: Cell, kinds: list[Forms | None], which: int | str) -> str:
-    """A value of `kinds[which]`, reworked by an email's `domain` or a URL's `schemes` if those are given."""
-    value = pack_value(cell.projection, kinds, which, cell.seed)
-    if None in kinds:
-        is_lacking = f"{lookup([kind and 1 for kind in kinds], which)} IS NULL"
-        value = f"IF({is_lacking}, raise_error('a method was asked of a locale that has no entries for it'), {value})"
+def _from_packs(cell: Cell, methods: list[str], which: str) -> str:
+    """A pack value for pair number `which` among all pairs of a locale and one of `methods`."""
+    catalog = cell.catalog
+    pairs = list(product(catalog.locales, methods))
+    kinds = [kind_forms(catalog, *pair) if catalog.entries(*pair) else None for pair in pairs]
+    if not any(kinds):
+        return "NULL"
+    value = _with_link_options(cell, pack_value(cell.projection, kinds, which, cell.seed))
+    refusals = {
+        number: f"raise_error({literal(f'{locale} has no entries of kind {method}')})"
+        for number, (locale, method) in enumerate(pairs)
+        if kinds[number] is None and _is_kind(catalog, method)
+    }
+    return switch(which, refusals, value)
+
+
+def _with_link_options(cell: Cell, value: str) -> str:
+    """Apply the options that rework a pack value: an email's `domain` and a URL's `schemes`."""
     if not cell.options:
         return value
     value = cell.projection.let(value)

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rowmint.session import keep_generated_code_compilable
 
 _STEP_NAME = re.compile(r"__step_(\d+)_\d+")
+_ALWAYS = "true"
+
+
+class _Step(NamedTuple):
+    """A named value, and the conditions under which some expression needs it."""
+
+    name: str
+    conditions: list[str]
+
+    def select_item(self, expression: str) -> str:
+        if _ALWAYS in self.conditions:
+            return f"{expression} AS {self.name}"
+        return f"IF({' OR '.join(self.conditions)}, {expression}, NULL) AS {self.name}"
 
 
 class Projection:
@@ -26,16 +40,17 @@ class Projection:
         self._strings, self._numbers = f"strings_{suffix}", f"numbers_{suffix}"
         self._arrays: dict[str, list] = {self._strings: [], self._numbers: []}
         self._starts: dict[tuple, int] = {}
-        self._layers: dict[int, dict[str, str]] = {}
-        self._condition: str | None = None
+        self._layers: dict[int, dict[str, _Step]] = {}
+        self._condition = _ALWAYS
 
     def let(self, expression: str) -> str:
         """Name `expression`, so that it is computed once per row however often it is used."""
-        if self._condition:
-            expression = f"IF({self._condition}, {expression}, NULL)"
-        depth = max(map(int, _STEP_NAME.findall(expression)), default=0) + 1
+        depth = max(map(int, _STEP_NAME.findall(f"{self._condition} {expression}")), default=0) + 1
         layer = self._layers.setdefault(depth, {})
-        return layer.setdefault(expression, f"__step_{depth}_{len(layer)}")
+        step = layer.setdefault(expression, _Step(f"__step_{depth}_{len(layer)}", []))
+        if self._condition not in step.conditions:
+            step.conditions.append(self._condition)
+        return step.name
 
     @contextmanager
     def only_where(self, condition: str) -> Iterator[None]:
@@ -44,7 +59,7 @@ class Projection:
         try:
             yield
         finally:
-            self._condition = None
+            self._condition = _ALWAYS
 
     def hold(self, values: Sequence[str] | Sequence[int]) -> tuple[str, int]:
         """Keep constant strings or numbers. Returns the array that holds them and where in it they start."""
@@ -60,7 +75,7 @@ class Projection:
         keep_generated_code_compilable(rows.sparkSession)
         with self._declared(rows.sparkSession):
             for _, layer in sorted(self._layers.items()):
-                rows = rows.selectExpr("*", *(f"{expression} AS {name}" for expression, name in layer.items()))
+                rows = rows.selectExpr("*", *(step.select_item(expression) for expression, step in layer.items()))
             return rows.selectExpr(*items)
 
     @contextmanager

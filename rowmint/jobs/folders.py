@@ -1,7 +1,7 @@
 """Upkeep of what earlier runs left in the folders. `files` are rows of folder_files.
 
-Jobs that store a result put it on the `accepted` shelf of their folder, and list the files that are not intact
-on the `quarantine` shelf, both in one pass. The original files are never changed.
+Loading and converting put their result on the `accepted` shelf of their folder, and in the same pass list the
+files that are not intact on the `quarantine` shelf. The original files are never changed.
 """
 
 import uuid
@@ -23,12 +23,12 @@ from rowmint.sources.catalog import Catalog
 from rowmint.sources.files import file_cells, file_rows, parse_files
 
 COMPACTED_SCHEMA = (
-    "output_loc STRING, schema_id STRING, column_names ARRAY<STRING>, file_id BIGINT, row_no BIGINT, "
-    "cells ARRAY<STRING>"
+    "output_loc STRING, schema_id STRING, column_names ARRAY<STRING>, file_id BIGINT, intact BOOLEAN, "
+    "row_no BIGINT, cells ARRAY<STRING>"
 )
-LEFT_OUT_SCHEMA = "file_id BIGINT, output_loc STRING, file_name STRING"
 
 _FILE_NAMING = ("file_id", "output_loc", "file_name")
+_IS_BROKEN_OR_HAS_ROWS = "NOT intact OR row_count > 0"
 
 
 def load_cells(files: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def convert_files(files: DataFrame, folder: str) -> DataFrame:
     as_csv = f"array_join(transform(array_prepend(rows, column_names), row -> {layouts.csv_line('row')}), '')"
 
     converted = (
-        file_rows(parse_files(files.select(*_FILE_NAMING, "content")).where("NOT intact OR row_count > 0"))
+        file_rows(parse_files(files.select(*_FILE_NAMING, "content")).where(_IS_BROKEN_OR_HAS_ROWS))
         .selectExpr("* EXCEPT (rows)", evaluated_once(keys=keys, rows=flat_rows))
         .selectExpr(*_FILE_NAMING, "row_count", f"{as_csv} AS csv", f"{as_json} AS json")
     )
@@ -65,30 +65,29 @@ def convert_files(files: DataFrame, folder: str) -> DataFrame:
 def compact_files(files: DataFrame, folder: str) -> DataFrame:
     """Replace the table in `folder` by the rows of all intact files, and return it as in `COMPACTED_SCHEMA`.
 
-    Rows are sorted by folder and schema, so Parquet statistics let a reader skip to the ones it wants. Files
-    are ranged by folder and id, which splits a large folder over several tasks.
+    A file that is left out is listed in the same table, as one row that is not `intact`. Rows are sorted by
+    folder and schema, so Parquet statistics let a reader skip to the ones it wants. Files are ranged by folder
+    and id, which splits a large folder over several tasks.
     """
-    spark, run = files.sparkSession, uuid.uuid4().hex
     ranged = files.select(*_FILE_NAMING, "content").repartitionByRange("output_loc", "file_id")
-    names = layouts.all_underscored("column_names")
     rows = (
-        file_rows(parse_files(ranged).where("intact"))
-        .selectExpr("output_loc", f"sha2(to_json({names}), 256) AS schema_id", f"{names} AS names", "file_id", "rows")
+        file_rows(parse_files(ranged).where(_IS_BROKEN_OR_HAS_ROWS))
+        .withColumn("column_names", F.expr(layouts.all_underscored("column_names")))
+        .withColumn("schema_id", F.expr("sha2(to_json(column_names), 256)"))
         .sortWithinPartitions("output_loc", "schema_id", "file_id")
-        .selectExpr("* EXCEPT (rows)", "posexplode(coalesce(rows, array())) AS (place, cells)")
-        .selectExpr("output_loc", "schema_id", "names AS column_names", "file_id", "place + 1L AS row_no", "cells")
+        .selectExpr("*", "posexplode_outer(rows) AS (place, cells)")
+        .selectExpr("output_loc", "schema_id", "column_names", "file_id", "intact", "place + 1L AS row_no", "cells")
     )
-    left_out = parse_files(files).where("NOT intact").select(*_FILE_NAMING)
-    Ledger(spark, f"{folder}/left_out", LEFT_OUT_SCHEMA).replace(run, left_out)
-    table = Ledger(spark, f"{folder}/rows", COMPACTED_SCHEMA)
-    table.replace(run, rows)
+    table = Ledger(files.sparkSession, folder, COMPACTED_SCHEMA)
+    table.replace(uuid.uuid4().hex, rows)
     return table.read()
 
 
 def compaction_summary(compacted: DataFrame) -> DataFrame:
     """A row per folder and schema of a compacted table."""
     return (
-        compacted.groupBy("output_loc", "column_names")
+        compacted.where("intact")
+        .groupBy("output_loc", "column_names")
         .agg(
             F.expr("min(file_id) AS first_file_id"),
             F.expr("count_if(row_no = 1) AS file_count"),

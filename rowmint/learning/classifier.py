@@ -10,8 +10,8 @@ from rowmint.functions.sql import literal, position_in
 from rowmint.sinks.stores import store
 from rowmint.storage import scratch_folder
 
-HASHED_FEATURES = 2**13
-SMOOTHING = 0.003
+HASHED_FEATURES = 2**14
+SMOOTHING = 0.03
 HELD_OUT_EVERY = 5
 
 

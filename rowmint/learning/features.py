@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmint.audits.against_specs import has_shape
 from rowmint.functions.sql import literal
 from rowmint.plans.files import columns_with_specs, files_with_specs
 from rowmint.sources.catalog import Catalog, word_table
@@ -46,28 +45,26 @@ def value_features(columns: DataFrame, catalog: Catalog, *kept: str) -> DataFram
     cells = filled_cells(columns.selectExpr("*", "size(array_compact(values)) AS filled"), *keys, "filled")
     # The word table is bounded: the catalog checks its size when it is loaded.
     known = cells.join(F.broadcast(kinds.toDF("value", "kind")), "value", "left")
-    traits = known.selectExpr(*keys, "filled", f"explode({_traits(catalog)}) AS trait").where("trait IS NOT NULL")
+    traits = known.selectExpr(*keys, "filled", f"explode({_traits()}) AS trait").where("trait IS NOT NULL")
     common = traits.groupBy(*keys, "filled", "trait").count().where(f"count >= {MIN_TRAIT_SHARE} * filled")
     graded = f"array(trait, concat(IF(count >= {NEARLY_ALL} * filled, 'all ', 'some '), trait))"
     return common.groupBy(*keys).agg(F.expr(f"flatten(collect_list({graded})) AS features"))
 
 
-def _traits(catalog: Catalog) -> str:
-    """The traits of one `value`: its outline, length and ends, its `kind` of word and the shapes it has."""
+def _traits() -> str:
+    """The traits of one `value`: its outline, its size, its ends and its `kind` of word in the packs."""
     outline = "value"
-    for letters, sign in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\p{Lo}+", "x"), (r"[0-9]+", "9")):
+    for letters, sign in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\p{Lo}+", "x"), (r"[0-9]+", "9")):
         outline = f"regexp_replace({outline}, {literal(letters)}, '{sign}')"
     traits = {
         "outline": outline,
-        "marks": f"regexp_replace(value, {literal(r'[\p{L}\p{N} ]+')}, '')",
-        "length": "int(log2(length(value) + 1) * 3)",
-        "words": "int(log2(regexp_count(value, ' ') + 1) * 2)",
+        "marks": f"translate({outline}, 'aAx9 ', '')",
+        "length": "length(value)",
+        "size": "int(log2(length(value) + 1) * 3)",
+        "words": "int(log2(size(split(value, ' '))) * 2)",
         "start": "left(value, 2)",
         "end": "right(value, 2)",
         "kind": "kind",
-        "word of": "kind",
     }
-    shapes = sorted({method.shape for method in catalog.methods.values() if method.shape})
-    listed = [f"concat('{name}:', {trait})" for name, trait in traits.items()]
-    listed += [f"IF({has_shape('value', shape)}, 'shape:{number}', NULL)" for number, shape in enumerate(shapes)]
-    return f"array({', '.join(listed)})"
+    named = (f"concat('{name}:', {trait})" for name, trait in traits.items())
+    return f"array({', '.join(named)})"

@@ -13,9 +13,12 @@ from rowmint.sinks.stores import store
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog
 from rowmint.storage import scratch_folder
 
-FIRST_REDRAWS = 4
-MAX_REDRAWS = 4096
-MAX_IDLE_PASSES = 3
+# Each pass gives a waiting key this many times the candidates of the pass before.
+GROWTH = 4
+# All candidates of a pass together stay within GROWTH times the table, or within this for a small table.
+MIN_CANDIDATES_PER_PASS = 100_000
+MAX_CANDIDATES_PER_KEY = 65_536
+MAX_PASSES = 60
 
 
 def unique_values(
@@ -34,35 +37,40 @@ def unique_values(
     value = f"{generator.value(method, cell_seed(seed, method, 'attempt', 'key'))} AS value"
 
     keys = table.selectExpr(f"{key_expressions(table, key)[0]} AS key", "0 AS attempt")
+    key_count = keys.count()
+    if catalog.entries(locale, method) and kind_forms(catalog, locale, method).count_values() < key_count:
+        raise TooFewValuesError(f"{method} has fewer than {key_count} different values in {locale}")
     first = store(generator.select(keys, "key", value), f"{folder}/first")
-    waiting_count = first.count()
-    if catalog.entries(locale, method) and kind_forms(catalog, locale, method).count_values() < waiting_count:
-        raise TooFewValuesError(f"{method} has fewer than {waiting_count} different values in {locale}")
-
-    waiting = store(first.join(_settled(first), "key", "left_anti").select("key"), f"{folder}/waiting-0")
+    waiting = store(first.select("key").join(_settled(first), "key", "left_anti"), f"{folder}/waiting-0")
     waiting_count = waiting.count()
 
     won: list[DataFrame] = []
-    attempt, redraws, idle_passes = 1, FIRST_REDRAWS, 0
+    last_attempt = 0
     while waiting_count:
-        attempts = waiting.selectExpr("key", f"explode(sequence({attempt}, {attempt + redraws - 1})) AS attempt")
-        taken = reduce(DataFrame.union, won, first).select("value").distinct()
-        free = generator.select(attempts, "key", "attempt", value).join(taken, "value", "left_anti")
-        claims = free.groupBy("key").agg(F.min_by("value", "attempt").alias("value"))
-        won.append(store(_settled(claims), f"{folder}/won-{attempt}"))
-        served = won[-1].count()
-        if served < waiting_count:
-            waiting = store(waiting.join(won[-1], "key", "left_anti"), f"{folder}/waiting-{attempt}")
+        most = min(MAX_CANDIDATES_PER_KEY, max(GROWTH * key_count, MIN_CANDIDATES_PER_PASS) // waiting_count)
+        draws = min(GROWTH ** (len(won) + 1), most)
+        attempts = f"explode(sequence({last_attempt + 1}, {last_attempt + draws})) AS attempt"
+        candidates = generator.select(waiting.selectExpr("key", attempts), "key", "attempt", value)
+        last_attempt += draws
+        won.append(store(_won(candidates, reduce(DataFrame.union, won, first)), f"{folder}/won-{last_attempt}"))
 
-        idle_passes = 0 if served or redraws < MAX_REDRAWS else idle_passes + 1
-        if idle_passes == MAX_IDLE_PASSES:
+        served = won[-1].count()
+        waiting_count -= served
+        if waiting_count and ((draws == most and not served) or len(won) == MAX_PASSES):
             raise TooFewValuesError(f"no free {method} value was found for the last {waiting_count} keys")
-        waiting_count, attempt, redraws = waiting_count - served, attempt + redraws, min(4 * redraws, MAX_REDRAWS)
+        if waiting_count and served:
+            waiting = store(waiting.join(won[-1], "key", "left_anti"), f"{folder}/waiting-{last_attempt}")
 
     redrawn = reduce(DataFrame.union, won, first.limit(0)).toDF("key", "redrawn")
     chosen = first.join(redrawn, "key", "left").selectExpr("key", "value", "coalesce(redrawn, value)")
     return chosen.toDF(key, "first_choice", "value")
 
 
+def _won(candidates: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each key claims its first candidate that is not taken. Returns the claims that succeed."""
+    free = candidates.join(taken.select("value").distinct(), "value", "left_anti")
+    return _settled(free.groupBy("key").agg(F.min_by("value", "attempt").alias("value")))
+
+
 def _settled(claims: DataFrame) -> DataFrame:
     return claims.groupBy("value").agg(F.min("key").alias("key")).select("key", "value")

@@ -6,6 +6,7 @@ from rowmint.functions.sql import is_among, literal
 from rowmint.operators.columns import ColumnSpec, numbered_rows, with_generated
 from rowmint.operators.shaping import flatten_newlines
 from rowmint.operators.unique import unique_values
+from rowmint.operators.vocabulary import with_drawn
 from rowmint.queries.inputs import distinct_staged_rows, spread_table
 from rowmint.sinks.stores import store
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog, read_catalog
@@ -155,6 +156,13 @@ def gen_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return emails.withColumnRenamed("value", "email")
 
 
+def gen_from_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mail domain per order, drawn as often as the staged emails use it, from a vocabulary of any size."""
+    emails = read_table(spark, data_dir, "staged_rows").where("contains(email_id, '@')")
+    domains = emails.selectExpr("substring_index(email_id, '@', -1) AS word", "1 AS weight")
+    return with_drawn(read_table(spark, data_dir, "orders").select("o_orderkey"), "mail_domain", domains, "o_orderkey")
+
+
 def _columns(*methods: str, **named: str) -> list[ColumnSpec]:
     return [ColumnSpec(name, method) for name, method in (*zip(methods, methods), *named.items())]
 

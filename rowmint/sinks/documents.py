@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from rowmint.functions.layouts import NO_FRAME, Frame
 from rowmint.functions.sql import literal
-from rowmint.storage import create, discard, hidden_beside, move_if_absent
+from rowmint.storage import create, create_whole, move_if_absent
 
 # Sending this module along with the tasks means that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,11 +49,8 @@ def write_named_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = []
         for path, chunks in groupby(_chunks(batches), lambda chunk: chunk.path):
-            target = f"{root}/{path}"
-            draft = hidden_beside(target)
-            receipts.append({"path": path, "rows": _write_file(draft, chunks, *framing)})
-            if not move_if_absent(draft, target):
-                discard(draft)
+            with create_whole(f"{root}/{path}") as stream:
+                receipts.append({"path": path, "rows": _write_file(stream, chunks, *framing)})
         yield from pa.Table.from_pylist(receipts).to_batches()
 
     return _separated(pieces, frame).mapInArrow(write, "path STRING, rows BIGINT")
@@ -72,7 +69,8 @@ def stage_files(records: DataFrame, staging: str, frame: Frame, max_bytes: float
         receipts = []
         for (folder, _), chunks in groupby(_chunks(batches), lambda chunk: (chunk.path, chunk.offset // max_bytes)):
             staged = f"{staging}/{uuid.uuid4().hex}"
-            receipts.append({"folder": folder, "staged": staged, "rows": _write_file(staged, chunks, *framing)})
+            with create(staged) as stream:
+                receipts.append({"folder": folder, "staged": staged, "rows": _write_file(stream, chunks, *framing)})
         yield from pa.Table.from_pylist(receipts).to_batches()
 
     return _separated(records, frame).mapInArrow(write, "folder STRING, staged STRING, rows BIGINT")
@@ -110,13 +108,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
             yield chunk
 
 
-def _write_file(uri: str, chunks: Iterable[_Chunk], head: bytes, separator: bytes, tail: bytes) -> int:
+def _write_file(stream: pa.NativeFile, chunks: Iterable[_Chunk], head: bytes, separator: bytes, tail: bytes) -> int:
     """Write the chunks, less the separator that opens the first, between `head` and `tail`. Returns their rows."""
     rows, skip = 0, len(separator)
-    with create(uri) as stream:
-        stream.write(head)
-        for chunk in chunks:
-            stream.write(chunk.text.slice(skip))
-            rows, skip = rows + chunk.rows, 0
-        stream.write(tail)
+    stream.write(head)
+    for chunk in chunks:
+        stream.write(chunk.text.slice(skip))
+        rows, skip = rows + chunk.rows, 0
+    stream.write(tail)
     return rows

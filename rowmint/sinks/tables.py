@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowmint import storage
-from rowmint.functions.layouts import CRLF, DEFAULT_FORMAT, checked_format, flattened
+from rowmint.functions.layouts import CRLF, DEFAULT_FORMAT, checked_format, flattened, is_one_line
 from rowmint.functions.locations import folder_of
 from rowmint.functions.sql import identifier, literal
 from rowmint.session import core_count
@@ -71,7 +71,7 @@ def write_table(
     hold; `has_xml_forbidden` finds such rows beforehand.
     """
     spark, table = table.sparkSession, table.coalesce(1) if single_file else table
-    if checked_format(output_format) == "csv" and not multiline and all(map(_is_plain_heading, table.columns)):
+    if checked_format(output_format) == "csv" and not multiline and all(map(is_one_line, table.columns)):
         return _write_csv(table, folder, output_format)
 
     records, frame = render_records(table, output_format, multiline=multiline)
@@ -129,10 +129,6 @@ def deliver(
     return Delivery(*totals)
 
 
-def _is_plain_heading(name: str) -> bool:
-    return name.splitlines() == [name]
-
-
 def _write_csv(table: DataFrame, folder: str, extension: str) -> Delivery:
     """Spark's own writer can spell the csv layout, so these rows never leave the JVM."""
     spark, written = table.sparkSession, Observation()

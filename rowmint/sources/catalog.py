@@ -119,5 +119,5 @@ def _methods_by_name(methods: DataFrame) -> dict[str, Method]:
 def _bounded_rows(table: DataFrame) -> list[tuple]:
     fetched = table.limit(MAX_PACK_ROWS + 1).toArrow()
     if fetched.num_rows > MAX_PACK_ROWS:
-        raise PackError(f"the packs have more than {MAX_PACK_ROWS} rows")
+        raise PackError(f"the packs have more than {MAX_PACK_ROWS} rows; draw from such a table with with_drawn")
     return list(zip(*(column.to_numpy().tolist() for column in fetched.columns)))

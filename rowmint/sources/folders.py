@@ -1,11 +1,13 @@
 """Reading delivered files back from folders."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowmint import storage
 from rowmint.functions.decoding import xml_decoded
-from rowmint.functions.layouts import checked_format, tag_clashes, xml_opening
+from rowmint.functions.layouts import checked_format, is_one_line, tag_clashes, xml_opening
 from rowmint.functions.locations import location_of
 from rowmint.functions.sql import literal
 
@@ -35,7 +37,7 @@ def read_folder(
     if not storage.exists(folder):
         rows = spark.createDataFrame([], _strings([*places, "file_path"]))
     elif layout == "csv":
-        rows = _csv_reader(reader, len(columns), multiline).schema(_strings(places)).load().select("*", _FILE_PATH)
+        rows = _csv_rows(reader, columns, multiline)
     elif layout == "json":
         rows = reader.load(format="json", schema=_strings(columns), multiLine=True).select("*", _FILE_PATH)
     else:
@@ -59,10 +61,15 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _csv_reader(reader: DataFrameReader, width: int, multiline: bool) -> DataFrameReader:
+def _csv_rows(reader: DataFrameReader, columns: list[str], multiline: bool) -> DataFrame:
+    """Each file's header is checked against the columns, unless they have names that Spark cannot hold."""
+    is_checked = len({name.lower() for name in columns if is_one_line(name)}) == len(columns)
+    schema = _strings(columns if is_checked else map(str, range(len(columns))))
     # Reading line by line would skip a row whose only cell is blank.
-    reader = reader.format("csv").options(header=True, escape='"', multiLine=multiline or width == 1)
-    return reader.option("lineSep", "\n") if multiline else reader
+    reader = reader.options(header=True, escape='"', enforceSchema=not is_checked, multiLine=len(columns) == 1)
+    if multiline:
+        reader = reader.options(multiLine=True, lineSep="\n")
+    return reader.load(format="csv", schema=schema).select("*", _FILE_PATH)
 
 
 def _xml_rows(reader: DataFrameReader, columns: list[str]) -> DataFrame:
@@ -88,5 +95,5 @@ def _xml_rows(reader: DataFrameReader, columns: list[str]) -> DataFrame:
     return items.selectExpr(_FILE_PATH, pieces).selectExpr(*cells, "file_path")
 
 
-def _strings(names: list[str]) -> StructType:
+def _strings(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

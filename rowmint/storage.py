@@ -6,8 +6,9 @@ import shutil
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 # Tasks call this module. Sending it along means that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -77,13 +80,22 @@ def create(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
+@contextmanager
+def create_whole(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all, and that never replaces another."""
+    draft = f"{uri.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    try:
+        with create(draft) as stream:
+            yield stream
+        move_if_absent(draft, uri)
+    finally:
+        discard(draft)
+
+
 def write_text(uri: str, text: str) -> None:
-    """Write a small file as UTF-8. It appears whole or not at all, and never replaces another."""
-    draft = hidden_beside(uri)
-    with create(draft) as stream:
+    """`create_whole` for a small UTF-8 file."""
+    with create_whole(uri) as stream:
         stream.write(text.encode())
-    if not move_if_absent(draft, uri):
-        discard(draft)
 
 
 def kept_text(uri: str, first_text: str) -> str:
@@ -93,19 +105,12 @@ def kept_text(uri: str, first_text: str) -> str:
     return read_bytes(uri).decode()
 
 
-def hidden_beside(uri: str) -> str:
-    """A new name in the file's folder that readers skip."""
-    return f"{uri.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
-
-
-def move_if_absent(source: str, target: str) -> bool:
+def move_if_absent(source: str, target: str) -> None:
     """Rename a file unless the target exists, so that repeating the call is harmless."""
-    if exists(target):
-        return False
-    system, path = _resolve(target)
-    _make_parent(system, path)
-    system.move(_resolve(source)[1], path)
-    return True
+    if not exists(target):
+        system, path = _resolve(target)
+        _make_parent(system, path)
+        system.move(_resolve(source)[1], path)
 
 
 def discard(uri: str) -> None:
@@ -122,7 +127,11 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(uri).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}")
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
+    if root not in _connections:
+        _connections[root] = fs.FileSystem.from_uri(root)
+    system, base = _connections[root]
+    return system, base.rstrip("/") + path
 
 
 def _make_parent(system: fs.FileSystem, path: str) -> None:

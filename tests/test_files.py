@@ -73,7 +73,9 @@ def test_compacting_again_replaces_the_table(spark, odd, tmp_path):
     files = read_table(spark, odd.folder, "folder_files")
     compact_files(files, str(tmp_path))
     expected = [(file["file_id"], no, row) for file in with_rows(odd) for no, row in enumerate(file["rows"], 1)]
-    assert_same_rows(compact_files(files, str(tmp_path)).select("file_id", "row_no", "cells"), expected)
+    table = compact_files(files, str(tmp_path))
+    assert_same_rows(table.where("intact").select("file_id", "row_no", "cells"), expected)
+    assert_same_rows(table.where("NOT intact").select("file_id"), broken_ids(odd))
 
 
 def assert_generated(tables, cells, expected):

@@ -18,9 +18,11 @@ from rowmint import (
     extended,
     numbered_rows,
     unique_values,
+    with_drawn,
     with_generated,
 )
 from rowmint.functions.draws import Urn
+from rowmint.operators import vocabulary
 from rowmint.queries import generators as queries
 from rowmint.queries import rows_sql
 from rowmint.sources.catalog import Entries
@@ -294,3 +296,21 @@ def test_unique_values_can_use_up_a_method_whatever_the_partitioning(spark, cata
 def test_too_few_values_fail_clearly(spark, catalog, method):
     with pytest.raises(TooFewValuesError):
         unique_values(spark.range(50), "id", method, catalog)
+
+
+def test_domains_are_drawn_as_often_as_they_are_used(spark, stored):
+    keys, domains = columns_of(queries.gen_from_vocabulary(spark, stored.folder)).values()
+    assert sorted(keys) == sorted(row["o_orderkey"] for row in stored.rows("orders"))
+    emails = (row["email_id"] or "" for row in stored.rows("staged_rows"))
+    assert_even(domains, (email.rpartition("@")[2] for email in emails if "@" in email))
+
+
+def test_a_vocabulary_table_of_many_buckets_keeps_its_weights(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "WORDS_PER_BUCKET", 2)
+    weights = {"hot": 700, None: 30, **{f"word {weight}": weight for weight in range(1, 50)}}
+    words = spark.createDataFrame([*weights.items()] * 2 + [("never", 0), ("nor", None)], "word STRING, weight INT")
+    rows = rows_of(with_drawn(spark.range(100_000), "v", words, "id"))
+    assert sorted(key for key, _ in rows) == list(range(100_000))
+    assert_even((word for _, word in rows), weights)
+    again = with_drawn(spark.range(0, 500, 1, 1), "v", words.repartition(3), "id")
+    assert_same_rows(again, [row for row in rows if row[0] < 500])

@@ -14,7 +14,8 @@ from rowmint.sources.tables import read_table
 from tests.helpers import plan_of, settings
 from tests.odd_tables import spec
 
-SIZED_BY_A_SPEC = ("export_spec_table", "export_wide_table", "gen_from_spec", "run_job")
+# A spec cannot ask for no rows, and nothing can be drawn from no words.
+NEED_ROWS = ("export_spec_table", "export_wide_table", "gen_from_spec", "run_job", "gen_from_vocabulary")
 
 # Makes a few megabytes behave like a large table: no broadcast joins, and small partitions already count as skewed.
 AS_IF_LARGE = {
@@ -76,13 +77,13 @@ def test_the_join_on_a_much_used_spec_is_split(spark, catalog, job):
     assert "skew=true" in plan_of(result)
 
 
-@pytest.mark.parametrize("name", SIZED_BY_A_SPEC)
-def test_a_spec_cannot_ask_for_no_rows(spark, empty, name):
-    with pytest.raises(RowmintError, match="num_rows"):
+@pytest.mark.parametrize("name", NEED_ROWS)
+def test_queries_that_need_rows_say_so(spark, empty, name):
+    with pytest.raises(RowmintError, match="num_rows|no word"):
         ready_made_queries()[name](spark, empty.folder)
 
 
-@pytest.mark.parametrize("name", [name for name in ready_made_queries() if name not in SIZED_BY_A_SPEC])
+@pytest.mark.parametrize("name", [name for name in ready_made_queries() if name not in NEED_ROWS])
 def test_tables_without_rows_and_plans_without_cross_joins(spark, empty, name):
     result = ready_made_queries()[name](spark, empty.folder)
     assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
