@@ -71,7 +71,11 @@ def value_shapes(files: DataFrame, specs: DataFrame, catalog: Catalog) -> DataFr
         filled_cells(columns, "output_loc", "spec_column.method_name")
         .selectExpr("output_loc", "method_name", f"IF({_has_shape(catalog, shaped)}, NULL, value) AS odd_value")
         .groupBy("output_loc", "method_name")
-        .agg(F.expr("count(*) AS checked"), F.expr("count(odd_value) AS mismatches"), F.expr("min(odd_value) AS example"))
+        .agg(
+            F.count("*").alias("checked"),
+            F.count("odd_value").alias("mismatches"),
+            F.min("odd_value").alias("example"),
+        )
     )
 
 
@@ -86,18 +90,18 @@ def check_digits(files: DataFrame, specs: DataFrame, catalog: Catalog) -> DataFr
 
 def word_frequencies(files: DataFrame, specs: DataFrame, catalog: Catalog) -> DataFrame:
     """Per locale and method that draws plain words: a chi-square test of the values against the weights."""
-    words = word_table(files.sparkSession, catalog, catalog.string_methods).toDF("locale", "method_name", "value", "weight")
+    words = word_table(files.sparkSession, catalog, catalog.string_methods)
     methods = {kind for (_, kind), entries in catalog.packs.items() if not entries.are_patterns}
     cells = filled_cells(_columns_of(files, specs, sorted(methods), "locale"), "locale", "spec_column.method_name")
     # Stacking the words under the cells does the work of a full outer join in the aggregation's own shuffle.
     observed = (
         cells.selectExpr("locale", "method_name", "value", "double(NULL) AS weight", "1 AS cells")
-        .union(words.selectExpr("*", "0"))
+        .union(words.selectExpr("locale", "kind", "word", "weight", "0"))
         .groupBy("locale", "method_name", "value")
-        .agg(F.expr("max(weight) AS weight"), F.expr("sum(cells) AS cells"))
+        .agg(F.max("weight").alias("weight"), F.sum("cells").alias("cells"))
     )
     totals = observed.groupBy("locale", "method_name").agg(
-        F.expr("count(weight) AS entries"),
+        F.count("weight").alias("entries"),
         F.expr("sum(IF(weight IS NULL, 0, cells)) AS known"),
         F.expr("sum(IF(weight IS NULL, cells, 0)) AS unknown"),
         F.expr("count_if(cells = 0) AS unused"),

@@ -19,15 +19,15 @@ def profile_columns(files: DataFrame) -> DataFrame:
     by_value = (
         file_cells(parsed, "output_loc", "column_names")
         .groupBy("output_loc", "column_name", "value")
-        .agg(F.expr("count(*) AS cells"), F.expr(f"count_if({opens_column}) AS files"))
+        .agg(F.count("*").alias("cells"), F.expr(f"count_if({opens_column}) AS files"))
     )
     return (
         by_value.groupBy("output_loc", "column_name")
         .agg(
-            F.expr("sum(files) AS file_count"),
-            F.expr("sum(cells) AS cells"),
+            F.sum("files").alias("file_count"),
+            F.sum("cells").alias("cells"),
             F.expr("sum(IF(value IS NULL, cells, 0)) AS null_cells"),
-            F.expr("count(value) AS distinct_values"),
+            F.count("value").alias("distinct_values"),
             F.expr("min(length(value)) AS min_length"),
             F.expr("max(length(value)) AS max_length"),
             F.expr("min(IF(value IS NULL, NULL, struct(-cells AS rank, value))) AS top"),
@@ -59,7 +59,7 @@ def repeated_deliveries(files: DataFrame) -> DataFrame:
     )
     originals = (
         digests.groupBy("digest", "salt")
-        .agg(F.expr("min(struct(written_at, file_id)) AS earliest"), F.expr("count(*) AS files"))
+        .agg(F.expr("min(struct(written_at, file_id)) AS earliest"), F.count("*").alias("files"))
         .selectExpr(
             "digest",
             "salt",
@@ -78,9 +78,9 @@ def daily_totals(files: DataFrame) -> DataFrame:
         parse_files(files)
         .groupBy("output_loc", F.expr("date(written_at) AS written_on"))
         .agg(
-            F.expr("count(*) AS file_count"),
+            F.count("*").alias("file_count"),
             F.expr("count_if(NOT intact) AS broken_files"),
             F.expr("coalesce(sum(row_count), 0) AS row_count"),
-            F.expr("max(written_at) AS last_written_at"),
+            F.max("written_at").alias("last_written_at"),
         )
     )

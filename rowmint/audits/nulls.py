@@ -8,30 +8,31 @@ from pyspark.sql import functions as F
 
 from rowmint.functions.sql import identifier, literal
 
+# The covariance is a small difference of products that may exceed 64 bits, so it is computed exactly.
+_COVARIANCE = "CAST(row_count AS DECIMAL(19)) * nulls_both - CAST(nulls_a AS DECIMAL(19)) * nulls_b"
+_VARIANCES = "double(nulls_a) * (row_count - nulls_a) * nulls_b * (row_count - nulls_b)"
+_PHI = f"IF({_VARIANCES} = 0, NULL, least(1, greatest(-1, double({_COVARIANCE}) / sqrt({_VARIANCES}))))"
+
 
 def null_correlations(table: DataFrame, key: str, group: str, columns: Sequence[str]) -> DataFrame:
     """The phi coefficient between the nulls of each pair of `columns`, per `group`, counting each `key` once.
 
-    Only null flags are shuffled, and all pairs are counted in one aggregation.
+    Only null flags are shuffled, and all pairs of columns are counted in one aggregation.
     """
     flags = {name: f"null_{place}" for place, name in enumerate(sorted(columns))}
     pairs = list(combinations(flags.items(), 2))
+    flagged = (f"{identifier(name)} IS NULL AS {flag}" for name, flag in flags.items())
     counts = (
-        table.selectExpr(
-            identifier(key), identifier(group), *(f"{identifier(name)} IS NULL AS {flag}" for name, flag in flags.items())
-        )
+        table.selectExpr(identifier(key), identifier(group), *flagged)
         .distinct()
         .groupBy(identifier(group))
         .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"count_if({flag}) AS {flag}") for flag in flags.values()),
+            F.count("*").alias("rows"),
+            *(F.count_if(flag).alias(flag) for flag in flags.values()),
             *(F.expr(f"count_if({a} AND {b}) AS {a}_{b}") for (_, a), (_, b) in pairs),
         )
     )
-    stacked = ", ".join(f"{literal(first)}, {literal(second)}, {a}, {b}, {a}_{b}" for (first, a), (second, b) in pairs)
-    covariance = "CAST(row_count AS DECIMAL(19)) * nulls_both - CAST(nulls_a AS DECIMAL(19)) * nulls_b"
-    variances = "double(nulls_a) * (row_count - nulls_a) * nulls_b * (row_count - nulls_b)"
-    phi = f"IF({variances} = 0, NULL, least(1, greatest(-1, double({covariance}) / sqrt({variances}))))"
-    return counts.selectExpr(
-        identifier(group), "row_count", f"stack({len(pairs)}, {stacked}) AS (column_a, column_b, nulls_a, nulls_b, nulls_both)"
-    ).selectExpr(identifier(group), "column_a", "column_b", "row_count", "nulls_a", "nulls_b", "nulls_both", f"{phi} AS phi")
+    per_pair = (f"{literal(first)}, {literal(second)}, rows, {a}, {b}, {a}_{b}" for (first, a), (second, b) in pairs)
+    names = "column_a, column_b, row_count, nulls_a, nulls_b, nulls_both"
+    stacked = counts.selectExpr(identifier(group), f"stack({len(pairs)}, {', '.join(per_pair)}) AS ({names})")
+    return stacked.withColumn("phi", F.expr(_PHI))

@@ -31,7 +31,10 @@ def distinct_values(table: DataFrame, group: str, columns: Sequence[str]) -> Dat
         return f"count({value}) AS filled_cells, theta_sketch_agg({hashed}, {DISTINCT_LOG_SIZE}) AS sketch"
 
     name = identifier(group)
-    merged = [F.expr("sum(filled_cells) AS filled_cells"), F.expr(f"theta_union_agg(sketch, {DISTINCT_LOG_SIZE}) AS sketch")]
+    merged = [
+        F.sum("filled_cells").alias("filled_cells"),
+        F.theta_union_agg("sketch", DISTINCT_LOG_SIZE).alias("sketch"),
+    ]
     scopes = f"stack(2, false, {name}, 0, true, '', pmod(hash({name}), {MERGE_LANES})) AS (overall, {name}, lane)"
     return (
         _per_column(table, group, columns, measures)
@@ -77,11 +80,11 @@ def frequent_tokens(table: DataFrame, columns: Sequence[str], min_share: float =
     by_lane = (
         tokens.selectExpr("*", f"spark_partition_id() % {MERGE_LANES} AS lane")
         .groupBy("column_name", "lane")
-        .agg(F.expr("count(*) AS tokens"), F.expr(f"approx_top_k_accumulate(token, {TRACKED_TOKENS}) AS sketch"))
+        .agg(F.count("*").alias("tokens"), F.expr(f"approx_top_k_accumulate(token, {TRACKED_TOKENS}) AS sketch"))
     )
     return (
         by_lane.groupBy("column_name")
-        .agg(F.expr("sum(tokens) AS total_tokens"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_TOKENS}) AS sketch"))
+        .agg(F.sum("tokens").alias("total_tokens"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_TOKENS}) AS sketch"))
         .selectExpr("column_name", f"inline(approx_top_k_estimate(sketch, {TRACKED_TOKENS}))", "total_tokens")
         .toDF("column_name", "token", "count_estimate", "total_tokens")
         .where(f"count_estimate >= {min_share} * total_tokens")
@@ -91,6 +94,5 @@ def frequent_tokens(table: DataFrame, columns: Sequence[str], min_share: float =
 def _per_column(table: DataFrame, group: str, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
     """Aggregate all columns side by side, and only then turn the few resulting rows into one per column."""
     measured = ", ".join(f"struct({literal(name)} AS column_name, {measures(identifier(name))})" for name in columns)
-    return table.groupBy(identifier(group)).agg(F.expr(f"array({measured}) AS measured")).selectExpr(
-        identifier(group), "inline(measured)"
-    )
+    per_group = table.groupBy(identifier(group)).agg(F.expr(f"array({measured}) AS measured"))
+    return per_group.selectExpr(identifier(group), "inline(measured)")

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rowmint.functions.draws import DEFAULT_SEED
 from rowmint.jobs.export import run_job
 from rowmint.jobs.requests import RequestDesk
-from rowmint.plans.requests import DEFAULT_FOLDER, STATUS_SUCCESS, spec_orders
+from rowmint.plans.requests import DEFAULT_FOLDER, STATUS_SUCCESS
 from rowmint.queries import exports, files, generators, learning, requests, sinks, specs, staged, streams
+from rowmint.queries.inputs import orders_and_catalog
 from rowmint.session import build_session
 from rowmint.sources.catalog import read_catalog
 from rowmint.sources.open_catalog import starter_catalog
-from rowmint.sources.specs import parse_specs
-from rowmint.sources.tables import read_table
+from rowmint.sources.tables import SCHEMAS, read_table
+from rowmint.streaming.batches import start
+from rowmint.streaming.deliveries import deliver_row_stream, serve_request_stream
+from rowmint.streaming.tables import CurrentSpecs, FolderTotals
 
 _QUERY_MODULES = (exports, requests, specs, generators, staged, sinks, files, streams, learning)
 
@@ -47,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("output_loc", nargs="?", default=DEFAULT_FOLDER, help="the folder to add the files to")
     export.add_argument("--packs", help="a folder with the catalog and locale tables (default: the starter packs)")
     export.add_argument("--seed", type=int, help="repeat the rows of an earlier run (default: fresh rows)")
-    export.add_argument("--compat", action="store_true", help="one file within the cell budget, without options or nulls")
+    export.add_argument("--compat", action="store_true", help="one plain file within the cell budget")
     export.set_defaults(run=_export)
 
     serve = commands.add_parser("serve", help="serve the requests that are not served yet; safe to run again")
@@ -58,6 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--seed", type=int, default=DEFAULT_SEED)
     serve.set_defaults(run=_serve)
 
+    follow = commands.add_parser("follow", help="run a streaming job on the Parquet files that arrive in a folder")
+    follow.add_argument("table", choices=["job_requests", "staged_rows", "spec_uploads", "folder_files"])
+    follow.add_argument("inbox", help="the folder in which new rows of that table arrive")
+    follow.add_argument("data_dir", help="the folder with spec_files and the packs")
+    follow.add_argument("folder", help="the folder for the job's deliveries, tables and checkpoint")
+    follow.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
+    follow.set_defaults(run=_follow)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder with the Parquet tables")
@@ -80,14 +91,30 @@ def _export(options: argparse.Namespace) -> int:
 
 def _serve(options: argparse.Namespace) -> int:
     spark = build_session()
-    catalog = read_catalog(spark, options.data_dir)
-    orders = spec_orders(parse_specs(read_table(spark, options.data_dir, "spec_files"), catalog))
-    desk = RequestDesk(orders, catalog, options.root, options.state, options.seed)
+    desk = RequestDesk(*orders_and_catalog(spark, options.data_dir), options.root, options.state, options.seed)
     desk.serve_backlog(read_table(spark, options.data_dir, "job_requests"), options.instalments)
     desk.statuses().groupBy("status", "failure").count().orderBy("status", "failure").show()
     return 0
 
 
+def _follow(options: argparse.Namespace) -> int:
+    spark, folder = build_session(), options.folder
+    stream = spark.readStream.schema(SCHEMAS[options.table]).parquet(options.inbox)
+    if options.table == "job_requests":
+        desk = RequestDesk(*orders_and_catalog(spark, options.data_dir), f"{folder}/files", f"{folder}/state")
+        writer = serve_request_stream(stream, desk, f"{folder}/checkpoint")
+    elif options.table == "staged_rows":
+        writer = deliver_row_stream(stream, f"{folder}/files", f"{folder}/checkpoint")
+    elif options.table == "spec_uploads":
+        current = CurrentSpecs(spark, folder, read_catalog(spark, options.data_dir))
+        current.start_from(read_table(spark, options.data_dir, "spec_files"))
+        writer = current.follow(stream)
+    else:
+        writer = FolderTotals(spark, folder).follow(stream)
+    start(spark, writer.trigger(availableNow=True) if options.once else writer).awaitTermination()
+    return 0
+
+
 def _query(options: argparse.Namespace) -> int:
     result = ready_made_queries()[options.name](build_session(), options.data_dir)
     if options.save:

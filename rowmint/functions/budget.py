@@ -21,4 +21,5 @@ def over_budget_sql(columns: str, rows: str, max_cells: int = MAX_CELLS) -> str:
 
 def granted_rows_sql(columns: str, rows: str, max_cells: int = MAX_CELLS) -> str:
     """`granted_rows` as an expression."""
-    return f"IF({over_budget_sql(columns, rows, max_cells)}, bigint(rint(try_divide({max_cells}, {columns} + 1))), {rows})"
+    reduced = f"bigint(rint(try_divide({max_cells}, {columns} + 1)))"
+    return f"IF({over_budget_sql(columns, rows, max_cells)}, {reduced}, {rows})"

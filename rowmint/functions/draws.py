@@ -15,9 +15,12 @@ from rowmint.functions.sql import lookup
 
 DEFAULT_SEED = 42
 
+# A method numbers its own choices from 0. These are made on top of any method's.
+NULL_CHOICE = -1
+SCHEME_CHOICE = -2
+
 _FRACTION_BITS = 30
 _CHANCE_STEPS = 10**12
-_NULL_CHOICE = -3
 
 
 def column_salt(seed: int, column: str) -> int:
@@ -49,7 +52,7 @@ def nulled(value: str, seed: str, percent: float | str) -> str:
     """NULL in `percent` of 100 cells, whatever their value: never at 0 and always at 100."""
     if percent == 0:
         return value
-    is_hit = f"{below(draw(seed, _NULL_CHOICE), _CHANCE_STEPS)} < double({percent}) * {_CHANCE_STEPS // 100}"
+    is_hit = f"{below(draw(seed, NULL_CHOICE), _CHANCE_STEPS)} < double({percent}) * {_CHANCE_STEPS // 100}"
     return f"IF({is_hit}, NULL, {value})"
 
 

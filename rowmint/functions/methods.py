@@ -5,7 +5,7 @@ from itertools import product
 
 from rowmint.functions import check_digits, identifiers, moments, prose
 from rowmint.functions.cell import Cell
-from rowmint.functions.draws import element_of
+from rowmint.functions.draws import SCHEME_CHOICE, element_of
 from rowmint.functions.patterns import kind_forms, pack_value
 from rowmint.functions.sql import literal, position_in, switch
 from rowmint.sources.catalog import Catalog
@@ -19,8 +19,6 @@ BUILDERS_BY_FAMILY: dict[str, dict[str, Callable[[Cell], str]]] = {
 }
 BUILDERS = {name: builder for family in BUILDERS_BY_FAMILY.values() for name, builder in family.items()}
 
-_SCHEME_CHOICE = -2
-
 
 def method_value(cell: Cell, method: str) -> str:
     """A value of `method`, which is the same for the whole column."""
@@ -90,5 +88,5 @@ def _with_link_options(cell: Cell, value: str) -> str:
     return f"""CASE
         WHEN {domain} IS NOT NULL THEN concat(substring_index({value}, '@', 1), '@', {domain})
         WHEN {schemes} IS NOT NULL
-            THEN concat({element_of(cell.bits(_SCHEME_CHOICE), schemes)}, substring({value}, instr({value}, '://')))
+            THEN concat({element_of(cell.bits(SCHEME_CHOICE), schemes)}, substring({value}, instr({value}, '://')))
         ELSE {value} END"""

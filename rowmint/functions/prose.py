@@ -33,7 +33,7 @@ def sentence(cell: Cell, number: int | str = 0) -> str:
 
 def paragraph(cell: Cell) -> str:
     """Two to four sentences."""
-    return _join_some(cell, -1, SENTENCES_PER_PARAGRAPH, "sentence_no", lambda number: sentence(cell, number))
+    return _join_some(cell, 0, SENTENCES_PER_PARAGRAPH, "sentence_no", lambda number: sentence(cell, number))
 
 
 def text(cell: Cell) -> str:
@@ -53,7 +53,8 @@ def _join_some(cell: Cell, choice: int | str, counts: range, counter: str, part:
     count = f"int({counts.start} + {cell.below(choice, len(counts))})"
     if isinstance(cell.locale, str):
         return f"array_join(transform(sequence(1, {count}), {counter} -> {part(counter)}), ' ')"
-    parts = (part(at) if at <= counts.start else f"IF({count} >= {at}, {part(at)}, NULL)" for at in range(1, counts.stop))
+    parts = [part(number) for number in range(1, counts.start + 1)]
+    parts += [f"IF({count} >= {number}, {part(number)}, NULL)" for number in counts[1:]]
     return f"concat_ws(' ', {', '.join(parts)})"
 
 

@@ -25,8 +25,10 @@ from rowmint.sinks.tables import Delivery, deliver, write_table
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog
 from rowmint.sources.specs import parse_specs
 
-# Beyond this, compiling an expression per column costs more than filling all columns with one shared expression.
-MAX_COMPILED_COLUMNS = 24
+# An expression per column runs fastest, but for a wide table it takes seconds to compile. If such a table is also
+# short, one shared expression fills it cell by cell instead, with the same values.
+WIDE_TABLE_COLUMNS = 25
+LONG_TABLE_ROWS = 100_000
 
 _ROW_KEY = "__row_no"
 _FAILED_CHECKS = {
@@ -113,7 +115,7 @@ def export_table(
     single_file: bool = False,
 ) -> Delivery:
     """Generate the spec's table and add it to the folder. The rows are those of `generate_table`."""
-    if len(spec.columns) <= MAX_COMPILED_COLUMNS:
+    if len(spec.columns) < WIDE_TABLE_COLUMNS or not 0 < spec.num_rows < LONG_TABLE_ROWS:
         table = generate_table(spark, spec, catalog, seed)
         return write_table(table, folder, spec.output_format, single_file=single_file)
     file_count = 1 if single_file else tasks_for_cells(spark, spec.num_rows * len(spec.columns))

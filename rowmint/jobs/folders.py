@@ -89,9 +89,9 @@ def compaction_summary(compacted: DataFrame) -> DataFrame:
         compacted.where("intact")
         .groupBy("output_loc", "column_names")
         .agg(
-            F.expr("min(file_id) AS first_file_id"),
+            F.min("file_id").alias("first_file_id"),
             F.expr("count_if(row_no = 1) AS file_count"),
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.expr("sum(size(cells) - size(array_compact(cells))) AS null_cells"),
             F.expr("sum(length(array_join(cells, ''))) AS total_chars"),
         )

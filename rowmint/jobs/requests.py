@@ -52,13 +52,14 @@ class RequestDesk:
     def reconcile(self) -> DataFrame:
         """Each finished request's `status`, with the `files_found` and `rows_found` that its folder really holds."""
         files = parse_files(read_whole_files(self._spark, self._root))
-        found = files.selectExpr("output_loc AS folder", "file_name", "1 AS files", "row_count")
+        found = files.selectExpr("output_loc AS folder", "file_name", "1 AS files_found", "row_count AS rows_found")
         # Failed requests have no file name. Standing in their id keeps them from all meeting in one task.
         return (
             self.statuses()
             .withColumn("file_name", F.expr("coalesce(file_name, string(request_id))"))
             .join(found, ["folder", "file_name"], "left")
-            .selectExpr("request_id", "status", "coalesce(files, 0) AS files_found", "coalesce(row_count, 0) AS rows_found")
+            .select("request_id", "status", "files_found", "rows_found")
+            .fillna(0)
         )
 
     def serve_new(self, requests: DataFrame, label: str) -> None:

@@ -31,7 +31,8 @@ def validate_stored(stored: DataFrame, catalog: Catalog, folder: str) -> DataFra
         "failed_check",
         *(f"IF(failed_check IS NULL, {value}, NULL) AS {name}" for name, value in settings.items()),
     )
-    return store_with_quarantine(checked, folder, "failed_check IS NOT NULL").select("spec_id", "failed_check", *settings)
+    shelved = store_with_quarantine(checked, folder, "failed_check IS NOT NULL")
+    return shelved.select("spec_id", "failed_check", *settings)
 
 
 def spec_cells(specs: DataFrame, catalog: Catalog, key: str = "spec_id", seed: int = DEFAULT_SEED) -> DataFrame:
@@ -105,16 +106,14 @@ def merge_notices(stored: DataFrame, notices: DataFrame) -> DataFrame:
     """The stored specs after the notices, each with its `state`: deleted, added, kept or changed."""
     versions = stored_versions(stored).union(uploaded_versions(notices))
     before = stored.selectExpr("config_file", "spec_id", "sha2(body, 256) AS stored_digest")
-    state = first_that_applies(
-        {"deleted": "deleted", "added": "spec_id IS NULL", "kept": "sha2(body, 256) <=> stored_digest", "changed": "true"}
-    )
+    is_same = "sha2(body, 256) <=> stored_digest"
+    state = first_that_applies({"deleted": "deleted", "added": "spec_id IS NULL", "kept": is_same, "changed": "true"})
     return (
         newest_versions(versions)
         .join(before, "config_file", "left")
         .where("spec_id IS NOT NULL OR NOT deleted")
-        .selectExpr(
-            "coalesce(spec_id, xxhash64(config_file)) AS spec_id", "config_file", "modified_at", "body", f"{state} AS state"
-        )
+        .withColumns({"state": F.expr(state), "spec_id": F.coalesce("spec_id", F.xxhash64("config_file"))})
+        .select("spec_id", "config_file", "modified_at", "body", "state")
     )
 
 
@@ -130,7 +129,7 @@ def refresh_specs(
     merged.where("state != 'deleted'").drop("state").write.parquet(f"{folder}/spec_files")
     renewed = valid_specs(merged.where("state IN ('added', 'changed')"), catalog)
     cells = store(spec_cells(renewed, catalog, "config_file", seed), f"{folder}/cells")
-    generated = cells.groupBy("config_file").agg(F.expr("max(row_no) AS rows_generated"))
+    generated = cells.groupBy("config_file").agg(F.max("row_no").alias("rows_generated"))
     return merged.join(generated, "config_file", "left").selectExpr(
         "config_file", "state", "modified_at", "coalesce(rows_generated, 0) AS rows_generated"
     )

@@ -30,6 +30,7 @@ class MethodClassifier:
     def fit(cls, examples: DataFrame) -> "MethodClassifier":
         """Learn from stored rows with `features`, an array of strings, and a `true_method` that may be NULL."""
         labelled = examples.where("true_method IS NOT NULL")
+        # Labels are methods of valid specs, so there are no more of them than the catalog has rows.
         methods = sorted(row.true_method for row in labelled.select("true_method").distinct().collect())
         if not methods:
             return cls(methods, None)

@@ -70,6 +70,9 @@ def with_generated(
 
     Methods, options and null percents are checked before anything runs.
     """
+    taken = {name.lower() for name in table.columns} & {column.name.lower() for column in columns}
+    if taken:
+        raise SpecError(f"the table already has a column {', '.join(map(repr, sorted(taken)))}")
     keys = key_expressions(table, key)
     has_key = " AND ".join(f"{part} IS NOT NULL" for part in keys)
     generator = Generator(catalog, locale, locale_column)

@@ -15,7 +15,6 @@ from rowmint.plans.specs import delivered_columns, rows_granted
 from rowmint.sources.catalog import Catalog
 
 HOSTED_CALLER = "LAMBDA"
-CONSOLE_CALLER = "MAIN"
 DEFAULT_FOLDER = "."
 
 STATUS_SUCCESS = 200
@@ -87,18 +86,18 @@ def folder_load(planned: DataFrame) -> DataFrame:
         planned.where("failure IS NULL")
         .groupBy("folder", "schema_digest")
         .agg(
-            F.expr("count(*) AS runs"),
-            F.expr("sum(rows) AS rows"),
+            F.count("*").alias("runs"),
+            F.sum("rows").alias("rows"),
             F.expr("sum(rows * column_count) AS cells"),
             F.expr(f"bit_or(shiftleft(1, {position_in('lower(output_format)', FORMATS)})) AS format_bits"),
         )
     )
     return per_schema.groupBy("folder").agg(
-        F.expr("sum(runs) AS runs"),
-        F.expr("sum(rows) AS total_rows"),
-        F.expr("sum(cells) AS total_cells"),
+        F.sum("runs").alias("runs"),
+        F.sum("rows").alias("total_rows"),
+        F.sum("cells").alias("total_cells"),
         F.expr("bit_count(bit_or(format_bits)) AS formats"),
-        F.expr("count(*) AS schemas"),
+        F.count("*").alias("schemas"),
     )
 
 
@@ -114,7 +113,7 @@ def unsupported_methods(parsed_specs: DataFrame, requests: DataFrame, catalog: C
         .agg(
             F.expr(f"IF({is_among('method_name', catalog.methods)}, 'not_string', 'unknown') AS reason"),
             F.expr("sum(size(names) - size(array_remove(names, method_name))) AS column_count"),
-            F.expr("count(*) AS spec_count"),
+            F.count("*").alias("spec_count"),
             F.expr("coalesce(sum(count), 0) AS request_count"),
         )
     )

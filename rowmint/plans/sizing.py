@@ -49,7 +49,5 @@ def size_columns(specs: DataFrame, catalog: Catalog) -> DataFrame:
         "ARRAY<ARRAY<STRUCT<min_length INT, max_length INT, mean_length DOUBLE, depth INT>>>",
     )
     size = f"{table}[{locale_number(catalog, 'locale')}][{method_number(catalog, 'method_name')}]"
-    return (
-        specs.selectExpr("spec_id", "locale", "inline(columns)")
-        .selectExpr("spec_id", "col_no", "method_name", f"inline(array_compact(array({size})))")
-    )
+    columns = specs.selectExpr("spec_id", "locale", "inline(columns)")
+    return columns.selectExpr("spec_id", "col_no", "method_name", f"inline(array_compact(array({size})))")

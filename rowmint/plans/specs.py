@@ -20,14 +20,16 @@ def last_column_named(name: str, names: str = "columns.column_name") -> str:
 
 def delivered_columns() -> str:
     """An expression for the columns that a spec's table has: a repeated name keeps its first place and last method."""
-    return f"transform(array_distinct(columns.column_name), name -> {last_column_named('name')})"
+    names = "array_distinct(columns.column_name)"
+    return f"IF(size({names}) = size(columns), columns, transform({names}, name -> {last_column_named('name')}))"
 
 
 def bind_columns(specs: DataFrame, catalog: Catalog) -> DataFrame:
     """A row per column, with its method's family and whether a later column of the same name overrides it."""
     families = {name: method.family for name, method in catalog.methods.items()}
-    winners = f"transform(columns, c -> struct(c, {last_column_named('c.column_name')}.col_no AS winner))"
-    return specs.selectExpr("spec_id", f"inline({winners}) AS (c, winner)").selectExpr(
+    is_overridden = "array_contains(slice(columns.column_name, c.col_no + 1, size(columns)), c.column_name)"
+    flagged = f"transform(columns, c -> struct(c, {is_overridden}))"
+    return specs.selectExpr("spec_id", f"inline({flagged}) AS (c, overridden)").selectExpr(
         "spec_id",
         "c.col_no",
         "c.column_name",
@@ -35,7 +37,7 @@ def bind_columns(specs: DataFrame, catalog: Catalog) -> DataFrame:
         f"{translated('c.method_name', families)} AS family",
         "c.options_text",
         "c.null_percent",
-        "winner > c.col_no AS overridden",
+        "overridden",
     )
 
 

@@ -46,7 +46,8 @@ def gen_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_spec_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a spec file for a contact table with as many rows as there are orders, and read its JSON back."""
-    spec = {"num_rows": read_table(spark, data_dir, "orders").count(), "output_format": "json", "columns": CONTACT_COLUMNS}
+    rows = read_table(spark, data_dir, "orders").count()
+    spec = {"num_rows": rows, "output_format": "json", "columns": CONTACT_COLUMNS}
     _, table = _exported(spark, spec, read_catalog(spark, data_dir))
     return _with_plain_names(table)
 
@@ -71,14 +72,18 @@ def run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export 200 columns that go through every string method, and profile them from the written CSV."""
-    catalog = read_catalog(spark, data_dir)
+    catalog, rows = read_catalog(spark, data_dir), read_table(spark, data_dir, "customer").count()
     methods = list(islice(cycle(catalog.string_methods), WIDE_COLUMN_COUNT))
     columns = [{"column_name": f"Field {number}", "faker_method": name} for number, name in enumerate(methods, 1)]
-    _, table = _exported(spark, {"num_rows": read_table(spark, data_dir, "customer").count(), "columns": columns}, catalog)
+    _, table = _exported(spark, {"num_rows": rows, "columns": columns}, catalog)
     return (
         table.selectExpr("posexplode(array(*)) AS (place, value)")
         .groupBy("place")
-        .agg(F.expr("count(value) AS filled_cells"), F.expr("min(value) AS min_value"), F.expr("max(value) AS max_value"))
+        .agg(
+            F.count("value").alias("filled_cells"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
         .selectExpr(
             "place + 1 AS col_no",
             f"{literal(table.columns)}[place] AS column_name",

@@ -152,8 +152,8 @@ def gen_related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gen_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """An email address per order that no other order has, beside the one it drew first."""
-    emails = unique_values(spread_table(spark, data_dir, "orders"), "o_orderkey", "email", read_catalog(spark, data_dir))
-    return emails.withColumnRenamed("value", "email")
+    orders, catalog = spread_table(spark, data_dir, "orders"), read_catalog(spark, data_dir)
+    return unique_values(orders, "o_orderkey", "email", catalog).withColumnRenamed("value", "email")
 
 
 def gen_from_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ WHERE NOT regexp_matches(concat({", ".join(CELL_COLUMNS)}), '[\x00-\x08\x0b\x0c\
 
 CSV_LINES = f"""
 SELECT row_id, row_id || ',' || array_to_string([
-           CASE WHEN regexp_matches(cell, '[,"]') THEN '"' || replace(cell, '"', '""') || '"' ELSE coalesce(cell, '') END
+           CASE WHEN regexp_matches(cell, '[,"]') THEN '"' || replace(cell, '"', '""') || '"'
+                ELSE coalesce(cell, '') END
            FOR cell IN {_CELLS}], ',') AS line
 FROM ({FLAT_ROWS})
 """

@@ -51,11 +51,12 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for output_format in ("csv", "JSON", "Xml", "yaml", "CSV"):
         with suppress(SpecError):
             write_table(rows, folder, output_format)
-    found = (read_folder(spark, folder, name, rows.columns).withColumn("output_format", F.lit(name)) for name in FORMATS)
+    found = (read_folder(spark, folder, name, rows.columns).selectExpr("*", f"'{name}'") for name in FORMATS)
     return (
         reduce(DataFrame.union, found)
+        .toDF(*rows.columns, "output_format")
         .groupBy("output_format", "made_on")
-        .agg(F.expr("count(*) AS rows_found"), F.expr("count(DISTINCT row_id) AS distinct_ids"))
+        .agg(F.count("*").alias("rows_found"), F.expr("count(DISTINCT row_id) AS distinct_ids"))
     )
 
 
@@ -80,15 +81,16 @@ def deliver_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = (
         read_folder(spark, root, "csv", columns, run_id=delivery.run_id, with_path=True)
         .groupBy("file_path")
-        .agg(F.expr("count(*) AS rows"), F.expr(f"sum({NULL_CELLS}) AS empty"), F.expr(f"sum({CELL_CHARS}) AS chars"))
+        .agg(F.count("*").alias("rows"), F.expr(f"sum({NULL_CELLS}) AS empty"), F.expr(f"sum({CELL_CHARS}) AS chars"))
     )
     return per_file.groupBy(F.expr(f"{location_of('file_path')} AS output_loc")).agg(
-        F.expr("sum(rows) AS rows_written"), F.expr("sum(empty) AS empty_cells"), F.expr("sum(chars) AS total_chars")
+        F.sum("rows").alias("rows_written"), F.sum("empty").alias("empty_cells"), F.sum("chars").alias("total_chars")
     )
 
 
 def _headed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_newlines(spread_table(spark, data_dir, "staged_rows").select("row_id", *CELL_COLUMNS)).toDF(*HEADINGS)
+    rows = spread_table(spark, data_dir, "staged_rows").select("row_id", *CELL_COLUMNS)
+    return flatten_newlines(rows).toDF(*HEADINGS)
 
 
 def _written_and_read(rows: DataFrame, output_format: str) -> DataFrame:

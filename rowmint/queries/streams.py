@@ -65,7 +65,7 @@ def stream_deliver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         read_folder(spark, f"{folder}/files", "json", deliveries.DELIVERED_COLUMNS)
         .groupBy("output_loc", F.expr("date(CAST(made_at AS TIMESTAMP_NTZ)) AS made_on"))
         .agg(
-            F.expr("count(*) AS rows_written"),
+            F.count("*").alias("rows_written"),
             F.expr(f"sum({NULL_CELLS}) AS null_cells"),
             F.expr(f"sum({CELL_CHARS}) AS total_chars"),
         )

@@ -19,7 +19,6 @@ from rowmint import storage
 from rowmint.functions.layouts import CRLF, DEFAULT_FORMAT, checked_format, flattened, is_one_line
 from rowmint.functions.locations import folder_of
 from rowmint.functions.sql import identifier, literal
-from rowmint.session import core_count
 from rowmint.sinks.documents import publish, stage_files
 from rowmint.sinks.records import by_place, render_records
 from rowmint.sinks.stores import Ledger
@@ -123,7 +122,7 @@ def deliver(
             with suppress(OSError):
                 storage.discard(staging)
             raise
-    published = publish(ledger.read(label).repartition(core_count(spark), "target"))
+    published = publish(ledger.read(label))
     totals = published.selectExpr(f"coalesce(max(run_id), '{run_id}')", "count(*)", "coalesce(sum(rows), 0)").first()
     storage.discard(staging)
     return Delivery(*totals)
@@ -133,7 +132,7 @@ def _write_csv(table: DataFrame, folder: str, extension: str) -> Delivery:
     """Spark's own writer can spell the csv layout, so these rows never leave the JVM."""
     spark, written = table.sparkSession, Observation()
     placed, cells = by_place(table, table.columns)
-    rows = placed.observe(written, F.expr("count(*) AS rows")).selectExpr(*map(flattened, cells.values())).toDF(*cells)
+    rows = placed.observe(written, F.count("*").alias("rows")).selectExpr(*map(flattened, cells.values())).toDF(*cells)
     empty = '""' if len(cells) == 1 else ""
 
     def stage(staging: str) -> DataFrame:

@@ -30,9 +30,8 @@ def read_folder(
     """
     layout, folder = checked_format(output_format), storage.qualified(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in layout)
-    reader = spark.read.options(
-        path=storage.unglobbed(folder), recursiveFileLookup=True, pathGlobFilter=f"{run_id}*.{any_case}", mode="FAILFAST"
-    )
+    reader = spark.read.option("path", storage.unglobbed(folder))
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{run_id}*.{any_case}", mode="FAILFAST")
     places = [f"c{place}" for place in range(len(columns))]
     if not storage.exists(folder):
         rows = spark.createDataFrame([], _strings([*places, "file_path"]))

@@ -54,7 +54,7 @@ def parse_specs(specs: DataFrame, catalog: Catalog) -> DataFrame:
     passes = {
         "json": "__is_object",
         "num_rows": "num_rows > 0",
-        "columns": "size(columns) > 0 AND forall(columns, c -> c.column_name IS NOT NULL AND c.method_name IS NOT NULL)",
+        "columns": "size(columns) > 0 AND NOT exists(columns, c -> c.column_name IS NULL OR c.method_name IS NULL)",
         "output_format": is_among("lower(output_format)", FORMATS),
         "locale": is_among("locale", catalog.locales),
         "method": f"forall(columns, c -> {is_among('c.method_name', catalog.string_methods)})",

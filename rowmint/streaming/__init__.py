@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 None of them uses a watermark: a row counts however late it arrives. Each function returns a `DataStreamWriter`
-with its checkpoint set, so the caller picks the trigger and starts it.
+with its checkpoint set, so the caller picks the trigger and hands it to `batches.start`.
 """

@@ -4,14 +4,29 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowmint.session import default_settings
 from rowmint.sinks.stores import Ledger
 
 # A table is rewritten once its readers have this many batches of changes to combine.
 MAX_PENDING_CHANGES = 20
 
+# State that is kept for ever has to live on disk, not on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session names another state store."""
+    with default_settings(spark, _STATE_SETTINGS):
+        return writer.start()
+
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each key. The state holds keys only, and holds them for ever.

@@ -7,14 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowmint import storage
 from rowmint.session import core_count, default_settings
-
-# State that is kept for ever has to live on disk, not on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from rowmint.streaming.batches import start
 
 
 def replay(
@@ -37,8 +30,9 @@ def replay(
         files = sum(_let_in(folder, next(batches)) for _ in range(batch_count))
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, -(-files // batch_count)))
         state_partitions = {"spark.sql.shuffle.partitions": str(max(files, core_count(spark)))}
-        with default_settings(spark, STATE_SETTINGS | state_partitions):
-            query = job(reader.parquet(storage.unglobbed(f"{folder}/inbox"))).trigger(availableNow=True).start()
+        writer = job(reader.parquet(storage.unglobbed(f"{folder}/inbox")))
+        with default_settings(spark, state_partitions):
+            query = start(spark, writer.trigger(availableNow=True))
         query.awaitTermination()
 
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # No result may depend on the zone, so the tests run in one that has skipped a midnight and a whole day.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
-    session = build_session("rowmint-tests", "local[*]", **settings)
+    session = build_session("rowmint-tests", "local[*,2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

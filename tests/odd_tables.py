@@ -17,7 +17,8 @@ TEXTS = [
     *(None, "", " ", "  padded  ", "NULL", "null", "007", "#start", "\t", "a\tb"),
     *("a\nb", "a\r\nb", "a\rb", "a\n\nb", "\r", "\n", "ends\r", "a\\nb", "back\\", '\\"', "\\" + "u00E9"),
     *(",", '"', '""', 'say "hi", ok', ' "q" ', "'", "<item>", "</item>", "&amp;", "]]>", "<!-- no -->", "${env:HOME}"),
-    *("\x00", "nul\x00l", "\x01bell\x07", "\x1f", "\x08\x0c", "\x7f", "\x85", chr(0xFFFE), chr(0xFFFF), BYTE_ORDER_MARK),
+    *("\x00", "nul\x00l", "\x01bell\x07", "\x1f", "\x08\x0c", "\x7f", "\x85"),
+    *(chr(0xFFFE), chr(0xFFFF), BYTE_ORDER_MARK),
     *("a\N{LINE SEPARATOR}b", "\N{NO-BREAK SPACE}", "e\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}", "Größe 氏名"),
     "long " * 8000,
 ]
@@ -70,7 +71,9 @@ NAMED_SPECS = {
         num_rows=2,
         output_format="Json",
     ),
-    "s3://b/repeats.json": spec([("a b", "year"), ("x", "city"), ("a b", "month"), ("a_b", "prefix")], output_format="XML"),
+    "s3://b/repeats.json": spec(
+        [("a b", "year"), ("x", "city"), ("a b", "month"), ("a_b", "prefix")], output_format="XML"
+    ),
     "s3://b/huge.json": spec([("y", "year")] * 63, num_rows=2**63 - 1),
     "s3://b/unknown.json": spec([("a", "Name"), ("b", "Name"), ("c", "boolean"), ("d", ""), ("e", "name")]),
     "s3://b/broken.json": "{",
@@ -87,8 +90,9 @@ OTHER_BODIES = [
     *(None, "", " ", "null", "[]", "7", '"text"', "{}", f'[{{"num_rows": 1, {ONE_COLUMN}}}]'),
     *(
         before + f'{{"num_rows": 1, {ONE_COLUMN}}}' + after
-        for before, after in [(BYTE_ORDER_MARK, ""), (" \r\n\t", " \n"), ("", " // ok"), ("", "{}"), ("", ",{}"), ("", "]")]
+        for before, after in [(BYTE_ORDER_MARK, ""), (" \r\n\t", " \n")]
     ),
+    *(f'{{"num_rows": 1, {ONE_COLUMN}}}' + after for after in (" // ok", "{}", ",{}", "]")),
     f'{{"num_rows": 1, {ONE_COLUMN}}},{{"is_end": 1}}]',
     f"{{'num_rows': 1, {ONE_COLUMN}}}",
     *(
@@ -193,7 +197,8 @@ FILES_WITHOUT_SPECS = [
             xml('<key name="" type="str">1</key><key name=\' type="null"\' type="str">2</key><keys type="null"/>'),
             xml('<item type="str">1</item><root type="null"/>', '<item type="null"/><root type="str">2</root>'),
             xml('<a_b type="str">same</a_b><c type="null"/>'),
-            *(xml(f'<a type="str">{text}</a>') for text in ("a & b", "&nbsp;", "&#1;", "&#xD800;", "\x01", "]]>", "<b/>")),
+            *(xml(f'<a type="str">{text}</a>') for text in ("a & b", "&nbsp;", "&#1;", "&#xD800;")),
+            *(xml(f'<a type="str">{text}</a>') for text in ("\x01", "]]>", "<b/>")),
             *(xml(cell) for cell in ('<a type="str">1</b>', "<a>1</a>", '<a type="int">1</a>', '<1a type="null"/>')),
             xml('<a type="str">&#99999999999999999999;</a>'),
             xml('<a type="null"/><a type="null"/>'),
@@ -231,7 +236,8 @@ def spec_uploads():
 
 
 def job_requests():
-    paths = [path for path in NAMED_SPECS if "huge" not in path] + [None, "", "s3://b/gone.json", "S3://b/contacts.json"]
+    paths = [path for path in NAMED_SPECS if "huge" not in path]
+    paths += [None, "", "s3://b/gone.json", "S3://b/contacts.json"]
     pairs = [*product([CONTACTS], [None, *LOCATIONS]), *product(paths, ["s3://b/out", "s3://b", None])]
     calls = [(caller, *pair) for caller in ("LAMBDA", "MAIN") for pair in pairs]
     calls += [("lambda", "s3://b/huge.json", "s3://b/out")]

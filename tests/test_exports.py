@@ -67,7 +67,8 @@ def test_exported_contacts(spark, stored):
 def test_all_formats_hold_the_table_of_the_spec(spark, stored):
     (checksum,) = queries.gen_from_spec(spark, stored.folder).selectExpr("bit_xor(xxhash64(*))").first()
     rows = len(stored.rows("customer"))
-    assert_same_rows(queries.run_job(spark, stored.folder), [(name, 200, rows, rows, checksum) for name in ("csv", "json", "xml")])
+    expected = [(name, 200, rows, rows, checksum) for name in ("csv", "json", "xml")]
+    assert_same_rows(queries.run_job(spark, stored.folder), expected)
 
 
 def test_wide_export(spark, odd):
@@ -80,7 +81,8 @@ def test_wide_export(spark, odd):
     ]
     assert len(set(columns)) == 200
     assert_same_rows(report, expected)
-    assert all(odd.is_method_value("en_US", method, value) for method, values in zip(methods, columns) for value in values)
+    for method, values in zip(methods, columns):
+        assert all(odd.is_method_value("en_US", method, value) for value in values)
 
 
 @pytest.mark.parametrize("output_format", ["csv", "JSON", "xml"])
@@ -94,7 +96,7 @@ def test_cell_by_cell_and_column_by_column_give_the_same_rows(spark, catalog, tm
         *(ColumnSpec(method, method) for method in ("text", "iban", "uuid4", "job")),
     )
     table_spec = TableSpec(5001, columns, "ja_JP", output_format)
-    monkeypatch.setattr(export, "MAX_COMPILED_COLUMNS", 0)
+    monkeypatch.setattr(export, "WIDE_TABLE_COLUMNS", 0)
     assert export_table(spark, table_spec, catalog, str(tmp_path)).rows == 5001
     assert delivered_rows(tmp_path) == Counter(rows_of(generate_table(spark, table_spec, catalog, partitions=3)))
 
@@ -136,9 +138,9 @@ def test_a_failed_job_reports_why_and_publishes_nothing(spark, catalog, tmp_path
     assert visible_files(tmp_path / "out") == []
 
 
-@pytest.mark.parametrize("event", [{}, {"config_file": "s3://b/a.json", "output_loc": "out"}, {"config_file": "s3://b/a.txt", "output_loc": "s3://b/o"}])
-def test_hosted_calls_need_a_json_spec_and_a_folder_in_the_object_store(spark, catalog, event):
-    assert handle_event(spark, event, catalog).status == 500
+@pytest.mark.parametrize("path, folder", [(None, None), ("s3://b/a.json", "out"), ("s3://b/a.txt", "s3://b/out")])
+def test_hosted_calls_need_a_json_spec_and_a_folder_in_the_object_store(spark, catalog, path, folder):
+    assert handle_event(spark, {"config_file": path, "output_loc": folder}, catalog).status == 500
 
 
 def test_the_command_line_needs_only_a_spec_and_a_folder(spark, contact_spec, tmp_path, capsys):
@@ -171,8 +173,8 @@ def test_resuming_after_a_crash_leaves_finished_files_untouched(spark, catalog,
     complete = snapshot(tmp_path)
     assert finished.items() <= complete.items()
     assert run(catalog) == 0 and snapshot(tmp_path) == complete
-    expected = with_generated(spark.range(5000), RECORD_COLUMNS, catalog, "id").selectExpr("string(id)", "* EXCEPT (id)")
-    assert delivered_rows(tmp_path) == Counter(rows_of(expected))
+    expected = with_generated(spark.range(5000), RECORD_COLUMNS, catalog, "id")
+    assert delivered_rows(tmp_path) == Counter((str(key), *values) for key, *values in rows_of(expected))
 
 
 def test_resuming_with_other_settings_is_refused(spark, catalog, tmp_path):

@@ -188,7 +188,8 @@ def test_word_frequencies(spark, tables):
         known = sum(counts[word] for word in shares)
         terms = ((counts[word] - known * share) ** 2 / (known * share) for word, share in shares.items())
         unused = sum(counts[word] == 0 for word in shares)
-        expected.append((locale, method, len(shares), known, counts.total() - known, unused, sum(terms) if known else None))
+        chi_square = sum(terms) if known else None
+        expected.append((locale, method, len(shares), known, counts.total() - known, unused, chi_square))
     assert_same_rows(queries.audit_word_frequencies(spark, tables.folder), expected)
 
 

@@ -42,8 +42,8 @@ VALUES_PARSED_PER_COLUMN = 1500
 
 
 def generated(spark, catalog, method, rows=20_000, options="", **settings):
-    table = with_generated(numbered_rows(spark, rows), [ColumnSpec("v", method, options)], catalog, "row_no", **settings)
-    return columns_of(table)["v"]
+    columns = [ColumnSpec("v", method, options)]
+    return columns_of(with_generated(numbered_rows(spark, rows), columns, catalog, "row_no", **settings))["v"]
 
 
 def assert_method_values(tables, locale, method, values):
@@ -126,7 +126,8 @@ def test_nested_patterns_give_every_value_its_exact_chance(spark, catalog):
         ("de_DE", "leaf"): Entries.of({"#?": 2_000_000_000, "": 1_000_000_000, "{leaf}'\\": 1_000_000_000}),
     }
     leaves = {"#?": 1 / 2, "": 1 / 4, "{leaf}'\\": 1 / 4}
-    inner = {form % leaf: share * weight / 3 for leaf, share in leaves.items() for form, weight in [("%s", 2), ("<%s>", 1)]}
+    forms = {"%s": 2 / 3, "<%s>": 1 / 3}
+    inner = {form % leaf: forms[form] * leaves[leaf] for form, leaf in product(forms, leaves)}
     expected = {f"{left}/{right}": 3 / 4 * inner[left] * inner[right] for left, right in product(inner, inner)}
     expected |= {f"${digit}": 1 / 36 for digit in range(1, 10)}
     assert_distributed(generated(spark, extended(catalog, packs), "outer", 200_000, locale="de_DE"), expected)
@@ -138,8 +139,9 @@ def test_a_pattern_with_millions_of_forms_is_not_multiplied_out(spark, catalog):
         ("en_US", "bit"): Entries.of({"0": 3, "1": 1}, are_patterns=True),
     }
     codes = generated(spark, extended(catalog, packs), "code")
+    pairs = {"00": 9 / 16, "01": 3 / 16, "10": 3 / 16, "11": 1 / 16}
     for place in range(23):
-        assert_distributed((code[place : place + 2] for code in codes), {"00": 9 / 16, "01": 3 / 16, "10": 3 / 16, "11": 1 / 16})
+        assert_distributed((code[place : place + 2] for code in codes), pairs)
 
 
 @pytest.mark.parametrize("pattern, message", [("{loop}", "cycle"), ("{nothing}", "no pack")])
@@ -189,6 +191,7 @@ def test_options_shape_columns(spark, stored):
 @pytest.mark.parametrize(
     "column",
     [
+        ColumnSpec("ID", "name"),
         ColumnSpec("v", "nonsense"),
         ColumnSpec("v", "random_int"),
         ColumnSpec("v", "date", "pattern='%Q'"),

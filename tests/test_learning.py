@@ -51,7 +51,8 @@ def test_methods_are_suggested_by_name(spark, stored):
 
 @pytest.mark.parametrize("training, predicted", [([], None), ([(1, "city", ["a"]), (2, None, ["b"])], "city")])
 def test_held_out_labels_are_never_learnt(spark, training, predicted):
-    examples = spark.createDataFrame([*training, (5, "name", ["b"])], "id INT, true_method STRING, features ARRAY<STRING>")
+    schema = "id INT, true_method STRING, features ARRAY<STRING>"
+    examples = spark.createDataFrame([*training, (5, "name", ["b"])], schema)
     assert_same_rows(held_out_predictions(examples, "id"), [(5, "name", predicted)])
 
 
@@ -74,7 +75,8 @@ def test_drafts_recover_specs_that_were_hidden(spark, stored):
         for column, values in zip(draft["columns"], zip(*file["rows"]), strict=True):
             true = spec_column(file, column["column_name"])
             methods.append((true.get("faker_method"), column["faker_method"]))
-            assert float(column.get("null_percent", 0)) == pytest.approx(100 * values.count(None) / len(values), abs=0.06)
+            observed = 100 * values.count(None) / len(values)
+            assert float(column.get("null_percent", 0)) == pytest.approx(observed, abs=0.06)
             true_options = read_options(options_text(true)) or {}
             for name, value in read_options(options_text(column)).items():
                 options[name in true_options and (name == "end_datetime" or true_options[name] == value)] += 1

@@ -5,11 +5,11 @@ from collections import Counter
 
 import pytest
 
-from rowmint import ColumnSpec, PackError, TableSpec, extended, generate_table, parse_pack, read_catalog, starter_catalog
+from rowmint import ColumnSpec, PackError, TableSpec, extended, generate_table, read_catalog
 from rowmint.jobs.spec_tables import open_spec_cells
 from rowmint.queries.specs import gen_open_catalog
 from rowmint.sources import catalog as catalogs
-from rowmint.sources.open_catalog import with_starter_packs
+from rowmint.sources.open_catalog import parse_pack, starter_catalog, with_starter_packs
 from tests.helpers import assert_same_rows, rows_of
 from tests.odd_tables import spec
 

@@ -85,4 +85,5 @@ def test_a_restart_neither_loses_nor_repeats_a_delivery(spark, odd, tmp_path):
     assert len(finished) == desk.statuses().where("status = 200").count()
     assert main(["serve", odd.folder, root, state]) == 0
     assert snapshot(root) == finished
-    assert_matches_sql(desk.statuses().select("request_id", "status", "rows_written"), odd, requests_sql.REQUEST_STATUSES)
+    statuses = desk.statuses().select("request_id", "status", "rows_written")
+    assert_matches_sql(statuses, odd, requests_sql.REQUEST_STATUSES)

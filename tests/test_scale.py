@@ -63,7 +63,8 @@ def test_the_join_on_a_much_used_spec_is_split(spark, catalog, job):
     path = "concat('s3://b/', IF(id % 3 = 0, 0, id % 500), '.json') AS config_file"
     uses = spark.range(0, 60_000, 1, 8).selectExpr("id", path, "string(id % 7) AS output_loc")
     requests = uses.selectExpr("*", "id AS request_id", "'MAIN' AS called_from")
-    files = uses.selectExpr("*", "id AS file_id", "concat(id, '.csv') AS file_name", r"printf('a\r\n%d\r\n', id) content")
+    content = r"printf('a\r\n%d\r\n', id) AS content"
+    files = uses.selectExpr("*", "id AS file_id", "concat(id, '.csv') AS file_name", content)
     stored = spark.createDataFrame(
         [(number, f"s3://b/{number}.json", spec([("a", "name")])) for number in range(500)],
         "spec_id BIGINT, config_file STRING, body STRING",

@@ -1,4 +1,4 @@
-"""Delivered files, judged by the standard library's parsers as well as by reading them back."""
+"""Delivered files, checked by the standard library's parsers as well as by reading them back."""
 
 import csv
 import io
@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from rowmint import SpecError, read_folder, write_by_location, write_table
@@ -55,7 +56,8 @@ def test_agrees_with_sql(spark, tables, query, statement):
 def test_staged_rows_survive_each_layout(spark, tables, layout, query, statement, written):
     assert_matches_sql(query(spark, tables.folder), tables, statement)
     folder = newest_scratch(spark, layout)
-    rows = [(str(row[0]), *(cell or None if layout == "csv" else cell for cell in row[1:])) for row in tables.sql(written)[1]]
+    empty = None if layout == "csv" else ""
+    rows = [(str(key), *(empty if cell == "" else cell for cell in cells)) for key, *cells in tables.sql(written)[1]]
     assert delivered_rows(folder) == Counter(rows)
     headings = [name.replace(" ", "_") if layout == "xml" else name for name in queries.HEADINGS]
     assert all(names == headings for names, rows in delivered(folder).values() if rows)
@@ -126,7 +128,7 @@ def test_unknown_formats_and_repeated_names_are_refused(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("layout, last", [("csv", "raise_error('no')"), ("json", "raise_error('no')"), ("xml", "chr(1)")])
+@pytest.mark.parametrize("layout, last", [*zip(FORMATS, ["raise_error('no')", "raise_error('no')", "chr(1)"])])
 def test_a_run_whose_last_task_fails_publishes_nothing(spark, tmp_path, layout, last):
     table = spark.range(0, 2000, 1, 20).selectExpr(f"IF(id = 1999, {last}, 'fine') AS v")
     with pytest.raises((PySparkException, Py4JError)):
@@ -152,8 +154,29 @@ def test_each_location_has_a_folder_of_its_own_inside_the_root(spark):
 
 
 def test_a_large_location_is_split_and_small_ones_are_not(spark, tmp_path):
-    table = spark.range(900_000).selectExpr("id", "IF(id % 2 = 0, 'large', string(id % 40)) AS place", "sha(string(id)) v")
+    place = "IF(id % 2 = 0, 'large', string(id % 40)) AS place"
+    table = spark.range(900_000).selectExpr("id", place, "sha(string(id)) AS v")
     delivery = write_by_location(table, str(tmp_path), "csv", location="place", key="id", columns=["v"])
     files = Counter(path.parent.name for path in visible_files(tmp_path))
     assert delivery.rows == 900_000 and files.pop("at-large") >= 3
     assert len(files) == 20 and max(files.values()) <= 2
+
+
+@pytest.mark.parametrize("layout", FORMATS)
+def test_tasks_that_die_halfway_and_are_retried_deliver_each_row_once(spark, tmp_path, layout):
+    def die_at_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 4 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch
+
+    table = spark.range(0, 100_000, 1, 2).mapInArrow(die_at_first_attempt, "id BIGINT")
+    assert write_table(table, str(tmp_path), layout)[1:] == (2, 100_000)
+    assert delivered_rows(tmp_path) == Counter((str(number),) for number in range(100_000))
+
+
+@pytest.mark.parametrize("layout", ["csv", "xml"])
+def test_files_with_other_columns_than_declared_are_not_misread(spark, tmp_path, layout):
+    write_table(spark.range(3).selectExpr("id AS a", "id AS b"), str(tmp_path), layout)
+    with pytest.raises((PySparkException, Py4JError)):
+        read_folder(spark, str(tmp_path), layout, ["b", "a"]).collect()

@@ -46,9 +46,10 @@ def test_nulls_are_injected_independently(spark, tables):
         assert all(row[name] in (None, before[name]) for name in CELL_COLUMNS)
         assert (row.customer_name, row.address, row.notes) == (before["customer_name"], before["address"], None)
     for first, second in combinations(CELL_COLUMNS, 2):
-        filled = [row for row in rows if None not in (tables.staged[row.row_id][first], tables.staged[row.row_id][second])]
-        assert_near(sum(row[first] is None for row in filled), len(filled), chances[first])
-        assert_near(sum(row[first] is row[second] is None for row in filled), len(filled), chances[first] * chances[second])
+        were_filled = {key for key, row in tables.staged.items() if None not in (row[first], row[second])}
+        pairs = [(row[first], row[second]) for row in rows if row.row_id in were_filled]
+        assert_near(sum(cell is None for cell, _ in pairs), len(pairs), chances[first])
+        assert_near(pairs.count((None, None)), len(pairs), chances[first] * chances[second])
 
 
 @pytest.mark.parametrize("percent", ["101", "-1", "x", "10%", " 5", float("nan"), True, 100.1])

@@ -1,5 +1,6 @@
 """Streaming jobs give what a batch run would, across batches, restarts and replays."""
 
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowmint import with_generated
+from rowmint.cli import main
 from rowmint.queries import requests_sql, rows_sql, specs_sql
 from rowmint.queries import streams as queries
 from rowmint.sinks import tables as table_sinks
@@ -14,6 +16,7 @@ from rowmint.sinks.stores import Ledger
 from rowmint.sources.tables import read_table
 from rowmint.streaming import batches
 from rowmint.streaming.replay import replay
+from rowmint.streaming.tables import FolderTotals
 from tests.helpers import assert_matches_sql, assert_same_rows, newest_scratch, rows_of, visible_files
 
 
@@ -60,6 +63,20 @@ def test_folder_totals(spark, tables):
     assert_same_rows(queries.stream_folder_totals(spark, tables.folder), folder_totals(tables))
 
 
+@pytest.mark.parametrize("table", ["job_requests", "staged_rows", "spec_uploads", "folder_files"])
+def test_the_command_line_follows_an_inbox(spark, odd, tmp_path, table):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+    shutil.copy(f"{odd.folder}/{table}.parquet", inbox)
+    command = ["follow", table, str(inbox), odd.folder, str(folder), "--once"]
+    assert main(command) == 0
+    first = visible_files(folder)
+    assert main(command) == 0 and visible_files(folder) == first
+    assert any(path.suffix == ".parquet" for path in first)
+    if table == "folder_files":
+        assert_same_rows(FolderTotals(spark, str(folder)).read(), folder_totals(odd))
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Makes the second call of a step fail, before or after its work, and has the broken stream started again."""
@@ -68,7 +85,7 @@ def crash(monkeypatch):
     def replay_with_restart(table, job):
         def restarted(stream):
             try:
-                job(stream).trigger(availableNow=True).start().awaitTermination()
+                batches.start(stream.sparkSession, job(stream).trigger(availableNow=True)).awaitTermination()
             except StreamingQueryException as error:
                 crashes.append(error)
             return job(stream)
@@ -96,7 +113,8 @@ def test_requests_delivered_but_not_recorded_are_not_delivered_again(spark, odd,
     crash(Ledger, "append", "before")
     statuses = queries.stream_job_requests(spark, odd.folder)
     assert_matches_sql(statuses, odd, requests_sql.REQUEST_STATUSES)
-    assert len(visible_files(newest_scratch(spark, "request-stream") / "files")) == statuses.where("status = 200").count()
+    files = visible_files(newest_scratch(spark, "request-stream") / "files")
+    assert len(files) == statuses.where("status = 200").count()
 
 
 @pytest.mark.parametrize("step, when", [("publish", "before"), ("deliver", "after")])
