@@ -18,27 +18,44 @@ _JSON_MEMBER = f"{_JSON_STRING}{_GAP}:{_GAP}(?:{_JSON_STRING}|null){_GAP}"
 _JSON_OBJECT = rf"\{{{_GAP}(?:{_JSON_MEMBER}(?:,{_GAP}{_JSON_MEMBER})*+)?+\}}{_GAP}"
 _JSON_FILE = rf"{_GAP}\[{_GAP}(?:{_JSON_OBJECT}(?:,{_GAP}{_JSON_OBJECT})*+)?+\]{_GAP}"
 
-# The five entities that XML predefines. The ampersand comes last, so that nothing is decoded twice.
-_XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+# The five entities that XML predefines.
+_XML_ENTITIES = {"&amp;": "&", "&apos;": "'", "&gt;": ">", "&lt;": "<", "&quot;": '"'}
 _XML_CHARACTER_NUMBER = "&#(?:[0-9]++|x[0-9a-fA-F]++);"
 _XML_ESCAPE = f"{'|'.join(_XML_ENTITIES)}|{_XML_CHARACTER_NUMBER}"
-_XML_COMMENT = "<!--(?:[^-]+|-(?!-))*+-->"
+# The code points that such a number may name.
+_XML_CHARACTER_RANGES = ((0x9, 0xA), (0xD, 0xD), (0x20, 0xD7FF), (0xE000, 0xFFFD), (0x10000, 0x10FFFF))
+
+# Text, and what may stand between elements. A remark is a comment or a processing instruction.
+_XML_REMARK = rf"<!--(?:[^-]+|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){XML_NAME}(?:{_SPACE}(?:[^?]+|\?(?!>))*+)?+\?>"
 _XML_CDATA = r"<!\[CDATA\[(?:[^\]]+|\](?!\]>))*+\]\]>"
-_XML_GAP = f"(?:{_SPACE}+|{_XML_COMMENT})*+"
-_XML_TEXT = rf"(?:[^<&\]]+|\](?!\]>)|{_XML_ESCAPE}|{_XML_CDATA}|{_XML_COMMENT})*+"
-_XML_QUOTED = f"""(?:"(?:[^"<&]+|{_XML_ESCAPE})*+"|'(?:[^'<&]+|{_XML_ESCAPE})*+')"""
+_XML_TEXT = rf"(?:[^<&\]]+|\](?!\]>)|{_XML_ESCAPE}|{_XML_CDATA}|{_XML_REMARK})*+"
+_XML_GAP = f"(?:{_SPACE}+|{_XML_REMARK})*+"
+
+# Attributes. A cell has exactly one type; the spelling that the writers use is tried first.
 _XML_EQUALS = f"{_GAP}={_GAP}"
-_XML_OTHER_ATTRIBUTES = f"(?:{_SPACE}++(?!type{_XML_EQUALS}){XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*+"
+_XML_QUOTED = f"""(?:"(?:[^"<&]+|{_XML_ESCAPE})*+"|'(?:[^'<&]+|{_XML_ESCAPE})*+')"""
+_XML_ATTRIBUTE = f"(?:{_SPACE}++{XML_NAME}{_XML_EQUALS}{_XML_QUOTED})"
+_XML_OTHER_ATTRIBUTES = f"(?:(?!{_GAP}type{_XML_EQUALS}){_XML_ATTRIBUTE})*+"
 _XML_TYPE = f"""{_SPACE}++type{_XML_EQUALS}(?:"(?:str|null)"|'(?:str|null)')"""
-_XML_CELL_ATTRIBUTES = f'(?: type="str"(?=>)|{_XML_OTHER_ATTRIBUTES}{_XML_TYPE}{_XML_OTHER_ATTRIBUTES}{_GAP})'
+_XML_UP_TO_NAME = f"{_XML_ATTRIBUTE}*?{_SPACE}++name{_XML_EQUALS}"
+_XML_CELL_ATTRIBUTES = (
+    f'(?: type="str"(?=>)|(?!{_XML_UP_TO_NAME}{_XML_QUOTED}{_XML_UP_TO_NAME})'
+    f"{_XML_OTHER_ATTRIBUTES}{_XML_TYPE}{_XML_OTHER_ATTRIBUTES}{_GAP})"
+)
+
+# The layout, from a cell up to the whole file.
 _XML_CELL = rf"<(?<tag>{XML_NAME}){_XML_CELL_ATTRIBUTES}(?:/>|>(?<text>{_XML_TEXT})</\k<tag>{_GAP}>)"
-_XML_ANY_ATTRIBUTES = f"(?:{_SPACE}++{XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*+{_GAP}"
-_XML_ITEM = f"<item{_XML_ANY_ATTRIBUTES}(?:/>|>{_XML_GAP}(?:{_XML_CELL}{_XML_GAP})*+</item{_GAP}>)"
-_XML_PROLOG = rf"\ufeff?+(?:<\?xml{_SPACE}[^?]*+\?>)?+{_XML_GAP}<root{_XML_ANY_ATTRIBUTES}"
-_XML_FILE = f"{_XML_PROLOG}(?:/>|>{_XML_GAP}(?:{_XML_ITEM}{_XML_GAP})*+</root{_GAP}>){_XML_GAP}"
-_XML_NEXT_ITEM = rf"\G(?:{_XML_PROLOG}>)?+{_XML_GAP}({_XML_ITEM})"
-_XML_NEXT_CELL = rf"\G(?:\A<item{_XML_ANY_ATTRIBUTES}/?>)?+{_XML_GAP}({_XML_CELL})"
-_XML_KEY_NAME = rf"\A<key(?:{_SPACE}++{XML_NAME}{_XML_EQUALS}{_XML_QUOTED})*?{_SPACE}++name{_XML_EQUALS}({_XML_QUOTED})"
+_XML_ITEM_START = f"<item{_XML_ATTRIBUTE}*+{_GAP}"
+_XML_ITEM = f"{_XML_ITEM_START}(?:/>|>{_XML_GAP}(?:{_XML_CELL}{_XML_GAP})*+</item{_GAP}>)"
+_XML_SETTING = rf"""{_XML_EQUALS}(?:"[\w.-]*+"|'[\w.-]*+')"""
+_XML_DECLARATION = rf"<\?xml{_SPACE}++version{_XML_SETTING}(?:{_SPACE}++(?:encoding|standalone){_XML_SETTING})*+"
+_XML_ROOT_START = rf"\x{{feff}}?+(?:{_XML_DECLARATION}{_GAP}\?>)?+{_XML_GAP}<root{_XML_ATTRIBUTE}*+{_GAP}"
+_XML_FILE = f"{_XML_ROOT_START}(?:/>|>{_XML_GAP}(?:{_XML_ITEM}{_XML_GAP})*+</root{_GAP}>){_XML_GAP}"
+
+# For taking apart a file that is known to follow the layout.
+_XML_NEXT_ITEM = rf"\G(?:{_XML_ROOT_START}>)?+{_XML_GAP}({_XML_ITEM})"
+_XML_NEXT_CELL = rf"\G(?:\A{_XML_ITEM_START}/?>)?+{_XML_GAP}({_XML_CELL})"
+_XML_KEY_NAME = rf"\A<key{_XML_UP_TO_NAME}({_XML_QUOTED})"
 _XML_NULL_CELL = rf"\A<{XML_NAME}{_XML_OTHER_ATTRIBUTES}{_SPACE}++type{_XML_EQUALS}.null"
 
 
@@ -62,14 +79,10 @@ def json_objects(content: str) -> str:
 
 
 def xml_items(content: str) -> str:
-    """The rows of a file in the xml layout, each as its `xml_elements`; else NULL."""
+    """The rows of a file in the xml layout, each as the array of its cells' elements; else NULL."""
     items = f"regexp_extract_all({content}, {literal(_XML_NEXT_ITEM)})"
-    return f"IF({_is_xml_file(content)}, transform({items}, item -> {xml_elements('item')}), NULL)"
-
-
-def xml_elements(item: str) -> str:
-    """The text of each cell's element in an `<item>`."""
-    return f"regexp_extract_all({item}, {literal(_XML_NEXT_CELL)})"
+    elements = f"regexp_extract_all(item, {literal(_XML_NEXT_CELL)})"
+    return f"IF({_is_xml_file(content)}, transform({items}, item -> {elements}), NULL)"
 
 
 def xml_names(elements: str) -> str:
@@ -95,18 +108,18 @@ def xml_values(elements: str) -> str:
 
 def xml_decoded(text: str) -> str:
     """The characters that XML text stands for, given that its line ends are already normalised."""
-    pieces = literal(f"{_XML_ESCAPE}|{_XML_CDATA}|{_XML_COMMENT}|[^<&]+")
+    pieces = literal(f"{_XML_ESCAPE}|{_XML_CDATA}|{_XML_REMARK}|[^<&]+")
     entities = {entity: literal(character) for entity, character in _XML_ENTITIES.items()}
     character = f"decode(unhex(concat('0000FEFF', lpad(hex({_code_point('piece')}), 8, '0'))), 'UTF-32')"
     return f"""array_join(transform(regexp_extract_all({text}, {pieces}, 0), piece -> CASE
         WHEN startswith(piece, '&#') THEN {character}
         WHEN startswith(piece, '<![') THEN substring(piece, 10, length(piece) - 12)
-        WHEN startswith(piece, '<!--') THEN ''
+        WHEN startswith(piece, '<') THEN ''
         ELSE {switch("piece", entities, "piece")} END), '')"""
 
 
 def _is_xml_file(content: str) -> str:
-    numbers = f"regexp_extract_all({content}, {literal(f'{_XML_CDATA}|{_XML_COMMENT}|({_XML_CHARACTER_NUMBER})')})"
+    numbers = f"regexp_extract_all({content}, {literal(f'{_XML_CDATA}|{_XML_REMARK}|({_XML_CHARACTER_NUMBER})')})"
     return f"""{matches(content, _XML_FILE)} AND {is_xml_writable(content)}
         AND (NOT contains({content}, '&#') OR forall(
             transform(array_remove({numbers}, ''), number -> {_code_point("number")}),

@@ -65,7 +65,7 @@ class RequestDesk:
     def serve_new(self, requests: DataFrame, label: str) -> None:
         """Serve requests that are known to be new. A repeated call with the same label does nothing."""
         if not self._record.has(label):
-            self._record.append(label, self._delivery(self._plan(requests, instalments=1)))
+            self._record.append(label, self._deliver(self._plan(requests, instalments=1)))
 
     def serve_backlog(
         self, requests: DataFrame, instalments: int = 1, on_delivered: Callable[[int], None] | None = None
@@ -79,9 +79,8 @@ class RequestDesk:
             requests = requests.join(self.statuses(), "request_id", "left_anti")
         plan = self._plan(requests, instalments)
         for instalment in range(instalments):
-            statuses = self._delivery(plan.where(f"instalment = {instalment}"))
+            statuses = self._deliver(plan.where(f"instalment = {instalment}"))
             if on_delivered:
-                statuses = store(statuses, storage.scratch_folder(self._spark, "statuses"))
                 on_delivered(instalment)
             self._record.append(uuid.uuid4().hex, statuses)
 
@@ -94,8 +93,8 @@ class RequestDesk:
         )
         return store(plan, storage.scratch_folder(self._spark, "plan"), "instalment")
 
-    def _delivery(self, plan: DataFrame) -> DataFrame:
-        """The statuses of the planned requests. Computing them writes the files."""
+    def _deliver(self, plan: DataFrame) -> DataFrame:
+        """Write the files of the planned requests, and return the statuses."""
         plan = plan.selectExpr("*", f"concat({folder_of('folder')}, '/', file_name) AS path")
         column_seed = cell_seed(self._seed, "request_id", "request_id", "c.col_no")
         files = dealt_out(plan.where("failure IS NULL"), "rows * column_count", "request_id").selectExpr(
@@ -108,6 +107,7 @@ class RequestDesk:
         )
         written = write_named_files(generate_file_pieces(files, self._catalog), self._root)
         counts = written.selectExpr("substring_index(path, '/', -1) AS file_name", "rows AS rows_written")
+        counts = store(counts, storage.scratch_folder(self._spark, "written"))
         served = plan.where("failure IS NULL").join(counts, "file_name", "left")
         return served.unionByName(plan.where("failure IS NOT NULL"), allowMissingColumns=True).selectExpr(
             "request_id",

@@ -14,8 +14,8 @@ from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog
 # Read into STRING fields, Spark's JSON parser gives the same text for 10 and "10". So every JSON string, keys
 # included, first gets a mark after its opening quote; a value without the mark was not a string.
 _MARK = "_"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_STRING = r'"((?:[^"\\]+|\\.)*+)"'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _SPEC_FIELDS = "_num_rows STRING, _locale STRING, _output_format STRING, _columns STRING, is_end STRING"
 _COLUMN_FIELDS = "_column_name STRING, _faker_method STRING, _faker_method_param STRING, _null_percent STRING"
 
@@ -30,16 +30,19 @@ def parse_specs(specs: DataFrame, catalog: Catalog) -> DataFrame:
       `null_percent`, which is NULL if it is faulty.
     """
     marked = f"regexp_replace(body, {literal(_JSON_STRING)}, {literal(f'"{_MARK}$1"')})"
-    # The parser ignores text after the first value. It reaches the unmarked last element only if there is none.
-    listed = f"""from_json(concat('[', __marked, ',{{"is_end":1}}]'), 'ARRAY<STRUCT<{_SPEC_FIELDS}>>', {_STRICT})"""
+    # The parser ignores text after the first value. Wrapped like this, the unmarked object comes second only if
+    # there is none. It also recovers from some errors, which then only show in the corrupt record field.
+    wrapped = """concat('{"listed":[', __marked, ',{"is_end":1}]}')"""
+    parsed = f"from_json({wrapped}, 'listed ARRAY<STRUCT<{_SPEC_FIELDS}>>, corrupt STRING', {_STRICT})"
+    is_strict = "__parsed.corrupt IS NULL AND get(__parsed.listed, 1).is_end IS NOT NULL"
     columns = f"from_json(__spec._columns, 'ARRAY<STRUCT<{_COLUMN_FIELDS}>>')"
     has_format = f"array_contains(json_object_keys(__marked), '{_MARK}output_format')"
     is_integer = matches("__spec._num_rows", "[0-9]+")
 
     read = (
         specs.selectExpr("*", f"{marked} AS __marked")
-        .selectExpr("*", f"{listed} AS __listed")
-        .selectExpr("*", "IF(get(__listed, 1).is_end IS NULL, NULL, __listed[0]) AS __spec")
+        .selectExpr("*", f"{parsed} AS __parsed")
+        .selectExpr("*", f"IF({is_strict}, __parsed.listed[0], NULL) AS __spec")
         .selectExpr(
             *specs.columns,
             evaluated_once(
