@@ -125,6 +125,6 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, query in ready_made_queries().items():
-        print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    print("\n".join(f"{name:36}{summary}" for name, summary in summaries.items()))
     return 0

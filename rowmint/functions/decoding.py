@@ -120,11 +120,10 @@ def xml_decoded(text: str) -> str:
 
 def _is_xml_file(content: str) -> str:
     numbers = f"regexp_extract_all({content}, {literal(f'{_XML_CDATA}|{_XML_REMARK}|({_XML_CHARACTER_NUMBER})')})"
+    codes = f"transform(array_remove({numbers}, ''), number -> {_code_point('number')})"
+    is_allowed = " OR ".join(f"code >= {first} AND code <= {last}" for first, last in _XML_CHARACTER_RANGES)
     return f"""{matches(content, _XML_FILE)} AND {is_xml_writable(content)}
-        AND (NOT contains({content}, '&#') OR forall(
-            transform(array_remove({numbers}, ''), number -> {_code_point("number")}),
-            code -> code IN (9, 10, 13) OR code >= 32 AND code < 55296
-                OR code >= 57344 AND code < 65534 OR code >= 65536 AND code < 1114112))"""
+        AND (NOT contains({content}, '&#') OR forall({codes}, code -> {is_allowed}))"""
 
 
 def _code_point(number: str) -> str:

@@ -63,6 +63,11 @@ class Urn:
     items: tuple[str | int, ...]
     weights: tuple[float, ...]
 
+    @cached_property
+    def is_even(self) -> bool:
+        """Whether all items are equally likely."""
+        return len(set(self.weights)) == 1
+
     @cached_property
     def alias_table(self) -> tuple[list[int], tuple[str | int, ...]]:
         """Walker's alias table, which turns a weighted choice into an even choice and a biased coin.
@@ -70,7 +75,7 @@ class Urn:
         Returns a pointer for each even choice, and the outcomes. A pointer is a place among the outcomes plus
         a fraction, in fixed point. Adding a random fraction to it reaches the next outcome with that chance.
         """
-        if len(set(self.weights)) == 1:
+        if self.is_even:
             return [place << _FRACTION_BITS for place in range(len(self.items))], self.items
         scale = len(self.weights) / sum(self.weights)
         fill = [weight * scale for weight in self.weights]
@@ -91,15 +96,20 @@ def pick(projection: Projection, urns: Sequence[Urn | None], which: str | int, b
     """An item of `urns[which]` by weight, in constant time; NULL where there is no such urn."""
     if isinstance(which, int):
         urns, which = [urns[which]], 0
+    distinct = dict.fromkeys(filter(None, urns))
+    are_even = all(urn.is_even for urn in distinct)
     starts = {}
-    for urn in dict.fromkeys(filter(None, urns)):
+    for urn in distinct:
         pointers, outcomes = urn.alias_table
-        all_outcomes, first_outcome = projection.hold(outcomes)
-        shift = first_outcome << _FRACTION_BITS
-        all_pointers, starts[urn] = projection.hold([pointer + shift for pointer in pointers])
+        all_outcomes, starts[urn] = projection.hold(outcomes)
+        if not are_even:
+            shift = starts[urn] << _FRACTION_BITS
+            all_pointers, starts[urn] = projection.hold([pointer + shift for pointer in pointers])
 
     start = lookup([starts.get(urn) for urn in urns], which)
     size = lookup([urn and len(urn.items) for urn in urns], which)
-    pointer = f"{all_pointers}[{start} + shiftright(({bits} & {2**32 - 1}) * {size}, 32)]"
-    fraction = f"shiftrightunsigned({bits}, {64 - _FRACTION_BITS})"
-    return f"{all_outcomes}[shiftright({pointer} + {fraction}, {_FRACTION_BITS})]"
+    place = f"{start} + shiftright(({bits} & {2**32 - 1}) * {size}, 32)"
+    if not are_even:
+        fraction = f"shiftrightunsigned({bits}, {64 - _FRACTION_BITS})"
+        place = f"shiftright({all_pointers}[{place}] + {fraction}, {_FRACTION_BITS})"
+    return f"{all_outcomes}[{place}]"

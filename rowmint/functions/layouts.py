@@ -61,6 +61,11 @@ def flattened(value: str) -> str:
     return rf"replace(replace({value}, '\n', ' '), '\r', '')"
 
 
+def on_one_line(text: str) -> str:
+    """`flattened` for a text known in Python."""
+    return text.replace("\n", " ").replace("\r", "")
+
+
 def csv_field(value: str, alone: str = "false") -> str:
     """The value as a CSV field. An empty one that is `alone` in its line is quoted, or the line would be lost."""
     needs_quotes = _contains_any(value, ',"\r\n')
@@ -84,7 +89,7 @@ def is_one_line(name: str) -> bool:
 def csv_header(names: list[str]) -> str:
     """The header for column names known in Python, without its line end."""
     line = io.StringIO()
-    csv.writer(line, lineterminator="").writerow(name.replace("\n", " ").replace("\r", "") for name in names)
+    csv.writer(line, lineterminator="").writerow(map(on_one_line, names))
     return line.getvalue()
 
 

@@ -18,6 +18,9 @@ from rowmint.sources.catalog import Catalog
 from rowmint.sources.files import parse_files
 from rowmint.sources.folders import read_whole_files
 
+# Up to this many requests send their paths to the specs, so that a small batch does not shuffle them all.
+MAX_BROADCAST_PATHS = 100_000
+
 STATUS_SCHEMA = (
     "request_id BIGINT, folder STRING, status INT, failure STRING, output_format STRING, file_name STRING, "
     "rows_written BIGINT"
@@ -64,8 +67,12 @@ class RequestDesk:
 
     def serve_new(self, requests: DataFrame, label: str) -> None:
         """Serve requests that are known to be new. A repeated call with the same label does nothing."""
-        if not self._record.has(label):
-            self._record.append(label, self._deliver(self._plan(requests, instalments=1)))
+        if self._record.has(label):
+            return
+        orders = self._orders
+        if requests.count() <= MAX_BROADCAST_PATHS:
+            orders = orders.join(F.broadcast(requests.select("config_file")), "config_file", "left_semi")
+        self._record.append(label, self._deliver(self._plan(requests, orders, instalments=1)))
 
     def serve_backlog(
         self, requests: DataFrame, instalments: int = 1, on_delivered: Callable[[int], None] | None = None
@@ -77,16 +84,16 @@ class RequestDesk:
         """
         if self._record.count_parts():
             requests = requests.join(self.statuses(), "request_id", "left_anti")
-        plan = self._plan(requests, instalments)
+        plan = self._plan(requests, self._orders, instalments)
         for instalment in range(instalments):
             statuses = self._deliver(plan.where(f"instalment = {instalment}"))
             if on_delivered:
                 on_delivered(instalment)
             self._record.append(uuid.uuid4().hex, statuses)
 
-    def _plan(self, requests: DataFrame, instalments: int) -> DataFrame:
+    def _plan(self, requests: DataFrame, orders: DataFrame, instalments: int) -> DataFrame:
         name = uuid4_of(cell_seed(self._seed, self._token, "request_id"))
-        plan = plan_requests(requests, self._orders).selectExpr(
+        plan = plan_requests(requests, orders).selectExpr(
             "* EXCEPT (schema_digest)",
             f"concat({name}, '.', output_format) AS file_name",
             f"pmod(hash(request_id, {instalments}), {instalments}) AS instalment",

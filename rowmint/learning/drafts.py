@@ -93,8 +93,7 @@ def _likeliest_locales(columns: DataFrame, catalog: Catalog) -> DataFrame:
     tokens = filled_cells(columns, "file_id").selectExpr(
         "file_id", f"explode(regexp_extract_all(value, {literal(r'[\p{L}\p{M}]+')}, 0)) AS word"
     )
-    # The word table is bounded: the catalog checks its size when it is loaded.
-    votes = tokens.join(F.broadcast(words), "word").groupBy("file_id", "locale").count()
+    votes = tokens.join(words, "word").groupBy("file_id", "locale").count()
     return votes.groupBy("file_id").agg(
         F.expr(f"max_by(locale, struct(count, locale = '{DEFAULT_LOCALE}', locale)) AS locale")
     )

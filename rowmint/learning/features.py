@@ -43,8 +43,7 @@ def value_features(columns: DataFrame, catalog: Catalog, *kept: str) -> DataFram
     keys = ["file_id", "col_no", *kept]
     kinds = word_table(columns.sparkSession, catalog, catalog.string_methods).groupBy("word").agg(F.min("kind"))
     cells = filled_cells(columns.selectExpr("*", "size(array_compact(values)) AS filled"), *keys, "filled")
-    # The word table is bounded: the catalog checks its size when it is loaded.
-    known = cells.join(F.broadcast(kinds.toDF("value", "kind")), "value", "left")
+    known = cells.join(kinds.toDF("value", "kind"), "value", "left")
     traits = known.selectExpr(*keys, "filled", f"explode({_traits()}) AS trait").where("trait IS NOT NULL")
     common = traits.groupBy(*keys, "filled", "trait").count().where(f"count >= {MIN_TRAIT_SHARE} * filled")
     graded = f"array(trait, concat(IF(count >= {NEARLY_ALL} * filled, 'all ', 'some '), trait))"

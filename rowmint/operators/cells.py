@@ -120,6 +120,6 @@ def dealt_out(stored: DataFrame, cells: str, *keys: str) -> DataFrame:
 def _cell_value(catalog: Catalog, is_shaped: bool) -> tuple[Projection, str]:
     projection = Projection()
     seed = projection.let("xxhash64(column_seed, row_no)")
-    cell = Cell(projection, catalog, seed, "locale_no", "options" if is_shaped else {})
-    value = layouts.flattened(any_method_value(cell, "method_no"))
-    return projection, nulled(value, seed, "null_percent") if is_shaped else value
+    cell = Cell(projection, catalog.one_line, seed, "locale_no", "options" if is_shaped else {})
+    value = any_method_value(cell, "method_no")
+    return projection, nulled(layouts.flattened(value), seed, "null_percent") if is_shaped else value

@@ -75,12 +75,12 @@ def with_generated(
         raise SpecError(f"the table already has a column {', '.join(map(repr, sorted(taken)))}")
     keys = key_expressions(table, key)
     has_key = " AND ".join(f"{part} IS NOT NULL" for part in keys)
-    generator = Generator(catalog, locale, locale_column)
+    generator = Generator(catalog.one_line if flatten else catalog, locale, locale_column)
     values = []
     for column, options in zip(columns, read_options(table.sparkSession, columns, catalog)):
         cell = cell_seed(seed, column.name, *keys)
         value = generator.value(column.method, cell, options)
-        value = nulled(flattened(value) if flatten else value, cell, checked_percent(column.null_percent))
+        value = nulled(flattened(value) if flatten and options else value, cell, checked_percent(column.null_percent))
         values.append(f"IF({has_key}, {value}, NULL) AS __value_{len(values)}")
     generated = generator.select(table, *map(identifier, table.columns), *values)
     return generated.toDF(*table.columns, *(column.name for column in columns))

@@ -3,7 +3,8 @@
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import product
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmint.errors import PackError, SpecError
 from rowmint.functions.draws import Urn
+from rowmint.functions.layouts import flattened, on_one_line
 from rowmint.sources.tables import read_table
 
 DEFAULT_LOCALE = "en_US"
@@ -62,6 +64,17 @@ class Catalog:
         """The names that a valid spec may use, in ascending order."""
         return sorted(name for name, method in self.methods.items() if method.result_type == "string")
 
+    @cached_property
+    def one_line(self) -> "Catalog":
+        """The catalog with its line breaks flattened once, which saves doing so for every value."""
+        packs = {key: replace(old, items=tuple(map(on_one_line, old.items))) for key, old in self.packs.items()}
+        methods = {
+            name: replace(method, builder=lambda cell, build=method.builder: flattened(build(cell)))
+            for name, method in self.methods.items()
+            if method.builder
+        }
+        return Catalog({**self.methods, **methods}, packs, self.locales)
+
     def entries(self, locale: str, kind: str) -> Entries | None:
         """The locale's entries for a kind, else those of the default locale."""
         return self.packs.get((locale, kind)) or self.packs.get((DEFAULT_LOCALE, kind))

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowmint import storage
+from rowmint.functions.sql import literal
 from rowmint.session import core_count, default_settings
+from rowmint.sinks.documents import publish
+from rowmint.sinks.stores import store
 from rowmint.streaming.batches import start
 
 
@@ -21,24 +24,28 @@ def replay(
     """
     spark = table.sparkSession
     folder = storage.scratch_folder(spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     turn = f"monotonically_increasing_id() % {sum(batches_per_start)} AS batch"
-    table.selectExpr("*", turn).write.parquet(f"{folder}/waiting", partitionBy="batch")
-    storage.write_text(f"{folder}/inbox/_open", "")
+    table.selectExpr("*", turn).write.parquet(waiting, partitionBy="batch")
+    storage.write_text(f"{inbox}/_open", "")
 
-    batches = iter(range(sum(batches_per_start)))
+    first_batch = 0
     for batch_count in batches_per_start:
-        files = sum(_let_in(folder, next(batches)) for _ in range(batch_count))
+        files = _let_in(spark, waiting, inbox, range(first_batch, first_batch + batch_count))
+        first_batch += batch_count
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, -(-files // batch_count)))
-        state_partitions = {"spark.sql.shuffle.partitions": str(max(files, core_count(spark)))}
-        writer = job(reader.parquet(storage.unglobbed(f"{folder}/inbox")))
-        with default_settings(spark, state_partitions):
+        writer = job(reader.parquet(storage.unglobbed(inbox)))
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(max(files, core_count(spark)))}):
             query = start(spark, writer.trigger(availableNow=True))
         query.awaitTermination()
 
 
-def _let_in(folder: str, batch: int) -> int:
-    waiting = f"{folder}/waiting/batch={batch}"
-    names = storage.file_names(waiting)
-    for name in names:
-        storage.move_if_absent(f"{waiting}/{name}", f"{folder}/inbox/{batch}-{name}")
-    return len(names)
+def _let_in(spark: SparkSession, waiting: str, inbox: str, batches: range) -> int:
+    """Move the files of some batches into the inbox, and count them."""
+    folders = [folder for folder in (f"{waiting}/batch={batch}" for batch in batches) if storage.exists(folder)]
+    if not folders:
+        return 0
+    files = spark.read.format("binaryFile").load(list(map(storage.unglobbed, folders)))
+    target = f"concat({literal(inbox)}, '/', md5(path), '.parquet') AS target"
+    # The list is stored first, since a retried task could not list the files that it has already moved.
+    return publish(store(files.selectExpr("path AS staged", target), f"{waiting}/moves-{batches.start}")).count()

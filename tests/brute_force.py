@@ -5,10 +5,10 @@ import csv
 import datetime
 import json
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cache, cached_property
 from xml.etree import ElementTree
 
 import duckdb
@@ -16,6 +16,8 @@ import pyarrow.parquet as pq
 
 csv.field_size_limit(2**30)
 
+SIGNS = {"#": "0123456789", "%": "123456789", "?": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+
 
 @dataclass
 class Spec:
@@ -244,10 +246,10 @@ class Tables:
 
     def chance(self, locale, kind, value):
         """The exact chance that a pack value of the kind is `value`; 0 if the packs cannot spell it."""
-        return self._ends(locale, f"{{{kind}}}", value, 0)[len(value)]
+        return self.pattern_chance(locale, f"{{{kind}}}", value)
 
     def pattern_chance(self, locale, pattern, value):
-        return self._pattern_ends(locale, pattern, value, 0)[len(value)]
+        return self._pattern_ends(locale, pattern, value, 0).get(len(value), 0)
 
     def is_method_value(self, locale, method, value):
         """Whether the method can give the value, as it stands or with its line breaks flattened."""
@@ -259,32 +261,35 @@ class Tables:
         return has_shape and (self.methods[method]["family"] != "check_digit" or check_digits_hold(method, value))
 
     def _pattern_ends(self, locale, pattern, value, start):
-        reached = Counter({start: 1.0})
-        for token in re.findall(r"\{\w+\}|.", pattern, re.DOTALL):
-            before, reached = reached, Counter()
+        reached = {start: 1.0}
+        for token in tokens_of(pattern):
+            before, reached = reached, defaultdict(float)
             for at, chance in before.items():
-                for end, further in self._ends(locale, token, value, at).items():
+                for end, further in self._ends(locale, token, value, at):
                     reached[end] += chance * further
             if not reached:
                 break
         return reached
 
     def _ends(self, locale, token, value, start):
-        """Where in `value` the token can end if it begins at `start`, and how likely each end is."""
+        """Each place in `value` where the token can end if it begins at `start`, with its chance."""
         if len(token) == 1:
-            signs = {"#": "0123456789", "%": "123456789", "?": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.get(token, token)
-            fits = start < len(value) and (value[start] in signs or (token, value[start]) == ("\n", " "))
-            return Counter({start + 1: 1 / len(signs)} if fits else {})
-        pack, ends = self.pack(locale, token[1:-1]), Counter()
-        if pack.are_patterns:
+            signs = SIGNS.get(token, token)
+            if start < len(value) and (value[start] in signs or (token, value[start]) == ("\n", " ")):
+                yield start + 1, 1 / len(signs)
+        elif (pack := self.pack(locale, token[1:-1])).are_patterns:
             for pattern, share in pack.shares.items():
                 for end, chance in self._pattern_ends(locale, pattern, value, start).items():
-                    ends[end] += share * chance
+                    yield end, share * chance
         else:
             for end in range(start, min(len(value), start + pack.longest) + 1):
                 if value[start:end] in pack.shares:
-                    ends[end] = pack.shares[value[start:end]]
-        return ends
+                    yield end, pack.shares[value[start:end]]
+
+
+@cache
+def tokens_of(pattern):
+    return re.findall(r"\{\w+\}|.", pattern, re.DOTALL)
 
 
 class Pack:

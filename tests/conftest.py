@@ -14,13 +14,13 @@ from tests.brute_force import Tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the zone, so the tests run in one that has skipped a midnight and a whole day.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
-    session = build_session("rowmint-tests", "local[*,2]", **settings)
+    session = build_session("rowmint-tests", "local[4,2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

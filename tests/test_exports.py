@@ -101,6 +101,13 @@ def test_cell_by_cell_and_column_by_column_give_the_same_rows(spark, catalog, tm
     assert delivered_rows(tmp_path) == Counter(rows_of(generate_table(spark, table_spec, catalog, partitions=3)))
 
 
+def test_no_line_break_reaches_an_exported_cell(spark, catalog):
+    catalog = extended(catalog, builders={"verse": lambda cell: r"'a\r\nb'"})
+    columns = (ColumnSpec("a", "address"), ColumnSpec("b", "verse"), ColumnSpec("c", "lexify", "text='a\nb'"))
+    for address, *others in rows_of(generate_table(spark, TableSpec(20, columns), catalog)):
+        assert "\n" not in address and others == ["a b", "a b"]
+
+
 def test_names_are_free_text_and_the_last_repeat_wins(spark, catalog):
     body = spec([*((name, "month") for name in NAMES), ("id", "year")])
     table = generate_table(spark, parse_spec(spark, body, catalog), catalog)

@@ -23,6 +23,7 @@ from tests.helpers import (
     delivered_rows,
     newest_scratch,
     rows_of,
+    settings,
     snapshot,
     visible_files,
 )
@@ -156,7 +157,9 @@ def test_each_location_has_a_folder_of_its_own_inside_the_root(spark):
 def test_a_large_location_is_split_and_small_ones_are_not(spark, tmp_path):
     place = "IF(id % 2 = 0, 'large', string(id % 40)) AS place"
     table = spark.range(900_000).selectExpr("id", place, "sha(string(id)) AS v")
-    delivery = write_by_location(table, str(tmp_path), "csv", location="place", key="id", columns=["v"])
+    small_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+    with settings(spark, small_tasks):
+        delivery = write_by_location(table, str(tmp_path), "csv", location="place", key="id", columns=["v"])
     files = Counter(path.parent.name for path in visible_files(tmp_path))
     assert delivery.rows == 900_000 and files.pop("at-large") >= 3
     assert len(files) == 20 and max(files.values()) <= 2
