@@ -51,15 +51,42 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
     Those are structs of `column_name`, `method_name` and `column_seed`, and optionally of `options` and
     `null_percent`. A file stays in the partition of its description, so no generated text is shuffled.
     """
-    fields = files.schema["columns"].dataType.elementType.names
-    shaping = "'options', c.options, 'null_percent', c.null_percent," if "options" in fields else ""
+    is_shaped = "options" in files.schema["columns"].dataType.elementType.names
+    cells = _cells_in_file_order(files, catalog, is_shaped)
+    projection, value = _cell_value(catalog, is_shaped)
+    value = projection.let(value)
+    lead = f"IF(opens_row, coalesce(start.head, {_by_format('NULL', literal(JSON_FRAME.separator), 'NULL')}), NULL)"
+    cell = _by_format(
+        f"concat(before, {layouts.csv_field(value, 'opens_row AND closes_row')})",
+        f"concat(before, {layouts.json_string(value)})",
+        layouts.xml_element("before", "tag", value),
+    )
+    row_end = _by_format(literal(CRLF), "'}'", "'</item>'")
+    tail = _by_format("NULL", literal(JSON_FRAME.tail), literal(XML_FRAME.tail))
+    end = f"IF(closes_row, concat_ws('', {row_end}, IF(row_no = last_row, {tail}, NULL)), NULL)"
+    return projection.select(
+        cells, "start.path AS path", f"concat_ws('', {lead}, {cell}, {end}) AS text", "int(closes_row) AS rows"
+    )
+
+
+def balanced(work: DataFrame, cells: str, *keys: str) -> DataFrame:
+    """Store descriptions of work and deal them out by `keys` to as many tasks as their `cells` call for."""
+    stored = store(work, scratch_folder(work.sparkSession, "work"))
+    return dealt_out(stored, cells, *keys)
+
+
+def dealt_out(stored: DataFrame, cells: str, *keys: str) -> DataFrame:
+    """`balanced` for descriptions that are cheap to read twice."""
+    total = stored.selectExpr(f"coalesce(sum({cells}), 0)").first()[0]
+    return stored.repartition(tasks_for_cells(stored.sparkSession, total), *keys)
 
-    def by_format(csv: str, json: str, xml: str) -> str:
-        return switch("format_no", {0: csv, 1: json}, xml)
 
-    head = by_format(layouts.csv_line("columns.column_name"), literal(JSON_FRAME.head), literal(XML_FRAME.head))
+def _cells_in_file_order(files: DataFrame, catalog: Catalog, is_shaped: bool) -> DataFrame:
+    """A row per cell with what surrounds its value. All that can be is worked out once per column."""
+    shaping = "'options', c.options, 'null_percent', c.null_percent," if is_shaped else ""
+    head = _by_format(layouts.csv_line("columns.column_name"), literal(JSON_FRAME.head), literal(XML_FRAME.head))
     clashes = layouts.tag_clashes_sql("c.column_name", "columns.column_name")
-    before = by_format(
+    before = _by_format(
         "IF(place = 0, '', ',')",
         f"concat(IF(place = 0, '{{', ', '), {layouts.json_string('c.column_name')}, ': ')",
         f"concat(IF(place = 0, '<item>', ''), {layouts.xml_opening('c.column_name', clashes)})",
@@ -70,9 +97,9 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
         'opens_row', place = 0,
         'closes_row', place = size(columns) - 1,
         'before', {before},
-        'tag', {by_format("NULL", "NULL", layouts.xml_tag("c.column_name", clashes))}))"""
+        'tag', {_by_format("NULL", "NULL", layouts.xml_tag("c.column_name", clashes))}))"""
     # A file's path and head ride only on its first cell, so that the other cells stay a few bytes wide.
-    cells = (
+    return (
         files.where("first_row <= last_row")
         .selectExpr("*", f"{position_in('lower(output_format)', layouts.FORMATS)} AS format_no")
         .selectExpr(
@@ -89,32 +116,9 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
         .selectExpr("* EXCEPT (start)", "IF(opens_row, start, NULL) AS start")
     )
 
-    projection, value = _cell_value(catalog, bool(shaping))
-    value = projection.let(value)
-    lead = f"IF(opens_row, coalesce(start.head, {by_format('NULL', literal(JSON_FRAME.separator), 'NULL')}), NULL)"
-    cell = by_format(
-        f"concat(before, {layouts.csv_field(value, 'opens_row AND closes_row')})",
-        f"concat(before, {layouts.json_string(value)})",
-        layouts.xml_element("before", "tag", value),
-    )
-    row_end = by_format(literal(CRLF), "'}'", "'</item>'")
-    tail = by_format("NULL", literal(JSON_FRAME.tail), literal(XML_FRAME.tail))
-    end = f"IF(closes_row, concat_ws('', {row_end}, IF(row_no = last_row, {tail}, NULL)), NULL)"
-    return projection.select(
-        cells, "start.path AS path", f"concat_ws('', {lead}, {cell}, {end}) AS text", "int(closes_row) AS rows"
-    )
-
 
-def balanced(work: DataFrame, cells: str, *keys: str) -> DataFrame:
-    """Store descriptions of work and deal them out by `keys` to as many tasks as their `cells` call for."""
-    stored = store(work, scratch_folder(work.sparkSession, "work"))
-    return dealt_out(stored, cells, *keys)
-
-
-def dealt_out(stored: DataFrame, cells: str, *keys: str) -> DataFrame:
-    """`balanced` for descriptions that are cheap to read twice."""
-    total = stored.selectExpr(f"coalesce(sum({cells}), 0)").first()[0]
-    return stored.repartition(tasks_for_cells(stored.sparkSession, total), *keys)
+def _by_format(csv: str, json: str, xml: str) -> str:
+    return switch("format_no", {0: csv, 1: json}, xml)
 
 
 def _cell_value(catalog: Catalog, is_shaped: bool) -> tuple[Projection, str]:

@@ -12,6 +12,7 @@ The input has a row per piece of text, in file order within each partition:
 """
 
 import math
+import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from rowmint.functions.layouts import NO_FRAME, Frame
 from rowmint.functions.sql import literal
-from rowmint.storage import create, create_whole, move_if_absent
+from rowmint.storage import create, exists, hidden_beside, move_if_absent
 
 # Sending this module along with the tasks means that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,17 +44,24 @@ def write_named_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) ->
 
     A file gets its name only once it is complete, and one that exists is left as it is. A retried or
     speculative task therefore does no harm, provided that a path always stands for the same text.
+
+    Renaming is a step of its own, because a Python worker cannot tell the end of its input from the death of
+    its task. Only a task that is still alive passes the hidden drafts on to that step.
     """
     framing = [text.encode() for text in frame]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = []
         for path, chunks in groupby(_chunks(batches), lambda chunk: chunk.path):
-            with create_whole(f"{root}/{path}") as stream:
-                receipts.append({"path": path, "rows": _write_file(stream, chunks, *framing)})
+            target = f"{root}/{path}"
+            draft = hidden_beside(target)
+            with pa.output_stream(os.devnull) if exists(target) else create(draft) as stream:
+                rows = _write_file(stream, chunks, *framing)
+            receipts.append({"path": path, "rows": rows, "staged": draft, "target": target})
         yield from pa.Table.from_pylist(receipts).to_batches()
 
-    return _separated(pieces, frame).mapInArrow(write, "path STRING, rows BIGINT")
+    drafts = _separated(pieces, frame).mapInArrow(write, "path STRING, rows BIGINT, staged STRING, target STRING")
+    return publish(drafts).select("path", "rows")
 
 
 def stage_files(records: DataFrame, staging: str, frame: Frame, max_bytes: float = math.inf) -> DataFrame:

@@ -6,8 +6,6 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -80,24 +78,22 @@ def create(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
-@contextmanager
-def create_whole(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears whole or not at all, and that never replaces another."""
-    draft = f"{uri.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+def hidden_beside(uri: str) -> str:
+    """A new name in the file's folder that readers skip."""
+    return f"{uri.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+
+
+def write_text(uri: str, text: str) -> None:
+    """Write a small UTF-8 file that appears whole or not at all, and that never replaces another."""
+    draft = hidden_beside(uri)
     try:
         with create(draft) as stream:
-            yield stream
+            stream.write(text.encode())
         move_if_absent(draft, uri)
     finally:
         discard(draft)
 
 
-def write_text(uri: str, text: str) -> None:
-    """`create_whole` for a small UTF-8 file."""
-    with create_whole(uri) as stream:
-        stream.write(text.encode())
-
-
 def kept_text(uri: str, first_text: str) -> str:
     """The text of a small file, which is written as `first_text` if it does not exist yet."""
     if not exists(uri):

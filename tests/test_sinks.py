@@ -183,3 +183,13 @@ def test_files_with_other_columns_than_declared_are_not_misread(spark, tmp_path,
     write_table(spark.range(3).selectExpr("id AS a", "id AS b"), str(tmp_path), layout)
     with pytest.raises((PySparkException, Py4JError)):
         read_folder(spark, str(tmp_path), layout, ["b", "a"]).collect()
+
+
+@pytest.mark.parametrize("layout", ["csv", "xml"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, layout):
+    table = spark.range(3000).selectExpr("string(id) AS item", "repeat('é', id % 7 + 1) AS b")
+    write_table(table, str(tmp_path), layout, single_file=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2003"}):
+        read = read_folder(spark, str(tmp_path), layout, table.columns)
+        assert read.rdd.getNumPartitions() > 10
+        assert_same_rows(read, rows_of(table))

@@ -1,5 +1,6 @@
 """Locations, scratch space and the ledger."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from rowmint import RowmintError, storage
 from rowmint.sinks.documents import write_named_files
 from rowmint.sinks.stores import Ledger
-from tests.helpers import assert_same_rows, snapshot
+from tests.helpers import assert_same_rows, snapshot, visible_files
 
 
 @pytest.mark.parametrize(
@@ -60,3 +61,13 @@ def test_writing_named_files_again_changes_nothing(spark, tmp_path):
     first = snapshot(tmp_path)
     assert receipts.count() == 2 and snapshot(tmp_path) == first
     assert [path.read_text() for path in (tmp_path / "folder").iterdir()] == ["0123456789" * 1500] * 2
+
+
+def test_a_task_that_dies_between_batches_publishes_no_part_of_its_file(spark, tmp_path):
+    text = "IF(id < 295000, sha2(repeat(string(id), 300), 512), raise_error('lost')) AS text"
+    pieces = spark.range(0, 300_000, 1, 1).selectExpr("'file' AS path", text, "1 AS rows")
+    with pytest.raises((PySparkException, Py4JError)):
+        write_named_files(pieces, f"file:{tmp_path}").collect()
+    # The Python worker outlives its task for a moment.
+    time.sleep(1)
+    assert visible_files(tmp_path) == []
