@@ -51,10 +51,11 @@ def tasks_for_cells(spark: SparkSession, cells: int) -> int:
     """How many tasks should generate `cells` cells.
 
     Generation turns a few bytes of input into gigabytes of output, so Spark's own sizing by input bytes
-    would start far too few.
+    would start far too few. Tasks come in whole waves, so that no core idles through the last one.
     """
-    to_fill_cluster = min(core_count(spark), -(-cells // MIN_CELLS_PER_TASK))
-    return max(1, to_fill_cluster, -(-cells // CELLS_PER_TASK))
+    cores = core_count(spark)
+    waves = -(-cells // (CELLS_PER_TASK * cores))
+    return max(1, min(waves * cores, -(-cells // MIN_CELLS_PER_TASK)))
 
 
 def spread(scan: DataFrame) -> DataFrame:
