@@ -64,10 +64,15 @@ def file_names(folder: str) -> list[str]:
     return sorted(info.base_name for info in found if info.is_file and not info.base_name.startswith(("_", ".")))
 
 
+def open_stream(uri: str) -> pa.NativeFile:
+    """Open a file for reading its bytes from the start."""
+    system, path = _resolve(uri)
+    return system.open_input_stream(path, compression=None)
+
+
 def read_bytes(uri: str) -> bytes:
     """The content of a small file."""
-    system, path = _resolve(uri)
-    with system.open_input_stream(path, compression=None) as stream:
+    with open_stream(uri) as stream:
         return stream.read()
 
 
