@@ -3,24 +3,19 @@
 `files` are rows of folder_files, and `specs` are valid, parsed specs.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmint.functions.check_digits import CHECK_DIGIT_TESTS
 from rowmint.functions.layouts import all_underscored
-from rowmint.functions.sql import first_that_applies, is_among, matches, switch
-from rowmint.plans.files import columns_with_specs, files_with_specs, outlines_with_specs
+from rowmint.functions.shapes import without_backtracking
+from rowmint.functions.sql import evaluated_once, first_that_applies, is_among, matches, switch
+from rowmint.plans.files import columns_with_specs, file_specs, files_with_specs, outlines_with_specs, spec_column
 from rowmint.sources.catalog import Catalog, word_table
-from rowmint.sources.files import filled_cells
+from rowmint.sources.files import filled_cells, parse_files
 
 MAX_DEVIATIONS = 4
 
-# Java's matcher recurses for each repeat of a group, so far longer values could overflow the stack.
-_MAX_BACKTRACKED_LENGTH = 1000
-_OPEN_GROUP_REPEAT = re.compile(r"(\\.|\[(?:\\.|[^\]\\])*\])|(\)[*+])(?![+?])")
-
 
 def check_files(files: DataFrame, specs: DataFrame) -> DataFrame:
     """A verdict per file: the first of broken, no_spec, format, rows and columns that applies, else ok."""
@@ -41,15 +36,20 @@ def check_files(files: DataFrame, specs: DataFrame) -> DataFrame:
 
 def null_rates(files: DataFrame, specs: DataFrame) -> DataFrame:
     """Per spec column: the nulls found, and whether they are over four standard deviations off its percent."""
+    nulls = """transform(column_names, (name, place) -> struct(name, size(filter(
+        sequence(place, size(decoded) - 1, size(column_names)), cell -> decoded[cell] IS NULL)) AS nulls))"""
+    per_file = (
+        parse_files(files)
+        .selectExpr("config_file", "row_count", "column_names", evaluated_once(decoded="cells"))
+        .selectExpr("config_file", "row_count", evaluated_once(counts=nulls))
+    )
+    matched = f"transform(counts, counted -> struct(counted.nulls, {spec_column('counted.name')} AS declared))"
     counted = (
-        columns_with_specs(files_with_specs(files, specs), "spec_id")
-        .where("spec_column.null_percent IS NOT NULL")
-        .selectExpr("spec_id", "spec_column.col_no", "spec_column.null_percent AS percent", "values")
-        .groupBy("spec_id", "col_no", "percent")
-        .agg(
-            F.expr("sum(size(values)) AS cells"),
-            F.expr("sum(size(values) - size(array_compact(values))) AS null_cells"),
-        )
+        per_file.join(file_specs(specs), "config_file")
+        .selectExpr("spec_id", "row_count", f"inline({matched})")
+        .where("declared.null_percent IS NOT NULL")
+        .groupBy("spec_id", "declared.col_no", F.col("declared.null_percent").alias("percent"))
+        .agg(F.sum("row_count").alias("cells"), F.sum("nulls").alias("null_cells"))
     )
     return counted.selectExpr(
         "spec_id",
@@ -113,16 +113,9 @@ def word_frequencies(files: DataFrame, specs: DataFrame, catalog: Catalog) -> Da
     )
 
 
-def _fits(value: str, shape: str) -> str:
-    """Whether the whole value matches a method's shape, however long the value is."""
-    possessive = _OPEN_GROUP_REPEAT.sub(lambda found: found[1] or f"{found[2]}+", shape)
-    if possessive == shape:
-        return matches(value, shape)
-    return f"IF(length({value}) > {_MAX_BACKTRACKED_LENGTH}, {matches(value, possessive)}, {matches(value, shape)})"
-
-
 def _has_shape(catalog: Catalog, methods: list[str]) -> str:
-    return switch("method_name", {name: _fits("value", catalog.methods[name].shape) for name in methods})
+    shapes = {name: without_backtracking(catalog.methods[name].shape) for name in methods}
+    return switch("method_name", {name: matches("value", shape) for name, shape in shapes.items()})
 
 
 def _columns_of(files: DataFrame, specs: DataFrame, methods: list[str], *kept: str) -> DataFrame:

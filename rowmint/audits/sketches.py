@@ -26,9 +26,8 @@ def distinct_values(table: DataFrame, group: str, columns: Sequence[str]) -> Dat
     A theta sketch keeps the smallest hashes, so its estimate depends on neither row order nor repeats.
     """
 
-    def measures(value: str) -> str:
-        hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        return f"count({value}) AS filled_cells, theta_sketch_agg({hashed}, {DISTINCT_LOG_SIZE}) AS sketch"
+    def measures(hashed: str) -> str:
+        return f"count({hashed}) AS filled_cells, theta_sketch_agg({hashed}, {DISTINCT_LOG_SIZE}) AS sketch"
 
     name = identifier(group)
     merged = [
@@ -37,7 +36,7 @@ def distinct_values(table: DataFrame, group: str, columns: Sequence[str]) -> Dat
     ]
     scopes = f"stack(2, false, {name}, 0, true, '', pmod(hash({name}), {MERGE_LANES})) AS (overall, {name}, lane)"
     return (
-        _per_column(table, group, columns, measures)
+        _per_column(table, group, columns, "IF({0} IS NULL, NULL, xxhash64({0}))".format, measures)
         .selectExpr(scopes, "column_name", "filled_cells", "sketch")
         .groupBy("overall", name, "column_name", "lane")
         .agg(*merged)
@@ -50,13 +49,12 @@ def distinct_values(table: DataFrame, group: str, columns: Sequence[str]) -> Dat
 def length_quantiles(table: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per `group` and column with a value: the median, 95th and 99th percentile and greatest size in bytes."""
 
-    def measures(value: str) -> str:
-        size = f"octet_length({value})"
+    def measures(size: str) -> str:
         quantiles = f"approx_percentile({size}, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
         return f"count({size}) AS cells, {quantiles} AS sizes, max({size}) AS max_bytes"
 
     return (
-        _per_column(table, group, columns, measures)
+        _per_column(table, group, columns, "octet_length({})".format, measures)
         .where("cells > 0")
         .selectExpr(
             identifier(group),
@@ -91,8 +89,15 @@ def frequent_tokens(table: DataFrame, columns: Sequence[str], min_share: float =
     )
 
 
-def _per_column(table: DataFrame, group: str, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
-    """Aggregate all columns side by side, and only then turn the few resulting rows into one per column."""
-    measured = ", ".join(f"struct({literal(name)} AS column_name, {measures(identifier(name))})" for name in columns)
-    per_group = table.groupBy(identifier(group)).agg(F.expr(f"array({measured}) AS measured"))
-    return per_group.selectExpr(identifier(group), "inline(measured)")
+def _per_column(
+    table: DataFrame, group: str, columns: Sequence[str], number: Callable[[str], str], measures: Callable[[str], str]
+) -> DataFrame:
+    """Aggregate all columns side by side, and only then turn the few resulting rows into one per column.
+
+    Each cell is first reduced to a `number`, because with many groups a sketch aggregate sorts its input rows.
+    """
+    places = {name: f"__cell_{place}" for place, name in enumerate(columns)}
+    numbers = (f"{number(identifier(name))} AS {place}" for name, place in places.items())
+    measured = ", ".join(f"struct({literal(name)} AS column_name, {measures(place)})" for name, place in places.items())
+    per_group = table.selectExpr(identifier(group), *numbers).groupBy(identifier(group))
+    return per_group.agg(F.expr(f"array({measured}) AS measured")).selectExpr(identifier(group), "inline(measured)")

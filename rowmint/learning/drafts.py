@@ -1,49 +1,26 @@
 """Drafting a spec for each delivered file whose own is lost, so that more such data can be made."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmint.functions.moments import DEFAULT_END, FIRST_DAY, MONTHS, WEEKDAYS
-from rowmint.functions.sql import literal, matches
+from rowmint.functions.sql import evaluated_once, literal
 from rowmint.learning.classifier import MethodClassifier
+from rowmint.learning.date_options import MOST, date_options, majority
 from rowmint.learning.features import name_features, value_features
-from rowmint.plans.files import columns_with_specs, files_with_specs
-from rowmint.plans.specs import bind_options
+from rowmint.plans.files import with_true_methods
 from rowmint.sinks.stores import store
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog, word_table
-from rowmint.sources.files import filled_cells
+from rowmint.sources.files import file_columns, filled_cells, parse_files
 from rowmint.storage import scratch_folder
 
-# How many of the date patterns most used by stored specs are offered to a draft.
-POPULAR_PATTERNS = 50
-# A regularity becomes an option only if chance would explain it less often than this.
-MAX_COINCIDENCE = 0.001
 MIN_AGREEING_EMAILS = 4
 MIN_AGREEING_URLS = 8
+# Up to this many ids of files without a spec go to the tasks, so that the other files' values need not move.
+MAX_BROADCAST_FILES = 1_000_000
 
-_DEFAULT_PATTERNS = {"date": "%Y-%m-%d", "time": "%H:%M:%S"}
+_DOMAIN = f"regexp_extract(value, {literal(r'@([a-z0-9.-]+)\z')})"
 _DEFAULT_MASKS = {"numerify": "###", "lexify": "????", "bothify": "## ??"}
 
-# What each date code can spell.
-_CODE_SHAPES = {
-    "%Y": "(?:19|20)[0-9]{2}",
-    "%y": "[0-9]{2}",
-    "%m": "0[1-9]|1[0-2]",
-    "%d": "0[1-9]|[12][0-9]|3[01]",
-    "%j": "[0-3][0-9]{2}",
-    "%B": "|".join(MONTHS),
-    "%b": "|".join(name[:3] for name in MONTHS),
-    "%A": "|".join(WEEKDAYS),
-    "%a": "|".join(name[:3] for name in WEEKDAYS),
-    "%H": "[01][0-9]|2[0-3]",
-    "%I": "0[1-9]|1[0-2]",
-    "%M": "[0-5][0-9]",
-    "%S": "[0-5][0-9]",
-    "%p": "AM|PM",
-}
-
 
 def draft_specs(files: DataFrame, specs: DataFrame, catalog: Catalog) -> DataFrame:
     """A row per intact file that has cells but no valid spec, with a drafted spec as `body`.
@@ -52,30 +29,35 @@ def draft_specs(files: DataFrame, specs: DataFrame, catalog: Catalog) -> DataFra
     The locale is the one whose words occur most. Options and null percents are read off the values.
     """
     folder = scratch_folder(files.sparkSession, "drafts")
-    matched = files_with_specs(files, specs, "left").withColumn("is_lost", F.expr("int(spec_id IS NULL)"))
-    file_facts = ["file_id", "output_loc", "file_name", "file_format", "row_count"]
-    columns = columns_with_specs(matched, *file_facts, "is_lost")
-    columns = columns.selectExpr("* EXCEPT (spec_column)", "spec_column.method_name AS true_method")
-    columns = store(columns, f"{folder}/columns", "is_lost")
-    lost = columns.where("is_lost = 1")
-
-    place = ["file_id", "col_no"]
-    described = columns.drop("values").join(value_features(columns, catalog), place, "left")
+    file_facts, place = ["file_id", "output_loc", "file_name", "file_format", "row_count"], ["file_id", "col_no"]
+    columns = file_columns(parse_files(files), *file_facts, "config_file")
+    columns = store(columns, f"{folder}/columns")
+    orphans = files.select("file_id", "config_file").join(specs, "config_file", "left_anti").select("file_id")
+    orphans = store(orphans, f"{folder}/orphans")
+    orphans = F.broadcast(orphans) if orphans.count() <= MAX_BROADCAST_FILES else orphans
+    lost = store(columns.join(orphans, "file_id", "left_semi"), f"{folder}/lost")
+
+    labelled = with_true_methods(columns.select(*place, "config_file", "column_name"), specs)
+    described = labelled.join(value_features(columns, catalog), place, "left")
     # Where there are values they decide, so only the name as a whole is added to them.
     features = "IF(features IS NULL, names, concat(features, slice(names, 1, 2))) AS features"
     examples = described.withColumn("names", F.expr(name_features("column_name")))
-    examples = store(examples.selectExpr(*place, "is_lost", "true_method", features), f"{folder}/examples", "is_lost")
-    methods = MethodClassifier.fit(examples).predict(examples.where("is_lost = 1").select(*place, "features"))
+    examples = store(examples.selectExpr(*place, "true_method", features), f"{folder}/examples")
+    methods = MethodClassifier.fit(examples).predict(examples.join(orphans, "file_id").select(*place, "features"))
+    fallback = "word" if "word" in catalog.string_methods else catalog.string_methods[0]
+    method = f"coalesce(predicted_method, '{fallback}') AS method"
+    typed = lost.join(methods, place).selectExpr("* EXCEPT (values)", method, "array_compact(values) AS filled")
+    typed = store(typed, f"{folder}/typed")
 
     column = f"""named_struct(
         'column_name', column_name,
         'faker_method', method,
-        'faker_method_param', {_drafted_options(_popular_patterns(specs, catalog))},
+        'faker_method_param', {_drafted_options()},
         'null_percent', IF(size(filled) = row_count, NULL, string(round(100 - 100 * size(filled) / row_count, 1))))"""
-    fallback = "word" if "word" in catalog.string_methods else catalog.string_methods[0]
+    domain = f"IF(method = 'email', {majority(f'transform(filled, value -> {_DOMAIN})')}, NULL)"
     drafted = (
-        lost.join(methods, place)
-        .selectExpr("*", f"coalesce(predicted_method, '{fallback}') AS method", "array_compact(values) AS filled")
+        typed.join(date_options(typed, specs, catalog), place, "left")
+        .selectExpr("*", evaluated_once(domain=domain))
         .selectExpr(*file_facts, f"struct(col_no, {column} AS column) AS placed")
         .groupBy(*file_facts)
         .agg(F.expr("sort_array(collect_list(placed)).column AS columns"))
@@ -99,35 +81,14 @@ def _likeliest_locales(columns: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _popular_patterns(specs: DataFrame, catalog: Catalog) -> list[tuple[str, str]]:
-    """Pairs of method and pattern, the defaults first and then by how many stored columns use them."""
-    used = (
-        bind_options(specs.select("columns"), catalog)
-        .where("size(faults) = 0")
-        .selectExpr("inline(columns)")
-        .where("options.pattern IS NOT NULL")
-        .groupBy("method_name", "options.pattern")
-        .count()
-    )
-    popular = used.orderBy(F.desc("count"), "method_name", "pattern").take(POPULAR_PATTERNS)
-    return list(dict.fromkeys([*_DEFAULT_PATTERNS.items(), *((row.method_name, row.pattern) for row in popular)]))
-
-
-def _drafted_options(patterns: list[tuple[str, str]]) -> str:
+def _drafted_options() -> str:
     """An expression for the options text that explains a column's `filled` values under its `method`."""
     branches = [
-        f"WHEN method = {literal(method)} AND {_mostly(matches('value', _pattern_shape(pattern)))} THEN "
-        + (_end_option() if pattern == _DEFAULT_PATTERNS.get(method) else literal(f"pattern={_quoted(pattern)}"))
-        for method, pattern in patterns
+        "WHEN date_options IS NOT NULL THEN date_options",
+        f"""WHEN method = 'email' AND size(filled) >= {MIN_AGREEING_EMAILS} AND domain != ''
+            AND {_mostly(f"{_DOMAIN} = domain")} THEN concat('domain="', domain, '"')""",
     ]
 
-    domain = f"regexp_extract({{}}, {literal(r'@([a-z0-9.-]+)\z')})"
-    first_domain = domain.format("filled[0]")
-    branches.append(
-        f"""WHEN method = 'email' AND size(filled) >= {MIN_AGREEING_EMAILS} AND {first_domain} != ''
-            AND {_mostly(f"{domain.format('value')} = {first_domain}")} THEN concat('domain="', {first_domain}, '"')"""
-    )
-
     schemes = "sort_array(array_except(transform(filled, value -> regexp_extract(value, '^([a-z]+)://')), array('')))"
     is_unusual = f"""size(array_except({schemes}, array('http', 'https'))) > 0
         OR size({schemes}) = 1 AND size(filled) >= {MIN_AGREEING_URLS}"""
@@ -139,33 +100,17 @@ def _drafted_options(patterns: list[tuple[str, str]]) -> str:
 
 
 def _mostly(condition: str) -> str:
-    """Whether the condition holds for most values; a few may have been edited by hand."""
-    return f"size(filter(filled, value -> {condition})) >= 0.8 * size(filled)"
-
-
-def _pattern_shape(pattern: str) -> str:
-    pieces = re.findall("%.|.", pattern, re.DOTALL)
-    return "".join(f"(?:{_CODE_SHAPES[piece]})" if piece in _CODE_SHAPES else re.escape(piece) for piece in pieces)
-
-
-def _quoted(text: str) -> str:
-    return f"'{text}'" if '"' in text else f'"{text}"'
-
-
-def _end_option() -> str:
-    """An end date, if the latest of the dates lies too far before the default end to be chance."""
-    real_days = f"filter(filled, value -> {matches('value', _pattern_shape(_DEFAULT_PATTERNS['date']))})"
-    end = f"date_add(try_cast(array_max({real_days}) AS DATE), 1)"
-    chance = f"pow(unix_date({end}) / {(DEFAULT_END - FIRST_DAY).days}, size(filled))"
-    option = f"printf('end_datetime=datetime.date(%d, %d, %d)', year({end}), month({end}), day({end}))"
-    return f"IF(unix_date({end}) > 0 AND {chance} < {MAX_COINCIDENCE}, {option}, NULL)"
+    return f"size(filter(filled, value -> {condition})) >= {MOST} * size(filled)"
 
 
 def _mask_option(default: str) -> str:
-    """The first value with a sign wherever the values differ, unless that is the default mask."""
-    is_fixed = f"size(filled) > 1 AND {_mostly('substring(value, place + 1, 1) = letter')}"
-    signs = f"""transform(split(filled[0], ''), (letter, place) -> CASE
-        WHEN {is_fixed} THEN letter WHEN letter RLIKE '[0-9]' THEN '#' WHEN letter RLIKE '[A-Za-z]' THEN '?'
-        ELSE letter END)"""
+    """At each place, the character that most values have, or else the sign of their kind; unless that is `default`."""
+    letter = "substring(value, place, 1)"
+    sign = f"regexp_replace(regexp_replace({letter}, '[0-9]', '#'), '[A-Za-z]', '?')"
+    length = majority("transform(filled, value -> length(value))")
+    usual = f"transform(sequence(1, {length} + 1), place -> {majority(f'transform(filled, value -> {letter})')})"
+    signs = f"""zip_with({usual}, sequence(1, {length} + 1), (usual, place) -> IF(
+        size(filled) > 1 AND {_mostly(f"{letter} = usual")},
+        usual, {majority(f"transform(filled, value -> {sign})")}))"""
     mask = f"regexp_replace(array_join({signs}, ''), {literal(r'["\\]')}, '')"
     return f"""concat('text="', nullif({mask}, '{default}'), '"')"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmint.functions.sql import literal
-from rowmint.plans.files import columns_with_specs, files_with_specs
+from rowmint.plans.files import with_true_methods
 from rowmint.sources.catalog import Catalog, word_table
-from rowmint.sources.files import filled_cells
+from rowmint.sources.files import file_columns, filled_cells, parse_files
 
 # A trait describes a column if at least this share of its values has it. That also bounds a column's features.
 MIN_TRAIT_SHARE = 0.15
@@ -34,8 +34,9 @@ def name_examples(specs: DataFrame) -> DataFrame:
 
 def value_examples(files: DataFrame, specs: DataFrame, catalog: Catalog) -> DataFrame:
     """A row per file column that has a value, with its `true_method`, if known, and its values' `features`."""
-    columns = columns_with_specs(files_with_specs(files, specs, "left"), "file_id")
-    return value_features(columns.withColumn("true_method", F.col("spec_column.method_name")), catalog, "true_method")
+    columns = file_columns(parse_files(files), "file_id", "config_file")
+    examples = with_true_methods(value_features(columns, catalog, "config_file", "column_name"), specs)
+    return examples.select("file_id", "col_no", "true_method", "features")
 
 
 def value_features(columns: DataFrame, catalog: Catalog, *kept: str) -> DataFrame:

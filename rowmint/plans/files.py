@@ -1,8 +1,9 @@
 """Matching delivered files with the specs they were made from. `specs` are valid, parsed specs.
 
 One spec can be behind a large share of all files. Both sides reach the join straight from a shuffle on the
-path, which is the shape in which adaptive execution splits a skewed partition. Files are parsed after the
-join, so their text is shuffled once and their cells never.
+path, which is the shape in which adaptive execution splits a skewed partition. Where a summary of a file is
+enough, it is made before the join. Otherwise files are parsed after it, so their text is shuffled once and their
+cells never.
 """
 
 from pyspark.sql import DataFrame
@@ -36,5 +37,16 @@ def files_with_specs(files: DataFrame, specs: DataFrame, how: str = "inner") ->
 
 
 def columns_with_specs(matched: DataFrame, *kept: str) -> DataFrame:
-    """The `file_columns` of `files_with_specs`, each with its `spec_column`: the spec's last of that name."""
-    return file_columns(matched, *kept, spec_column=last_column_named(underscored("name"), "spec_names"))
+    """The `file_columns` of `files_with_specs`, each with its `spec_column`."""
+    return file_columns(matched, *kept, spec_column=spec_column("name"))
+
+
+def with_true_methods(columns: DataFrame, specs: DataFrame) -> DataFrame:
+    """Add to summaries of file columns, by their `config_file` and `column_name`, the spec's `true_method` or NULL."""
+    method = f"{spec_column('column_name')}.method_name AS true_method"
+    return columns.join(file_specs(specs), "config_file", "left").selectExpr(*columns.columns, method)
+
+
+def spec_column(name: str) -> str:
+    """An expression over `file_specs` for the spec's last column that a file would spell `name`, or NULL."""
+    return last_column_named(underscored(name), "spec_names")

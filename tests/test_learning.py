@@ -1,20 +1,23 @@
 """Held-out accuracy of the learnt methods and of the drafted specs."""
 
+import datetime
 import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowmint import export_table, parse_spec
 from rowmint.learning.classifier import held_out_predictions
 from rowmint.learning.drafts import draft_specs
 from rowmint.plans.specs import bind_options
 from rowmint.queries import learning as queries
 from rowmint.queries.inputs import specs_and_catalog
 from rowmint.sources.specs import valid_specs
-from rowmint.sources.tables import read_table
+from rowmint.sources.tables import SCHEMAS, read_table
 from tests.brute_force import options_text, read_options, underscored
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, visible_files
+from tests.odd_tables import spec
 
 
 def accuracy(pairs):
@@ -82,3 +85,25 @@ def test_drafts_recover_specs_that_were_hidden(spark, stored):
                 options[name in true_options and (name == "end_datetime" or true_options[name] == value)] += 1
     assert accuracy(locales) >= 0.85 and accuracy(methods) >= 0.85
     assert options[True] >= 0.7 * options.total() > 0
+
+
+def test_options_are_drafted_despite_an_edited_first_row_and_many_patterns(spark, catalog, tmp_path):
+    options = {
+        "date": "pattern='%d-%m-%Y', end_datetime=datetime.date(2000, 1, 1)",
+        "email": "domain='qa.test'",
+        "bothify": "text='SKU-??-###'",
+    }
+    body = spec([(method, method, ("faker_method_param", text)) for method, text in options.items()], 300)
+    export_table(spark, parse_spec(spark, body, catalog), catalog, str(tmp_path), single_file=True)
+    header, _, *lines = visible_files(tmp_path)[0].read_bytes().decode().split("\r\n")
+    edited = "\r\n".join([header, "01-06-2023,someone@else.example,by hand", *lines])
+    rows = [(1, "out", "1.csv", "0.json", None, edited), (2, "out", "2.csv", None, None, edited)]
+
+    popular = [spec([("a", "date", ("faker_method_param", f"pattern='%Y/{number}'"))] * 2) for number in range(60)]
+    stored = [(number, f"{number}.json", None, text) for number, text in enumerate([body, *popular])]
+    specs = valid_specs(spark.createDataFrame(stored, SCHEMAS["spec_files"]), catalog)
+    draft = json.loads(draft_specs(spark.createDataFrame(rows, SCHEMAS["folder_files"]), specs, catalog).first().body)
+
+    date, email, code = (read_options(options_text(column)) for column in draft["columns"])
+    assert (date["pattern"], email, code) == ("%d-%m-%Y", {"domain": "qa.test"}, {"text": "SKU-??-###"})
+    assert datetime.date(1999, 1, 1) < date["end_datetime"] <= datetime.date(2000, 1, 1)
