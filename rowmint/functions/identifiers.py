@@ -1,14 +1,24 @@
-"""UUIDs, digests, network addresses, colours and codes from masks."""
+"""UUIDs, digests, passwords, network addresses, colours and codes from masks."""
 
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from ipaddress import IPv4Network
+from itertools import pairwise
 
 from rowmint.functions.cell import Cell
 from rowmint.functions.draws import draw
-from rowmint.functions.sql import concat, lookup
+from rowmint.functions.sql import concat, literal, lookup
 
 DIGIT_SIGN = {"#": string.digits}
 LETTER_SIGN = {"?": string.ascii_letters}
+HEX_SIGN = {"^": string.hexdigits[:16]}
+
+PASSWORD_LENGTH = 10
+PASSWORD_GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "!@#$%^&*()_+")
+
+# The private address blocks, and those for this host, shared use, loopback, links, multicast and future use.
+PRIVATE_NETWORKS = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")
+SPECIAL_NETWORKS = ("0.0.0.0/8", "100.64.0.0/10", "127.0.0.0/8", "169.254.0.0/16", "224.0.0.0/3")
 
 
 def uuid4_of(seed: str) -> str:
@@ -53,6 +63,35 @@ def ipv4(cell: Cell) -> str:
     return f"concat_ws('.', {', '.join(f'string({octet})' for octet in octets)})"
 
 
+def ipv4_among(spans: Iterable[range]) -> Callable[[Cell], str]:
+    """A method that gives each address of the spans with the same chance."""
+    spans = list(spans)
+
+    def build(cell: Cell) -> str:
+        place, passed, cases = cell.projection.let(cell.below(0, sum(map(len, spans)))), 0, []
+        for span in spans:
+            cases.append(f"WHEN {place} < {passed + len(span)} THEN {span.start - passed}")
+            passed += len(span)
+        address = cell.projection.let(f"{place} + CASE {' '.join(cases)} END")
+        octets = (f"string(shiftright({address}, {shift}) & 255)" for shift in (24, 16, 8, 0))
+        return f"concat_ws('.', {', '.join(octets)})"
+
+    return build
+
+
+def password(cell: Cell) -> str:
+    """One character of each group and the rest from all of them, in random order."""
+    alphabets = [*PASSWORD_GROUPS, *["".join(PASSWORD_GROUPS)] * (PASSWORD_LENGTH - len(PASSWORD_GROUPS))]
+    sign = f"substring(alphabet, int({cell.below('place', 'length(alphabet)')}) + 1, 1)"
+    keyed = f"(alphabet, place) -> struct({cell.bits(f'{PASSWORD_LENGTH} + place')}, {sign} AS sign)"
+    return f"array_join(sort_array(transform({literal(alphabets)}, {keyed})).sign, '')"
+
+
+def rgb_color(cell: Cell) -> str:
+    """A colour such as 7,130,255."""
+    return f"concat_ws(',', {', '.join(f'string({cell.below(choice, 256)})' for choice in range(3))})"
+
+
 def ipv6(cell: Cell) -> str:
     """An address in 2001:db8::/32, the range reserved for documentation."""
     groups = (f"hex({cell.bits(choice)} & 65535)" for choice in range(6))
@@ -69,6 +108,14 @@ def hex_color(cell: Cell) -> str:
     return f"lower(concat('#', {_hex(cell.bits(0), 6)}))"
 
 
+def _inside(networks: Iterable[str]) -> list[range]:
+    return [range(int(network[0]), int(network[-1]) + 1) for network in sorted(map(IPv4Network, networks))]
+
+
+def _between(networks: Iterable[str]) -> list[range]:
+    return [range(lower.stop, upper.start) for lower, upper in pairwise(_inside(networks))]
+
+
 def _hex(bits: str, digits: int, shift: int = 0) -> str:
     number = bits if digits == 16 else f"shiftrightunsigned({bits}, {shift}) & {16**digits - 1}"
     return f"lpad(hex({number}), {digits}, '0')"
@@ -82,8 +129,15 @@ BUILDERS = {
     "numerify": mask_of("###", DIGIT_SIGN),
     "lexify": mask_of("????", LETTER_SIGN),
     "bothify": mask_of("## ??", DIGIT_SIGN | LETTER_SIGN),
+    "hexify": mask_of("^^^^", HEX_SIGN),
+    "password": password,
     "ipv4": ipv4,
+    "ipv4_private": ipv4_among(_inside(PRIVATE_NETWORKS)),
+    "ipv4_public": ipv4_among(_between(PRIVATE_NETWORKS + SPECIAL_NETWORKS)),
     "ipv6": ipv6,
     "mac_address": mac_address,
     "hex_color": hex_color,
+    "safe_hex_color": lambda cell: f"lower(concat('#', regexp_replace({_hex(cell.bits(0), 3)}, '.', '$0$0')))",
+    "rgb_color": rgb_color,
+    "rgb_css_color": lambda cell: f"concat('rgb(', {rgb_color(cell)}, ')')",
 }

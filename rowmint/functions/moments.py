@@ -58,4 +58,5 @@ BUILDERS = {
     "month_name": moment_as("%B"),
     "day_of_month": moment_as("%d"),
     "day_of_week": moment_as("%A"),
+    "am_pm": moment_as("%p"),
 }

@@ -7,18 +7,24 @@ from functools import lru_cache
 from rowmint.errors import PackError
 from rowmint.functions.cell import Cell
 from rowmint.functions.draws import pick
-from rowmint.sources.catalog import Entries
+from rowmint.sources.catalog import Catalog, Entries
 
 WORDS_PER_SENTENCE = range(4, 9)
 SENTENCES_PER_PARAGRAPH = range(2, 5)
 MAX_TEXT_LENGTH = 200
 
 
-def sentence(cell: Cell, number: int | str = 0) -> str:
-    """Four to eight words with a capital and a full stop. `number` tells a cell's sentences apart."""
-    words = [cell.catalog.entries(locale, "word") for locale in cell.catalog.locales]
+def filler_words(catalog: Catalog) -> list[Entries]:
+    """Each locale's words of the kind `word`."""
+    words = [catalog.entries(locale, "word") for locale in catalog.locales]
     if any(entries is None or entries.are_patterns for entries in words):
         raise PackError("filler text needs words of kind 'word'")
+    return words
+
+
+def sentence(cell: Cell, number: int | str = 0) -> str:
+    """Four to eight words with a capital and a full stop. `number` tells a cell's sentences apart."""
+    words = filler_words(cell.catalog)
 
     def choice(place: int | str) -> str:
         return f"{number} * {WORDS_PER_SENTENCE.stop} + {place}"

@@ -71,7 +71,7 @@ class Catalog:
         methods = {
             name: replace(method, builder=lambda cell, build=method.builder: flattened(build(cell)))
             for name, method in self.methods.items()
-            if method.builder
+            if method.builder and method.result_type == "string"
         }
         return Catalog({**self.methods, **methods}, packs, self.locales)
 
@@ -80,12 +80,16 @@ class Catalog:
         return self.packs.get((locale, kind)) or self.packs.get((DEFAULT_LOCALE, kind))
 
     def check_method(self, name: str) -> None:
-        """Refuse a method that is unknown or does not give strings."""
+        """Refuse a method that is unknown, or that gives no strings and has no builder."""
         if name not in self.methods:
             raise SpecError(f"unknown method {name!r}; choose from {', '.join(self.string_methods)}")
-        if self.methods[name].result_type != "string":
+        if self.methods[name].result_type != "string" and not self.methods[name].builder:
             raise SpecError(f"method {name!r} gives {self.methods[name].result_type}, not string")
 
+    def spelled_locale(self, asked: str | None) -> str | None:
+        """The locale as the catalog spells it, where that differs only in letter case or by a hyphen."""
+        return {name.lower(): name for name in self.locales}.get((asked or "").lower().replace("-", "_"), asked)
+
     def check_locale(self, locale: str) -> None:
         """Refuse a locale that has no pack."""
         if locale not in self.locales:
@@ -111,6 +115,13 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return catalog_from_tables(*(read_table(spark, data_dir, name) for name in names))
 
 
+def read_catalog_names(spark: SparkSession, data_dir: str) -> Catalog:
+    """The methods and locales of the catalog without its packs, of whatever size. That is enough to check specs."""
+    locales = _bounded_rows(read_table(spark, data_dir, "locale_words").select("locale").distinct())
+    methods = _methods_by_name(read_table(spark, data_dir, "method_catalog"))
+    return Catalog(methods, {}, tuple(sorted(locale for (locale,) in locales)))
+
+
 def word_table(spark: SparkSession, catalog: Catalog, kinds: Iterable[str]) -> DataFrame:
     """The words that each locale draws for `kinds`, after the fallback: `locale`, `kind`, `word` and `weight`."""
     columns = {"locale": [], "kind": [], "word": [], "weight": []}
