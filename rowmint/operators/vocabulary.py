@@ -1,55 +1,103 @@
-"""Drawing from a weighted vocabulary that is a table of any size, where a pack would be too large."""
+"""Drawing from weighted vocabularies that are a table of any size, where a pack would be too large."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmint.errors import TooFewValuesError
-from rowmint.functions.draws import DEFAULT_SEED, Urn, below, cell_seed, draw, pick
-from rowmint.functions.projection import Projection
-from rowmint.functions.sql import identifier, lookup
+from rowmint.errors import PackError, TooFewValuesError
+from rowmint.functions.draws import DEFAULT_SEED, cell_seed, draw
+from rowmint.functions.sql import identifier, translated
 from rowmint.operators.columns import key_expressions
 from rowmint.sinks.stores import store
 from rowmint.storage import scratch_folder
 
 WORDS_PER_BUCKET = 50_000
-MAX_BUCKETS = 20_000
+MAX_VOCABULARIES = 10_000
+MAX_BROADCAST_SLOTS = 500_000
 
+# A vocabulary has this many slots more than words, so that even a single word's draws have many join keys.
+_SPARE_SLOTS = 256
+_WIDE = "DECIMAL(38, 0)"
 
-def with_drawn(table: DataFrame, name: str, vocabulary: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add the column `name`, holding a `word` of the vocabulary with a chance in proportion to its whole `weight`.
 
-    Words are hashed into buckets, and only each bucket's totals are collected. Within a bucket the weights lie
-    end to end on a line that is cut into as many equal slots as it has words. A row draws a bucket and a point
-    on its line, and meets its word by an equality join on the slot. A very frequent word covers many slots, so
-    it makes no hot key.
+class Vocabularies:
+    """The vocabularies in a table of `locale`, `kind`, `word` and `weight`, one per locale and kind.
+
+    Rows whose weight is not above 0 are ignored, and a repeated word's weights add up. The weights of a vocabulary
+    lie end to end on a line, in whole numbers of up to 38 digits, and a draw is a point on it. So the rarest word
+    has exactly its chance, and other vocabularies have no bearing on it.
+
+    The point meets its word by two equality joins. Words are hashed into buckets of bounded size. The line is cut
+    into equal slots to find the bucket, and each bucket's stretch is cut again to find the word. A very frequent
+    word covers many slots, so it makes no hot key. Only the vocabularies' names and totals are collected.
     """
-    weights = vocabulary.where("weight > 0").groupBy("word").agg(F.expr("bigint(sum(weight)) AS weight"))
-    weights = store(weights, scratch_folder(table.sparkSession, "vocabulary"))
-    bucket_count = min(MAX_BUCKETS, weights.count() // WORDS_PER_BUCKET + 1)
-    words = weights.selectExpr("*", f"int(pmod(xxhash64(word), {bucket_count})) AS __bucket")
-    totals = words.groupBy("__bucket").agg(F.sum("weight"), F.expr("(sum(weight) - 1) DIV count(*) + 1")).collect()
-    if not totals:
+
+    def __init__(self, entries: DataFrame) -> None:
+        folder = scratch_folder(entries.sparkSession, "vocabularies")
+        weight = F.expr(f"sum(CAST(weight AS {_WIDE})) * {_SPARE_SLOTS} AS length")
+        words = store(entries.where("weight > 0").groupBy("locale", "kind", "word").agg(weight), f"{folder}/words")
+        sizes = words.groupBy("locale", "kind").agg(F.count("*"), F.sum("length")).take(MAX_VOCABULARIES + 1)
+        if len(sizes) > MAX_VOCABULARIES:
+            raise PackError(f"the table has more than {MAX_VOCABULARIES} vocabularies")
+        self.names: list[tuple[str, str]] = sorted((locale, kind) for locale, kind, _, _ in sizes)
+
+        def each(values: list[str] | list[int]) -> str:
+            by_name = {f"{len(locale)} {locale}{kind}": value for (locale, kind, _, _), value in zip(sizes, values)}
+            return translated("concat(length(locale), ' ', locale, kind)", by_name)
+
+        self._total = f"CAST({each([str(total) for *_, total in sizes])} AS {_WIDE})"
+        bucket_count = f"bigint({each([count // WORDS_PER_BUCKET + 1 for _, _, count, _ in sizes])})"
+        self._coarse_width = _part_of(self._total, bucket_count)
+
+        words = words.selectExpr("*", f"pmod(xxhash64(word), {bucket_count}) AS bucket")
+        slot_count = f"count(*) + bigint({_SPARE_SLOTS} * double(sum(length)) / double({self._total}))"
+        totals = (F.sum("length").alias("length"), F.expr(f"{slot_count} AS slots"))
+        buckets = words.groupBy("locale", "kind", "bucket").agg(*totals)
+        buckets = store(buckets.withColumn("width", F.expr(_part_of("length", "slots"))), f"{folder}/buckets")
+        is_small = 2 * buckets.count() <= MAX_BROADCAST_SLOTS
+
+        self._buckets = _in_slots(buckets, "locale, kind", "bucket", self._coarse_width).drop("slots")
+        self._buckets = F.broadcast(self._buckets) if is_small else self._buckets
+        widths = buckets.select("locale", "kind", "bucket", "width")
+        words = words.join(F.broadcast(widths) if is_small else widths, ["locale", "kind", "bucket"])
+        self._words = store(_in_slots(words, "locale, kind, bucket", "word", "width").drop("width"), f"{folder}/slots")
+
+    def draw(self, wishes: DataFrame) -> DataFrame:
+        """Add a `word` and its `share` of the weight to rows of `locale`, `kind`, `seed` and any `wish`.
+
+        The word depends only on the seed and that vocabulary. A row that names no vocabulary gives none.
+        """
+        high, low = (f"CAST(shiftrightunsigned({draw('seed', part)}, 2) AS {_WIDE})" for part in range(2))
+        on_stretch = "start <= point AND point < start + length"
+        return (
+            wishes.selectExpr("wish", "locale", "kind", f"({high} * {2**62} + {low}) % {self._total} AS point")
+            .selectExpr("*", f"point DIV {self._coarse_width} AS slot")
+            .join(self._buckets, ["locale", "kind", "slot"])
+            .where(on_stretch)
+            .withColumn("point", F.expr("point - start"))
+            .selectExpr("wish", "locale", "kind", "bucket", "point", "point DIV width AS slot")
+            .join(self._words, ["locale", "kind", "bucket", "slot"])
+            .where(on_stretch)
+            .selectExpr("wish", "locale", "kind", "word", f"double(length) / double({self._total}) AS share")
+        )
+
+
+def with_drawn(table: DataFrame, name: str, vocabulary: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the column `name`, holding a `word` of one vocabulary with a chance in proportion to its whole `weight`."""
+    only = ("'' AS locale", "'' AS kind")
+    vocabularies = Vocabularies(vocabulary.selectExpr(*only, "word", "weight"))
+    if not vocabularies.names:
         raise TooFewValuesError(f"the vocabulary for {name} has no word with a weight above 0")
-    buckets, lengths, slot_widths = zip(*sorted(totals))
-
-    def of_bucket(values: tuple[int, ...], bucket: str) -> str:
-        by_bucket = dict(zip(buckets, values))
-        return lookup([by_bucket.get(number) for number in range(bucket_count)], bucket)
-
-    width = of_bucket(slot_widths, "__bucket")
-    slots = words.selectExpr("*", "sum(weight) OVER (PARTITION BY __bucket ORDER BY word) AS __end").selectExpr(
-        "__bucket",
-        f"explode(sequence((__end - weight) DIV {width}, (__end - 1) DIV {width})) AS __slot",
-        "__end - weight AS __start",
-        "__end",
-        f"word AS {identifier(name)}",
-    )
-
-    projection, kept = Projection(), list(map(identifier, table.columns))
-    cell = projection.let(cell_seed(seed, name, *key_expressions(table, key)))
-    bucket = projection.let(f"int({pick(projection, [Urn(buckets, lengths)], 0, draw(cell, 0))})")
-    point = projection.let(below(draw(cell, 1), of_bucket(lengths, bucket)))
-    slot = f"{point} DIV {of_bucket(slot_widths, bucket)}"
-    points = projection.select(table, *kept, f"{bucket} AS __bucket", f"{slot} AS __slot", f"{point} AS __point")
-    drawn = points.join(slots, ["__bucket", "__slot"]).where("__start <= __point AND __point < __end")
-    return drawn.selectExpr(*kept, identifier(name))
+    cell = cell_seed(seed, name, *key_expressions(table, key))
+    drawn = vocabularies.draw(table.selectExpr("struct(*) AS wish", *only, f"{cell} AS seed"))
+    return drawn.selectExpr("wish.*", f"word AS {identifier(name)}")
+
+
+def _part_of(length: str, parts: str) -> str:
+    """A width of which `parts` cover the length, or nearly so. Any width is right; it only sets the slots' number."""
+    return f"CAST(greatest(double({length}) / {parts}, 1) AS {_WIDE})"
+
+
+def _in_slots(stretches: DataFrame, line: str, order: str, width: str) -> DataFrame:
+    """Lay the `length`s of each line end to end, and repeat each row, with its `start`, for every `slot` it touches."""
+    placed = stretches.selectExpr("*", f"sum(length) OVER (PARTITION BY {line} ORDER BY {order}) - length AS start")
+    return placed.selectExpr("*", f"explode(sequence(start DIV {width}, (start + length - 1) DIV {width})) AS slot")

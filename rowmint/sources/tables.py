@@ -21,6 +21,13 @@ SCHEMAS = {
     "method_catalog": "method_name STRING, family STRING, result_type STRING, option_names ARRAY<STRING>, shape STRING",
     "locale_words": "word_id BIGINT, locale STRING, kind STRING, word STRING, weight INT",
     "locale_formats": "format_id BIGINT, locale STRING, kind STRING, pattern STRING, weight INT",
+    "request_records": (
+        "record_id BIGINT, request_id BIGINT, recorded_at TIMESTAMP_NTZ, status INT, config_file STRING, "
+        "output_loc STRING, file_name STRING, rows_written BIGINT"
+    ),
+    "vocabulary_words": "entry_id BIGINT, locale STRING, kind STRING, word STRING, weight BIGINT",
+    "part": "p_partkey BIGINT",
+    "supplier": "s_suppkey BIGINT",
     "customer": "c_custkey BIGINT",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT",
     "lineitem": "l_orderkey BIGINT",
