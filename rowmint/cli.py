@@ -13,10 +13,10 @@ from rowmint.jobs.export import run_job
 from rowmint.jobs.requests import RequestDesk
 from rowmint.plans.requests import DEFAULT_FOLDER, STATUS_SUCCESS
 from rowmint.queries import exports, files, generators, learning, requests, sinks, specs, staged, streams
-from rowmint.queries.inputs import orders_and_catalog
+from rowmint.queries.inputs import stored_specs_and_catalog, stored_vocabularies
 from rowmint.session import build_session
 from rowmint.sources.catalog import read_catalog
-from rowmint.sources.open_catalog import starter_catalog
+from rowmint.sources.open_catalog import starter_catalog, with_starter_packs
 from rowmint.sources.tables import SCHEMAS, read_table
 from rowmint.streaming.batches import start
 from rowmint.streaming.deliveries import deliver_row_stream, serve_request_stream
@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", help="generate the table of a JSON spec and deliver it to a folder")
     export.add_argument("config_file", help="the spec's path, ending in .json")
     export.add_argument("output_loc", nargs="?", default=DEFAULT_FOLDER, help="the folder to add the files to")
-    export.add_argument("--packs", help="a folder with the catalog and locale tables (default: the starter packs)")
+    export.add_argument("--packs", help="a folder with the catalog and locale tables, to use before the starter packs")
+    export.add_argument("--vocabularies", help="a folder with vocabulary_words, for names and places")
     export.add_argument("--seed", type=int, help="repeat the rows of an earlier run (default: fresh rows)")
     export.add_argument("--compat", action="store_true", help="one plain file within the cell budget")
     export.set_defaults(run=_export)
@@ -57,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("data_dir", help="the folder with job_requests, spec_files and the packs")
     serve.add_argument("root", help="the folder under which every output location gets its own")
     serve.add_argument("state", help="the folder that keeps the record of served requests")
-    serve.add_argument("--instalments", type=int, default=1, help="how often to record progress")
+    serve.add_argument("--instalments", type=int, help="how often to record progress (default: by the cells)")
     serve.add_argument("--seed", type=int, default=DEFAULT_SEED)
     serve.set_defaults(run=_serve)
 
@@ -67,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("data_dir", help="the folder with spec_files and the packs")
     follow.add_argument("folder", help="the folder for the job's deliveries, tables and checkpoint")
     follow.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
+    follow.add_argument("--files-per-batch", type=int, default=200, help="the most files to take in at a time")
     follow.set_defaults(run=_follow)
 
     query = commands.add_parser("query", help="run a ready-made query")
@@ -81,9 +83,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _export(options: argparse.Namespace) -> int:
     spark = build_session()
-    catalog = read_catalog(spark, options.packs) if options.packs else starter_catalog()
     result = run_job(
-        spark, options.config_file, options.output_loc, catalog=catalog, seed=options.seed, compat=options.compat
+        spark,
+        options.config_file,
+        options.output_loc,
+        catalog=with_starter_packs(read_catalog(spark, options.packs)) if options.packs else starter_catalog(),
+        seed=options.seed,
+        compat=options.compat,
+        vocabularies=stored_vocabularies(spark, options.vocabularies) if options.vocabularies else None,
     )
     print(json.dumps(asdict(result)))
     return int(result.status != STATUS_SUCCESS)
@@ -91,7 +98,7 @@ def _export(options: argparse.Namespace) -> int:
 
 def _serve(options: argparse.Namespace) -> int:
     spark = build_session()
-    desk = RequestDesk(*orders_and_catalog(spark, options.data_dir), options.root, options.state, options.seed)
+    desk = RequestDesk(*stored_specs_and_catalog(spark, options.data_dir), options.root, options.state, options.seed)
     desk.serve_backlog(read_table(spark, options.data_dir, "job_requests"), options.instalments)
     desk.statuses().groupBy("status", "failure").count().orderBy("status", "failure").show()
     return 0
@@ -99,9 +106,10 @@ def _serve(options: argparse.Namespace) -> int:
 
 def _follow(options: argparse.Namespace) -> int:
     spark, folder = build_session(), options.folder
-    stream = spark.readStream.schema(SCHEMAS[options.table]).parquet(options.inbox)
+    reader = spark.readStream.schema(SCHEMAS[options.table]).option("maxFilesPerTrigger", options.files_per_batch)
+    stream = reader.parquet(options.inbox)
     if options.table == "job_requests":
-        desk = RequestDesk(*orders_and_catalog(spark, options.data_dir), f"{folder}/files", f"{folder}/state")
+        desk = RequestDesk(*stored_specs_and_catalog(spark, options.data_dir), f"{folder}/files", f"{folder}/state")
         writer = serve_request_stream(stream, desk, f"{folder}/checkpoint")
     elif options.table == "staged_rows":
         writer = deliver_row_stream(stream, f"{folder}/files", f"{folder}/checkpoint")

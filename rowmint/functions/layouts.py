@@ -87,12 +87,26 @@ def is_one_line(name: str) -> bool:
 
 
 def csv_header(names: list[str]) -> str:
-    """The header for column names known in Python, without its line end."""
+    """The header for distinct column names known in Python, without its line end.
+
+    A name that only equals another once it is on one line is padded with underscores to a length of its own.
+    """
+    flat, longest = list(map(on_one_line, names)), max(map(len, names))
     line = io.StringIO()
-    csv.writer(line, lineterminator="").writerow(map(on_one_line, names))
+    csv.writer(line, lineterminator="").writerow(
+        text.ljust(longest + 1 + place, "_") if text != name and flat.count(text) > 1 else text
+        for place, (name, text) in enumerate(zip(names, flat))
+    )
     return line.getvalue()
 
 
+def csv_header_sql(names: str) -> str:
+    """`csv_header` as an expression, with the line end."""
+    text, longest = flattened("name"), f"array_max(transform({names}, other -> length(other)))"
+    clashes = f"{text} != name AND size(filter({names}, other -> {flattened('other')} = {text})) > 1"
+    return csv_line(f"transform({names}, (name, at) -> IF({clashes}, rpad({text}, {longest} + 1 + at, '_'), name))")
+
+
 def ascii_json(value: str) -> str:
     """A struct or array as JSON in pure ASCII, with explicit nulls."""
     return f"to_json({value}, {_ASCII_JSON})"

@@ -1,12 +1,8 @@
 """Locations as requests give them, and the folders that stand for them under a delivery root."""
 
-from rowmint.functions.sql import literal
-
 REMOTE_PREFIX = "s3://"
 
-_FOLDER_PREFIX = "at-"
-_CONTINUED_PREFIX = "and-"
-_MAX_NAME_LENGTH = 200
+_READABLE_LENGTH = 48
 
 
 def is_remote(location: str) -> str:
@@ -35,19 +31,10 @@ def is_spec_path(location: str) -> str:
 
 
 def folder_of(location: str) -> str:
-    """The relative folder that stands for a location.
+    """The name of the folder that stands for a location: its start in plain letters, and a digest of all of it.
 
-    Locations come from data, so they are encoded rather than used as paths: no two share a folder, none can
-    climb out of the root, and one too long for a folder name is spread over nested folders.
+    Locations come from data, so they are never used as paths: no two share a folder, none can climb out of the
+    root, and none is too long. Jobs keep the locations themselves in their records.
     """
-    encoded = f"replace(replace(url_encode({location}), '*', '%2A'), '%', '~')"
-    cut = literal(f"(?<=\\G.{{{_MAX_NAME_LENGTH}}})(?=.)")
-    return f"""concat('{_FOLDER_PREFIX}', IF(3 * octet_length({location}) <= {_MAX_NAME_LENGTH},
-        {encoded}, regexp_replace({encoded}, {cut}, '/{_CONTINUED_PREFIX}')))"""
-
-
-def location_of(file_path: str) -> str:
-    """The location that a file lies in, from its path under a delivery root. It undoes `folder_of`."""
-    folders = literal(f"/{_FOLDER_PREFIX}([^/]*(?:/{_CONTINUED_PREFIX}[^/]*)*)/[^/]*$")
-    encoded = f"replace(regexp_extract({file_path}, {folders}, 1), '/{_CONTINUED_PREFIX}', '')"
-    return f"url_decode(replace({encoded}, '~', '%'))"
+    start = f"regexp_replace(left({location}, {_READABLE_LENGTH}), '[^A-Za-z0-9]+', '-')"
+    return f"concat('at-', {start}, '-', left(sha2({location}, 256), 32))"

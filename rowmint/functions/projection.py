@@ -9,8 +9,6 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmint.session import keep_generated_code_compilable
-
 _STEP_NAME = re.compile(r"__step_(\d+)_\d+")
 _ALWAYS = "true"
 
@@ -72,7 +70,6 @@ class Projection:
 
     def select(self, rows: DataFrame, *items: str) -> DataFrame:
         """Like `rows.selectExpr(*items)`, for items built with this projection."""
-        keep_generated_code_compilable(rows.sparkSession)
         with self._declared(rows.sparkSession):
             for _, layer in sorted(self._layers.items()):
                 rows = rows.selectExpr("*", *(step.select_item(expression) for expression, step in layer.items()))

@@ -3,6 +3,7 @@
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -11,25 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rowmint import storage
 from rowmint.errors import RowmintError, SpecError
 from rowmint.functions.budget import MAX_CELLS, granted_rows
-from rowmint.functions.draws import DEFAULT_SEED, column_salt
-from rowmint.functions.layouts import DEFAULT_FORMAT, NO_FRAME, checked_format
+from rowmint.functions.draws import DEFAULT_SEED
+from rowmint.functions.layouts import DEFAULT_FORMAT
 from rowmint.functions.locations import REMOTE_PREFIX
-from rowmint.functions.options import OPTIONS_TYPE, checked_percent
-from rowmint.functions.sql import json_literal, literal
-from rowmint.operators.cells import generate_file_pieces
-from rowmint.operators.columns import ColumnSpec, numbered_rows, read_options, with_generated
+from rowmint.functions.sql import identifier, literal
+from rowmint.operators.added_locales import covered_locales, with_marks, with_words
+from rowmint.operators.columns import ColumnSpec, numbered_rows, with_generated
+from rowmint.operators.vocabulary import Vocabularies
 from rowmint.plans.requests import DEFAULT_FOLDER, STATUS_FAILURE, STATUS_SUCCESS
 from rowmint.session import tasks_for_cells
-from rowmint.sinks.documents import stage_files
+from rowmint.sinks.stores import store
 from rowmint.sinks.tables import Delivery, deliver, write_table
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog
+from rowmint.sources.open_catalog import with_typed_methods
 from rowmint.sources.specs import parse_specs
 
-# An expression per column runs fastest, but for a wide table it takes seconds to compile. If such a table is also
-# short, one shared expression fills it cell by cell instead, with the same values.
-WIDE_TABLE_COLUMNS = 25
-LONG_TABLE_ROWS = 100_000
-
 _ROW_KEY = "__row_no"
 _FAILED_CHECKS = {
     "json": "the text is not exactly one JSON object",
@@ -41,22 +38,28 @@ _FAILED_CHECKS = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table to generate."""
+    """A table to generate. `rows_asked` is set if the cell budget has cut `num_rows` down from it."""
 
     num_rows: int
     columns: tuple[ColumnSpec, ...]
     locale: str = DEFAULT_LOCALE
     output_format: str = DEFAULT_FORMAT
+    rows_asked: int | None = None
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """Status 200 with what was delivered, or 500 with the error. The same seed repeats the same rows."""
+    """Status 200 with what was delivered, or 500 with the error. The same seed repeats the same rows.
+
+    `reduced` tells that the cell budget gave fewer `rows` than the spec's `rows_asked`.
+    """
 
     status: int
     seed: int | None = None
     rows: int = 0
     files: int = 0
+    rows_asked: int | None = None
+    reduced: bool = False
     error: str | None = None
 
 
@@ -66,12 +69,13 @@ def parse_spec(
     """Validate a spec's text, by the same checks as stored specs, and fill in its defaults.
 
     Of a repeated column name the last column counts. `max_cells` applies the cell budget, and `plain` ignores
-    options and null percents.
+    options and null percents. The locale may be in any letter case and have a hyphen, as in de-at.
     """
     spec = parse_specs(spark.sql(f"SELECT * FROM VALUES ({literal(body)}) AS given(body)"), catalog).first()
     if spec.failed_check in _FAILED_CHECKS:
         raise SpecError(_FAILED_CHECKS[spec.failed_check])
-    catalog.check_locale(spec.locale)
+    locale = catalog.spelled_locale(spec.locale)
+    catalog.check_locale(locale)
 
     columns = {}
     for written in spec.columns:
@@ -83,7 +87,8 @@ def parse_spec(
             column = replace(column, options=written.options_text, null_percent=written.null_percent)
         columns[column.name] = column
     rows = spec.num_rows if max_cells is None else granted_rows(len(spec.columns), spec.num_rows, max_cells)
-    return TableSpec(rows, tuple(columns.values()), spec.locale, spec.output_format)
+    cut_from = None if rows == spec.num_rows else spec.num_rows
+    return TableSpec(rows, tuple(columns.values()), locale, spec.output_format, cut_from)
 
 
 def read_spec_text(spark: SparkSession, config_file: str) -> str:
@@ -97,13 +102,24 @@ def read_spec_text(spark: SparkSession, config_file: str) -> str:
 
 
 def generate_table(
-    spark: SparkSession, spec: TableSpec, catalog: Catalog, seed: int = DEFAULT_SEED, partitions: int | None = None
+    spark: SparkSession,
+    spec: TableSpec,
+    catalog: Catalog,
+    seed: int = DEFAULT_SEED,
+    partitions: int | None = None,
+    vocabularies: Vocabularies | None = None,
 ) -> DataFrame:
-    """The spec's table with every cell on one line: a projection over a range, without input or shuffle."""
+    """The spec's table with every cell on one line: a projection over a range, without input or shuffle.
+
+    If `vocabularies` cover the spec's locale, its names and places are drawn from them by a join instead.
+    """
     partitions = partitions or tasks_for_cells(spark, spec.num_rows * len(spec.columns))
     rows = numbered_rows(spark, spec.num_rows, partitions).toDF(_ROW_KEY)
-    table = with_generated(rows, spec.columns, catalog, _ROW_KEY, seed=seed, locale=spec.locale, flatten=True)
-    return table.drop(_ROW_KEY)
+    generate = partial(with_generated, columns=spec.columns, key=_ROW_KEY, seed=seed, locale=spec.locale, flatten=True)
+    if vocabularies and spec.locale in covered_locales(vocabularies):
+        marked = partial(generate, catalog=with_marks(catalog, vocabularies))
+        return with_words(rows, marked, vocabularies, spec.locale, seed)
+    return generate(rows, catalog=catalog).drop(_ROW_KEY)
 
 
 def export_table(
@@ -113,14 +129,35 @@ def export_table(
     folder: str,
     seed: int = DEFAULT_SEED,
     single_file: bool = False,
+    vocabularies: Vocabularies | None = None,
 ) -> Delivery:
     """Generate the spec's table and add it to the folder. The rows are those of `generate_table`."""
-    if len(spec.columns) < WIDE_TABLE_COLUMNS or not 0 < spec.num_rows < LONG_TABLE_ROWS:
-        table = generate_table(spark, spec, catalog, seed)
-        return write_table(table, folder, spec.output_format, single_file=single_file)
-    file_count = 1 if single_file else tasks_for_cells(spark, spec.num_rows * len(spec.columns))
-    pieces = generate_file_pieces(_file_descriptions(spark, spec, catalog, seed, file_count), catalog)
-    return deliver(spark, lambda staging: stage_files(pieces, staging, NO_FRAME), folder, spec.output_format)
+    table = generate_table(spark, spec, catalog, seed, vocabularies=vocabularies)
+    return write_table(table, folder, spec.output_format, single_file=single_file)
+
+
+def export_parquet(
+    spark: SparkSession, body: str, catalog: Catalog, folder: str, *partition_by: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Validate a spec's text, store its table as Parquet in the new `folder`, and return the stored table.
+
+    Here a spec may also name methods that give numbers, flags, days, moments or lists, and each column has the type of
+    its method. Spark's committer shows no file unless every task has succeeded. So that a partition is not spread over
+    a small file per task, the row numbers are gathered by the partition columns before the others are generated.
+    """
+    catalog = with_typed_methods(catalog)
+    spec = parse_spec(spark, body, catalog)
+    names = [column.name for column in spec.columns]
+    if not set(partition_by) < set(names):
+        raise SpecError(f"the partition columns must be some, but not all, of {names}")
+    generate = partial(with_generated, catalog=catalog, key=_ROW_KEY, seed=seed, locale=spec.locale)
+
+    rows = numbered_rows(spark, spec.num_rows, tasks_for_cells(spark, spec.num_rows * len(names))).toDF(_ROW_KEY)
+    if partition_by:
+        rows = generate(rows, [column for column in spec.columns if column.name in partition_by])
+        rows = rows.hint("rebalance", *map(identifier, partition_by))
+    table = generate(rows, [column for column in spec.columns if column.name not in partition_by]).drop(_ROW_KEY)
+    return store(table, storage.qualified(spark, folder), *partition_by).select(*map(identifier, names))
 
 
 def run_job(
@@ -131,20 +168,23 @@ def run_job(
     catalog: Catalog,
     seed: int | None = None,
     compat: bool = False,
+    vocabularies: Vocabularies | None = None,
 ) -> JobResult:
     """Read and validate a spec file, deliver its table and report the outcome. A failed job publishes nothing.
 
     Without a `seed`, every run gives other rows. `compat` serves the spec as a request would be served: within
-    the cell budget, without options and null percents, and as one file.
+    the cell budget, without options and null percents, and as one file. `vocabularies` add the locales that they cover.
     """
     seed = secrets.randbits(63) if seed is None else seed
     try:
         body = read_spec_text(spark, config_file)
-        spec = parse_spec(spark, body, catalog, max_cells=MAX_CELLS if compat else None, plain=compat)
-        delivery = export_table(spark, spec, catalog, output_loc or DEFAULT_FOLDER, seed, single_file=compat)
+        known = with_marks(catalog, vocabularies) if vocabularies else catalog
+        spec = parse_spec(spark, body, known, max_cells=MAX_CELLS if compat else None, plain=compat)
+        delivery = export_table(spark, spec, catalog, output_loc or DEFAULT_FOLDER, seed, compat, vocabularies)
     except (RowmintError, OSError, PySparkException, Py4JError) as error:
         return JobResult(STATUS_FAILURE, seed, error=str(error))
-    return JobResult(STATUS_SUCCESS, seed, delivery.rows, delivery.files)
+    asked = spec.rows_asked or spec.num_rows
+    return JobResult(STATUS_SUCCESS, seed, delivery.rows, delivery.files, asked, reduced=asked != spec.num_rows)
 
 
 def handle_event(spark: SparkSession, event: Mapping[str, object], catalog: Catalog) -> JobResult:
@@ -153,30 +193,3 @@ def handle_event(spark: SparkSession, event: Mapping[str, object], catalog: Cata
     if not all(isinstance(location, str) and location.startswith(REMOTE_PREFIX) for location in locations):
         return JobResult(STATUS_FAILURE, error=f"config_file and output_loc must both start with {REMOTE_PREFIX}")
     return run_job(spark, *locations, catalog=catalog, compat=True)
-
-
-def _file_descriptions(spark: SparkSession, spec: TableSpec, catalog: Catalog, seed: int, count: int) -> DataFrame:
-    """The table as up to `count` files of consecutive rows, each in a partition of its own."""
-    catalog.check_locale(spec.locale)
-    columns = [
-        {
-            "column_name": column.name,
-            "method_name": column.method,
-            "column_seed": column_salt(seed, column.name),
-            "null_percent": checked_percent(column.null_percent),
-            "options": options,
-        }
-        for column, options in zip(spec.columns, read_options(spark, spec.columns, catalog))
-    ]
-    fields = "column_name STRING, method_name STRING, column_seed BIGINT"
-    if any(column["null_percent"] or column["options"] for column in columns):
-        fields += f", null_percent DOUBLE, options {OPTIONS_TYPE}"
-    rows_per_file = max(1, -(-spec.num_rows // count))
-    return spark.range(0, spec.num_rows, rows_per_file, count).selectExpr(
-        "'' AS path",
-        f"'{checked_format(spec.output_format)}' AS output_format",
-        f"{literal(spec.locale)} AS locale",
-        "id AS first_row",
-        f"least(id + {rows_per_file}, {spec.num_rows}) - 1 AS last_row",
-        f"{json_literal(columns, f'ARRAY<STRUCT<{fields}>>')} AS columns",
-    )

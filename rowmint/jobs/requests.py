@@ -9,102 +9,159 @@ from pyspark.sql import functions as F
 from rowmint import storage
 from rowmint.functions.draws import DEFAULT_SEED, cell_seed
 from rowmint.functions.identifiers import uuid4_of
+from rowmint.functions.layouts import FORMATS
 from rowmint.functions.locations import folder_of
-from rowmint.operators.cells import dealt_out, generate_file_pieces
-from rowmint.plans.requests import STATUS_FAILURE, STATUS_SUCCESS, plan_requests
+from rowmint.operators.cells import generate_file_pieces
+from rowmint.plans.requests import STATUS_FAILURE, STATUS_SUCCESS, plan_requests, spec_orders
+from rowmint.session import core_count, tasks_for_cells
 from rowmint.sinks.documents import write_named_files
 from rowmint.sinks.stores import Ledger, store
 from rowmint.sources.catalog import Catalog
 from rowmint.sources.files import parse_files
-from rowmint.sources.folders import read_whole_files
+from rowmint.sources.folders import fetch_files, spellings_of
+from rowmint.sources.specs import parse_specs
 
 # Up to this many requests send their paths to the specs, so that a small batch does not shuffle them all.
 MAX_BROADCAST_PATHS = 100_000
-
-STATUS_SCHEMA = (
-    "request_id BIGINT, folder STRING, status INT, failure STRING, output_format STRING, file_name STRING, "
-    "rows_written BIGINT"
+SPEC_SALTS = 256
+# About a terabyte of files between two updates of the record.
+CELLS_PER_INSTALMENT = 50_000_000_000
+
+WRITE_FAILURE = "write"
+
+_FILES_PER_TASK = 2000
+_REQUEST = "request_id BIGINT, called_from STRING, config_file STRING, folder STRING, failure STRING"
+_FILE = "output_format STRING, file_name STRING, rows_asked BIGINT, reduced BOOLEAN"
+STATUS_SCHEMA = f"{_REQUEST}, status INT, error STRING, {_FILE}, rows_written BIGINT"
+_PLAN_SCHEMA = (
+    f"{_REQUEST}, {_FILE}, locale STRING, rows BIGINT, column_count INT, "
+    "columns ARRAY<STRUCT<col_no INT, column_name STRING, method_name STRING>>"
 )
 
 
 class RequestDesk:
     """Delivers requests to the folders under `root`, and keeps the record of them in the `state` folder.
 
-    `orders` are the `spec_orders` of the stored specs. A request's file is named by a UUID that follows from
-    its id and from a random token, drawn once and kept in `state`. Whoever serves the request again, after a
-    stop at any point, arrives at the same name and finds the file already there.
+    `specs` has each stored spec's `config_file` and `body`. `folder_for` turns an expression for a location into
+    one for its folder under `root`.
+
+    What each request will get, its file's name included, is stored in `state` before anything is delivered.
+    After a stop at any point, that plan is finished, whatever has become of the specs, and files that are already
+    there are not made again. A file that the store refuses fails only its own request, with the failure `write`.
 
     The cell budget bounds every file, so one task can write it. A much-requested spec or folder is no hot
     spot, because requests are dealt out by their id.
     """
 
-    def __init__(self, orders: DataFrame, catalog: Catalog, root: str, state: str, seed: int = DEFAULT_SEED) -> None:
-        self._spark = orders.sparkSession
-        self._orders = orders
+    def __init__(
+        self,
+        specs: DataFrame,
+        catalog: Catalog,
+        root: str,
+        state: str,
+        seed: int = DEFAULT_SEED,
+        folder_for: Callable[[str], str] = folder_of,
+    ) -> None:
+        self._spark = specs.sparkSession
+        self._specs = specs.select("config_file", "body")
         self._catalog = catalog
         self._root = storage.qualified(self._spark, root)
         self._seed = seed
+        self._path = f"concat({folder_for('folder')}, '/', file_name) AS path"
         state = storage.qualified(self._spark, state)
-        self._token = storage.kept_text(f"{state}/token", uuid.uuid4().hex)
+        self._backlog = Ledger(self._spark, f"{state}/backlog", _PLAN_SCHEMA)
+        self._batches = Ledger(self._spark, f"{state}/batches", _PLAN_SCHEMA)
         self._record = Ledger(self._spark, f"{state}/statuses", STATUS_SCHEMA)
 
     def statuses(self) -> DataFrame:
-        """A row per finished request, as in `STATUS_SCHEMA`."""
+        """A row per finished request, as in `STATUS_SCHEMA`. `reduced` tells that the cell budget cut its rows."""
         return self._record.read()
 
     def reconcile(self) -> DataFrame:
-        """Each finished request's `status`, with the `files_found` and `rows_found` that its folder really holds."""
-        files = parse_files(read_whole_files(self._spark, self._root))
-        found = files.selectExpr("output_loc AS folder", "file_name", "1 AS files_found", "row_count AS rows_found")
-        # Failed requests have no file name. Standing in their id keeps them from all meeting in one task.
-        return (
-            self.statuses()
-            .withColumn("file_name", F.expr("coalesce(file_name, string(request_id))"))
-            .join(found, ["folder", "file_name"], "left")
-            .select("request_id", "status", "files_found", "rows_found")
-            .fillna(0)
+        """Each finished request's `status`, with the `files_found` under its UUID, in any format, and their rows."""
+        named = self.statuses().where("file_name IS NOT NULL")
+        stems = named.withColumn("file_name", F.substring_index("file_name", ".", 1))
+        endings = [f".{spelling}" for layout in FORMATS for spelling in spellings_of(layout)]
+        tasks = max(core_count(self._spark), named.count() // _FILES_PER_TASK)
+        found = (
+            parse_files(fetch_files(stems.repartition(tasks).selectExpr("request_id", self._path), self._root, endings))
+            .groupBy("request_id")
+            .agg(F.expr("int(count(*)) AS files_found"), F.sum("row_count").alias("rows_found"))
         )
+        return self.statuses().select("request_id", "status").join(found, "request_id", "left").fillna(0)
 
     def serve_new(self, requests: DataFrame, label: str) -> None:
-        """Serve requests that are known to be new. A repeated call with the same label does nothing."""
+        """Serve a batch of requests that are known to be new. A repeated call with the same label finishes it."""
         if self._record.has(label):
             return
-        orders = self._orders
-        if requests.count() <= MAX_BROADCAST_PATHS:
-            orders = orders.join(F.broadcast(requests.select("config_file")), "config_file", "left_semi")
-        self._record.append(label, self._deliver(self._plan(requests, orders, instalments=1)))
+        is_resumed = self._batches.has(label)
+        if not is_resumed:
+            self._batches.replace(label, self.plan_batch(requests))
+        plan = self._batches.read(label)
+        self._record.append(label, self._deliver(plan, is_resumed, _cells_of(plan)))
+        self._record.compact()
+
+    def plan_batch(self, requests: DataFrame) -> DataFrame:
+        """What a batch of requests would get. Only the specs that it names are parsed."""
+        paths = requests.select("config_file")
+        paths = F.broadcast(paths) if requests.count() <= MAX_BROADCAST_PATHS else paths.distinct()
+        return self._plan(requests, self._specs.join(paths, "config_file", "left_semi"), SPEC_SALTS)
 
     def serve_backlog(
-        self, requests: DataFrame, instalments: int = 1, on_delivered: Callable[[int], None] | None = None
+        self, requests: DataFrame, instalments: int | None = None, on_delivered: Callable[[int], None] | None = None
     ) -> None:
-        """Serve those of the requests that are not in the record yet.
+        """Finish what an earlier call left undone, and serve those of the requests that are not in the record yet.
 
-        Progress is recorded after each instalment. `on_delivered` hears of an instalment's number once its
-        files are out, just before they are recorded.
+        Progress is recorded after each instalment; their number follows from the cells unless it is given.
+        `on_delivered` hears of an instalment's number once its files are out, just before they are recorded.
         """
-        if self._record.count_parts():
-            requests = requests.join(self.statuses(), "request_id", "left_anti")
-        plan = self._plan(requests, self._orders, instalments)
+        is_resumed = self._add_to_backlog(requests.join(self.statuses(), "request_id", "left_anti"))
+        self._work_off_backlog(is_resumed, instalments, on_delivered)
+
+    def retry_failed_writes(self) -> None:
+        """Serve again the requests whose file, by the record, the store refused. No other is touched."""
+        is_refused = F.col("failure").eqNullSafe(WRITE_FAILURE)
+        self._add_to_backlog(self.statuses().where(is_refused).withColumnRenamed("folder", "output_loc"))
+        self._record.replace(uuid.uuid4().hex, self.statuses().where(~is_refused))
+        self._work_off_backlog(is_resumed=True)
+
+    def _add_to_backlog(self, requests: DataFrame) -> bool:
+        """Store the plan of the requests beside what is left of the last plan. Returns whether there was one."""
+        had_plan = self._backlog.count_parts() > 0
+        left = self._backlog.read().join(self.statuses(), "request_id", "left_anti")
+        new = self._plan(requests.join(left, "request_id", "left_anti"), self._specs)
+        self._backlog.replace(uuid.uuid4().hex, left.unionByName(new))
+        return had_plan
+
+    def _work_off_backlog(
+        self, is_resumed: bool, instalments: int | None = None, on_delivered: Callable[[int], None] | None = None
+    ) -> None:
+        plan = self._backlog.read()
+        cells = _cells_of(plan)
+        instalments = instalments or 1 + cells // CELLS_PER_INSTALMENT
         for instalment in range(instalments):
-            statuses = self._deliver(plan.where(f"instalment = {instalment}"))
+            share = plan.where(f"pmod(hash(request_id, {instalments}), {instalments}) = {instalment}")
+            statuses = self._deliver(share, is_resumed, cells // instalments)
             if on_delivered:
                 on_delivered(instalment)
             self._record.append(uuid.uuid4().hex, statuses)
+            self._record.compact()
 
-    def _plan(self, requests: DataFrame, orders: DataFrame, instalments: int) -> DataFrame:
-        name = uuid4_of(cell_seed(self._seed, self._token, "request_id"))
-        plan = plan_requests(requests, orders).selectExpr(
-            "* EXCEPT (schema_digest)",
-            f"concat({name}, '.', output_format) AS file_name",
-            f"pmod(hash(request_id, {instalments}), {instalments}) AS instalment",
-        )
-        return store(plan, storage.scratch_folder(self._spark, "plan"), "instalment")
+    def _plan(self, requests: DataFrame, specs: DataFrame, salts: int = 1) -> DataFrame:
+        name = uuid4_of(cell_seed(self._seed, uuid.uuid4().hex, "request_id"))
+        planned = plan_requests(requests, spec_orders(parse_specs(specs, self._catalog)), salts)
+        return planned.selectExpr("* EXCEPT (schema_digest)", f"concat({name}, '.', output_format) AS file_name")
+
+    def _deliver(self, plan: DataFrame, is_resumed: bool, cells: int) -> DataFrame:
+        """Write the files of the planned requests that are not there yet, and return the statuses."""
+        good = plan.where("failure IS NULL").selectExpr("*", self._path)
+        due, tasks = good, tasks_for_cells(self._spark, cells)
+        if is_resumed:
+            present = fetch_files(good.select("path").repartition(tasks, "path"), self._root, with_content=False)
+            due = good.join(store(present, storage.scratch_folder(self._spark, "present")), "path", "left_anti")
 
-    def _deliver(self, plan: DataFrame) -> DataFrame:
-        """Write the files of the planned requests, and return the statuses."""
-        plan = plan.selectExpr("*", f"concat({folder_of('folder')}, '/', file_name) AS path")
         column_seed = cell_seed(self._seed, "request_id", "request_id", "c.col_no")
-        files = dealt_out(plan.where("failure IS NULL"), "rows * column_count", "request_id").selectExpr(
+        files = due.repartition(tasks, "request_id").selectExpr(
             "path",
             "output_format",
             "locale",
@@ -112,25 +169,42 @@ class RequestDesk:
             "rows AS last_row",
             f"transform(columns, c -> struct(c.column_name, c.method_name, {column_seed} AS column_seed)) AS columns",
         )
-        written = write_named_files(generate_file_pieces(files, self._catalog), self._root)
-        counts = written.selectExpr("substring_index(path, '/', -1) AS file_name", "rows AS rows_written")
-        counts = store(counts, storage.scratch_folder(self._spark, "written"))
-        served = plan.where("failure IS NULL").join(counts, "file_name", "left")
+        written = write_named_files(generate_file_pieces(files, self._catalog), self._root, isolated=True)
+        written = store(written.withColumnRenamed("rows", "written"), storage.scratch_folder(self._spark, "written"))
+
+        # A file that was already there is whole, so it has the rows that were planned.
+        served = good.join(written, "path", "left").withColumn("failure", F.when(F.isnotnull("error"), WRITE_FAILURE))
         return served.unionByName(plan.where("failure IS NOT NULL"), allowMissingColumns=True).selectExpr(
-            "request_id",
-            "folder",
+            *("request_id", "called_from", "config_file", "folder", "failure"),
             f"IF(failure IS NULL, {STATUS_SUCCESS}, {STATUS_FAILURE}) AS status",
-            "failure",
+            "error",
             "lower(output_format) AS output_format",
-            "file_name",
-            "coalesce(rows_written, 0) AS rows_written",
+            *("file_name", "rows_asked", "reduced"),
+            "coalesce(written, rows, 0) AS rows_written",
         )
 
 
 def serve_requests(
-    requests: DataFrame, orders: DataFrame, catalog: Catalog, root: str, seed: int = DEFAULT_SEED
+    requests: DataFrame, specs: DataFrame, catalog: Catalog, root: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Serve each distinct request once, as a run of its own, and return the statuses."""
-    desk = RequestDesk(orders, catalog, root, storage.scratch_folder(requests.sparkSession, "requests"), seed)
+    desk = RequestDesk(specs, catalog, root, storage.scratch_folder(requests.sparkSession, "requests"), seed)
     desk.serve_backlog(requests)
     return desk.statuses()
+
+
+def upload_specs(specs: DataFrame, root: str) -> None:
+    """Store each spec's `body` as the object under `root` that stands for its `config_file`."""
+    objects = specs.selectExpr(f"{folder_of('config_file')} AS path", "coalesce(body, '') AS text", "0 AS rows")
+    write_named_files(objects, storage.qualified(specs.sparkSession, root)).count()
+
+
+def fetch_specs(requests: DataFrame, root: str) -> DataFrame:
+    """The `config_file` and `body` of the uploaded specs that the requests name, each fetched once."""
+    named = requests.where("config_file IS NOT NULL").select("config_file").distinct()
+    objects = fetch_files(named.selectExpr("*", f"{folder_of('config_file')} AS path"), root)
+    return objects.selectExpr("config_file", "content AS body")
+
+
+def _cells_of(plan: DataFrame) -> int:
+    return plan.selectExpr("coalesce(sum(rows * column_count), 0)").first()[0]

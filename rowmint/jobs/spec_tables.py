@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmint.functions.budget import over_budget_sql
 from rowmint.functions.draws import DEFAULT_SEED
 from rowmint.functions.sql import first_that_applies
 from rowmint.operators.cells import generate_cells
@@ -12,6 +13,9 @@ from rowmint.sources.catalog import Catalog
 from rowmint.sources.open_catalog import resolve_specs
 from rowmint.sources.specs import parse_specs, valid_specs
 
+# Stored specs may ask for 10^19 rows. A table above this size, about a gigabyte, is one for an export of its own.
+MAX_OPEN_CELLS = 50_000_000
+
 
 def validate_stored(stored: DataFrame, catalog: Catalog, folder: str) -> DataFrame:
     """Check rows of spec_files. Returns each one's `failed_check`, or else its settings with their defaults.
@@ -60,25 +64,35 @@ def shaped_spec_cells(specs: DataFrame, catalog: Catalog, folder: str, seed: int
     return generate_cells(columns, catalog, "spec_id", seed)
 
 
-def open_spec_cells(stored: DataFrame, catalog: Catalog, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """`spec_cells` for rows of spec_files, with each locale and method read as the nearest that the catalog has.
+def serve_open_specs(
+    stored: DataFrame, catalog: Catalog, folder: str, max_cells: int = MAX_OPEN_CELLS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Generate the whole table of every row of spec_files that the catalog can serve, into `cells` in the new `folder`.
+
+    No table is cut short. A spec that asks for more than `max_cells` is refused for its `size`, like one that is
+    malformed or names an unknown locale or method, and all those go to the quarantine shelf of `specs` in `folder`.
 
-    Every cell tells what was asked and what was used. A spec that names something no method comes near is
-    stored with those names on the quarantine shelf of `folder`.
+    Returns a row per generated column, with `rows_asked`, the `rows_made` and its `least_value`, and one row per
+    refused spec, with the `refusal` and what `resolve_specs` has to say about it.
     """
-    resolved = resolve_specs(stored.select("spec_id", "config_file", "body"), catalog).drop("body")
-    accepted = store_with_quarantine(resolved, folder, "size(unresolved) > 0").where("shelf = 'accepted'")
-    columns = accepted.selectExpr(
-        "spec_id",
-        "locale",
-        "locale_asked",
-        "locale AS locale_used",
-        "1 AS first_row",
-        f"{rows_granted()} AS last_row",
-        f"inline({delivered_columns()})",
+    too_large = over_budget_sql("size(columns)", "num_rows", max_cells)
+    resolved = resolve_specs(stored.select("spec_id", "config_file", "body"), catalog)
+    resolved = resolved.withColumn("refusal", F.expr(f"coalesce(refusal, IF({too_large}, 'size', NULL))"))
+    specs = store_with_quarantine(resolved, f"{folder}/specs", "refusal IS NOT NULL")
+
+    columns = specs.where("shelf = 'accepted'").selectExpr(
+        "spec_id", "locale", "1 AS first_row", "num_rows AS last_row", f"inline({delivered_columns()})"
+    )
+    cells = generate_cells(columns.drop("options_text", "null_percent"), catalog, "spec_id", seed)
+    made = (
+        store(cells, f"{folder}/cells")
+        .groupBy("spec_id", "col_no", "column_name", "method_name")
+        .agg(F.count("value").alias("rows_made"), F.min("value").alias("least_value"))
     )
-    return generate_cells(columns, catalog, "spec_id", seed).select(
-        "spec_id", "row_no", "column_name", "locale_asked", "locale_used", "method_asked", "method_name", "value"
+    return specs.join(made, "spec_id", "left").selectExpr(
+        *("spec_id", "locale", "col_no", "column_name", "method_name"),
+        *("num_rows AS rows_asked", "coalesce(rows_made, 0) AS rows_made", "least_value", "refusal"),
+        *(f"nullif(array_join({name}, ', '), '') AS {name}" for name in ("unknown", "suggestions")),
     )
 
 

@@ -48,12 +48,11 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
     """The text of the described files, a cell at a time and in order, for the writers in `sinks.documents`.
 
     `files` has a row per file with `path`, `output_format`, `locale`, `first_row`, `last_row` and `columns`.
-    Those are structs of `column_name`, `method_name` and `column_seed`, and optionally of `options` and
-    `null_percent`. A file stays in the partition of its description, so no generated text is shuffled.
+    Those are structs of `column_name`, `method_name` and `column_seed`. A file stays in the partition of its
+    description, so no generated text is shuffled.
     """
-    is_shaped = "options" in files.schema["columns"].dataType.elementType.names
-    cells = _cells_in_file_order(files, catalog, is_shaped)
-    projection, value = _cell_value(catalog, is_shaped)
+    cells = _cells_in_file_order(files, catalog)
+    projection, value = _cell_value(catalog, is_shaped=False)
     value = projection.let(value)
     lead = f"IF(opens_row, coalesce(start.head, {_by_format('NULL', literal(JSON_FRAME.separator), 'NULL')}), NULL)"
     cell = _by_format(
@@ -72,26 +71,21 @@ def generate_file_pieces(files: DataFrame, catalog: Catalog) -> DataFrame:
 def balanced(work: DataFrame, cells: str, *keys: str) -> DataFrame:
     """Store descriptions of work and deal them out by `keys` to as many tasks as their `cells` call for."""
     stored = store(work, scratch_folder(work.sparkSession, "work"))
-    return dealt_out(stored, cells, *keys)
-
-
-def dealt_out(stored: DataFrame, cells: str, *keys: str) -> DataFrame:
-    """`balanced` for descriptions that are cheap to read twice."""
     total = stored.selectExpr(f"coalesce(sum({cells}), 0)").first()[0]
     return stored.repartition(tasks_for_cells(stored.sparkSession, total), *keys)
 
 
-def _cells_in_file_order(files: DataFrame, catalog: Catalog, is_shaped: bool) -> DataFrame:
+def _cells_in_file_order(files: DataFrame, catalog: Catalog) -> DataFrame:
     """A row per cell with what surrounds its value. All that can be is worked out once per column."""
-    shaping = "'options', c.options, 'null_percent', c.null_percent," if is_shaped else ""
-    head = _by_format(layouts.csv_line("columns.column_name"), literal(JSON_FRAME.head), literal(XML_FRAME.head))
+    header = layouts.csv_header_sql("columns.column_name")
+    head = _by_format(header, literal(JSON_FRAME.head), literal(XML_FRAME.head))
     clashes = layouts.tag_clashes_sql("c.column_name", "columns.column_name")
     before = _by_format(
         "IF(place = 0, '', ',')",
         f"concat(IF(place = 0, '{{', ', '), {layouts.json_string('c.column_name')}, ': ')",
         f"concat(IF(place = 0, '<item>', ''), {layouts.xml_opening('c.column_name', clashes)})",
     )
-    prepared = f"""transform(columns, (c, place) -> named_struct({shaping}
+    prepared = f"""transform(columns, (c, place) -> named_struct(
         'column_seed', c.column_seed,
         'method_no', {method_number(catalog, "c.method_name")},
         'opens_row', place = 0,

@@ -12,7 +12,7 @@ from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog
 
 
 def mask_columns(
-    table: DataFrame, methods: Mapping[str, str], catalog: Catalog, seed: int = DEFAULT_SEED, attempts: int = 3
+    table: DataFrame, methods: Mapping[str, str], catalog: Catalog, seed: int, attempts: int = 3
 ) -> DataFrame:
     """Replace each named column's values by ones of its method, and count them per row in `masked_cells`.
 

@@ -1,13 +1,14 @@
 """Deciding what each request would get. `requests` are rows of job_requests, in which a call may repeat.
 
 One spec can draw a large share of all calls. Requests and specs therefore reach their join straight from a
-shuffle on the path, which is the shape in which adaptive execution splits a skewed partition.
+shuffle on the path, which is the shape in which adaptive execution splits a skewed partition. Streams run
+without adaptive execution, so there the join is salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmint.functions.budget import MAX_CELLS
+from rowmint.functions.budget import MAX_CELLS, over_budget_sql
 from rowmint.functions.layouts import FORMATS
 from rowmint.functions.locations import bucket_of, is_bare_bucket, is_remote, is_spec_path, key_of
 from rowmint.functions.sql import first_that_applies, is_among, position_in
@@ -50,17 +51,20 @@ def spec_orders(parsed_specs: DataFrame, max_cells: int = MAX_CELLS) -> DataFram
         'locale', locale,
         'output_format', output_format,
         'rows', {rows_granted(max_cells)},
+        'rows_asked', num_rows,
+        'reduced', {over_budget_sql("size(columns)", "num_rows", max_cells)},
         'column_count', size(columns),
         'schema_digest', sha2(to_json(columns.column_name), 256),
         'columns', transform({delivered_columns()}, c -> struct(c.col_no, c.column_name, c.method_name)))"""
     return parsed_specs.selectExpr("config_file", f"IF(failed_check IS NULL, {order}, NULL) AS order")
 
 
-def plan_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
+def plan_requests(requests: DataFrame, orders: DataFrame, salts: int = 1) -> DataFrame:
     """A row per request with its `folder` and either its `failure` or the fields of its spec's order.
 
     A failure is the first of: config (not a .json path), location (a hosted call outside the object store),
-    missing (no such spec), spec (not valid) and bucket (the folder is a bare bucket).
+    missing (no such spec), spec (not valid) and bucket (the folder is a bare bucket). The requests for one spec
+    are spread over as many join keys as there are `salts`, and its order is repeated only for those in use.
     """
     failure = first_that_applies(
         {
@@ -71,12 +75,17 @@ def plan_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
             "bucket": is_bare_bucket("output_loc"),
         }
     )
+    calls, keys = distinct_requests(requests), ["config_file"]
+    if salts > 1:
+        salt = F.expr(f"pmod(xxhash64(request_id), {salts}) AS salt")
+        calls, keys = calls.select("*", salt), [*keys, "salt"]
+        orders = orders.join(requests.select("config_file", salt).distinct(), "config_file")
+    call = ["request_id", "called_from", "config_file"]
     return (
-        distinct_requests(requests)
-        .join(orders.selectExpr("*", "true AS is_stored"), "config_file", "left")
-        .selectExpr("request_id", f"{_FOLDER} AS folder", f"{failure} AS failure", "order")
-        .selectExpr("request_id", "folder", "failure", "IF(failure IS NULL, order, NULL) AS order")
-        .selectExpr("request_id", "folder", "failure", "order.*")
+        calls.join(orders.selectExpr("*", "true AS is_stored"), keys, "left")
+        .selectExpr(*call, f"{_FOLDER} AS folder", f"{failure} AS failure", "order")
+        .selectExpr(*call, "folder", "failure", "IF(failure IS NULL, order, NULL) AS order")
+        .selectExpr(*call, "folder", "failure", "order.*")
     )
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from rowmint import storage
 from rowmint.errors import RowmintError
-from rowmint.functions.draws import DEFAULT_SEED
+from rowmint.functions.draws import DEFAULT_SEED, column_salt
 from rowmint.functions.layouts import FORMATS
 from rowmint.functions.sql import literal
 from rowmint.jobs import export
 from rowmint.jobs.resumable import MIN_FILES, export_resumably
 from rowmint.operators.columns import ColumnSpec
+from rowmint.operators.vocabulary import Vocabularies
 from rowmint.plans.requests import STATUS_SUCCESS
+from rowmint.queries.inputs import stored_vocabularies
 from rowmint.sources.catalog import Catalog, read_catalog
 from rowmint.sources.folders import read_folder
 from rowmint.sources.tables import read_table
@@ -36,6 +38,20 @@ CONTACT_COLUMNS = [
     {"column_name": "Website", "faker_method": "url", "null_percent": "80"},
 ]
 
+TYPED_COLUMNS = [
+    {"column_name": "name", "faker_method": "name"},
+    {"column_name": "state", "faker_method": "state"},
+    {"column_name": "quantity", "faker_method": "random_int"},
+    {"column_name": "latitude", "faker_method": "latitude"},
+    {"column_name": "active", "faker_method": "boolean"},
+    {"column_name": "born_on", "faker_method": "date_of_birth", "null_percent": 10},
+    {"column_name": "seen_at", "faker_method": "date_time"},
+    {"column_name": "tags", "faker_method": "words", "null_percent": 30},
+]
+
+# Locales as their specs ask for them, and as the vocabularies spell them.
+ADDED_LOCALES = {name: name for name in ("zh_CN", "ru_RU", "hi_IN", "ko_KR", "pl_PL", "it_IT")} | {"de-at": "de_AT"}
+
 
 def gen_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact table of a JSON spec, with as many rows as there are customers."""
@@ -93,6 +109,30 @@ def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a table of numbers, dates, flags and lists as Parquet partitioned by state, and read it back."""
+    body = json.dumps({"num_rows": read_table(spark, data_dir, "orders").count(), "columns": TYPED_COLUMNS})
+    folder = storage.scratch_folder(spark, "typed-table")
+    return export.export_parquet(spark, body, read_catalog(spark, data_dir), folder, "state")
+
+
+def export_added_locales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a spec in each of seven locales whose words are collected vocabularies, and read their JSON back."""
+    catalog, vocabularies = read_catalog(spark, data_dir), stored_vocabularies(spark, data_dir)
+    methods = ("name", "city", "postcode", "phone_number", "address")
+    spec = {
+        "num_rows": read_table(spark, data_dir, "customer").count(),
+        "output_format": "json",
+        "columns": [{"column_name": method, "faker_method": method} for method in methods],
+    }
+
+    def exported(asked: str) -> DataFrame:
+        _, table = _exported(spark, {**spec, "locale": asked}, catalog, column_salt(DEFAULT_SEED, asked), vocabularies)
+        return table.selectExpr(f"'{ADDED_LOCALES[asked]}' AS locale", "*")
+
+    return reduce(DataFrame.union, map(exported, ADDED_LOCALES))
+
+
 def resume_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: export a row per order, stop after some files, finish in a second run and read back."""
     orders, catalog = read_table(spark, data_dir, "orders"), read_catalog(spark, data_dir)
@@ -104,11 +144,13 @@ def resume_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("o_orderkey", F.expr("bigint(o_orderkey)"))
 
 
-def _exported(spark: SparkSession, spec: dict, catalog: Catalog) -> tuple[export.JobResult, DataFrame]:
+def _exported(
+    spark: SparkSession, spec: dict, catalog: Catalog, seed: int = DEFAULT_SEED, words: Vocabularies | None = None
+) -> tuple[export.JobResult, DataFrame]:
     """Store the spec as a file, run the job on it, and read the delivered table."""
     folder = storage.scratch_folder(spark, "export")
-    storage.write_text(f"{folder}/spec.json", json.dumps(spec))
-    result = export.run_job(spark, f"{folder}/spec.json", f"{folder}/files", catalog=catalog, seed=DEFAULT_SEED)
+    storage.write_text(path := f"{folder}/spec.json", json.dumps(spec))
+    result = export.run_job(spark, path, f"{folder}/files", catalog=catalog, seed=seed, vocabularies=words)
     if result.status != STATUS_SUCCESS:
         raise RowmintError(f"the export ended with status {result.status}: {result.error}")
     names = [column["column_name"] for column in spec["columns"]]

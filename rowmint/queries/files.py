@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmint.audits import against_specs, deliveries
 from rowmint.jobs import folders
-from rowmint.queries.inputs import specs_and_catalog, spread_table
+from rowmint.queries.inputs import specs_and_catalog, specs_and_names, spread_table
 from rowmint.sources.tables import read_table
 from rowmint.storage import scratch_folder
 
@@ -43,24 +43,24 @@ def backfill_spec_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_files_against_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is whole and has its spec's format, row count and columns."""
-    specs, _ = specs_and_catalog(spark, data_dir)
+    specs, _ = specs_and_names(spark, data_dir)
     return against_specs.check_files(_files(spark, data_dir), specs)
 
 
 def audit_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls found in each spec column, against its declared percent."""
-    specs, _ = specs_and_catalog(spark, data_dir)
+    specs, _ = specs_and_names(spark, data_dir)
     return against_specs.null_rates(_files(spark, data_dir), specs)
 
 
 def audit_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered values do not look like what their method makes."""
-    return against_specs.value_shapes(_files(spark, data_dir), *specs_and_catalog(spark, data_dir))
+    return against_specs.value_shapes(_files(spark, data_dir), *specs_and_names(spark, data_dir))
 
 
 def audit_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivered card, account, article and book number."""
-    return against_specs.check_digits(_files(spark, data_dir), *specs_and_catalog(spark, data_dir))
+    return against_specs.check_digits(_files(spark, data_dir), *specs_and_names(spark, data_dir))
 
 
 def audit_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

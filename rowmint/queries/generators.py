@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmint.functions.sql import is_among, literal
+from rowmint.functions.draws import DEFAULT_SEED, cell_seed
+from rowmint.functions.sql import is_among, json_literal, literal
 from rowmint.operators.columns import ColumnSpec, numbered_rows, with_generated
+from rowmint.operators.foreign_keys import ForeignKey, with_foreign_keys
 from rowmint.operators.shaping import flatten_newlines
 from rowmint.operators.unique import unique_values
 from rowmint.operators.vocabulary import with_drawn
-from rowmint.queries.inputs import distinct_staged_rows, spread_table
+from rowmint.queries.inputs import distinct_staged_rows, spread_table, stored_vocabularies
+from rowmint.session import tasks_for_cells
 from rowmint.sinks.stores import store
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog, read_catalog
-from rowmint.sources.open_catalog import starter_catalog
+from rowmint.sources.open_catalog import starter_catalog, with_starter_packs
 from rowmint.sources.tables import read_table
 from rowmint.storage import scratch_folder
 
@@ -163,6 +166,39 @@ def gen_from_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_drawn(read_table(spark, data_dir, "orders").select("o_orderkey"), "mail_domain", domains, "o_orderkey")
 
 
+def gen_from_large_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A word per customer from each collected vocabulary, drawn by weight, with its share of that weight."""
+    vocabularies = stored_vocabularies(spark, data_dir)
+    names = [{"locale": locale, "kind": kind} for locale, kind in vocabularies.names]
+    wishes = spread_table(spark, data_dir, "customer").selectExpr(
+        "c_custkey AS wish", f"inline({json_literal(names, 'ARRAY<STRUCT<locale STRING, kind STRING>>')})"
+    )
+    seed = cell_seed(DEFAULT_SEED, "word", "locale", "kind", "wish")
+    return vocabularies.draw(wishes.selectExpr("*", f"{seed} AS seed")).withColumnRenamed("wish", "c_custkey")
+
+
+def gen_uncatalogued_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common methods that the stored catalog lacks: passwords, card details, network addresses, colours and more."""
+    columns = _columns(
+        *("password", "ipv4_private", "ipv4_public", "safe_email", "credit_card_expire", "credit_card_provider"),
+        *("currency_name", "prefix_male", "prefix_female", "rgb_color", "am_pm", "hexify"),
+    )
+    return _for_each(spark, data_dir, "orders", columns, with_starter_packs(read_catalog(spark, data_dir)))
+
+
+def gen_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many rows as lineitem has, with keys of orders, parts and suppliers that each have their own skew."""
+    links = [
+        ForeignKey("orderkey", read_table(spark, data_dir, "orders"), "o_orderkey", skew=0.5),
+        ForeignKey("partkey", read_table(spark, data_dir, "part"), "p_partkey", skew=1.2),
+        ForeignKey("suppkey", read_table(spark, data_dir, "supplier"), "s_suppkey"),
+    ]
+    count = read_table(spark, data_dir, "lineitem").count()
+    rows = numbered_rows(spark, count, tasks_for_cells(spark, count * len(links))).selectExpr("row_no + 1 AS row_no")
+    children = with_foreign_keys(rows, links, "row_no")
+    return with_generated(children, _columns(recipient="name"), read_catalog(spark, data_dir), "row_no")
+
+
 def _columns(*methods: str, **named: str) -> list[ColumnSpec]:
     return [ColumnSpec(name, method) for name, method in (*zip(methods, methods), *named.items())]
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmint.plans.requests import spec_orders
+from rowmint.operators.vocabulary import Vocabularies
 from rowmint.session import spread
-from rowmint.sources.catalog import Catalog, read_catalog
-from rowmint.sources.specs import parse_specs, valid_specs
+from rowmint.sources.catalog import Catalog, read_catalog, read_catalog_names
+from rowmint.sources.specs import valid_specs
 from rowmint.sources.tables import read_table
 
 
@@ -14,16 +14,26 @@ def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def stored_specs_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
+    """The stored specs as they are written, and the catalog."""
+    return spread_table(spark, data_dir, "spec_files"), read_catalog(spark, data_dir)
+
+
 def specs_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
     """The valid stored specs, parsed, and the catalog that they were checked against."""
-    catalog = read_catalog(spark, data_dir)
+    stored, catalog = stored_specs_and_catalog(spark, data_dir)
+    return valid_specs(stored, catalog), catalog
+
+
+def specs_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
+    """`specs_and_catalog` without the packs, for queries that draw no values."""
+    catalog = read_catalog_names(spark, data_dir)
     return valid_specs(spread_table(spark, data_dir, "spec_files"), catalog), catalog
 
 
-def orders_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
-    """What a request for each stored path would order, and the catalog."""
-    catalog = read_catalog(spark, data_dir)
-    return spec_orders(parse_specs(spread_table(spark, data_dir, "spec_files"), catalog)), catalog
+def stored_vocabularies(spark: SparkSession, data_dir: str) -> Vocabularies:
+    """The vocabularies that users collected, without their null and empty words."""
+    return Vocabularies(read_table(spark, data_dir, "vocabulary_words").where("word != ''"))
 
 
 def distinct_staged_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -4,14 +4,19 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmint.jobs.requests import RequestDesk, serve_requests
+from rowmint.audits.records import reconcile
+from rowmint.functions.locations import bucket_of, folder_of, is_remote
+from rowmint.jobs.requests import RequestDesk, fetch_specs, serve_requests, upload_specs
 from rowmint.plans import requests as plans
-from rowmint.queries.inputs import orders_and_catalog, spread_table
+from rowmint.queries.inputs import spread_table, stored_specs_and_catalog
 from rowmint.sinks.stores import store
-from rowmint.sources.catalog import read_catalog
+from rowmint.sources.catalog import read_catalog_names
 from rowmint.sources.specs import parse_specs
 from rowmint.sources.tables import read_table
-from rowmint.storage import scratch_folder
+from rowmint.storage import scratch_folder, write_text
+
+# In the outage drill, the buckets that sort before this refuse uploads at first.
+FIRST_OPEN_BUCKET = "m"
 
 
 def resolve_request_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +26,14 @@ def resolve_request_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what each folder would receive."""
-    orders, _ = orders_and_catalog(spark, data_dir)
+    stored, catalog = spread_table(spark, data_dir, "spec_files"), read_catalog_names(spark, data_dir)
+    orders = plans.spec_orders(parse_specs(stored, catalog))
     return plans.folder_load(plans.plan_requests(read_table(spark, data_dir, "job_requests"), orders))
 
 
 def find_unsupported_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods that make specs fail, and how many requests each affects."""
-    catalog = read_catalog(spark, data_dir)
+    catalog = read_catalog_names(spark, data_dir)
     parsed = parse_specs(spread_table(spark, data_dir, "spec_files"), catalog)
     return plans.unsupported_methods(parsed, read_table(spark, data_dir, "job_requests"), catalog)
 
@@ -52,11 +58,10 @@ def resume_stopped_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "job_requests")
     folder = scratch_folder(spark, "backlog")
-    orders, catalog = orders_and_catalog(spark, data_dir)
-    orders = store(orders, f"{folder}/orders")
+    specs, catalog = stored_specs_and_catalog(spark, data_dir)
 
     def start() -> RequestDesk:
-        return RequestDesk(orders, catalog, f"{folder}/files", f"{folder}/state")
+        return RequestDesk(specs, catalog, f"{folder}/files", f"{folder}/state")
 
     def stop_at_second(instalment: int) -> None:
         if instalment == 1:
@@ -69,6 +74,44 @@ def resume_stopped_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.reconcile()
 
 
+def retry_failed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outage drill: serve the hosted calls while some buckets refuse uploads, then retry only those.
+
+    A scratch folder stands in for the object store. During the outage, the refusing buckets lie below a plain
+    file, so every upload to them is attempted and fails in the file system.
+    """
+    requests = read_table(spark, data_dir, "job_requests").where(plans.IS_HOSTED)
+    folder = scratch_folder(spark, "outage")
+    root, state = f"{folder}/store", f"{folder}/state"
+    stored, catalog = stored_specs_and_catalog(spark, data_dir)
+    upload_specs(stored.where(is_remote("config_file")), root)
+    specs = store(fetch_specs(requests, root), f"{folder}/fetched")
+
+    def during_outage(location: str) -> str:
+        return f"concat(IF({bucket_of(location)} < '{FIRST_OPEN_BUCKET}', '_closed/', ''), {folder_of(location)})"
+
+    write_text(f"{root}/_closed", "")
+    RequestDesk(specs, catalog, root, state, folder_for=during_outage).serve_backlog(requests)
+    desk = RequestDesk(specs, catalog, root, state)
+    first = desk.statuses().withColumnRenamed("status", "first_status")
+    desk.retry_failed_writes()
+    return first.join(desk.reconcile(), "request_id").selectExpr(
+        "request_id",
+        "first_status",
+        "IF(failure != 'write', 'request', failure) AS first_failure",
+        "status AS final_status",
+        "files_found",
+        "rows_asked",
+        "reduced",
+        "IF(rows_asked IS NULL, NULL, rows_found) AS rows_found",
+    )
+
+
+def reconcile_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request record against the folders: lost and damaged files, and files that no request accounts for."""
+    return reconcile(read_table(spark, data_dir, "request_records"), spread_table(spark, data_dir, "folder_files"))
+
+
 def _served(spark: SparkSession, data_dir: str, is_caller: str) -> DataFrame:
     requests = read_table(spark, data_dir, "job_requests").where(is_caller)
-    return serve_requests(requests, *orders_and_catalog(spark, data_dir), scratch_folder(spark, "deliveries"))
+    return serve_requests(requests, *stored_specs_and_catalog(spark, data_dir), scratch_folder(spark, "deliveries"))

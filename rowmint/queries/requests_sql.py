@@ -4,7 +4,7 @@ from rowmint.queries.specs_sql import WITH_STORED_SPECS
 
 _WITH_OUTCOMES = f"""{WITH_STORED_SPECS},
 outcomes AS (
-    SELECT request_id, called_from, output_format, column_count, names,
+    SELECT request_id, called_from, output_format, column_count, names, num_rows,
            CASE WHEN called_from != 'LAMBDA' AND coalesce(output_loc, '') = '' THEN '.' ELSE output_loc END AS folder,
            CASE WHEN coalesce(calls.config_file, '') NOT ILIKE '%.json' THEN 'config'
                 WHEN called_from = 'LAMBDA'
@@ -74,3 +74,17 @@ REQUEST_STATUSES = f"{_WITH_OUTCOMES} SELECT request_id, status, rows_written FR
 FILES_PER_REQUEST = f"""{_WITH_OUTCOMES}
 SELECT request_id, status, (status = 200)::INT AS files_found, rows_written AS rows_found FROM outcomes
 """
+
+RETRIED_UPLOADS = f"""{_WITH_OUTCOMES}
+SELECT request_id, CASE WHEN first_failure IS NULL THEN 200 ELSE 500 END AS first_status, first_failure,
+       status AS final_status, (status = 200)::INT AS files_found, rows_asked,
+       rows_asked::HUGEINT * column_count > 100000 AS reduced,
+       CASE WHEN failure IS NULL THEN rows_written END AS rows_found
+FROM (
+    SELECT *, CASE WHEN failure IS NULL THEN num_rows END AS rows_asked,
+           CASE WHEN failure IS NOT NULL THEN 'request' WHEN split_part(folder, '/', 3) < 'm' THEN 'write'
+           END AS first_failure
+    FROM outcomes
+    WHERE called_from = 'LAMBDA'
+)
+"""

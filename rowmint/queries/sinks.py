@@ -1,6 +1,6 @@
 """Writing stored tables in each layout, and what comes back from the files."""
 
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from rowmint.errors import SpecError
 from rowmint.functions.layouts import CRLF, FORMATS, csv_header
-from rowmint.functions.locations import location_of
+from rowmint.functions.locations import folder_of
 from rowmint.operators.shaping import flatten_newlines
-from rowmint.queries.inputs import distinct_staged_rows, spread_table
-from rowmint.sinks.records import has_xml_forbidden
-from rowmint.sinks.stores import store
+from rowmint.queries.inputs import spread_table
 from rowmint.sinks.tables import write_by_location, write_table
 from rowmint.sources.folders import read_folder
-from rowmint.sources.tables import CELL_COLUMNS
+from rowmint.sources.tables import CELL_COLUMNS, read_table
 from rowmint.storage import scratch_folder
 
 HEADINGS = ["Row ID", "Customer Name", "Address", "Phone Number", "Date of Birth", "Email ID", "Website", "Notes"]
@@ -39,9 +37,7 @@ def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged rows as XML and read them back. Rows that XML cannot hold go to a quarantine."""
-    rows = _headed_rows(spark, data_dir)
-    store(rows.where(has_xml_forbidden(HEADINGS)), scratch_folder(spark, "xml-quarantine"))
-    return _written_and_read(rows.where(f"NOT {has_xml_forbidden(HEADINGS)}"), "xml")
+    return _written_and_read(_headed_rows(spark, data_dir), "xml")
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +45,7 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "runs")
     rows = spread_table(spark, data_dir, "staged_rows").selectExpr("row_id", "date(made_at) AS made_on")
     for output_format in ("csv", "JSON", "Xml", "yaml", "CSV"):
-        with suppress(SpecError):
+        with suppress(SpecError) if output_format == "yaml" else nullcontext():
             write_table(rows, folder, output_format)
     found = (read_folder(spark, folder, name, rows.columns).selectExpr("*", f"'{name}'") for name in FORMATS)
     return (
@@ -76,16 +72,18 @@ def sink_multiline_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each staged row once, as CSV, to its own folder, and sum up the new files per folder."""
     root, columns = scratch_folder(spark, "deliveries"), list(CELL_COLUMNS)
-    rows = distinct_staged_rows(spark, data_dir, "output_loc", *columns)
-    delivery = write_by_location(rows, root, "csv", location="output_loc", key="row_id", columns=columns)
+    rows = read_table(spark, data_dir, "staged_rows").select("row_id", "output_loc", *columns)
+    run = write_by_location(rows, root, "csv", location="output_loc", key="row_id", columns=columns, drop_copies=True)
     per_file = (
-        read_folder(spark, root, "csv", columns, run_id=delivery.run_id, with_path=True)
+        read_folder(spark, root, "csv", columns, run_id=run.run_id, with_path=True)
         .groupBy("file_path")
         .agg(F.count("*").alias("rows"), F.expr(f"sum({NULL_CELLS}) AS empty"), F.expr(f"sum({CELL_CHARS}) AS chars"))
     )
-    return per_file.groupBy(F.expr(f"{location_of('file_path')} AS output_loc")).agg(
+    per_folder = per_file.groupBy(F.expr("split_part(file_path, '/', -2) AS folder")).agg(
         F.sum("rows").alias("rows_written"), F.sum("empty").alias("empty_cells"), F.sum("chars").alias("total_chars")
     )
+    locations = rows.select("output_loc").distinct().withColumn("folder", F.expr(folder_of("output_loc")))
+    return locations.join(per_folder, "folder").drop("folder")
 
 
 def _headed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +93,6 @@ def _headed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_and_read(rows: DataFrame, output_format: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, output_format)
-    write_table(rows, folder, output_format)
+    write_table(rows, folder, output_format, quarantine=True)
     read = read_folder(rows.sparkSession, folder, output_format, HEADINGS).toDF("row_id", *CELL_COLUMNS)
     return read.withColumn("row_id", F.expr("bigint(row_id)"))

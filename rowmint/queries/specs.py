@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowmint.jobs import spec_tables
 from rowmint.plans import specs as plans
 from rowmint.plans.sizing import size_columns
-from rowmint.queries.inputs import specs_and_catalog, spread_table
-from rowmint.sources.catalog import read_catalog
+from rowmint.queries.inputs import specs_and_catalog, specs_and_names, spread_table
+from rowmint.sources.catalog import read_catalog, read_catalog_names
 from rowmint.sources.open_catalog import with_starter_packs
 from rowmint.sources.tables import read_table
 from rowmint.storage import scratch_folder
@@ -14,23 +14,23 @@ from rowmint.storage import scratch_folder
 
 def validate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spec's first failed check, or its settings with the defaults filled in."""
-    stored = spread_table(spark, data_dir, "spec_files")
-    return spec_tables.validate_stored(stored, read_catalog(spark, data_dir), scratch_folder(spark, "validated-specs"))
+    stored, catalog = spread_table(spark, data_dir, "spec_files"), read_catalog_names(spark, data_dir)
+    return spec_tables.validate_stored(stored, catalog, scratch_folder(spark, "validated-specs"))
 
 
 def bind_spec_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column definitions of all valid specs."""
-    return plans.bind_columns(*specs_and_catalog(spark, data_dir))
+    return plans.bind_columns(*specs_and_names(spark, data_dir))
 
 
 def parse_column_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The options of all spec columns as typed literals."""
-    return plans.list_options(*specs_and_catalog(spark, data_dir))
+    return plans.list_options(*specs_and_names(spark, data_dir))
 
 
 def budget_spec_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each spec gets under the cell budget."""
-    specs, _ = specs_and_catalog(spark, data_dir)
+    specs, _ = specs_and_names(spark, data_dir)
     return plans.budget_rows(specs)
 
 
@@ -41,7 +41,7 @@ def size_spec_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_spec_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each column name is spelled in CSV, JSON and XML."""
-    specs, _ = specs_and_catalog(spark, data_dir)
+    specs, _ = specs_and_names(spark, data_dir)
     return plans.spell_column_names(specs)
 
 
@@ -58,10 +58,10 @@ def generate_spec_tables_with_options(spark: SparkSession, data_dir: str) -> Dat
 
 
 def gen_open_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of every spec that the stored and the starter packs together can serve, with forgiving names."""
+    """Generate in full each spec that the stored and the starter packs together can serve, and say why not the rest."""
     catalog = with_starter_packs(read_catalog(spark, data_dir))
     stored = spread_table(spark, data_dir, "spec_files")
-    return spec_tables.open_spec_cells(stored, catalog, scratch_folder(spark, "resolved-specs"))
+    return spec_tables.serve_open_specs(stored, catalog, scratch_folder(spark, "open-specs"))
 
 
 def refresh_changed_specs(spark: SparkSession, data_dir: str) -> DataFrame:

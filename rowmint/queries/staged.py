@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowmint.audits import sketches
 from rowmint.audits.nulls import null_correlations
+from rowmint.functions.draws import DEFAULT_SEED
 from rowmint.operators import shaping
 from rowmint.operators.lookalike import learn_folders, lookalike_rows
 from rowmint.operators.masking import fill_missing, mask_columns
@@ -38,10 +39,13 @@ def limit_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shareable copy in which names, phone numbers and emails are replaced consistently."""
+    """A shareable copy in which names, phone numbers and emails are replaced consistently.
+
+    It uses the default seed, so that the result repeats. To mask real data, give `mask_columns` a secret one.
+    """
     methods = {"customer_name": "name", "phone_number": "phone_number", "email_id": "email"}
     rows = distinct_staged_rows(spark, data_dir, "output_loc", *methods)
-    return mask_columns(rows, methods, read_catalog(spark, data_dir))
+    return mask_columns(rows, methods, read_catalog(spark, data_dir), DEFAULT_SEED)
 
 
 def fill_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from rowmint.jobs.requests import RequestDesk
 from rowmint.operators.columns import ColumnSpec
-from rowmint.queries.inputs import orders_and_catalog, spread_table
+from rowmint.queries.inputs import spread_table, stored_specs_and_catalog
 from rowmint.queries.sinks import CELL_CHARS, NULL_CELLS
-from rowmint.sinks.stores import store
-from rowmint.sources.catalog import read_catalog
+from rowmint.sources.catalog import read_catalog, read_catalog_names
 from rowmint.sources.folders import read_folder
 from rowmint.sources.tables import SCHEMAS, read_table
 from rowmint.storage import scratch_folder
@@ -25,8 +24,7 @@ FEED_COLUMNS = {
 def stream_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve requests as they arrive, and return the status table."""
     folder = scratch_folder(spark, "request-stream")
-    orders, catalog = orders_and_catalog(spark, data_dir)
-    desk = RequestDesk(store(orders, f"{folder}/orders"), catalog, f"{folder}/files", f"{folder}/state")
+    desk = RequestDesk(*stored_specs_and_catalog(spark, data_dir), f"{folder}/files", f"{folder}/state")
     replay(
         read_table(spark, data_dir, "job_requests"),
         lambda requests: deliveries.serve_request_stream(requests, desk, f"{folder}/checkpoint"),
@@ -36,7 +34,7 @@ def stream_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spec_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current specs after the stream of upload and delete notices."""
-    specs = CurrentSpecs(spark, scratch_folder(spark, "spec-stream"), read_catalog(spark, data_dir))
+    specs = CurrentSpecs(spark, scratch_folder(spark, "spec-stream"), read_catalog_names(spark, data_dir))
     specs.start_from(spread_table(spark, data_dir, "spec_files"))
     replay(read_table(spark, data_dir, "spec_uploads"), specs.follow)
     return specs.read()

@@ -9,26 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 CELLS_PER_TASK = 5_000_000
 MIN_CELLS_PER_TASK = 20_000
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LARGEST_JIT_METHOD_BYTES = 8000
+# A projection of a few generated columns can exceed HotSpot's limit of 8000 bytes per method, and then runs
+# interpreted, about eight times slower. With that limit set, Spark splits such a stage instead.
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def build_session(app_name: str = "rowmint", master: str | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session. Without `master`, whatever spark-submit chose applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULT_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split a fused stage whose code the JVM would refuse to compile.
-
-    A projection of a few generated columns can exceed HotSpot's limit of 8000 bytes per method, and then
-    runs interpreted, about eight times slower. A limit that the user has set is left alone.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_JIT_METHOD_BYTES)
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the user has not set."""

@@ -12,10 +12,10 @@ The input has a row per piece of text, in file order within each partition:
 """
 
 import math
-import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, suppress
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,10 +23,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowmint.functions.layouts import NO_FRAME, Frame
 from rowmint.functions.sql import literal
-from rowmint.storage import create, exists, hidden_beside, move_if_absent
+from rowmint.storage import create, discard, hidden_beside, is_lasting, move_if_absent
+
+# The subfolder, hidden from readers, for the rows that a layout cannot hold.
+QUARANTINE = "_quarantine"
+
+_DRAFT = pa.schema({"path": pa.string(), "rows": pa.int64(), "error": pa.string(), "draft": pa.string()})
 
 # Sending this module along with the tasks means that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,43 +45,66 @@ class _Chunk(NamedTuple):
     rows: int
 
 
-def write_named_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME) -> DataFrame:
+def write_named_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME, isolated: bool = False) -> DataFrame:
     """Write each file `root/path` when the result, its `path` and `rows`, is computed.
 
     A file gets its name only once it is complete, and one that exists is left as it is. A retried or
     speculative task therefore does no harm, provided that a path always stands for the same text.
 
+    If the files are `isolated`, one that the store refuses leaves nothing behind and stops no other; the result
+    then has its `error` too. Errors that may pass always fail the task, so that Spark tries it again.
+
     Renaming is a step of its own, because a Python worker cannot tell the end of its input from the death of
     its task. Only a task that is still alive passes the hidden drafts on to that step.
     """
     framing = [text.encode() for text in frame]
 
+    def give_up(receipt: dict, error: OSError) -> None:
+        with suppress(OSError):
+            discard(receipt["draft"])
+        if not (isolated and is_lasting(error)):
+            raise error
+        receipt.update(rows=0, error=str(error))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = []
         for path, chunks in groupby(_chunks(batches), lambda chunk: chunk.path):
-            target = f"{root}/{path}"
-            draft = hidden_beside(target)
-            with pa.output_stream(os.devnull) if exists(target) else create(draft) as stream:
-                rows = _write_file(stream, chunks, *framing)
-            receipts.append({"path": path, "rows": rows, "staged": draft, "target": target})
-        yield from pa.Table.from_pylist(receipts).to_batches()
-
-    drafts = _separated(pieces, frame).mapInArrow(write, "path STRING, rows BIGINT, staged STRING, target STRING")
-    return publish(drafts).select("path", "rows")
+            receipts.append(receipt := {"path": path, "draft": hidden_beside(f"{root}/{path}")})
+            try:
+                with create(receipt["draft"]) as stream:
+                    receipt["rows"] = _write_file(stream, chunks, *framing)
+            except OSError as error:
+                give_up(receipt, error)
+        yield from pa.Table.from_pylist(receipts, _DRAFT).to_batches()
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for receipts in (batch.to_pylist() for batch in batches):
+            for receipt in (receipt for receipt in receipts if not receipt["error"]):
+                try:
+                    if not move_if_absent(receipt["draft"], f"{root}/{receipt['path']}"):
+                        discard(receipt["draft"])
+                except OSError as error:
+                    give_up(receipt, error)
+            yield pa.RecordBatch.from_pylist(receipts, _DRAFT)
+
+    schema = from_arrow_schema(_DRAFT)
+    written = _separated(pieces, frame).mapInArrow(write, schema).mapInArrow(rename, schema)
+    return written.drop("draft") if isolated else written.select("path", "rows")
 
 
 def stage_files(records: DataFrame, staging: str, frame: Frame, max_bytes: float = math.inf) -> DataFrame:
     """Write framed files under random names into `staging` when the result is computed.
 
-    Here `path` is the folder that a record is meant for, and a file is closed at about `max_bytes`. The result
-    has a row per file: that `folder`, the `staged` URI and its `rows`. Files of failed attempts are not in it,
-    and so are never published.
+    Here `path` is the folder that a record is meant for, and a file is closed at about `max_bytes`. Records for
+    the `QUARANTINE` may stand anywhere, and go unframed into one more file. The result has a row per file: that
+    `folder`, the `staged` URI and its `rows`. Files of failed attempts are not in it, and so are never published.
     """
     framing = [text.encode() for text in frame]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = []
-        for (folder, _), chunks in groupby(_chunks(batches), lambda chunk: (chunk.path, chunk.offset // max_bytes)):
+        accepted = _chunks(_without_quarantined(batches, staging, receipts))
+        for (folder, _), chunks in groupby(accepted, lambda chunk: (chunk.path, chunk.offset // max_bytes)):
             staged = f"{staging}/{uuid.uuid4().hex}"
             with create(staged) as stream:
                 receipts.append({"folder": folder, "staged": staged, "rows": _write_file(stream, chunks, *framing)})
@@ -101,6 +130,23 @@ def _separated(pieces: DataFrame, frame: Frame) -> DataFrame:
     return pieces.selectExpr("path", text, "rows")
 
 
+def _without_quarantined(batches: Iterator[pa.RecordBatch], staging: str, receipts: list) -> Iterator[pa.RecordBatch]:
+    """The batches less their records for the quarantine, whose file is added to `receipts` if there are any."""
+    with ExitStack() as open_files:
+        stream = None
+        for batch in batches:
+            is_rejected = pc.equal(batch["path"], QUARANTINE).fill_null(False)
+            if not is_rejected.true_count:
+                yield batch
+                continue
+            if stream is None:
+                receipts.append({"folder": QUARANTINE, "staged": f"{staging}/{uuid.uuid4().hex}", "rows": 0})
+                stream = open_files.enter_context(create(receipts[-1]["staged"]))
+            stream.write("".join(batch["text"].filter(is_rejected).to_pylist()).encode())
+            if is_rejected.false_count:
+                yield batch.filter(pc.invert(is_rejected))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     """The text of each stretch of pieces with one path, and how many bytes of that path came before it."""
     path, offset = None, 0

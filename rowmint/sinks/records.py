@@ -8,25 +8,35 @@ from rowmint.errors import SpecError
 from rowmint.functions import layouts
 from rowmint.functions.layouts import CRLF, JSON_FRAME, XML_FRAME, Frame
 from rowmint.functions.sql import concat, identifier, literal
+from rowmint.sinks.documents import QUARANTINE
 
 
 def render_records(
-    table: DataFrame, output_format: str, *, path_is_last: bool = False, multiline: bool = False
+    table: DataFrame,
+    output_format: str,
+    *,
+    path_is_last: bool = False,
+    multiline: bool = False,
+    quarantine: bool = False,
 ) -> tuple[DataFrame, Frame]:
     """A piece per row for the writers in `sinks.documents`, and the frame that goes around the pieces.
 
-    With `path_is_last`, the last column is no cell but tells where the row belongs.
+    With `path_is_last`, the last column is no cell but tells where the row belongs. With `quarantine`, a row that
+    the layout cannot hold becomes a line of JSON for the quarantine instead of an error.
     """
     layout = layouts.checked_format(output_format)
     placed, cells = by_place(table, table.columns[:-1] if path_is_last else table.columns)
+    path = placed.columns[-1] if path_is_last else "''"
     if layout == "csv":
         text, frame = _csv_record(cells, multiline)
     elif layout == "json":
-        fields = ", ".join(f"{literal(name)}, {cell}" for name, cell in cells.items())
-        text, frame = layouts.ascii_json(f"named_struct({fields})"), JSON_FRAME
+        text, frame = _json_record(cells), JSON_FRAME
     else:
-        text, frame = _xml_record(cells), XML_FRAME
-    path = placed.columns[-1] if path_is_last else "''"
+        placed = placed.selectExpr("*", f"{_any_forbidden(cells.values())} AS is_unwritable")
+        refusal = "raise_error('a cell holds a character that XML forbids')"
+        instead = rf"concat({_json_record(cells)}, '\n')" if quarantine else refusal
+        text, frame = f"IF(is_unwritable, {instead}, {_xml_record(cells)})", XML_FRAME
+        path = f"IF(is_unwritable, '{QUARANTINE}', {path})"
     return placed.selectExpr(f"{path} AS path", f"{text} AS text", "1 AS rows"), frame
 
 
@@ -59,10 +69,14 @@ def _csv_record(cells: dict[str, str], multiline: bool) -> tuple[str, Frame]:
     return f"concat(concat_ws(',', {', '.join(fields)}), {literal(line_end)})", Frame(head=header)
 
 
+def _json_record(cells: dict[str, str]) -> str:
+    fields = ", ".join(f"{literal(name)}, {cell}" for name, cell in cells.items())
+    return layouts.ascii_json(f"named_struct({fields})")
+
+
 def _xml_record(cells: dict[str, str]) -> str:
     elements = []
     for name, cell in cells.items():
         naming = (literal(name), layouts.tag_clashes(name, cells))
         elements.append(layouts.xml_element(layouts.xml_opening(*naming), layouts.xml_tag(*naming), cell))
-    item = concat([literal("<item>"), *elements, literal("</item>")])
-    return f"IF({_any_forbidden(cells.values())}, raise_error('a cell holds a character that XML forbids'), {item})"
+    return concat([literal("<item>"), *elements, literal("</item>")])

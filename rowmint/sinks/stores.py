@@ -1,5 +1,6 @@
 """Parquet tables in which jobs keep results, rejects and progress."""
 
+import json
 import uuid
 from typing import NamedTuple
 
@@ -8,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from rowmint import storage
 
+REMEMBERED_LABELS = 64
+PARTS_PER_MERGE = 16
+
 
 def store(table: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a table to a new folder and read it back, so that later steps neither redo nor lose its work."""
@@ -21,60 +25,91 @@ def store_with_quarantine(table: DataFrame, folder: str, is_rejected: str) -> Da
     return store(shelved, folder, "shelf")
 
 
-class _Commit(NamedTuple):
-    number: str
-    action: str
-    part: str
-    label: str
+class _Version(NamedTuple):
+    """The parts of the table, each with how often its rows were merged, and the part that each label added."""
+
+    parts: list[tuple[str, int]]
+    labels: dict[str, str]
 
 
 class Ledger:
     """A Parquet table that changes all at once or not at all, for one writer at a time.
 
-    Each change is written to a folder of its own and then made visible by an empty marker file. A change
-    that is cut short stays invisible, and one whose label is already there is skipped, which lets a restarted
-    job or a replayed micro-batch repeat itself. Nothing is ever deleted.
+    Each change is written to a folder of its own and then made visible by a small numbered file that lists the
+    table's parts, so no folder is ever listed. A change that is cut short stays invisible. One with the label of the
+    first or of a recent change is skipped, which lets a restarted job or a replayed micro-batch repeat itself.
+    Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self._spark = spark
         self._folder = storage.qualified(spark, folder)
         self._schema = schema
+        self._number = 0
 
     def has(self, label: str) -> bool:
-        """Whether a change with this label was committed."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether the first change, or one of the last `REMEMBERED_LABELS`, had this label."""
+        return label in self._latest().labels
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._commit("append", label, rows)
+        self._commit(label, rows, self._latest().parts)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from its present content."""
-        self._commit("replace", label, rows)
+        self._commit(label, rows, [])
+
+    def compact(self) -> None:
+        """Merge the newest parts where enough have been merged equally often.
+
+        Called after each append, it keeps the number of parts, and the rewrites of a row, logarithmic.
+        """
+        parts, labels = self._latest()
+        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE][1] == parts[-1][1]:
+            merged = self._write(self._read([part for part, _ in parts[-PARTS_PER_MERGE:]]))
+            parts = [*parts[:-PARTS_PER_MERGE], (merged, parts[-1][1] + 1)]
+            self._publish(_Version(parts, labels))
 
     def read(self, label: str | None = None) -> DataFrame:
-        """The table as it is now, or only the rows that were committed under `label`."""
-        commits = self._live() if label is None else [commit for commit in self._commits() if commit.label == label]
-        if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        parts = (storage.unglobbed(f"{self._folder}/parts/{commit.part}") for commit in commits)
-        return self._spark.read.schema(self._schema).parquet(*parts)
+        """The table as it is now, or only the rows that were committed under a `label` that it `has`."""
+        parts, labels = self._latest()
+        return self._read([part for part, _ in parts] if label is None else [labels[label]])
 
     def count_parts(self) -> int:
         """How many changes a reader has to combine."""
-        return len(self._live())
-
-    def _commit(self, action: str, label: str, rows: DataFrame) -> None:
-        if self.has(label):
-            return
-        commit = _Commit(f"{len(self._commits()):012d}", action, uuid.uuid4().hex, label)
-        rows.write.parquet(f"{self._folder}/parts/{commit.part}")
-        storage.write_text(f"{self._folder}/commits/{'.'.join(commit)}", "")
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in storage.file_names(f"{self._folder}/commits")]
-
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.action == "replace"), default=0) :]
+        return len(self._latest().parts)
+
+    def _commit(self, label: str, rows: DataFrame, kept: list[tuple[str, int]]) -> None:
+        labels = list(self._latest().labels.items())
+        if label not in dict(labels):
+            part = self._write(rows)
+            remembered = dict([*labels[:1], *labels[-REMEMBERED_LABELS:], (label, part)])
+            self._publish(_Version([*kept, (part, 0)], remembered))
+
+    def _write(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex
+        rows.write.parquet(f"{self._folder}/parts/{part}")
+        return part
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        folders = (storage.unglobbed(f"{self._folder}/parts/{part}") for part in parts)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _publish(self, version: _Version) -> None:
+        storage.write_text(self._file(self._number + 1), json.dumps(version))
+        self._number += 1
+
+    def _latest(self) -> _Version:
+        """Versions are numbered without gaps, so growing and shrinking strides from the last one seen find it."""
+        stride = 1
+        while stride:
+            if storage.exists(self._file(self._number + stride)):
+                self._number, stride = self._number + stride, 2 * stride
+            else:
+                stride //= 2
+        return _Version(*json.loads(storage.read_bytes(self._file(self._number)))) if self._number else _Version([], {})
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/versions/{number}.json"

@@ -19,7 +19,7 @@ from rowmint import storage
 from rowmint.functions.layouts import CRLF, DEFAULT_FORMAT, checked_format, flattened, is_one_line
 from rowmint.functions.locations import folder_of
 from rowmint.functions.sql import identifier, literal
-from rowmint.sinks.documents import publish, stage_files
+from rowmint.sinks.documents import QUARANTINE, publish, stage_files
 from rowmint.sinks.records import by_place, render_records
 from rowmint.sinks.stores import Ledger
 
@@ -40,7 +40,10 @@ _CSV_OPTIONS = {
 
 
 class Delivery(NamedTuple):
-    """What one run added. Its files are named `<UUID>.<format>`, and all those UUIDs start with `run_id`."""
+    """What one run added. Its files are named `<UUID>.<format>`, the first four groups of each UUID being `run_id`.
+
+    Those hold 74 random bits, so no other run's files start with them.
+    """
 
     run_id: str
     files: int
@@ -61,19 +64,20 @@ def write_table(
     *,
     single_file: bool = False,
     multiline: bool = False,
+    quarantine: bool = False,
 ) -> Delivery:
     """Add the table to a local or object-store folder, keeping the folder's earlier files.
 
     The format may be in any letter case. Each partition becomes one or more self-contained files, or the whole
     table a `single_file`, which one task has to write. CSV has one line per row and so flattens line breaks,
     unless it is `multiline`, with quoted line breaks and LF line ends. XML fails on characters that it cannot
-    hold; `has_xml_forbidden` finds such rows beforehand.
+    hold, unless such rows may go to a `quarantine`: JSON lines in the subfolder `_quarantine`.
     """
     spark, table = table.sparkSession, table.coalesce(1) if single_file else table
     if checked_format(output_format) == "csv" and not multiline and all(map(is_one_line, table.columns)):
         return _write_csv(table, folder, output_format)
 
-    records, frame = render_records(table, output_format, multiline=multiline)
+    records, frame = render_records(table, output_format, multiline=multiline, quarantine=quarantine)
     stage = partial(stage_files, records, frame=frame, max_bytes=math.inf if single_file else MAX_FILE_BYTES)
     delivery = deliver(spark, stage, folder, output_format)
     if delivery.files:
@@ -92,16 +96,24 @@ def write_by_location(
     key: str,
     columns: list[str],
     once: Once | None = None,
+    drop_copies: bool = False,
 ) -> Delivery:
     """Add each row's `columns` to the folder under `root` that stands for its `location`.
 
     Rows are ranged by location and then by their unique `key`. Small locations thus get one file each, while
-    a location with a large share of the rows is split over as many tasks as it needs.
+    a location with a large share of the rows is split over as many tasks as it needs. That also brings equal rows
+    together, so `drop_copies` takes no further shuffle.
     """
-    ranged = table.repartitionByRange(identifier(location), identifier(key)).sortWithinPartitions(identifier(location))
-    placed = ranged.selectExpr(*map(identifier, columns), folder_of(identifier(location)))
+    ranged = table.repartitionByRange(identifier(location), identifier(key))
+    ranged = (ranged.distinct() if drop_copies else ranged).sortWithinPartitions(identifier(location))
+    # The slash keeps any location apart from the quarantine. Its folder is then worked out once per file.
+    placed = ranged.selectExpr(*map(identifier, columns), f"concat('/', {identifier(location)})")
     records, frame = render_records(placed, output_format, path_is_last=True)
-    stage = partial(stage_files, records, frame=frame, max_bytes=MAX_FILE_BYTES)
+
+    def stage(staging: str) -> DataFrame:
+        staged = stage_files(records, staging, frame, MAX_FILE_BYTES)
+        return staged.withColumn("folder", F.expr(folder_of("substring(folder, 2)")))
+
     return deliver(table.sparkSession, stage, root, output_format, once)
 
 
@@ -110,20 +122,23 @@ def deliver(
 ) -> Delivery:
     """Have `stage` write files into the staging folder it is given, as `stage_files` does, then publish them."""
     root = storage.qualified(spark, root)
-    run_id = uuid.uuid4().hex[:8]
+    run_id = str(uuid.uuid4()).rpartition("-")[0]
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     ledger, label = once or Once(Ledger(spark, f"{staging}/receipts", RECEIPT_SCHEMA), run_id)
     if not ledger.has(label):
-        name = f"concat('{run_id}', substring(uuid(), {len(run_id) + 1}), '.{extension}')"
+        ending = f"IF(folder = '{QUARANTINE}', 'jsonl', '{extension}')"
+        place = f"spark_partition_id(), monotonically_increasing_id() % {16**6}"
+        name = f"printf('{run_id}-%06x%06x.%s', {place}, {ending})"
         target = f"concat_ws('/', {literal(root)}, nullif(folder, ''), {name}) AS target"
         try:
-            ledger.append(label, stage(staging).selectExpr("staged", target, "rows", f"'{run_id}' AS run_id"))
+            ledger.replace(label, stage(staging).selectExpr("staged", target, "rows", f"'{run_id}' AS run_id"))
         except Exception:
             with suppress(OSError):
                 storage.discard(staging)
             raise
     published = publish(ledger.read(label))
-    totals = published.selectExpr(f"coalesce(max(run_id), '{run_id}')", "count(*)", "coalesce(sum(rows), 0)").first()
+    files = f"count_if(NOT startswith(target, {literal(f'{root}/{QUARANTINE}/')}))"
+    totals = published.selectExpr(f"coalesce(max(run_id), '{run_id}')", files, "coalesce(sum(rows), 0)").first()
     storage.discard(staging)
     return Delivery(*totals)
 

@@ -1,17 +1,20 @@
 """Reading delivered files back from folders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowmint import storage
 from rowmint.functions.decoding import xml_decoded
-from rowmint.functions.layouts import checked_format, is_one_line, tag_clashes, xml_opening
-from rowmint.functions.locations import location_of
+from rowmint.functions.layouts import XML_FRAME, checked_format, is_one_line, tag_clashes, xml_opening
 from rowmint.functions.sql import literal
+from rowmint.storage import existing, last_bytes, read_bytes
 
 _FILE_PATH = "_metadata.file_path"
+_FILES_AT_ONCE = 16
 
 
 def read_folder(
@@ -26,7 +29,8 @@ def read_folder(
 ) -> DataFrame:
     """The rows of the files of one format in a folder and its subfolders, under the string `columns` declared.
 
-    With `run_id`, only the files of that delivery are read. `with_path` adds each row's `file_path`.
+    With `run_id`, only the files of that delivery are read. `with_path` adds each row's `file_path`. A JSON or
+    XML file that is cut off is an error.
     """
     layout, folder = checked_format(output_format), storage.qualified(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in layout)
@@ -40,24 +44,37 @@ def read_folder(
     elif layout == "json":
         rows = reader.load(format="json", schema=_strings(columns), multiLine=True).select("*", _FILE_PATH)
     else:
-        rows = _xml_rows(reader, columns)
+        rows = _xml_rows(reader, columns).union(_refusal_of_cut_files(reader, _strings([*places, "file_path"])))
     rows = rows.toDF(*places, "file_path")
     return rows.toDF(*columns, "file_path") if with_path else rows.drop("file_path").toDF(*columns)
 
 
-def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """A row per file under a delivery root: `output_loc`, `file_name`, `written_at` and `content`."""
-    root = storage.qualified(spark, root)
-    if storage.exists(root):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.unglobbed(root))
-    else:
-        files = spark.createDataFrame([], "path STRING, modificationTime TIMESTAMP, content BINARY")
-    return files.selectExpr(
-        f"{location_of('path')} AS output_loc",
-        "substring_index(path, '/', -1) AS file_name",
-        "convert_timezone('UTC', modificationTime) AS written_at",
-        "string(content) AS content",
-    )
+def fetch_files(wanted: DataFrame, root: str, endings: Sequence[str] = ("",), with_content: bool = True) -> DataFrame:
+    """A row per file that is at a wanted row's `path` under `root`, followed by one of `endings`.
+
+    It has that row's columns, the `file_name` and the `content`. Tasks ask for each name themselves, so no folder is
+    listed, however many files it holds.
+    """
+    root = storage.qualified(wanted.sparkSession, root)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, _FILES_AT_ONCE) for batch in batches for at in range(0, len(batch), _FILES_AT_ONCE))
+        for some in slices:
+            asked = ([f"{root}/{path}{ending}" for ending in endings] for path in some["path"].to_pylist())
+            found = [(row, uri) for row, uris in enumerate(asked) for uri in existing(uris)]
+            if found:
+                names = [uri.rpartition("/")[2] for _, uri in found]
+                contents = [read_bytes(uri) if with_content else b"" for _, uri in found]
+                rows = some.take([row for row, _ in found])
+                yield rows.append_column("file_name", pa.array(names)).append_column("content", pa.array(contents))
+
+    files = wanted.mapInArrow(fetch, f"{wanted.schema.toDDL()}, file_name STRING, content BINARY")
+    return files.withColumn("content", files["content"].cast("string"))
+
+
+def spellings_of(layout: str) -> list[str]:
+    """A format's name in every mix of letter cases."""
+    return ["".join(letters) for letters in product(*zip(layout, layout.upper()))]
 
 
 def _csv_rows(reader: DataFrameReader, columns: list[str], multiline: bool) -> DataFrame:
@@ -66,6 +83,8 @@ def _csv_rows(reader: DataFrameReader, columns: list[str], multiline: bool) -> D
     schema = _strings(columns if is_checked else map(str, range(len(columns))))
     # Reading line by line would skip a row whose only cell is blank.
     reader = reader.options(header=True, escape='"', enforceSchema=not is_checked, multiLine=len(columns) == 1)
+    # By default the reader takes U+0000 before a quote for an escape.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.load(format="csv", schema=schema).select("*", _FILE_PATH)
@@ -94,5 +113,18 @@ def _xml_rows(reader: DataFrameReader, columns: list[str]) -> DataFrame:
     return items.selectExpr(_FILE_PATH, pieces).selectExpr(*cells, "file_path")
 
 
+def _refusal_of_cut_files(reader: DataFrameReader, schema: StructType) -> DataFrame:
+    """No rows, but an error for an XML file without its end. Its items would not show a cut between two of them."""
+    end = XML_FRAME.tail.encode()
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            if not last_bytes(uri, 64).rstrip().endswith(end):
+                raise ValueError(f"{uri} is cut off")
+        return iter(())
+
+    return reader.load(format="binaryFile").select("path").mapInArrow(check, schema)
+
+
 def _strings(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

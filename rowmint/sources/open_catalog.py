@@ -1,16 +1,18 @@
-"""Going beyond a stored catalog: the starter packs, added methods and locales, and forgiving names."""
+"""Going beyond a stored catalog: the starter packs, added methods and locales, and hints for unknown names."""
 
 import re
 import tomllib
 from collections.abc import Callable, Mapping
-from functools import cache
+from dataclasses import replace
+from functools import cache, partial
 from importlib import resources
 
 from pyspark.sql import DataFrame
 
 from rowmint.functions.cell import Cell
 from rowmint.functions.methods import BUILDERS_BY_FAMILY
-from rowmint.functions.sql import evaluated_once, is_among, literal, translated
+from rowmint.functions.sql import evaluated_once, is_among, literal, switch, translated
+from rowmint.functions.typed import COLUMN_TYPES, TYPED_METHODS
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog, Entries, Method
 from rowmint.sources.specs import parse_specs
 
@@ -23,9 +25,13 @@ _OPTION_NAMES = {
     "numerify": ("text",),
     "lexify": ("text",),
     "bothify": ("text",),
+    "hexify": ("text",),
 }
 
-# Everyday names for methods.
+# A kind that starts like this is only a part of other kinds, and no method.
+HELPER_PREFIX = "_"
+
+# Everyday names for methods, which are suggested when a spec uses them.
 ALIASES = {
     "colour": "color_name",
     "full_name": "name",
@@ -56,12 +62,13 @@ def extended(
     packs: Mapping[tuple[str, str], Entries] | None = None,
     builders: Mapping[str, Callable[[Cell], str]] | None = None,
 ) -> Catalog:
-    """The catalog with more pack entries and computed methods. Every kind, helpers included, becomes a method.
+    """The catalog with more pack entries and computed methods. Each added kind but the helpers becomes a method.
 
     A builder gets a `Cell` and returns the SQL of a string, so an added method runs in the JVM like any other.
     """
+    kinds = {kind for _, kind in packs or {} if not kind.startswith(HELPER_PREFIX)}
     packs = {**catalog.packs, **(packs or {})}
-    methods = {kind: Method("pack", option_names=_OPTION_NAMES.get(kind, ())) for _, kind in packs}
+    methods = {kind: Method("pack", option_names=_OPTION_NAMES.get(kind, ())) for kind in sorted(kinds)}
     methods |= catalog.methods
     methods |= {name: Method("custom", builder=builder) for name, builder in (builders or {}).items()}
     return Catalog(methods, packs, tuple(sorted({*catalog.locales, *(locale for locale, _ in packs)})))
@@ -69,7 +76,7 @@ def extended(
 
 @cache
 def starter_catalog() -> Catalog:
-    """The built-in methods with the small packs that ship with the library."""
+    """The built-in methods with the packs that ship with the library."""
     packs = {}
     for file in sorted(resources.files("rowmint").joinpath("packs").iterdir(), key=lambda file: file.name):
         packs |= parse_pack(file.name.removesuffix(".toml"), file.read_text(encoding="utf-8"))
@@ -78,7 +85,8 @@ def starter_catalog() -> Catalog:
         for family, builders in BUILDERS_BY_FAMILY.items()
         for name in builders
     }
-    return extended(Catalog(computed, {}, ()), packs)
+    typed = {name: Method("typed", result_type) for name, (result_type, _) in TYPED_METHODS.items()}
+    return extended(Catalog(computed | typed, {}, ()), packs)
 
 
 def with_starter_packs(catalog: Catalog) -> Catalog:
@@ -93,38 +101,53 @@ def with_starter_packs(catalog: Catalog) -> Catalog:
     return extended(Catalog({**starter.methods, **catalog.methods}, catalog.packs, catalog.locales), others)
 
 
+def with_typed_methods(catalog: Catalog) -> Catalog:
+    """The catalog with its methods of other result types made usable, each cast to the column type of its own."""
+    typed = {
+        name: replace(method, builder=partial(_cast, TYPED_METHODS[name][1], COLUMN_TYPES[method.result_type]))
+        for name, method in catalog.methods.items()
+        if name in TYPED_METHODS and method.result_type in COLUMN_TYPES
+    }
+    return replace(catalog, methods={**catalog.methods, **typed})
+
+
 def resolve_specs(specs: DataFrame, catalog: Catalog) -> DataFrame:
-    """Parse the well-formed specs and give them the nearest locale and methods that the catalog has.
+    """Parse every spec, and tell in `refusal` why it cannot be served as it is written, or NULL.
 
-    A locale matches in any styling, else by its language, else the default applies. A method matches in any
-    styling, by an alias, or if it is the only one a single typo away. `unresolved` lists a spec's names that
-    still match no string method, and `locale_asked` and each column's `method_asked` keep what was written.
+    Methods count by their exact name. A locale may differ in letter case or have a hyphen. Nothing is ever put in
+    place of something else: for an unknown locale or method, `unknown` lists the names and `suggestions` what they may
+    have meant, which is a locale of the same language, or a method in another styling, by an alias or one typo away.
     """
-    by_language = {name.split("_")[0]: name for name in (*reversed(catalog.locales), DEFAULT_LOCALE)}
-    locale = f"""coalesce(
-        {translated(_unstyled_sql("locale"), {_unstyled(name): name for name in catalog.locales})},
-        {translated("regexp_extract(lower(locale), '^[a-z]+', 0)", by_language)},
-        '{DEFAULT_LOCALE}')"""
-    columns = f"""transform(columns, c -> named_struct('col_no', c.col_no, 'column_name', c.column_name,
-        'method_asked', c.method_name, 'method_name', {_nearest_method(catalog, "c.method_name")}))"""
-    is_unresolved = f"NOT coalesce({is_among('c.method_name', catalog.string_methods)}, false)"
+    spellings = {name.lower(): name for name in catalog.locales}
+    by_language = {name.split("_")[0]: name for name in (*catalog.locales, DEFAULT_LOCALE)}
+    pack = translated("translate(lower(locale), '-', '_')", spellings)
+    unserved = f"filter(array_distinct(columns.method_name), name -> NOT {is_among('name', catalog.string_methods)})"
+    refusal = f"""CASE
+        WHEN failed_check NOT IN ('locale', 'method') THEN failed_check
+        WHEN {pack} IS NULL THEN 'locale'
+        WHEN size({unserved}) > 0 THEN 'method' END"""
+    same_language = translated("regexp_extract(lower(asked), '^[a-z]+', 0)", by_language)
+    suggestion = f"IF(refusal = 'locale', {same_language}, {_nearest_method(catalog, 'asked')})"
     return (
         parse_specs(specs, catalog)
-        .where("coalesce(failed_check, 'method') IN ('locale', 'method') AND locale IS NOT NULL")
-        .selectExpr(*specs.columns, "num_rows", "locale AS locale_asked", evaluated_once(pack=locale, bound=columns))
-        .withColumnsRenamed({"pack": "locale", "bound": "columns"})
-        .selectExpr("*", f"filter(columns, c -> {is_unresolved}).method_asked AS unresolved")
+        .selectExpr(*specs.columns, "num_rows", "columns", evaluated_once(refusal=refusal, pack=f"nvl({pack}, locale)"))
+        .withColumnRenamed("pack", "locale")
+        .selectExpr("*", f"{switch('refusal', {'locale': 'array(locale)', 'method': unserved}, 'array()')} AS unknown")
+        .selectExpr("*", f"array_compact(transform(unknown, asked -> {suggestion})) AS suggestions")
     )
 
 
+def _cast(builder: Callable[[Cell], str], column_type: str, cell: Cell) -> str:
+    return f"CAST({builder(cell)} AS {column_type})"
+
+
 def _nearest_method(catalog: Catalog, asked: str) -> str:
     aliases = {_unstyled(alias): name for alias, name in ALIASES.items() if name in catalog.methods}
-    known = aliases | {_unstyled(name): name for name in catalog.methods}
+    known = aliases | {_unstyled(name): name for name in catalog.string_methods}
     plain = _unstyled_sql(asked)
     long_names = [name for name in known if len(name) > 5]
     near = f"filter({literal(long_names)}, name -> levenshtein(name, {plain}, 1) = 1)"
-    return f"""IF({is_among(asked, catalog.methods)}, {asked},
-        coalesce({translated(plain, known)}, {translated(f"IF(size({near}) = 1, {near}[0], NULL)", known)}))"""
+    return f"coalesce({translated(plain, known)}, {translated(f'IF(size({near}) = 1, {near}[0], NULL)', known)})"
 
 
 def _unstyled(name: str) -> str:

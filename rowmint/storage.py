@@ -1,11 +1,14 @@
 """Folders and small files on any file system, and scratch space that every executor can reach."""
 
 import atexit
+import errno
 import re
 import shutil
 import sys
 import tempfile
 import uuid
+import warnings
+from collections.abc import Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -19,6 +22,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 
+# The errors of local disks and of object stores that belong to one path and will not pass by themselves.
+_LASTING_CODES = (errno.EACCES, errno.EPERM, errno.EROFS, errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+_LASTING_REPLIES = re.compile("ACCESS_DENIED|PERMISSION_DENIED|NO_SUCH_BUCKET|InvalidBucketName|KeyTooLong")
+
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 # Tasks call this module. Sending it along means that executors need no copy of the package.
@@ -41,9 +48,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+    is_cluster = not re.fullmatch(r"local(\[.*\])?", context.master)
+    if is_cluster and not root:
         raise RowmintError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"{qualified(spark, root or _temporary_root())}/{purpose}-{uuid.uuid4().hex}"
+    root = qualified(spark, root or _temporary_root())
+    if is_cluster and root.startswith("file:"):
+        warnings.warn(f"{SHARED_FOLDER_SETTING} is {root}, which must be one mount on all machines", stacklevel=1)
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
 def unglobbed(uri: str) -> str:
@@ -57,6 +68,17 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def existing(uris: Sequence[str]) -> list[str]:
+    """Those of some URIs in one store at which there is a file."""
+    systems, paths = zip(*map(_resolve, uris))
+    return [uri for uri, info in zip(uris, systems[0].get_file_info(list(paths))) if info.is_file]
+
+
+def is_lasting(error: OSError) -> bool:
+    """Whether the store refuses this path, so that trying again at once is pointless. A full disk is no such case."""
+    return error.errno in _LASTING_CODES or bool(_LASTING_REPLIES.search(str(error)))
+
+
 def file_names(folder: str) -> list[str]:
     """The names of the folder's own files in ascending order, less those that Spark treats as hidden."""
     system, path = _resolve(folder)
@@ -76,6 +98,13 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def last_bytes(uri: str, count: int) -> bytes:
+    """The end of a file of any size."""
+    system, path = _resolve(uri)
+    with system.open_input_file(path) as file:
+        return file.read_at(count, max(0, file.size() - count))
+
+
 def create(uri: str) -> pa.NativeFile:
     """Open a new file for writing, making its folder if need be."""
     system, path = _resolve(uri)
@@ -106,12 +135,14 @@ def kept_text(uri: str, first_text: str) -> str:
     return read_bytes(uri).decode()
 
 
-def move_if_absent(source: str, target: str) -> None:
-    """Rename a file unless the target exists, so that repeating the call is harmless."""
-    if not exists(target):
-        system, path = _resolve(target)
-        _make_parent(system, path)
-        system.move(_resolve(source)[1], path)
+def move_if_absent(source: str, target: str) -> bool:
+    """Rename a file unless the target exists, so that repeating the call is harmless. Returns whether it moved."""
+    if exists(target):
+        return False
+    system, path = _resolve(target)
+    _make_parent(system, path)
+    system.move(_resolve(source)[1], path)
+    return True
 
 
 def discard(uri: str) -> None:

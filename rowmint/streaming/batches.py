@@ -1,9 +1,7 @@
-"""Building blocks for taking each row and each micro-batch exactly once."""
+"""Building blocks for taking each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -28,20 +26,6 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start()
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each key. The state holds keys only, and holds them for ever.
-
-    Streaming deduplication has no map-side step, so each task first drops the copies that it sees together.
-    A row that is sent over and over then cannot swamp the task that owns its key.
-    """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
-
-
 def for_each_batch(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each micro-batch and its number to `take`, which must skip a number that it has already finished.
 

@@ -13,14 +13,14 @@ from rowmint.sinks.stores import Ledger
 from rowmint.sinks.tables import RECEIPT_SCHEMA, Once, write_by_location
 from rowmint.sources.catalog import Catalog
 from rowmint.sources.tables import CELL_COLUMNS
-from rowmint.streaming.batches import first_arrivals, for_each_batch
+from rowmint.streaming.batches import for_each_batch
 
 DELIVERED_COLUMNS = ["row_id", "output_loc", "made_at", *CELL_COLUMNS]
 
 
 def serve_request_stream(requests: DataFrame, desk: RequestDesk, checkpoint: str) -> DataStreamWriter:
     """Serve each request of a stream once, however late or often it arrives."""
-    new = first_arrivals(requests, "request_id")
+    new = requests.dropDuplicates(["request_id"])
     return for_each_batch(new, checkpoint, lambda batch, number: desk.serve_new(batch, f"batch-{number}"))
 
 
@@ -34,7 +34,7 @@ def deliver_row_stream(staged: DataFrame, root: str, checkpoint: str, output_for
             batch, root, output_format, location="output_loc", key="row_id", columns=DELIVERED_COLUMNS, once=once
         )
 
-    new = first_arrivals(staged.select(*DELIVERED_COLUMNS), "row_id")
+    new = staged.select(*DELIVERED_COLUMNS).dropDuplicates(["row_id"])
     return for_each_batch(flatten_newlines(new, CELL_COLUMNS), f"{checkpoint}/stream", deliver_batch)
 
 

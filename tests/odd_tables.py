@@ -17,7 +17,7 @@ TEXTS = [
     *(None, "", " ", "  padded  ", "NULL", "null", "007", "#start", "\t", "a\tb"),
     *("a\nb", "a\r\nb", "a\rb", "a\n\nb", "\r", "\n", "ends\r", "a\\nb", "back\\", '\\"', "\\" + "u00E9"),
     *(",", '"', '""', 'say "hi", ok', ' "q" ', "'", "<item>", "</item>", "&amp;", "]]>", "<!-- no -->", "${env:HOME}"),
-    *("\x00", "nul\x00l", "\x01bell\x07", "\x1f", "\x08\x0c", "\x7f", "\x85"),
+    *("\x00", "nul\x00l", '"\x00"', 'a,\x00', "\x01bell\x07", "\x1f", "\x08\x0c", "\x7f", "\x85"),
     *(chr(0xFFFE), chr(0xFFFF), BYTE_ORDER_MARK),
     *("a\N{LINE SEPARATOR}b", "\N{NO-BREAK SPACE}", "e\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}", "Größe 氏名"),
     "long " * 8000,
@@ -26,6 +26,7 @@ TEXTS = [
 LOCATIONS = [
     *("s3://b/out", "s3://b/out/", "s3://b//out", "s3://b/OUT", "s3://b", "s3://b/", "s3://", "S3://b/out", "S3://b"),
     *("", " ", ".", "..", "../../up", "/abs", "_hidden", "a=b/c d+e%20~*?[x]{y}", "line\nbreak", "日本/" * 60),
+    *("_quarantine", "s3://z/" + "語" * 2000),
 ]
 
 NAMES = [
@@ -268,6 +269,31 @@ def folder_files():
     ]
 
 
+def request_records():
+    """Each file is named by no record, by a success, by a wrong count, by a later failure or by two requests."""
+    rows = []
+    for number, (_, place, name, *_) in enumerate(folder_files()):
+        attempts = [[], [(0, 200, None)], [(0, 200, 2)], [(0, 200, 3), (0, 500, None)], [(1, 200, 9), (0, 200, 3)]]
+        for request, status, count in attempts[number % len(attempts)]:
+            rows.append((len(rows), 2 * number + request, START, status, None, place, name, count))
+    rows += [(-1, -1, START, 200, None, "S3://b/out", "0.csv", 1), (-2, -2, START, 200, None, None, "0.csv", 1)]
+    rows += [(-3, -3, START + timedelta(1), 200, None, "", "x.csv", None), (10**6, -3, START, 500, None, "", None, 0)]
+    return rows + rows[::3]
+
+
+def vocabulary_words():
+    locales = ("zh_CN", "ru_RU", "hi_IN", "ko_KR", "pl_PL", "it_IT", "de_AT")
+    kinds = ("first_name", "last_name", "city", "street_name")
+    weighted = [("{city}#?", 1), (" a\r\nb ", 2), ("$1\\", 1), ("$1\\", 2), ("", 9), (None, 9), ("x", 0), ("y", None)]
+    rows = [
+        (locale, kind, word and f"{locale}{kind}{word}", weight)
+        for locale, kind, (word, weight) in product(locales, kinds, weighted)
+    ]
+    rows += [("en_US", "huge", word, 2**63 - 1) for word in "aaaA"] + [("en_US", "huge", "rare", 1)]
+    rows += [("en_US", "single", "only", 1), ("en_US", "unusable", "never", -1), ("nl_NL", "city", "Half", 1)]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def write(folder, stored_folder):
     """Write the tables into `folder`, under the schemas of the stored ones, and return its path."""
     keys = [-(2**63), -1, 0, 2**31, 2**63 - 1, *range(5, 400, 3)]
@@ -277,6 +303,10 @@ def write(folder, stored_folder):
         "job_requests": job_requests(),
         "staged_rows": staged_rows(),
         "folder_files": folder_files(),
+        "request_records": request_records(),
+        "vocabulary_words": vocabulary_words(),
+        "part": [(key,) for key in reversed(keys)],
+        "supplier": [(-7,)],
         "customer": [(key,) for key in keys],
         "orders": [(key, [None, 5, 8, 999_999][number % 4]) for number, key in enumerate(keys)],
         "lineitem": [(1,), (1,), (2,)],

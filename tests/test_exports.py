@@ -2,30 +2,36 @@
 
 import datetime
 import json
+import math
+import re
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from rowmint import (
     ColumnSpec,
     SpecError,
     TableSpec,
+    export_parquet,
     export_table,
     extended,
     generate_table,
     handle_event,
     parse_spec,
     run_job,
+    storage,
     with_generated,
 )
 from rowmint.cli import main
-from rowmint.jobs import export
 from rowmint.jobs.resumable import export_resumably
 from rowmint.queries import exports as queries
+from rowmint.queries.inputs import stored_vocabularies
 from tests.helpers import (
+    assert_distributed,
     assert_even,
     assert_near,
     assert_same_rows,
@@ -86,7 +92,7 @@ def test_wide_export(spark, odd):
 
 
 @pytest.mark.parametrize("output_format", ["csv", "JSON", "xml"])
-def test_cell_by_cell_and_column_by_column_give_the_same_rows(spark, catalog, tmp_path, monkeypatch, output_format):
+def test_exported_rows_are_those_of_the_generated_table(spark, catalog, tmp_path, output_format):
     columns = (
         ColumnSpec("a", "address", null_percent=20),
         ColumnSpec("b", "date", "pattern='%A, %j \"%y\"', end_datetime=datetime.date(1980, 1, 1)"),
@@ -96,11 +102,19 @@ def test_cell_by_cell_and_column_by_column_give_the_same_rows(spark, catalog, tm
         *(ColumnSpec(method, method) for method in ("text", "iban", "uuid4", "job")),
     )
     table_spec = TableSpec(5001, columns, "ja_JP", output_format)
-    monkeypatch.setattr(export, "WIDE_TABLE_COLUMNS", 0)
     assert export_table(spark, table_spec, catalog, str(tmp_path)).rows == 5001
     assert delivered_rows(tmp_path) == Counter(rows_of(generate_table(spark, table_spec, catalog, partitions=3)))
 
 
+def test_a_wider_table_is_spelled_like_a_narrower_one(spark, catalog, tmp_path):
+    contents = []
+    for width in (24, 25):
+        columns = tuple(ColumnSpec(f"c{number}", "last_name") for number in range(width))
+        export_table(spark, TableSpec(1, columns, "ja_JP", "json"), catalog, str(tmp_path / str(width)))
+        contents += [path.read_text() for path in visible_files(tmp_path / str(width))]
+    assert contents[1].startswith(contents[0].removesuffix("}]"))
+
+
 def test_no_line_break_reaches_an_exported_cell(spark, catalog):
     catalog = extended(catalog, builders={"verse": lambda cell: r"'a\r\nb'"})
     columns = (ColumnSpec("a", "address"), ColumnSpec("b", "verse"), ColumnSpec("c", "lexify", "text='a\nb'"))
@@ -119,6 +133,7 @@ def test_compat_runs_give_one_plain_file_within_the_budget(spark, catalog, conta
     result = run_job(spark, contact_spec, str(tmp_path / "out"), catalog=catalog, compat=True)
     ((path, (names, rows)),) = delivered(tmp_path / "out").items()
     assert (result.status, result.rows, len(rows), names, path.suffix) == (200, 14_286, 14_286, CONTACT_NAMES, ".Json")
+    assert (result.rows_asked, result.reduced) == (16_667, True)
     assert all(None not in row and datetime.date.fromisoformat(row[3]) for row in rows)
 
 
@@ -150,6 +165,88 @@ def test_hosted_calls_need_a_json_spec_and_a_folder_in_the_object_store(spark, c
     assert handle_event(spark, {"config_file": path, "output_loc": folder}, catalog).status == 500
 
 
+@pytest.mark.parametrize("output_format", ["csv", "json"])
+def test_a_hosted_call_reads_from_and_writes_to_the_object_store(spark, catalog, tmp_path, monkeypatch, output_format):
+    # A folder stands in for the bucket, both for Hadoop and for Arrow.
+    bucket, stored = f"bucket-{output_format}", tmp_path / f"bucket-{output_format}"
+    (stored / "work").mkdir(parents=True)
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.unset("mapreduce.outputcommitter.factory.scheme.s3a")
+    hadoop.set(f"fs.viewfs.mounttable.{bucket}.link./work", (stored / "work").as_uri())
+    connection = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), bucket
+    monkeypatch.setitem(storage._connections, f"s3://{bucket}/", connection)
+
+    (stored / "work/spec.json").write_text(spec([("a", "year")], 100_001, output_format=output_format))
+    event = {"config_file": f"s3://{bucket}/work/spec.json", "output_loc": f"s3://{bucket}/work/out/"}
+    result = handle_event(spark, event, catalog)
+    assert (result.error, result.status, result.rows, result.reduced) == (None, 200, 50_000, True)
+    assert [len(rows) for _, rows in delivered(stored / "work/out").values()] == [50_000]
+
+
+def test_typed_export(spark, stored):
+    table = queries.export_typed_table(spark, stored.folder)
+    types = ["string", "string", "int", "decimal(8,6)", "boolean", "date", "timestamp_ntz", "array<string>"]
+    assert table.dtypes == [(column["column_name"], kind) for column, kind in zip(queries.TYPED_COLUMNS, types)]
+    assert all(path.parent.name.startswith("state=") for path in visible_files(newest_scratch(spark, "typed-table")))
+
+    columns, rows = columns_of(table), len(stored.rows("orders"))
+    assert len(columns["name"]) == rows and all(stored.chance("en_US", "name", name) for name in columns["name"][:300])
+    assert_distributed(columns["state"], stored.pack("en_US", "state").shares)
+    assert_even((number // 100 for number in columns["quantity"]), range(100))
+    assert_even((math.floor(degrees) for degrees in columns["latitude"]), range(-90, 90))
+    assert_even(columns["active"], [False, True])
+    assert_even((day.year for day in filter(None, columns["born_on"])), range(1910, 2025))
+    assert_even((moment.year for moment in columns["seen_at"]), range(1970, 2025))
+    assert_even((moment.hour for moment in columns["seen_at"]), range(24))
+    assert_near(columns["born_on"].count(None), rows, 0.1)
+    assert_near(columns["tags"].count(None), rows, 0.3)
+    for words in zip(*filter(None, columns["tags"]), strict=True):
+        assert_distributed(words, stored.pack("en_US", "word").shares)
+
+
+def test_a_typed_export_that_fails_publishes_nothing(spark, catalog, tmp_path):
+    with pytest.raises(SpecError, match="profile"):
+        export_parquet(spark, spec([("a", "profile")]), catalog, str(tmp_path / "out"))
+    rarely = {"failing": lambda cell: f"IF({cell.below(0, 9000)} = 0, raise_error('out of ink'), '')"}
+    catalog = extended(catalog, builders=rarely)
+    with pytest.raises((PySparkException, Py4JError)):
+        export_parquet(spark, spec([("a", "boolean"), ("b", "failing")], 90_000), catalog, str(tmp_path / "out"), "a")
+    assert visible_files(tmp_path) == []
+
+
+def test_added_locales_use_their_own_words_and_formats(spark, odd):
+    rows = queries.export_added_locales(spark, odd.folder).collect()
+    plain = {"zh_CN": (86, 6), "ru_RU": (7, 6), "hi_IN": (91, 6), "ko_KR": (82, 5), "it_IT": (39, 5), "de_AT": (43, 4)}
+    formats = {locale: (code, "[0-9]" * digits) for locale, (code, digits) in plain.items()}
+    formats["pl_PL"] = (48, "[0-9]{2}-[0-9]{3}")
+    assert Counter(row.locale for row in rows) == dict.fromkeys(formats, len(odd.rows("customer")))
+
+    endings = {"{city}#?": 1, " a b ": 2, "$1\\": 3}
+    for row in rows:
+        first, last, city, street = (
+            f"{row.locale}{kind}(?:{'|'.join(map(re.escape, endings))})"
+            for kind in ("first_name", "last_name", "city", "street_name")
+        )
+        code, postcode = formats[row.locale]
+        assert re.fullmatch(last + first if row.locale in ("zh_CN", "ko_KR") else f"{first} {last}", row.name)
+        assert re.fullmatch(postcode, row.postcode) and re.match(rf"\+{code} .*[0-9]{{3}}", row.phone_number)
+        assert all(re.search(part, row.address) for part in (street, city, postcode))
+    assert_even((row.city.removeprefix(f"{row.locale}city") for row in rows), endings)
+    assert_near(sum(row.city in row.address for row in rows), len(rows), 14 / 36)
+
+
+def test_a_locale_with_too_few_vocabularies_is_refused(spark, catalog, odd, tmp_path):
+    vocabularies = stored_vocabularies(spark, odd.folder)
+    (tmp_path / "spec.json").write_text(spec([("a", "city")], locale="nl_NL"))
+    result = run_job(spark, f"{tmp_path}/spec.json", f"{tmp_path}/out", catalog=catalog, vocabularies=vocabularies)
+    assert result.status == 500 and "nl_NL" in result.error and not (tmp_path / "out").exists()
+
+    sparse = TableSpec(500, (ColumnSpec("a", "city", null_percent=50), ColumnSpec("A", "year")), "pl_PL")
+    cities = [city for city, _ in generate_table(spark, sparse, catalog, vocabularies=vocabularies).collect()]
+    assert len(cities) == 500 and 150 < cities.count(None) < 350
+
+
 def test_the_command_line_needs_only_a_spec_and_a_folder(spark, contact_spec, tmp_path, capsys):
     assert main(["export", contact_spec, str(tmp_path / "first")]) == 0
     report = json.loads(capsys.readouterr().out)

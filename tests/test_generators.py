@@ -5,27 +5,31 @@ import ipaddress
 import re
 import string
 import uuid
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, defaultdict
 from itertools import product
 
 import pytest
 
 from rowmint import (
     ColumnSpec,
+    ForeignKey,
     PackError,
     SpecError,
     TooFewValuesError,
+    Vocabularies,
     extended,
     numbered_rows,
     unique_values,
     with_drawn,
+    with_foreign_keys,
     with_generated,
 )
 from rowmint.functions.draws import Urn
-from rowmint.operators import vocabulary
+from rowmint.operators import foreign_keys, vocabulary
 from rowmint.queries import generators as queries
 from rowmint.queries import rows_sql
 from rowmint.sources.catalog import Entries
+from rowmint.sources.tables import read_table
 from tests.helpers import (
     assert_distributed,
     assert_even,
@@ -35,6 +39,7 @@ from tests.helpers import (
     columns_of,
     newest_scratch,
     rows_of,
+    settings,
 )
 
 ALL_DAYS = [datetime.date(1970, 1, 1) + datetime.timedelta(days) for days in range(20_089)]
@@ -317,3 +322,54 @@ def test_a_vocabulary_table_of_many_buckets_keeps_its_weights(spark, monkeypatch
     assert_even((word for _, word in rows), weights)
     again = with_drawn(spark.range(0, 500, 1, 1), "v", words.repartition(3), "id")
     assert_same_rows(again, [row for row in rows if row[0] < 500])
+
+
+def test_every_customer_draws_from_every_vocabulary(spark, tables):
+    weights = defaultdict(Counter)
+    for row in tables.rows("vocabulary_words"):
+        if row["word"] and (row["weight"] or 0) > 0:
+            weights[row["locale"], row["kind"]][row["word"]] += row["weight"]
+    drawn = defaultdict(list)
+    for key, locale, kind, word, share in rows_of(queries.gen_from_large_vocabulary(spark, tables.folder)):
+        drawn[locale, kind].append((key, word, share))
+
+    assert drawn.keys() == weights.keys()
+    for name, rows in drawn.items():
+        (keys, words, shares), total = zip(*rows), weights[name].total()
+        assert sorted(keys) == sorted(row["c_custkey"] for row in tables.rows("customer"))
+        assert shares == pytest.approx([weights[name][word] / total for word in words])
+        assert_even(words, weights[name])
+
+
+def test_a_draw_does_not_depend_on_other_vocabularies(spark, odd):
+    entries = read_table(spark, odd.folder, "vocabulary_words")
+    wishes = spark.range(300).selectExpr("id AS wish", "'pl_PL' AS locale", "'city' AS kind", "xxhash64(id) AS seed")
+    alone = Vocabularies(entries.where("locale = 'pl_PL' AND kind = 'city'").repartition(3))
+    assert_same_rows(Vocabularies(entries).draw(wishes), rows_of(alone.draw(wishes)))
+
+
+def test_foreign_keys_follow_their_skews(spark, stored):
+    columns = columns_of(queries.gen_foreign_keys(spark, stored.folder))
+    assert sorted(columns["row_no"]) == list(range(1, len(stored.rows("lineitem")) + 1))
+    for table, key, skew in (("orders", "o_orderkey", 0.5), ("part", "p_partkey", 1.2), ("supplier", "s_suppkey", 0)):
+        keys = sorted(row[key] for row in stored.rows(table))
+        assert_even(columns[key[2:]], {key: rank**-skew for rank, key in enumerate(keys, 1)})
+        weights = [rank**-skew for rank in range(1, len(keys) + 1)]
+        first_tenth = sum(value < keys[len(keys) // 10] for value in columns[key[2:]])
+        assert_near(first_tenth, len(columns["row_no"]), sum(weights[: len(keys) // 10]) / sum(weights))
+
+
+def test_a_parent_too_large_to_broadcast_gives_the_same_keys(spark, monkeypatch):
+    parent = spark.range(-300, 300, 7, 5).selectExpr("nullif(id, 1) AS id")
+    links = [ForeignKey("a", parent, "id", 1), ForeignKey("b", parent, "id", 3.5)]
+    rows = rows_of(with_foreign_keys(spark.range(50_000), links, "id"))
+    keys = [key for key in range(-300, 300, 7) if key != 1]
+    for place, link in enumerate(links, 1):
+        assert_even((row[place] for row in rows), {key: rank**-link.skew for rank, key in enumerate(keys, 1)})
+
+    monkeypatch.setattr(foreign_keys, "BROADCAST_RANKS", 3)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(with_foreign_keys(spark.range(0, 50_000, 1, 7), links, "id"), rows)
+    for faulty in (links[0]._replace(skew=-0.1), links[0]._replace(parent=parent.limit(0))):
+        with pytest.raises(SpecError):
+            with_foreign_keys(spark.range(1), [faulty], "id")

@@ -1,16 +1,19 @@
 """Methods and locales beyond the stored catalog."""
 
 import re
+import unicodedata
 from collections import Counter
+from ipaddress import ip_address, ip_network
 
 import pytest
 
 from rowmint import ColumnSpec, PackError, TableSpec, extended, generate_table, read_catalog
-from rowmint.jobs.spec_tables import open_spec_cells
-from rowmint.queries.specs import gen_open_catalog
+from rowmint.jobs.spec_tables import serve_open_specs
+from rowmint.queries.generators import gen_uncatalogued_methods
+from rowmint.queries.specs import gen_open_catalog, validate_specs
 from rowmint.sources import catalog as catalogs
 from rowmint.sources.open_catalog import parse_pack, starter_catalog, with_starter_packs
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_even, assert_same_rows, columns_of, rows_of
 from tests.odd_tables import spec
 
 SWEDISH_PACK = """
@@ -32,7 +35,8 @@ def test_the_starter_packs_serve_every_method_in_every_locale(spark, catalog, tm
     opened = with_starter_packs(catalog) if beside_stored else starter_catalog()
     assert set(catalog.string_methods) < set(opened.string_methods) and set(catalog.locales) < set(opened.locales)
     bodies = [spec([(name, name) for name in opened.string_methods], 20, locale=locale) for locale in opened.locales]
-    values = rows_of(open_spec_cells(stored_specs(spark, bodies), opened, str(tmp_path / "specs")).select("value"))
+    serve_open_specs(stored_specs(spark, bodies), opened, str(tmp_path))
+    values = rows_of(spark.read.parquet(str(tmp_path / "cells")).select("value"))
     assert len(values) == 20 * len(bodies) * len(opened.string_methods)
     assert all(value and "{" not in value for (value,) in values)
 
@@ -43,31 +47,87 @@ def test_own_locales_kinds_and_builders(spark, catalog, tmp_path):
     table = generate_table(spark, TableSpec(50, tuple(ColumnSpec(name, name) for name in shapes), "sv_SE"), own)
     assert all(re.fullmatch(shapes[name], row[name]) for row in table.collect() for name in shapes)
 
-    specs = stored_specs(spark, [spec([(name, name) for name in shapes], locale="sv")])
-    cells = open_spec_cells(specs, own, str(tmp_path / "specs")).collect()
+    specs = stored_specs(spark, [spec([(name, name) for name in shapes], locale="sv-se")])
+    serve_open_specs(specs, own, str(tmp_path))
+    cells = spark.read.parquet(str(tmp_path / "cells")).collect()
     assert len(cells) == 9 and all(re.fullmatch(shapes[cell.method_name], cell.value) for cell in cells)
     with pytest.raises(PackError, match="desk"):
         generate_table(spark, TableSpec(1, (ColumnSpec("desk", "desk"),), "de_DE"), own)
 
 
-def test_near_names_are_resolved_and_hopeless_ones_set_aside(spark, catalog, tmp_path):
-    asked = [("de-at", "E-Mail"), ("IT_it", "phone"), ("xx_YY", "adress"), ("en", "safe_email")]
-    asked += [("en_US", "boolean"), ("en_US", "no such thing"), ("en_US", "")]
-    specs = stored_specs(spark, [spec([("a", method)], 1, locale=locale) for locale, method in asked])
-    cells = open_spec_cells(specs, with_starter_packs(catalog), str(tmp_path / "specs"))
-    used = [("de_DE", "email"), ("it_IT", "phone_number"), ("en_US", "address"), ("en_US", "safe_email")]
-    assert_same_rows(cells.select("locale_used", "method_name"), used)
-    set_aside = spark.read.parquet(str(tmp_path / "specs/shelf=quarantine")).selectExpr("explode(unresolved)")
-    assert_same_rows(set_aside, [["boolean"], ["no such thing"], [""]])
-
-
-def test_the_open_catalog_serves_the_valid_specs_and_more(spark, tables):
-    cells = gen_open_catalog(spark, tables.folder).where("value != ''")
-    counts = Counter(dict(rows_of(cells.groupBy("spec_id").count())))
-    assert {key: spec.rows * len(spec.methods_by_name) for key, spec in tables.specs.items()}.items() < counts.items()
+def test_what_cannot_be_served_is_refused_and_never_replaced(spark, catalog, tmp_path):
+    asked = [("de-at", "email"), ("IT_it", "hexify"), ("de_CH", "name"), ("xx_YY", "name"), ("en_US", "adress")]
+    asked += [("en_US", "phone"), ("en_US", "boolean")]
+    bodies = [spec([("a", method)], 2, locale=locale) for locale, method in asked]
+    bodies += ["{", spec([("a", "year")], 150_000), spec([("a", "year")], 200_001)]
+    report = serve_open_specs(stored_specs(spark, bodies), with_starter_packs(catalog), str(tmp_path), 200_000)
+    verdicts = report.orderBy("spec_id").select("rows_asked", "rows_made", "refusal", "unknown", "suggestions")
+    assert rows_of(verdicts) == [
+        (2, 2, None, None, None),
+        (2, 2, None, None, None),
+        (2, 0, "locale", "de_CH", "de_DE"),
+        (2, 0, "locale", "xx_YY", None),
+        (2, 0, "method", "adress", "address"),
+        (2, 0, "method", "phone", "phone_number"),
+        (2, 0, "method", "boolean", None),
+        (None, 0, "json", None, None),
+        (150_000, 150_000, None, None, None),
+        (200_001, 0, "size", None, None),
+    ]
+    set_aside = spark.read.parquet(str(tmp_path / "specs/shelf=quarantine")).select("body")
+    assert_same_rows(set_aside, [[body] for body in (*bodies[2:8], bodies[9])])
+
+
+@pytest.mark.parametrize(
+    "locale, script", [("zh_CN", "CJK"), ("ru_RU", "CYRILLIC"), ("hi_IN", "DEVANAGARI"), ("ko_KR", "HANGUL")]
+)
+def test_starter_packs_are_in_their_own_scripts(spark, locale, script):
+    columns = tuple(ColumnSpec(name, name) for name in ("name", "address", "sentence"))
+    rows = rows_of(generate_table(spark, TableSpec(2000, columns, locale), starter_catalog()))
+    assert {unicodedata.name(sign).split()[0] for sign in set(str(rows)) if sign.isalpha()} == {script}
+    assert len({name for name, *_ in rows}) > 1300
+
+
+def test_the_open_catalog_accounts_for_every_spec(spark, tables):
+    report = gen_open_catalog(spark, tables.folder).collect()
+    assert {row.spec_id for row in report} == {row["spec_id"] for row in tables.rows("spec_files")}
+    assert all(row.rows_made == (0 if row.refusal else row.rows_asked) for row in report)
+    columns = Counter(row.spec_id for row in report if row.refusal is None)
+    too_large = {row.spec_id for row in report if row.refusal == "size"}
+    assert all(columns[key] == len(spec.methods_by_name) for key, spec in tables.specs.items() if key not in too_large)
+
+
+def test_uncatalogued_methods(spark, stored):
+    columns = columns_of(gen_uncatalogued_methods(spark, stored.folder))
+    groups = ("[a-z]", "[A-Z]", "[0-9]", "[!@#$%^&*()_+]")
+    for password in columns["password"]:
+        assert re.fullmatch(f"({'|'.join(groups)}){{10}}", password) and all(re.search(one, password) for one in groups)
+    private = [ip_network(block) for block in ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")]
+    special = map(ip_network, ("0.0.0.0/8", "100.64.0.0/10", "127.0.0.0/8", "169.254.0.0/16", "224.0.0.0/3"))
+    taken = [*private, *special]
+    assert all(any(ip_address(text) in block for block in private) for text in columns["ipv4_private"])
+    assert not any(ip_address(text) in block for block in taken for text in columns["ipv4_public"])
+    for name in ("password", "ipv4_private", "ipv4_public"):
+        assert len(set(columns[name])) > 0.99 * len(columns[name])
+
+    users, _, domains = zip(*(email.partition("@") for email in columns["safe_email"]))
+    assert all(stored.chance("en_US", "user_name", user) for user in users[:300])
+    assert_even(domains, ["example.com", "example.net", "example.org"])
+    months = (f"{month:02}/{year}" for month in range(1, 13) for year in range(25, 35))
+    assert_even(columns["credit_card_expire"], months)
+    for name, least in (("credit_card_provider", 8), ("currency_name", 50)):
+        assert len(set(columns[name])) >= least
+        assert_even(columns[name], set(columns[name]))
+    assert_even(columns["prefix_male"], ["Mr.", "Dr."])
+    assert_even(columns["prefix_female"], ["Mrs.", "Ms.", "Miss", "Dr."])
+    assert_even(",".join(columns["rgb_color"]).split(","), map(str, range(256)))
+    assert_even(columns["am_pm"], ["AM", "PM"])
+    assert_even("".join(columns["hexify"]), "0123456789abcdef")
+    assert {len(value) for value in columns["hexify"]} == {4}
 
 
 def test_packs_too_large_to_ship_are_refused(spark, data_dir, monkeypatch):
     monkeypatch.setattr(catalogs, "MAX_PACK_ROWS", 1000)
     with pytest.raises(PackError):
         read_catalog(spark, data_dir)
+    assert validate_specs(spark, data_dir).where("failed_check IS NULL").count() > 0

@@ -6,14 +6,33 @@ from collections import Counter
 
 import pytest
 
+from rowmint import extended
 from rowmint.cli import main
+from rowmint.functions.locations import folder_of
 from rowmint.jobs.requests import RequestDesk, serve_requests
 from rowmint.queries import requests as queries
 from rowmint.queries import requests_sql
-from rowmint.queries.inputs import orders_and_catalog
+from rowmint.queries.inputs import stored_specs_and_catalog
 from rowmint.sources.tables import read_table
 from tests.brute_force import read_file, underscored
-from tests.helpers import assert_matches_sql, snapshot, visible_files
+from tests.helpers import assert_matches_sql, assert_same_rows, delivered, snapshot, visible_files
+from tests.odd_tables import spec
+
+ONE_NAME = spec([("a", "name")])
+
+
+def desk_for(spark, catalog, folder, body=ONE_NAME):
+    specs = spark.createDataFrame([("s3://b/a.json", body)], "config_file STRING, body STRING")
+    return RequestDesk(specs, catalog, str(folder / "files"), str(folder / "state"))
+
+
+def calls(spark, locations):
+    rows = [(at, ["LAMBDA", "MAIN"][at % 2], "s3://b/a.json", location) for at, location in enumerate(locations)]
+    return spark.createDataFrame(rows, "request_id BIGINT, called_from STRING, config_file STRING, output_loc STRING")
+
+
+def stop(instalment):
+    raise InterruptedError
 
 
 @pytest.mark.parametrize(
@@ -25,8 +44,9 @@ from tests.helpers import assert_matches_sql, snapshot, visible_files
         (queries.run_hosted_requests, requests_sql.HOSTED_OUTCOMES),
         (queries.run_console_requests, requests_sql.CONSOLE_OUTCOMES),
         (queries.resume_stopped_requests, requests_sql.FILES_PER_REQUEST),
+        (queries.retry_failed_uploads, requests_sql.RETRIED_UPLOADS),
     ],
-    ids=["locations", "load", "methods", "hosted", "console", "resume"],
+    ids=["locations", "load", "methods", "hosted", "console", "resume", "retry"],
 )
 def test_agrees_with_sql(spark, tables, query, statement):
     assert_matches_sql(query(spark, tables.folder), tables, statement)
@@ -34,7 +54,7 @@ def test_agrees_with_sql(spark, tables, query, statement):
 
 def test_each_good_request_gets_one_file_that_follows_its_spec(spark, tables, tmp_path):
     requests = read_table(spark, tables.folder, "job_requests")
-    statuses = serve_requests(requests, *orders_and_catalog(spark, tables.folder), str(tmp_path))
+    statuses = serve_requests(requests, *stored_specs_and_catalog(spark, tables.folder), str(tmp_path))
     served = {row.file_name: row for row in statuses.where("status = 200").collect()}
     assert sorted(path.name for path in visible_files(tmp_path)) == sorted(served)
 
@@ -60,15 +80,15 @@ def test_each_good_request_gets_one_file_that_follows_its_spec(spark, tables, tm
 
 def test_separate_runs_add_to_the_folders(spark, odd, tmp_path):
     requests = read_table(spark, odd.folder, "job_requests").where("request_id = 0")
-    serve_requests(requests, *orders_and_catalog(spark, odd.folder), str(tmp_path))
+    serve_requests(requests, *stored_specs_and_catalog(spark, odd.folder), str(tmp_path))
     first = snapshot(tmp_path)
-    serve_requests(requests, *orders_and_catalog(spark, odd.folder), str(tmp_path))
+    serve_requests(requests, *stored_specs_and_catalog(spark, odd.folder), str(tmp_path))
     assert len(first) == 1 and len(snapshot(tmp_path)) == 2 and first.items() <= snapshot(tmp_path).items()
 
 
 def test_a_restart_neither_loses_nor_repeats_a_delivery(spark, odd, tmp_path):
     root, state = str(tmp_path / "files"), str(tmp_path / "state")
-    desk = RequestDesk(*orders_and_catalog(spark, odd.folder), root, state)
+    desk = RequestDesk(*stored_specs_and_catalog(spark, odd.folder), root, state)
 
     def stop_at_second(instalment):
         if instalment == 1:
@@ -87,3 +107,69 @@ def test_a_restart_neither_loses_nor_repeats_a_delivery(spark, odd, tmp_path):
     assert snapshot(root) == finished
     statuses = desk.statuses().select("request_id", "status", "rows_written")
     assert_matches_sql(statuses, odd, requests_sql.REQUEST_STATUSES)
+
+
+@pytest.mark.parametrize("as_batch", [False, True])
+def test_a_refused_file_fails_only_its_own_request(spark, catalog, tmp_path, as_batch):
+    requests = calls(spark, ["s3://b/blocked", "s3://b/" + "語" * 2000, *["s3://b/fine"] * 18])
+    blocker = tmp_path / "files" / spark.sql("SELECT " + folder_of("'s3://b/blocked'")).first()[0]
+    blocker.parent.mkdir()
+    blocker.touch()
+    desk = desk_for(spark, catalog, tmp_path)
+    if as_batch:
+        desk.serve_new(requests, "first")
+    else:
+        desk.serve_backlog(requests)
+
+    statuses = desk.statuses().selectExpr("request_id", "status", "failure", "rows_written", "error IS NULL")
+    assert_same_rows(statuses, [(0, 500, "write", 0, False), *((at, 200, None, 3, True) for at in range(1, 20))])
+    blocker.unlink()
+    first = snapshot(tmp_path / "files")
+    assert len(first) == 19 and not list((tmp_path / "files").rglob("*.tmp"))
+
+    desk.retry_failed_writes()
+    assert_same_rows(desk.reconcile(), [(at, 200, 1, 3) for at in range(20)])
+    assert first.items() < snapshot(tmp_path / "files").items()
+
+
+def test_a_restart_follows_the_stored_plan_and_generates_nothing_twice(spark, catalog, tmp_path):
+    requests = calls(spark, ["s3://b/out"] * 4)
+    with pytest.raises(InterruptedError):
+        desk_for(spark, catalog, tmp_path, spec([("a", "uuid4")])).serve_backlog(requests, on_delivered=stop)
+    at_stop = snapshot(tmp_path / "files")
+
+    failing = extended(catalog, builders={"uuid4": lambda cell: "string(raise_error('generated again'))"})
+    desk = desk_for(spark, failing, tmp_path, spec([("a", "uuid4")], 7, output_format="json"))
+    desk.serve_backlog(requests)
+    assert len(at_stop) == 4 and snapshot(tmp_path / "files") == at_stop
+    assert_same_rows(desk.statuses().select("output_format", "rows_written"), [("csv", 3)] * 4)
+
+    min(at_stop).with_suffix(".Json").write_text('[{"a": "planted"}]')
+    assert_same_rows(desk.reconcile().select("files_found", "rows_found"), [(2, 4), *[(1, 3)] * 3])
+
+
+def test_names_that_differ_only_by_a_line_break_stay_distinct_in_csv(spark, catalog, tmp_path):
+    body = spec([(name, "year") for name in ("a\nb", "a b", "a\r\nb", "c\nd")])
+    desk_for(spark, catalog, tmp_path, body).serve_backlog(calls(spark, ["s3://b/out"]))
+    ((names, _),) = delivered(tmp_path / "files").values()
+    assert names == ["a b__", "a b", "a b____", "c d"]
+
+
+def test_the_record_is_reconciled_with_the_folders(spark, tables):
+    records = sorted(tables.rows("request_records"), key=lambda row: (row["recorded_at"], row["record_id"]))
+    named = {(row["output_loc"], row["file_name"]) for row in records}
+    files = {(file["output_loc"], file["file_name"]): file for file in tables.files}
+    claims = {pair: [] for pair in files}
+    for request_id, last in sorted({row["request_id"]: row for row in records}.items()):
+        if last["status"] == 200 and None not in (pair := (last["output_loc"], last["file_name"])):
+            claims.setdefault(pair, []).append((request_id, last["rows_written"]))
+
+    expected = []
+    for pair, claiming in claims.items():
+        file, (request_id, recorded) = files.get(pair, {}), [*claiming, (None, None)][0]
+        found = None if file.get("rows") is None else len(file["rows"])
+        faults = [not file, pair not in named, not claiming, found is None, recorded not in (None, found), True]
+        verdict = ["lost", "unaccounted", "leftover", "broken", "rows", "ok"][faults.index(True)]
+        expected.append((*pair, verdict, len(claiming), request_id, file.get("file_id"), recorded, found))
+    assert len({row[2] for row in expected}) == 6
+    assert_same_rows(queries.reconcile_folders(spark, tables.folder), expected)

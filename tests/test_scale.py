@@ -5,17 +5,23 @@ import pytest
 from rowmint import ColumnSpec, RowmintError, TableSpec, generate_table, numbered_rows
 from rowmint.audits.against_specs import check_files, null_rates
 from rowmint.cli import ready_made_queries
+from rowmint.jobs.requests import RequestDesk
+from rowmint.learning.features import value_examples
 from rowmint.plans.requests import folder_load, plan_requests, spec_orders
-from rowmint.queries import staged
+from rowmint.queries import sinks, staged
 from rowmint.session import CELLS_PER_TASK, spread, tasks_for_cells
+from rowmint.sinks import tables as table_sinks
+from rowmint.sinks.stores import store
 from rowmint.sources.files import file_cells, parse_files
 from rowmint.sources.specs import parse_specs, valid_specs
 from rowmint.sources.tables import read_table
+from rowmint.streaming.batches import for_each_batch
 from tests.helpers import plan_of, settings
 from tests.odd_tables import spec
 
-# A spec cannot ask for no rows, and nothing can be drawn from no words.
-NEED_ROWS = ("export_spec_table", "export_wide_table", "gen_from_spec", "run_job", "gen_from_vocabulary")
+# A spec cannot ask for no rows, and nothing can be drawn from no words or no parents.
+NEED_ROWS = ("export_spec_table", "export_wide_table", "export_typed_table", "export_added_locales", "gen_from_spec")
+NEED_ROWS += ("run_job", "gen_from_vocabulary", "gen_foreign_keys")
 
 # Makes a few megabytes behave like a large table: no broadcast joins, and small partitions already count as skewed.
 AS_IF_LARGE = {
@@ -78,9 +84,77 @@ def test_the_join_on_a_much_used_spec_is_split(spark, catalog, job):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The plans of the records that deliveries write."""
+    plans, stage_files = [], table_sinks.stage_files
+
+    def noting(records, *arguments, **named):
+        plans.append(plan_of(records))
+        return stage_files(records, *arguments, **named)
+
+    monkeypatch.setattr(table_sinks, "stage_files", noting)
+    return plans
+
+
+def test_delivery_shuffles_once_and_xml_scans_once(spark, data_dir, staged_plans):
+    sinks.deliver_staged_rows(spark, data_dir)
+    sinks.sink_xml(spark, data_dir)
+    delivery, xml = staged_plans
+    assert delivery.count("Exchange") == 1 and xml.count("FileScan") == 1
+
+
+def inputs_of(table, node_name):
+    """The names of the columns that enter each node of that name in the plan."""
+
+    def walk(node):
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == node_name:
+            yield set(children[0].schema().fieldNames())
+        for child in children:
+            yield from walk(child)
+
+    with settings(table.sparkSession, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        return list(walk(table._jdf.queryExecution().executedPlan()))
+
+
+def test_files_are_summed_up_before_they_meet_their_specs(spark, data_dir, catalog):
+    files = read_table(spark, data_dir, "folder_files")
+    specs = valid_specs(read_table(spark, data_dir, "spec_files"), catalog)
+    for result in (null_rates(files, specs), value_examples(files, specs, catalog)):
+        shuffled = inputs_of(result, "Exchange")
+        assert shuffled and not {"content", "cells", "values"} & set().union(*shuffled)
+
+
+@pytest.mark.parametrize("query", [staged.approx_distinct_values, staged.approx_length_quantiles])
+def test_no_text_enters_a_sketch(spark, data_dir, query):
+    entering = inputs_of(query(spark, data_dir), "ObjectHashAggregate")
+    assert entering and "notes" not in set().union(*entering)
+
+
+def test_a_micro_batch_spreads_a_much_used_spec_and_parses_no_other(spark, catalog, tmp_path):
+    path = "concat(IF(id % 3 = 0, 0, id % 50), '.json') AS config_file"
+    requests = spark.range(6000).selectExpr("id AS request_id", "'MAIN' AS called_from", path, "'out' AS output_loc")
+    requests.write.parquet(str(tmp_path / "inbox"))
+    stored = spark.range(500).selectExpr("concat(id, '.json') AS config_file", f"'{spec([('a', 'name')])}' AS body")
+    stored = store(stored, str(tmp_path / "specs"))
+    desk, seen = RequestDesk(stored, catalog, str(tmp_path / "files"), str(tmp_path / "state")), {}
+
+    def look(batch, number):
+        planned = desk.plan_batch(batch).selectExpr("config_file", "spark_partition_id() AS task", "rows")
+        seen["tasks"] = {row.task for row in planned.collect() if row.config_file == "0.json"}
+        seen["plan"] = plan_of(planned)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stream = spark.readStream.schema(requests.schema).parquet(f"{tmp_path}/inbox").dropDuplicates(["request_id"])
+        for_each_batch(stream, str(tmp_path / "checkpoint"), look).trigger(availableNow=True).start().awaitTermination()
+    assert len(seen["tasks"]) == 4 and "SortMergeJoin" in seen["plan"]
+    assert seen["plan"].index("regexp_replace(body") < seen["plan"].index("LeftSemi")
+
+
 @pytest.mark.parametrize("name", NEED_ROWS)
 def test_queries_that_need_rows_say_so(spark, empty, name):
-    with pytest.raises(RowmintError, match="num_rows|no word"):
+    with pytest.raises(RowmintError, match="num_rows|no word|no rows"):
         ready_made_queries()[name](spark, empty.folder)
 
 

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+import re
 import uuid
 from collections import Counter
 
@@ -11,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from rowmint import SpecError, read_folder, write_by_location, write_table
-from rowmint.functions.locations import folder_of, location_of
+from rowmint.functions.locations import folder_of
 from rowmint.queries import rows_sql
 from rowmint.queries import sinks as queries
 from rowmint.sinks import tables as table_sinks
@@ -65,7 +67,7 @@ def test_staged_rows_survive_each_layout(spark, tables, layout, query, statement
     if layout == "json":
         assert all(path.read_bytes().isascii() for path in visible_files(folder))
     if layout == "xml":
-        set_aside = spark.read.parquet(str(newest_scratch(spark, "xml-quarantine"))).count()
+        set_aside = sum(len(list(map(json.loads, path.open()))) for path in (folder / "_quarantine").iterdir())
         assert set_aside == len(tables.rows("staged_rows")) - len(rows) > 0
 
 
@@ -146,12 +148,9 @@ def test_large_partitions_are_cut_into_whole_documents(spark, tmp_path, monkeypa
 def test_each_location_has_a_folder_of_its_own_inside_the_root(spark):
     locations = [*LOCATIONS, "x" * 200, "x" * 201, "at-x/and-y"]
     table = spark.createDataFrame([[location] for location in locations], "location STRING")
-    table = table.selectExpr("location", f"{folder_of('location')} AS folder")
-    rows = rows_of(table.selectExpr("*", location_of("concat('/at-root/', folder, '/file.csv')")))
-    assert len({folder for _, folder, _ in rows}) == len(locations)
-    for location, folder, decoded in rows:
-        assert decoded == location
-        assert all(part[0] == "a" and len(part.encode()) < 255 for part in folder.split("/"))
+    folders = {folder for (folder,) in rows_of(table.selectExpr(folder_of("location")))}
+    assert len(folders) == len(locations)
+    assert all(re.fullmatch("at-[-A-Za-z0-9]{33,90}", folder) for folder in folders)
 
 
 def test_a_large_location_is_split_and_small_ones_are_not(spark, tmp_path):
@@ -160,7 +159,7 @@ def test_a_large_location_is_split_and_small_ones_are_not(spark, tmp_path):
     small_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
     with settings(spark, small_tasks):
         delivery = write_by_location(table, str(tmp_path), "csv", location="place", key="id", columns=["v"])
-    files = Counter(path.parent.name for path in visible_files(tmp_path))
+    files = Counter(path.parent.name[:-33] for path in visible_files(tmp_path))
     assert delivery.rows == 900_000 and files.pop("at-large") >= 3
     assert len(files) == 20 and max(files.values()) <= 2
 
@@ -193,3 +192,23 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, layout):
         read = read_folder(spark, str(tmp_path), layout, table.columns)
         assert read.rdd.getNumPartitions() > 10
         assert_same_rows(read, rows_of(table))
+
+
+def test_a_foreign_file_with_a_similar_name_is_not_taken_for_a_run_s_own(spark, tmp_path):
+    delivery = write_table(spark.range(3), str(tmp_path))
+    (tmp_path / f"{delivery.run_id[:8]}{str(uuid.uuid4())[8:]}.csv").write_text("id\r\n9\r\n")
+    assert read_folder(spark, str(tmp_path), "csv", ["id"], run_id=delivery.run_id).count() == 3
+
+
+@pytest.mark.parametrize("lost", ["ot>", "</root>", "</id></item></root>"])
+def test_an_xml_file_that_is_cut_off_is_an_error(spark, tmp_path, lost):
+    write_table(spark.range(3), str(tmp_path), "xml", single_file=True)
+    (path,) = visible_files(tmp_path)
+    path.write_text(path.read_text().removesuffix(lost))
+    with pytest.raises((PySparkException, Py4JError), match="cut off"):
+        read_folder(spark, str(tmp_path), "xml", ["id"]).count()
+
+
+def test_csv_names_stay_distinct_on_one_line(spark, tmp_path):
+    write_table(spark.range(1).selectExpr("id", "id", "id").toDF("a\nb", "a b", "c\nd"), str(tmp_path))
+    assert [names for names, _ in delivered(tmp_path).values()] == [["a b_", "a b", "c d"]]

@@ -78,7 +78,7 @@ def test_masking_draws_again_or_fails_rather_than_keep_an_original(spark, catalo
     for seed in range(3):
         assert rows_of(mask_columns(table, {"v": "two"}, tiny, seed, attempts=12)) == [("b", 1), ("a", 1)]
     with pytest.raises(PySparkException, match="too few values"):
-        mask_columns(table, {"v": "one"}, tiny).collect()
+        mask_columns(table, {"v": "one"}, tiny, seed=1).collect()
 
 
 def pack_for(tables, row):

@@ -1,5 +1,6 @@
 """Locations, scratch space and the ledger."""
 
+import errno
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
 from rowmint import RowmintError, storage
+from rowmint.sinks import stores
 from rowmint.sinks.documents import write_named_files
 from rowmint.sinks.stores import Ledger
 from tests.helpers import assert_same_rows, snapshot, visible_files
@@ -71,3 +73,28 @@ def test_a_task_that_dies_between_batches_publishes_no_part_of_its_file(spark, t
     # The Python worker outlives its task for a moment.
     time.sleep(1)
     assert visible_files(tmp_path) == []
+
+
+def test_a_ledger_lists_nothing_and_keeps_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(stores, "REMEMBERED_LABELS", 2)
+    monkeypatch.delattr(storage, "file_names")
+    for number in range(11):
+        ledger = Ledger(spark, str(tmp_path), "id BIGINT")
+        ledger.append(f"batch-{number}", spark.range(number, number + 1, 1, 1))
+        ledger.compact()
+    assert ledger.count_parts() == 3
+    assert [ledger.has(f"batch-{number}") for number in (0, 5, 9, 10)] == [True, False, True, True]
+    assert_same_rows(ledger.read(), [[number] for number in range(11)])
+
+
+def test_a_local_shared_folder_on_a_cluster_draws_a_warning():
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "file:/mnt"}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.warns(UserWarning, match="one mount"):
+        storage.scratch_folder(cluster, "test")
+
+
+def test_only_refusals_of_a_path_count_as_lasting():
+    assert storage.is_lasting(PermissionError(errno.EACCES, "denied"))
+    assert storage.is_lasting(OSError("AWS Error ACCESS_DENIED during PutObject operation"))
+    assert not storage.is_lasting(OSError(errno.ENOSPC, "full")) and not storage.is_lasting(TimeoutError())
