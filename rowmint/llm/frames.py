@@ -41,5 +41,6 @@ def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _join_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = broadcast_if_small(listed.select(F.col("doc_id").alias("listed_id")))
+    ids = listed.select(F.col("doc_id").alias("listed_id"))
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.distinct()
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["listed_id"]), how)
