@@ -5,6 +5,7 @@ Pieces of equal length are interchangeable, so the packing is planned on the his
 sequence is left part empty because of how the data is partitioned.
 """
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -19,12 +20,15 @@ from tokenizers import Tokenizer
 
 from rowmint.errors import RowmintError
 from rowmint.llm.frames import broadcast_if_small, id_and_text, stored
-from rowmint.llm.words import blocks, bounds_of, places_in_runs, split_words
+from rowmint.llm.words import blocks, places_in_runs, split_words
 
 CAPACITY = 4096
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 600_000
+_BLOCK_BYTES = 4 << 20
+_CACHED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 400
+_DIVIDER = "^"
 _PIECES_PER_SHARD = 200_000
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -36,13 +40,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     little-endian unsigned 32-bit numbers. `tokenizer_file` is a JSON file of the `tokenizers` library. A null or
     empty text is just `end_id`. Every row gives pieces, also one with a null or repeated id.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for block in blocks(batches, "text"):
-            encoder = encoder or _Encoder(definition)
-            ids, bounds = encoder.encode(block["text"])
+        for block in blocks(batches, "text", _BLOCK_BYTES):
+            # A worker holds on to a broadcast value between tasks, and so to the words that it has encoded.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            encoded = shared.value["encoder"].encode(block["text"])
+            ids, bounds = encoded.values.to_numpy().astype(_ID, copy=False), encoded.offsets.to_numpy()
             yield _cut(block["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     return id_and_text(docs).mapInArrow(tokenize, _PIECE)
@@ -178,37 +184,50 @@ class _Encoder:
     """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once and then looked up."""
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task per core, so threads of the tokenizer's own would only take turns.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words = pa.array([], pa.large_string())
+        self._encoded = pa.array([], pa.large_list(pa.uint32()))
+        self._divider_ids = self._ids(_DIVIDER)
         probe = " One,  two\nof the\t3 \x0b\x0c.\r\n"
-        self._by_word = self._ids(probe) == [number for word in probe.split() for number in self._ids(word)]
+        word_by_word = [number for word in probe.split() for number in self._ids(word)]
+        self._by_word = self._ids(probe) == word_by_word and len(self._divider_ids) == 1
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of each text among them."""
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each text."""
         if not self._by_word:
-            each = [np.array(self._ids(text), _ID) for text in texts.to_pylist()]
-            return np.concatenate(each), bounds_of([len(ids) for ids in each])
-        words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(words.ids)
-        bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // _ID.itemsize
-        return np.frombuffer(encoded.buffers()[2], _ID, bounds[-1]), bounds
+            return self._each(texts.to_pylist())
+        words = split_words(texts.cast(pa.large_string()))
+        rows = self._rows_of(words.vocabulary)
+        encoded = self._encoded.take(rows).take(words.ids)
+        return pa.LargeListArray.from_arrays(encoded.offsets.take(words.bounds), encoded.values)
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the words are in the cache, after adding the new ones. The earliest, mostly common, ones stay."""
+        known, encoded = self._words[:_CACHED_WORDS], self._encoded[:_CACHED_WORDS]
+        places, rows = pc.index_in(known, distinct).fill_null(-1).to_numpy(), np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(rows < 0)
+        added = (self._together(new[at : at + _WORDS_AT_ONCE].to_pylist()) for at in range(0, len(new), _WORDS_AT_ONCE))
+        self._words, self._encoded = pa.concat_arrays([known, new]), pa.concat_arrays([encoded, *added])
+        return np.where(rows < 0, len(known) + np.cumsum(rows < 0) - 1, rows)
+
+    def _together(self, words: list[str]) -> pa.LargeListArray:
+        """`_each` in one call of the tokenizer, with a divider after every word, unless a word holds that itself."""
+        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(ids == self._divider_ids[0])
+        if len(ends) != len(words):
+            return self._each(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _each(self, texts: list[str]) -> pa.LargeListArray:
+        return pa.array(map(self._ids, texts), self._encoded.type)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), 500):
-            some = words[start : start + 500]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * _ID.itemsize).tolist()
-            self._known.update(zip(some, (ids[first:last] for first, last in zip(bounds, bounds[1:]))))
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
