@@ -7,7 +7,8 @@ the right line by line. Repeated extensions that overlap merge into runs of any
 
 Occurrences are never paired with each other. Each extension is compared with the earliest one that is equal to it,
 which is an aggregate, so a passage that a third of the corpus shares costs one row per occurrence. All steps are
-Spark SQL expressions, and until the last one only hashes and positions move.
+Spark SQL expressions, and until the last one only hashes and positions move. Both sides of their joins grow with
+the corpus, so they are merged and never broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -88,7 +89,7 @@ def _extended_matches(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     runs = f"""array_distinct(flatten(transform(reaches, reach -> transform(
         sequence(reach.width, {min_lines}), width -> slice(around, reach.start + 1, width)))))"""
     extensions = (
-        fingerprints.join(stored(matched, "line-matches"), "fingerprint", "left_semi")
+        fingerprints.join(stored(matched, "line-matches").hint("merge"), "fingerprint", "left_semi")
         .selectExpr("*", f"explode({runs}) AS run")
         .selectExpr("doc_id", "text_hash", "fingerprint", "xxhash64(run.proof) AS content", "run.no AS lines")
     )
@@ -102,7 +103,7 @@ def _later_lines(extensions: DataFrame) -> DataFrame:
     # Stored, because Spark splits a hot key of a join only if no aggregate shares that join's shuffle.
     repeated = stored(earliest.where("n > 1").drop("n"), "line-origins")
     return (
-        placed.join(repeated, ["fingerprint", "content"])
+        placed.join(repeated.hint("merge"), ["fingerprint", "content"])
         .where("place > earliest")
         .selectExpr("doc_id AS repeat_id", "text_hash AS repeat_hash", "explode(lines) AS no")
         .groupBy("repeat_id", "repeat_hash")
