@@ -30,6 +30,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def bounded_sample(table: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """The `rows` rows whose `keys` have the least hash. A filter first keeps about twice as many from being sorted."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53
+    return table.where(place < (2 * rows + 100) / max(1, table.count())).orderBy(place).limit(rows)
+
+
 def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is in the stored table `listed`. Null equals null."""
     return _join_ids(docs, listed, "left_semi")

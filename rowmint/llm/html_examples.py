@@ -7,6 +7,7 @@ telling classes, and bare `div`s or table cells, where only word counts and link
 import re
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _STYLES = ("semantic", "classed", "bare")
@@ -34,8 +35,8 @@ _ARTICLE_ELEMENTS = {"semantic": ("article", "main"), "classed": ('div class="po
 def starter_pages(spark: SparkSession, pages: int = 450, seed: int = 0) -> DataFrame:
     """Rows of `html` and its main `text`, for `train_block_classifier`."""
     random = Random(seed)
-    rows = [labelled_page(_STYLES[number % len(_STYLES)], random) for number in range(pages)]
-    return spark.createDataFrame(rows, "html string, text string")
+    html, text = zip(*(labelled_page(_STYLES[number % len(_STYLES)], random) for number in range(pages)))
+    return spark.createDataFrame(pa.table({"html": html, "text": text}))
 
 
 def labelled_page(style: str, random: Random) -> tuple[str, str]:

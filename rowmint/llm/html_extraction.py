@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmint.llm.decision_tree import Tree, fit_tree
-from rowmint.llm.frames import clean_text
+from rowmint.llm.frames import bounded_sample, clean_text
 from rowmint.llm.html_blocks import FEATURES, text_blocks
 from rowmint.llm.words import blocks, bounds_of
 
@@ -19,9 +19,9 @@ def train_block_classifier(labelled: DataFrame, max_pages: int = 1000, max_depth
 
     The `max_pages` pages with the least hash are used. Null is empty. With no blocks to learn from, all are kept.
     """
-    pages = labelled.select(clean_text("html"), clean_text("text")).orderBy(F.xxhash64("html", "text"))
+    pages = labelled.select(clean_text("html"), clean_text("text"))
     features, labels = [np.zeros((0, len(FEATURES)))], []
-    for html, text in pages.limit(max_pages).collect():
+    for html, text in bounded_sample(pages, max_pages, "html", "text").collect():
         found, rows = text_blocks(html)
         wanted = {" ".join(line.split()) for line in text.split("\n")}
         features.append(rows)

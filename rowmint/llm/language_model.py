@@ -25,6 +25,7 @@ END = "\n"
 
 _COUNTED_BYTES = 12 << 20
 _LATTICE_BYTES = 1 << 17
+_SHIPPED_WORD_BYTES = 100
 
 
 class PieceModel(NamedTuple):
@@ -162,7 +163,8 @@ def _score_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _most_frequent(lexicon: DataFrame, limit: int) -> pa.Table:
-    """The words of as many of the highest frequency classes, four to a doubling, as hold `limit` words at most."""
+    """The short words of as many of the highest frequency classes, four to a doubling, as hold `limit` at most."""
+    lexicon = lexicon.where(F.octet_length("word") <= _SHIPPED_WORD_BYTES)
     level = F.floor(4 * F.log2("seen")).alias("level")
     classes = sorted(lexicon.groupBy(level).count().collect(), reverse=True)
     within = np.cumsum([words for _, words in classes]) <= limit

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmint.llm.frames import id_and_text
+from rowmint.llm.frames import bounded_sample, id_and_text, stored
 from rowmint.llm.personal_data import pattern_spans
 from rowmint.llm.span_tagger import Span
 
@@ -80,19 +80,16 @@ def labelled_passages(docs: DataFrame, rows: int = 6000, seed: int = 0) -> DataF
     draw = F.xxhash64("doc_id", F.lit(seed), "copy")
     copies = -(-rows // max(1, docs.count()))
     start = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    passages = (
-        id_and_text(docs, F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
-        .select(draw.alias("draw"), F.substr("text", start, F.lit(_PASSAGE_CHARS)).alias("passage"))
-        .orderBy("draw", "passage")
-        .limit(rows)
-    )
+    texts = id_and_text(docs, F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+    passages = texts.select(draw.alias("draw"), F.substr("text", start, F.lit(_PASSAGE_CHARS)).alias("passage"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = zip(*(labelled_passage(row["passage"], Random(row["draw"])) for row in batch.to_pylist()))
+            texts, spans = zip(*(labelled_passage(row["passage"], Random(str(row))) for row in batch.to_pylist()))
             yield pa.record_batch({"text": pa.array(texts), "spans": pa.array(spans, _SPANS)})
 
-    return passages.mapInArrow(label, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    return stored(bounded_sample(passages, rows, "draw", "passage").mapInArrow(label, schema), "labelled-passages")
 
 
 def labelled_passage(passage: str, random: Random) -> tuple[str, list[Span]]:

@@ -26,12 +26,12 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 _ESTIMATE = "scope string, centre array<double>, whitener array<double>, log_det double, gain double"
 
 
-def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.02) -> DataFrame:
+def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.02, max_steps: int = 50) -> DataFrame:
     """One row per `scope` of the stored table `points`, with the `centre` and `whitener` of its `vector` column.
 
     `floors` are standard deviations that are added to the coordinates, so that one which is constant in the
     better half does not make every other value infinitely distant. Steps go on until no group's log determinant
-    falls by more than `tolerance`; the floors bound it from below, so they end.
+    falls by more than `tolerance`, which usually takes three or four, but for `max_steps` at most.
     """
     pairs = list(zip(*np.triu_indices(len(floors))))
     sums = F.array(*(F.sum(F.col("vector")[at]) for at in range(len(floors))))
@@ -42,7 +42,7 @@ def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.02)
         return _nearer_half_estimate(shells.sort_by("shell"), np.asarray(floors))
 
     estimates = stored(_median_start(points, floors), "mcd")
-    while True:
+    for _ in range(max_steps):
         shells = (
             points.join(broadcast_if_small(estimates, BROADCAST_ESTIMATES), "scope")
             .groupBy("scope", "log_det", shell.alias("shell"))
@@ -50,7 +50,8 @@ def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.02)
         )
         estimates = stored(shells.groupBy("scope").applyInArrow(solve, _ESTIMATE), "mcd")
         if estimates.where(F.col("gain") > tolerance).count() == 0:
-            return estimates.select("scope", "centre", "whitener")
+            break
+    return estimates.select("scope", "centre", "whitener")
 
 
 def squared_distance(dimensions: int) -> Column:

@@ -12,11 +12,10 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowmint.llm.bilstm import Network, gradient, random_network, tag_scores
 from rowmint.llm.crf import best_paths, likelihood_gradient, surely_plain
-from rowmint.llm.frames import clean_text
+from rowmint.llm.frames import bounded_sample, clean_text
 from rowmint.llm.words import bounds_of, equal_runs, places_in_runs
 
 # A window decides `CORE` characters and sees `MARGIN` more on either side.
@@ -106,7 +105,7 @@ def train_tagger(
                 span -> (span.kind, span.start - skipped AS start, span.end - skipped AS end)) AS marks""",
         )
     )
-    sample = parts.orderBy(F.xxhash64("part", "marks")).limit(max_rows).collect()
+    sample = bounded_sample(parts, max_rows, "part", "marks").collect()
     return fit_tagger([(part, [Span(*mark) for mark in marks or ()]) for part, marks in sample], hidden, steps, seed)
 
 
