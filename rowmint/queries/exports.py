@@ -1,6 +1,7 @@
 """Whole exports, sized by the stored tables and read back from their folders."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import cycle, islice
 
@@ -130,7 +131,8 @@ def export_added_locales(spark: SparkSession, data_dir: str) -> DataFrame:
         _, table = _exported(spark, {**spec, "locale": asked}, catalog, column_salt(DEFAULT_SEED, asked), vocabularies)
         return table.selectExpr(f"'{ADDED_LOCALES[asked]}' AS locale", "*")
 
-    return reduce(DataFrame.union, map(exported, ADDED_LOCALES))
+    with ThreadPoolExecutor(len(ADDED_LOCALES)) as side_by_side:
+        return reduce(DataFrame.union, side_by_side.map(exported, ADDED_LOCALES))
 
 
 def resume_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
