@@ -47,14 +47,13 @@ class JaccardJoin:
         texts = id_and_text(docs)
 
         self._members = stored(_with_representatives(set_digests(texts, width)), "members")
-        roles = self._members.groupBy("doc_id").agg(F.expr("any(doc_id = representative_id) AS represents"))
-        originals = without_ids(texts, stored(roles.where("represents IS NOT TRUE"), "copies"))
+        originals = _representative_texts(texts, self._members)
         total = self._members.where("doc_id = representative_id").agg(F.sum("n_shingles")).first()[0] or 0
 
         profiles = set_profiles(originals, width, percent, groups, total)
         self._profiles = stored(profiles.withColumn("point", F.monotonically_increasing_id()), "profiles")
         self._entries = stored(_bucket_entries(self._profiles, percent), "buckets")
-        self._texts = stored(with_ids(texts, self._profiles), "candidate-texts")
+        self._texts = stored(with_ids(originals, self._profiles), "candidate-texts")
 
     def members(self) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_shingles` and `representative_id`, the least id with its set."""
@@ -147,6 +146,13 @@ def _with_representatives(digests: DataFrame) -> DataFrame:
     return digests.join(copied, "digest", "left").selectExpr("doc_id", "n_shingles", representative)
 
 
+def _representative_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The representatives' rows, each once. Only those whose id is repeated are shuffled for that."""
+    roles = members.groupBy("doc_id").agg(F.expr("any(doc_id = representative_id) AS stays"), F.count("*").alias("n"))
+    unusual = stored(roles.where("stays IS NOT TRUE OR n > 1"), "copies")
+    return without_ids(texts, unusual).union(with_ids(texts, unusual.where("stays")).distinct())
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(broadcast_if_small(components), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))

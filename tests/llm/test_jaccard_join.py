@@ -88,3 +88,22 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     found = connected_components(spark.createDataFrame(links * 2, "left_id long, right_id long")).collect()
     labels = least_reachable([*nodes, 999], links[:-2])
     assert sorted(map(tuple, found)) == sorted((node, label) for node, label in labels.items() if node != label)
+
+
+def test_a_large_group_of_near_copies_needs_about_one_verification_a_member(spark, monkeypatch):
+    verified, verify = [], JaccardJoin._verified
+
+    def counting(join, candidates):
+        verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    random, rows = Random(4), []
+    base = words_of(prose(random, 150))
+    for doc_id in range(6000):
+        place = random.randrange(len(base))
+        rows.append((doc_id, " ".join([*base[:place], f"own{doc_id}", *base[place + 1 :]])))
+    rows += [rows[7]] * 2000 + [(7, "another text under one id"), (9000, "Another text under one id")]
+    found = JaccardJoin(documents(spark, rows)).components()
+    assert [tuple(row) for row in found.groupBy("component_id").count().collect()] == [(0, len(rows))]
+    assert sum(verified) < 6100
