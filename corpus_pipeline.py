@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of the stored tables. All
-but the last return documents with the columns they were given. Where a stage drops by `doc_id`, rows that share an
-id, or have none, stay or go together.
+but the last return documents with the columns they were given, whatever those are called. Texts are taken whole,
+however long, and a table without rows gives none.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -23,12 +23,20 @@ from rowmint.session import build_session, spread
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or are outliers in their language and source."""
+    """Drop the documents that fail the base rules or are outliers in their language and source.
+
+    Null and empty texts fail. A null language or source is a group of its own. Rows that share an id, or have none,
+    all go if one of them does, and otherwise all stay.
+    """
     return without_ids(docs, stored(judge_quality(docs).where("NOT kept").select("doc_id"), "rejected"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines, bring `n_chars` up to date, and drop the documents that lose every word."""
+    """Cut out repeated runs of lines, bring `n_chars` up to date, and drop the documents that lose every word.
+
+    Null and empty texts stay as they are. Of equal texts, that with the least id keeps its lines, and a null id is the
+    least. A repeated row is no repeat of itself, so all of its copies stay.
+    """
     cut = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("given")))
     changed = F.col("n_removed_lines") > 0
     new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("given.n_chars"))}
@@ -37,7 +45,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the least id, and of its rows the least text."""
+    """Keep one document of each group of near duplicates: that with the least id, and of its rows the least text.
+
+    A null or wordless text is a group of its own, and a row without an id always stays.
+    """
     groups = JaccardJoin(docs).components().where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
     affected = stored(groups.where("doc_id != component_id OR count > 1"), "duplicates")
     repeated = with_ids(docs, affected.where("doc_id = component_id"))
@@ -46,13 +57,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table `benchmark`, even with a few words replaced."""
+    """Drop the documents that hold a passage of the table `benchmark`, even with a few words replaced.
+
+    Null and empty texts stay, as everything does if the benchmark is empty. Rows that share an id, or have none, all go
+    if one of them does.
+    """
     verdicts = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
     return without_ids(docs, stored(verdicts.where("contaminated").select("doc_id"), "contaminated"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 4096 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 4096 tokens.
+
+    A null or empty text is one end token. Every row is packed, also one with a null or repeated id. Pieces of equal
+    length take their places in an order that follows from their ids.
+    """
     return packing_manifest(docs)
 
 
