@@ -1,4 +1,8 @@
-"""Operators that prepare a text corpus for language-model training. Nothing else in the library depends on them."""
+"""Operators that prepare a text corpus for language-model training. Nothing else in the library depends on them.
+
+Every operator takes texts whole, however long, gives no rows for a table without rows, and is not disturbed by further
+columns, whatever they are called. Its docstring says what becomes of nulls, ties and repeated rows.
+"""
 
 import sys
 

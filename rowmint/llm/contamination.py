@@ -45,6 +45,7 @@ def find_contamination(
     document's tokens that agree with an item within such windows.
 
     Rows that share an id, or have none, get one joint result. Masks that could miss an overlap are refused.
+    An empty table gives no rows, and other columns are ignored.
     """
     if window > _MAX_WINDOW or not misses_nothing(masks, window, substitutions):
         raise RowmintError(f"the masks must cover {substitutions} substitutions in {window} <= {_MAX_WINDOW} tokens")

@@ -35,7 +35,7 @@ def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
     Block-level tags and `<br>` part blocks. Character references are decoded, and white space in a block, the
     no-break kind included, becomes one space. Scripts, styles and hidden elements are never text. Null or empty
     HTML, or a page with nothing to keep, gives the empty text. Null and repeated ids and URLs are passed on.
-    Nothing is shuffled.
+    An empty table gives no rows, and other columns are ignored. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,8 @@ class JaccardJoin:
 
     A document's set holds its distinct runs of `width` words, with A-Z in lower case. Fewer words are one shingle.
     A null text, or one without words, has the empty set and no links, and neither has a row without an id. Rows
-    that share an id are one document, which links wherever one of its texts does. Other columns are ignored.
+    that share an id are one document, which links wherever one of its texts does. A pair exactly at the threshold
+    links. An empty table gives no rows, and other columns are ignored.
 
     `groups`, the length of the count vectors, and `tile`, the points in one R-tree, change only the cost.
     """

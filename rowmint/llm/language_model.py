@@ -55,6 +55,7 @@ def score_documents(
 
     A null or empty text is just the end. A null `held_out` is false. Repeated rows are each counted and scored.
     Without training documents the starting weights stay, and every `base_score` is 0.
+    An empty table gives no rows, and other columns are ignored.
     """
     texts = id_and_text(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     partial_counts = texts.mapInArrow(_count_tokens, "word string, seen long, trained long")

@@ -31,7 +31,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
     Every row is returned, with all its columns; only ones named like the two added are replaced. Null and empty
     texts stay as they are. A null id comes first. Rows equal in id and text are one document and get one result;
-    different texts under one id are ordered by their hash.
+    different texts under one id are ordered by their hash. An empty table gives no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise RowmintError("min_lines and min_words must be at least 1")

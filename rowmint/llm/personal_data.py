@@ -48,7 +48,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     All `pattern_spans` are in it. The tagger reads every character of every text, and those of its spans that
     overlap none of them and pass `is_plausible` are added as `learned`. Places count code points, and the end is
     exclusive. Spans are ordered by kind, as in `KINDS`, and then by start. Nothing is shuffled. A null or empty text
-    has no spans; null and repeated ids are passed on.
+    has no spans; null and repeated ids are passed on. An empty table gives no rows, and other columns are ignored.
     """
     order = [*KINDS, *tagger.kinds]
 

@@ -56,6 +56,7 @@ def judge_quality(docs: DataFrame, false_alarm_rate: float = 1e-4, min_group: in
     A group with under `min_group` distinct vectors is measured against its language, or else the corpus. If that
     is too small as well, `distance` is null and only the base rules apply. A null text has no words, and a null
     language or source is a group like any other. Repeated rows and copies are all judged, but count once.
+    Length as such is never a fault. An empty table gives no rows, and other columns are ignored.
     """
     vector = F.expr(f"IF(base_failed, NULL, array({', '.join(_COORDINATES)}))")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

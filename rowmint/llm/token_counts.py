@@ -22,6 +22,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     Words are parted by ASCII white space and taken as they are, however long. Each is cut from the left into the
     longest of `pieces` (see `vocabularies.word_pieces`) that fits. As in WordPiece, a word in which that gets stuck
     is one unknown token. A null or empty text counts 0; null and repeated ids are passed on.
+    An empty table gives no rows, and other columns are ignored.
     """
     automaton = LongestMatchAutomaton(pieces)
 

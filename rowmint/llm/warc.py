@@ -67,6 +67,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     the largest id is the `response`, and the others are `revisit` records that refer to it. A null id is the
     smallest and has no `Page-ID` field; a null URL becomes `about:blank`. Repeated rows each get a record. Files are
     published only after every task has succeeded, so a failed attempt adds nothing that a reader would see.
+    An empty table adds no file, and other columns are ignored.
     """
     folder = qualified(pages.sparkSession, folder)
     run, date = uuid.uuid4(), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  WORDS",
-    "no\xa0break and other\x85spaces \x1c\x1f",
-    "nul\x00byte é İ ΣΊΣΥΦΟΣ 😀😀 日本語のテキスト <|endoftext|> it's",
+    "no\xa0break\N{EM SPACE}and\N{LINE SEPARATOR}other\x85spaces \x1c\x1f",
+    "nul\x00byte e\N{COMBINING ACUTE ACCENT} İ ΣΊΣΥΦΟΣ 😀😀 日本語のテキスト <|endoftext|> it's",
     "line\r\nline\r\n\r\nline\nline\n",
     "x" * 20_000,
     "again " * 30_000,

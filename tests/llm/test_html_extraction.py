@@ -32,7 +32,7 @@ def classifier(spark):
         ("<div hidden><p>no</div><p style='display: none'>no<p>yes</b></span><svg><text>no</text></svg>", ["yes"]),
         ("<title>no</title>yes<script>never closed", ["yes"]),
         ('yes <a href="cut off', ["yes"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
         pytest.param("<div><b>" * 30_000 + "deep" + "</i>" * 30_000 + "<!--" * 30_000, ["deep"], id="deep"),
     ],
 )

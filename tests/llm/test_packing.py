@@ -54,7 +54,8 @@ def test_the_plan_equals_packing_item_by_item():
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     random = Random(2)
-    signs = [*"aJΣİß'sd1. \n\t\x0b\x1c\x85\xa0́̌가😀", "<|endoftext|>", "'ll"]
+    signs = [*"aJΣİß'sd1. \n\t\x0b\x1c\x85\xa0😀", "<|endoftext|>", "'ll"]
+    signs += "\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}"
     rows = with_odd_rows([*("".join(random.choices(signs, k=size)) for size in range(300)), "2 ^ 3 = 2^3"])
     found = token_pieces(documents(spark, rows), tokenizer_file(name), 1, capacity=64).collect()
     assert in_order((*row[:4], bytes(row.ids)) for row in found) == in_order(expected_pieces(rows, name, 64))

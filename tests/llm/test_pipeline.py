@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from rowmint.llm import queries
 from rowmint.llm.frames import stored
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import DOCUMENTS, documents, in_order, prose, with_odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,24 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
     assert sorted(row.doc_id for row in packed) == [doc_id for doc_id, *_ in kept]
 
 
+@pytest.mark.parametrize(
+    "stage, survivors",
+    [
+        (corpus_pipeline.drop_low_quality, [None, 4, 4, 5, 6]),
+        (corpus_pipeline.drop_repeated_lines, [None, 1, 2, 3, 4, 4, 6]),
+        (corpus_pipeline.drop_near_duplicates, [None, 1, 2, 3, 4, 6]),
+        (corpus_pipeline.drop_contaminated, [None, 1, 2, 3, 4, 4, 5, 6]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, no_rows, stage, survivors):
+    random = Random(2)
+    copied = prose(random, 80)
+    texts = [(None, prose(random, 80)), (1, None), (2, ""), (3, " \n"), (4, copied), (5, copied)]
+    rows = {doc_id: (doc_id, text, None, None, None) for doc_id, text in [*texts, (6, prose(random, 200_000, 70))]}
+    docs = spark.createDataFrame([*rows.values(), rows[4]], DOCUMENTS)
+    assert in_order(stage(spark, docs, no_rows).collect()) == in_order(map(rows.get, survivors))
+
+
 @pytest.mark.parametrize(
     "query",
     [
