@@ -12,7 +12,6 @@ from rowmint.functions.sql import is_among, literal, matches, switch, unquoted
 from rowmint.sources.catalog import Catalog
 
 PERCENT_TEXT = r"[0-9]+(?:\.[0-9]+)?"
-OPTIONS_TYPE = "STRUCT<pattern STRING, end_datetime DATE, domain STRING, schemes ARRAY<STRING>, text STRING>"
 
 _STRING = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
 _LIST = rf"\[\s*+(?:{_STRING}\s*+(?:,\s*+{_STRING}\s*+)*+)?\]"

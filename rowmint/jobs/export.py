@@ -22,7 +22,7 @@ from rowmint.operators.vocabulary import Vocabularies
 from rowmint.plans.requests import DEFAULT_FOLDER, STATUS_FAILURE, STATUS_SUCCESS
 from rowmint.session import tasks_for_cells
 from rowmint.sinks.stores import store
-from rowmint.sinks.tables import Delivery, deliver, write_table
+from rowmint.sinks.tables import Delivery, write_table
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog
 from rowmint.sources.open_catalog import with_typed_methods
 from rowmint.sources.specs import parse_specs

@@ -10,8 +10,8 @@ from rowmint.operators.shaping import flatten_newlines
 from rowmint.operators.unique import unique_values
 from rowmint.operators.vocabulary import with_drawn
 from rowmint.queries.inputs import distinct_staged_rows, spread_table, stored_vocabularies
-from rowmint.session import tasks_for_cells
-from rowmint.sinks.stores import store
+from rowmint.session import spread, tasks_for_cells
+from rowmint.sinks.stores import store, store_with_quarantine
 from rowmint.sources.catalog import DEFAULT_LOCALE, Catalog, read_catalog
 from rowmint.sources.open_catalog import starter_catalog, with_starter_packs
 from rowmint.sources.tables import read_table
@@ -35,10 +35,10 @@ def gen_locale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values in each staged row's own locale. Rows whose locale has no pack are set aside."""
     catalog = read_catalog(spark, data_dir)
     rows = distinct_staged_rows(spark, data_dir, "locale").fillna({"locale": DEFAULT_LOCALE})
-    has_pack = is_among("locale", catalog.locales)
-    store(rows.where(f"NOT {has_pack}"), scratch_folder(spark, "unknown-locales"))
+    rows = store_with_quarantine(rows, scratch_folder(spark, "locales"), f"NOT {is_among('locale', catalog.locales)}")
     columns = _columns("company", "street_address", "postcode", "country", "license_plate")
-    return with_generated(rows.where(has_pack), columns, catalog, ["locale", "row_id"], locale_column="locale")
+    accepted = spread(rows.where("shelf = 'accepted'").drop("shelf"))
+    return with_generated(accepted, columns, catalog, ["locale", "row_id"], locale_column="locale")
 
 
 def gen_params(spark: SparkSession, data_dir: str) -> DataFrame:

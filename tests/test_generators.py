@@ -111,7 +111,7 @@ def test_rows_use_their_own_locale_and_unknown_ones_are_set_aside(spark, tables)
     assert sorted(row[:2] for row in rows) == sorted(item for item in locales.items() if item[1] in tables.locales)
     for locale, (place, method) in product(tables.locales, list(enumerate(table.columns))[2:]):
         assert_method_values(tables, locale, method, [row[place] for row in rows if row[1] == locale])
-    refused = spark.read.parquet(str(newest_scratch(spark, "unknown-locales")))
+    refused = spark.read.parquet(str(newest_scratch(spark, "locales") / "shelf=quarantine"))
     assert_same_rows(refused, [item for item in locales.items() if item[1] not in tables.locales])
 
 
