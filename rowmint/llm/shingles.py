@@ -35,10 +35,12 @@ from rowmint.llm.words import (
 )
 
 _SHINGLES_PER_BUCKET = 1_000_000
-_BUCKETS = range(256, 1 << 23)
+# Buckets are dealt to tasks by hash, which is only even if there are several to a task.
+_BUCKETS = range(1024, 1 << 23)
 _LEVEL_SHIFT = 55
 # A roster numbers and counts its documents in two bytes.
 _BLOCK_ROWS = (1 << 16) - 1
+_ROSTER_PARTS = 32
 
 _PARCEL = "bucket long, block long, keys binary, counts binary, holders binary"
 
@@ -96,7 +98,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, a parcel for each bucket, and the roster, which travels under a negative bucket of its own."""
+    """Per block, a parcel for each bucket, and the roster, whose parts travel under negative buckets of their own."""
     limited = (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS))
     for number, block in enumerate(blocks(limited, "text")):
         block_id = block["task"][0].as_py() << 32 | number
@@ -108,13 +110,14 @@ def _ask(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         distinct, holders = tokens[order[runs[:-1]]], np.diff(runs).astype(np.uint16)
 
         cuts = equal_runs(distinct >> 32)
+        routes = np.append(distinct[cuts[:-1]] >> 32, np.arange(_ROSTER_PARTS) - (block_id + 1) * _ROSTER_PARTS)
         yield pa.record_batch(
             {
-                "bucket": np.append(distinct[cuts[:-1]] >> 32, -1 - block_id),
-                "block": np.full(len(cuts), block_id),
-                "keys": [*_packed(distinct.astype(np.uint32), cuts), block["doc_id"].to_numpy().tobytes()],
-                "counts": [*_packed(holders, cuts), holders.tobytes()],
-                "holders": [*[b""] * (len(cuts) - 1), owners[order].astype(np.uint16).tobytes()],
+                "bucket": routes,
+                "block": np.full(len(routes), block_id),
+                "keys": _packed(distinct.astype(np.uint32), cuts) + _in_parts(block["doc_id"].to_numpy()),
+                "counts": _packed(holders, cuts) + _in_parts(holders),
+                "holders": [b""] * (len(cuts) - 1) + _in_parts(owners[order].astype(np.uint16)),
             }
         )
 
@@ -133,7 +136,7 @@ def _answer(parcels: pa.Table) -> pa.Table:
 
 
 def _profile(parcels: pa.Table, percent: int, groups: int) -> pa.Table:
-    roster, answers = parcels.slice(0, 1), parcels.slice(1)
+    roster, answers = parcels[:_ROSTER_PARTS], parcels[_ROSTER_PARTS:]
     doc_ids, holders = _unpacked(roster["keys"], np.int64), _unpacked(roster["counts"], np.uint16)
     owners = _unpacked(roster["holders"], np.uint16)
     sizes = np.bincount(owners, minlength=len(doc_ids))
@@ -166,5 +169,9 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
     return [values[first:last].tobytes() for first, last in zip(cuts, cuts[1:])]
 
 
+def _in_parts(values: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.array_split(values, _ROSTER_PARTS)]
+
+
 def _unpacked(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), dtype)
