@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowmint.errors import RowmintError
+from rowmint.functions.sql import lookup
 from rowmint.llm.frames import broadcast_if_small, id_and_text, stored
 from rowmint.llm.words import blocks, places_in_runs, split_words
 
@@ -29,7 +30,7 @@ _BLOCK_BYTES = 4 << 20
 _CACHED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 400
 _DIVIDER = "^"
-_PIECES_PER_SHARD = 200_000
+_SHARDS, _SHARD_SIZES = 1000, range(50, 500_000)
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -39,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before the piece), `length` and `ids`, as
     little-endian unsigned 32-bit numbers. `tokenizer_file` is a JSON file of the `tokenizers` library. A null or
     empty text is just `end_id`. Every row gives pieces, also one with a null or repeated id.
+    An empty table gives no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
@@ -73,9 +75,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     placements = np.array(plan_packing(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, placements.T))))
-    shards = 1 + max(histogram.values(), default=0) // _PIECES_PER_SHARD
     return (
-        _ranked_within_length(rows, max(shards, 16))
+        _ranked_within_length(rows, histogram)
         .join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < first_rank + sequences * per_sequence")
         .selectExpr(
@@ -170,9 +171,11 @@ class _Packer:
         return run._replace(gap=run.gap - length * per_sequence)
 
 
-def _ranked_within_length(rows: DataFrame, shards: int) -> DataFrame:
-    """Number the pieces of each length from 0. A length is split into shards, as one may hold most of the pieces."""
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A frequent length is split into shards of bounded size."""
+    shard_size = int(np.clip(sum(histogram.values()) // _SHARDS, _SHARD_SIZES[0], _SHARD_SIZES[-1]))
+    shards = [1 + histogram.get(length, 0) // shard_size for length in range(1 + max(histogram, default=0))]
+    sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, piece), {lookup(shards, 'int(length)')})"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     starts = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("doc_id", "piece")) - 1
