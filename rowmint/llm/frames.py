@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmint.session import default_settings
 from rowmint.sinks.stores import store
 from rowmint.storage import scratch_folder
 
 # Rows of a few numbers each: well under 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
+# A batch of texts is held several times over, outside the JVM's heap and again in the Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7900k"}
+
 
 def clean_text(column: str) -> Column:
     """The column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
@@ -22,7 +26,8 @@ def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """The table, written to the shared folder and read back: computed once, and safe from lost executors."""
-    return store(table, scratch_folder(table.sparkSession, purpose))
+    with default_settings(table.sparkSession, _SMALL_BATCHES):
+        return store(table, scratch_folder(table.sparkSession, purpose))
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -23,7 +23,7 @@ from rowmint.llm.words import Words, blocks, split_words
 # The token that ends every text. It is white space, so no word is spelled like it.
 END = "\n"
 
-_COUNTED_BYTES = 12 << 20
+_COUNTED_BYTES = 8 << 20
 _LATTICE_BYTES = 1 << 17
 _SHIPPED_WORD_BYTES = 100
 

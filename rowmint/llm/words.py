@@ -11,7 +11,7 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The arrays made from a block take about twenty times its size.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +64,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BLOC
             stop = max(start + 1, np.searchsorted(bounds, bounds[start] + max_bytes, side="right") - 1)
             yield batch.slice(start, stop - start)
             start = stop
+            # Arrow would otherwise keep what the block has freed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
