@@ -43,7 +43,8 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
     "breadcrumbs pagination sidebar side aside widget related complementary footer foot contentinfo copyright cookie "
     "cookies consent notice alert modal popup newsletter subscribe signup share social comment comments reply replies "
-    "discussion masthead".split()
+    "discussion masthead topbar toolbar menubar topnav crumbs pager rail teaser teasers recommended search login "
+    "legal disclaimer gdpr".split()
 )
 _HEADER_WORDS = frozenset("header head byline meta".split())
 _ARTICLE_WORDS = frozenset("article main content post entry story".split())
@@ -55,6 +56,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
@@ -142,11 +144,12 @@ class _Scanner:
             self._close(name)
         if name in _BREAKING and self._open[-1].block_tag == "p":
             self._close("p")
-        found = _ATTRIBUTE.findall(attribute_text.lower()) if attribute_text else ()
-        attributes = {key: "".join(spellings) for key, *spellings in found}
+        found = _ATTRIBUTE.findall(attribute_text) if attribute_text else ()
+        attributes = {key.lower(): "".join(spellings) for key, *spellings in found}
         naming = " ".join(attributes.get(key, "") for key in ("class", "id", "role")) if attributes else ""
-        hints = set(re.findall("[a-z]+", naming)) if name in _BREAKING and name not in ("html", "body") else set()
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        is_section = name in _BREAKING and name not in ("html", "body")
+        hints = set(map(str.lower, _NAME_PART.findall(naming))) if is_section else set()
+        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").lower().replace(" ", "")
 
         outer = self._open[-1]
         furniture = outer.furniture

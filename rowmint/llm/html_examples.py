@@ -32,7 +32,7 @@ _MARKED_PARTS = {
 _ARTICLE_ELEMENTS = {"semantic": ("article", "main"), "classed": ('div class="post"',), "bare": ("div", "td")}
 
 
-def starter_pages(spark: SparkSession, pages: int = 450, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, pages: int = 900, seed: int = 0) -> DataFrame:
     """Rows of `html` and its main `text`, for `train_block_classifier`."""
     random = Random(seed)
     html, text = zip(*(labelled_page(_STYLES[number % len(_STYLES)], random) for number in range(pages)))
@@ -47,26 +47,32 @@ def labelled_page(style: str, random: Random) -> tuple[str, str]:
         choices = ([table[name] for table in tables if name in table] for name in names if random.random() < chance)
         return "".join(_furniture(*random.choice(parts), style, random) for parts in choices if parts)
 
+    # Some sites mark their furniture but not their article.
+    is_marked = style != "bare" and random.random() < 0.7
     lines = [_words("story", 2, 14, random)]
-    body = f"<h1>{lines[0]}</h1>"
+    above, body = "", f"<h1>{lines[0]}</h1>"
     if style != "bare" and random.random() < 0.3:
         body = f"<header>{body}<p>{_words('site', 2, 8, random)}</p></header>"
+    elif random.random() < 0.2:
+        above, body = body, ""
     for _ in range(random.randint(1, 9)):
-        tag = random.choice(["p"] * 8 + ["h2", "blockquote"] + ([] if style == "bare" else ["li", "div", "td"]))
+        tag = random.choice(["p"] * 8 + ["h2", "blockquote"] + ["li", "div", "td"] * is_marked)
         lines.append(_words("story", *((1, 12) if tag == "h2" or random.random() < 0.25 else (13, 140)), random))
-        if style == "bare" and len(lines[-1].split()) > 20 and random.random() < 0.3:
+        if not is_marked and len(lines[-1].split()) > 20 and random.random() < 0.3:
             tag = "div"
-        linked = random.randint(0, len(lines[-1].split()) // (4 if style == "bare" else 2)) * (random.random() < 0.3)
+        linked = random.randint(0, len(lines[-1].split()) // (2 if is_marked else 4)) * (random.random() < 0.3)
         body += f"<{tag}>{lines[-1].replace('story', '<a href=x>story</a>', linked)}</{tag}>"
         body += furniture("advert", "form", chance=0.05) if style != "bare" else ""
     if random.random() < 0.2:
         body += _furniture(*_PARTS["menu"], "bare", random)
 
-    article = _element(random.choice(_ARTICLE_ELEMENTS[style]), body + furniture("comments", chance=0.2))
-    unmarked = _element("div", f"<p>{_words('site', 3, 60, random)}</p>") * (style != "bare" and random.random() < 0.4)
+    element = random.choice(_ARTICLE_ELEMENTS[style if is_marked else "bare"])
+    article = _element(element, body + furniture("comments", chance=0.2))
+    unmarked = _element(random.choice(["p", "div"]), _words("site", 3, 60, random))
+    unmarked *= is_marked and random.random() < 0.4
     before = furniture("notice", "header", "menu", "advert")
     after = furniture("comments", "sidebar", "form", "footer")
-    return f"<html><body>{before}{article}{unmarked}{after}</body></html>", "\n".join(lines)
+    return f"<html><body>{before}{above}{article}{unmarked}{after}</body></html>", "\n".join(lines)
 
 
 def _furniture(element: str, css_class: str, contents: tuple[str, ...], style: str, random: Random) -> str:

@@ -14,7 +14,7 @@ from rowmint.llm.html_blocks import FEATURES, text_blocks
 from rowmint.llm.words import blocks, bounds_of
 
 
-def train_block_classifier(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 9, min_leaf: int = 5) -> Tree:
+def train_block_classifier(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 12, min_leaf: int = 3) -> Tree:
     """Fit a tree to pages whose main text is known: `html`, and `text` with a line per block to keep.
 
     The `max_pages` pages with the least hash are used. Null is empty. With no blocks to learn from, all are kept.

@@ -67,6 +67,8 @@ def test_hand_written_and_odd_pages(spark, classifier):
         f'<div class="cookie-bar">{OTHER}</div><div id=content>{article}<div class="comment"><p>{OTHER}</div></div>',
         f"<form><div class='with-sidebar'>{article}<div class=sidebar>{MENU}</div></div></form>",
         f"<table><tr><td>{MENU}<td>{article}<tr><td>&copy; A site</table>",
+        f"<nav>{MENU}</nav><div>{article}</div><div class=comments><p>{OTHER}</div><footer><p>{OTHER}",
+        f"<DIV CLASS=TopNav>{OTHER}</DIV>{article.replace('</h1>', '</h1><main>')}</main><p id=siteFooter>{OTHER}",
     ]
     rows = [(number, "http://example.org", page, wanted) for number, page in enumerate(pages)]
     rows += [rows[0], (None, None, None, ""), (8, "", "", ""), (9, "", f"<nav>{MENU}</nav>", "")]
