@@ -27,7 +27,7 @@ CAPACITY = 4096
 
 _ID = np.dtype("<u4")
 _BLOCK_BYTES = 4 << 20
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 _WORDS_AT_ONCE = 400
 _DIVIDER = "^"
 _SHARDS, _SHARD_SIZES = 1000, range(50, 500_000)
