@@ -26,8 +26,13 @@ def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """The table, written to the shared folder and read back: computed once, and safe from lost executors."""
+    return stored_in(table, scratch_folder(table.sparkSession, purpose))
+
+
+def stored_in(table: DataFrame, folder: str) -> DataFrame:
+    """`stored`, in a new folder of the caller's choice."""
     with default_settings(table.sparkSession, _SMALL_BATCHES):
-        return store(table, scratch_folder(table.sparkSession, purpose))
+        return store(table, folder)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -10,7 +10,7 @@ from rowmint.llm.html_extraction import extract_main_text, train_block_classifie
 from rowmint.llm.jaccard_join import JaccardJoin
 from rowmint.llm.language_model import score_documents
 from rowmint.llm.line_dedup import remove_repeated_runs
-from rowmint.llm.packing import pack, token_pieces
+from rowmint.llm.packing import pack, sequences, token_pieces
 from rowmint.llm.personal_data import KINDS, find_personal_data
 from rowmint.llm.personal_examples import labelled_passages
 from rowmint.llm.quality import judge_quality
@@ -96,8 +96,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of `docs`, each with the CRC-32 of its ids in place of the ids, which then need not move."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that `packing_manifest` describes, each with its token `ids`, `doc_ids` and `offsets`."""
+    return sequences(pack(_pieces(docs)))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +127,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(_documents(spark, data_dir)).components()
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
