@@ -4,10 +4,13 @@ Each stage takes a session, the documents that the stage before has kept, and th
 but the last return documents with the columns they were given, whatever those are called. Texts are taken whole,
 however long, and a table without rows gives none.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--token-ids] [--state FOLDER]
 """
 
 import argparse
+import json
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from rowmint.llm.frames import stored, with_ids, without_ids
 from rowmint.llm.jaccard_join import JaccardJoin
 from rowmint.llm.line_dedup import remove_repeated_runs
 from rowmint.llm.quality import judge_quality
-from rowmint.llm.queries import packing_manifest, read_corpus_table
+from rowmint.llm.queries import packing_manifest, read_corpus_table, training_sequences
+from rowmint.llm.stages import resume_stages, run_stages
 from rowmint.llm.words import WORD_PATTERN
 from rowmint.session import build_session, spread
 
@@ -86,15 +90,25 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each result is written as Parquet and read back for the next."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
-    return docs
+    return run_stages(spread(read_corpus_table(spark, data_dir, "documents")), STAGES, data_dir)[-1]
 
 
-if __name__ == "__main__":
+def main(command_line: Sequence[str] | None = None) -> None:
+    """Write the packed corpus, and print as JSON how many documents there were and how many each filter kept."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("output", help="a new folder for the packed corpus")
+    parser.add_argument("--token-ids", action="store_true", help="write the sequences, not just each piece's place")
+    parser.add_argument("--state", help="keep each filter's result here, and skip the filters that have one already")
+    arguments = parser.parse_args(command_line)
+
+    docs = read_corpus_table(build_session("corpus-pipeline"), arguments.tables, "documents")
+    apply = partial(resume_stages, state=arguments.state) if arguments.state else run_stages
+    kept = apply(spread(docs), STAGES[:-1], arguments.tables)
+    packed = training_sequences(kept[-1]) if arguments.token_ids else packing_manifest(kept[-1])
+    packed.write.parquet(arguments.output)
+    print(json.dumps({"documents": docs.count()} | {name: table.count() for (name, _), table in zip(STAGES, kept)}))
+
+
+if __name__ == "__main__":
+    main()
