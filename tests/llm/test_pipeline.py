@@ -1,3 +1,5 @@
+import json
+import zlib
 from random import Random
 
 import pytest
@@ -43,6 +45,25 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
     assert sorted(row.doc_id for row in packed) == [doc_id for doc_id, *_ in kept]
 
 
+def test_the_command_writes_the_sequences_that_its_manifest_describes(spark, tmp_path, capsys):
+    random = Random(3)
+    texts, question = [prose(random, words, 30) for words in (3000, 900, 700, 400, 80)], prose(random, 30)
+    rows = enumerate([*texts, None, texts[1], f"{prose(random, 60)} {question}"])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    for output, *flags in (["manifest"], ["sequences", "--token-ids"]):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/{output}", "--state", f"{tmp_path}/state", *flags])
+        assert list(json.loads(capsys.readouterr().out).values()) == [8, 7, 6, 6, 5]
+
+    ids = {row.sequence_id: row.ids for row in spark.read.parquet(f"{tmp_path}/sequences").collect()}
+    pieces = spark.read.parquet(f"{tmp_path}/manifest").collect()
+    assert {piece.doc_id for piece in pieces} == set(range(len(texts)))
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 @pytest.mark.parametrize(
     "stage, survivors",
     [
