@@ -129,7 +129,7 @@ def _write_files(
     staging: str, run: uuid.UUID, date: str, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for block in blocks(batches, "payload") for page in block.to_pylist())
-    records = (record for page in pages for record in _page_records(page, run, date, layout))
+    records = (record for page in _with_record_ids(pages, run) for record in _page_records(page, date, layout))
     for first in records:
         name = f"{uuid.uuid4()}.warc.gz"
         with create(f"{staging}/{name}") as stream:
@@ -140,28 +140,44 @@ def _write_files(
         yield pa.record_batch({"staged": [f"{staging}/{name}"], "name": [name]})
 
 
-def _page_records(page: dict, run: uuid.UUID, date: str, layout: Layout) -> Iterator[bytes]:
-    """The page's record, in segments if need be. Ids follow from the page, so a revisit can name its response."""
+def _with_record_ids(pages: Iterable[dict], run: uuid.UUID) -> Iterator[dict]:
+    """Each page with its `record_id` and, if it is a revisit, the id that it `refers_to`.
+
+    The id of a revisited response follows from its payload, so that any task can name it. A task gives it out once,
+    however often that row is repeated. All other ids are random, so repeats do not meet when segments are joined.
+    """
+    given = set()
+    for page in pages:
+        record_id, refers_to = _random_id(), None
+        if page["original_id"] is not None:
+            original = f"<{uuid.uuid5(run, page['content']).urn}>"
+            if page["page_id"] != page["original_id"]:
+                refers_to = original
+            elif page["url_hash"] == page["original_url_hash"] and original not in given:
+                given.add(record_id := original)
+        yield page | {"record_id": record_id, "refers_to": refers_to}
+
+
+def _random_id() -> str:
+    return f"<{uuid.uuid4().urn}>"
 
-    def record_id(page_id: int | None, url_hash: int, segment: int = 1) -> str:
-        return f"<{uuid.uuid5(run, f'{page_id} {url_hash} {page["content"].hex()} {segment}').urn}>"
 
-    own_id = partial(record_id, page["page_id"], page["url_hash"])
+def _page_records(page: dict, date: str, layout: Layout) -> Iterator[bytes]:
+    """The page's record, in segments if need be."""
     payload = page["payload"]
     chunked = len(payload) > layout.chunk_bytes
     target = re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"]) or "about:blank"
     common = {"WARC-Date": date, "WARC-Target-URI": target}
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": own_id(),
+        "WARC-Record-ID": page["record_id"],
         **common,
         PAGE_ID_FIELD: page["page_id"],
         "WARC-Payload-Digest": labelled_digest(payload),
         "Content-Type": "application/http;msgtype=response",
     }
-    if page["original_id"] not in (None, page["page_id"]):
-        original = record_id(page["original_id"], page["original_url_hash"])
-        fields |= {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original}
+    if page["refers_to"]:
+        fields |= {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": page["refers_to"]}
         yield packed_record(fields, http_head(chunked, len(payload)))
         return
 
@@ -169,8 +185,8 @@ def _page_records(page: dict, run: uuid.UUID, date: str, layout: Layout) -> Iter
     starts = range(0, len(block), layout.segment_bytes)
     for number, start in enumerate(starts, 1):
         if number > 1:
-            fields = {"WARC-Type": "continuation", "WARC-Record-ID": own_id(number), **common}
-            fields["WARC-Segment-Origin-ID"] = own_id()
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": _random_id(), **common}
+            fields["WARC-Segment-Origin-ID"] = page["record_id"]
         if len(starts) > 1:
             fields["WARC-Segment-Number"] = number
             fields["WARC-Segment-Total-Length"] = len(block) if number == len(starts) else None
