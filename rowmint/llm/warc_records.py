@@ -10,6 +10,7 @@ from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _MAX_HEAD_BYTES = 1 << 24
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -30,11 +31,14 @@ def labelled_digest(data: bytes) -> str:
 
 
 def fails_digest(data: bytes, declared: str | None) -> bool:
-    """Whether a SHA-1 is declared, in base 32 or in hexadecimal, and is not that of the data."""
-    declared = (declared or "").lower()
-    if not declared.startswith("sha1:") or declared == labelled_digest(data).lower():
+    """Whether a digest of a known algorithm is declared, in base 16, 32 or 64, and is not that of the data."""
+    label, _, value = (declared or "").rstrip("=").partition(":")
+    algorithm = label.lower().replace("-", "")
+    if algorithm not in _ALGORITHMS:
         return False
-    return declared != f"sha1:{hashlib.sha1(data).hexdigest()}"
+    digest = hashlib.new(algorithm, data).digest()
+    spellings = {base64.b16encode: value.upper(), base64.b32encode: value.upper(), base64.b64encode: value}
+    return all(encode(digest).decode().rstrip("=") != spelled for encode, spelled in spellings.items())
 
 
 def read_records(stream: BinaryIO, max_block_bytes: int) -> Iterator[tuple[dict[str, str], bytes | None]]:
