@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 CELLS_PER_TASK = 5_000_000
 MIN_CELLS_PER_TASK = 20_000
 
-# A projection of a few generated columns can exceed HotSpot's limit of 8000 bytes per method, and then runs
-# interpreted, about eight times slower. With that limit set, Spark splits such a stage instead.
-_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A projection of a few generated columns can exceed HotSpot's limit of 8000 bytes per method, and then runs
+    # interpreted, about eight times slower. With that limit set, Spark splits such a stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With ICU, the first `lower` in every JVM spends seconds on case tables for all of Unicode.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 
 def build_session(app_name: str = "rowmint", master: str | None = None, **settings: str) -> SparkSession:
