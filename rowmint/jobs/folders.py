@@ -18,7 +18,7 @@ from rowmint.operators.cells import generate_cells
 from rowmint.plans.files import files_with_specs, outlines_with_specs
 from rowmint.plans.specs import delivered_columns, last_column_named
 from rowmint.sinks.documents import write_named_files
-from rowmint.sinks.stores import Ledger, store, store_with_quarantine
+from rowmint.sinks.stores import Ledger, store, store_cells, store_with_quarantine
 from rowmint.sources.catalog import Catalog
 from rowmint.sources.files import file_cells, file_rows, parse_files
 
@@ -105,7 +105,7 @@ def top_up(files: DataFrame, specs: DataFrame, catalog: Catalog, folder: str, se
     columns = short.selectExpr(
         "file_id", "locale", "row_count + 1 AS first_row", "spec_rows AS last_row", f"inline({delivered_columns()})"
     )
-    return store(generate_cells(columns.drop("options_text", "null_percent"), catalog, "file_id", seed), folder)
+    return store_cells(generate_cells(columns.drop("options_text", "null_percent"), catalog, "file_id", seed), folder)
 
 
 def backfill(files: DataFrame, specs: DataFrame, catalog: Catalog, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -124,4 +124,4 @@ def backfill(files: DataFrame, specs: DataFrame, catalog: Catalog, folder: str,
     columns = narrow.selectExpr("file_id", "locale", "1 AS first_row", "row_count AS last_row", "inline(lacking)")
     new = generate_cells(columns.drop("options_text", "null_percent"), catalog, "file_id", seed)
     widened = new.unionByName(file_cells(narrow, "file_id"), allowMissingColumns=True)
-    return store(widened.selectExpr("* EXCEPT (col_no)", "method_name IS NOT NULL AS added"), folder)
+    return store_cells(widened.selectExpr("* EXCEPT (col_no)", "method_name IS NOT NULL AS added"), folder)

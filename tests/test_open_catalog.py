@@ -5,12 +5,15 @@ import unicodedata
 from collections import Counter
 from ipaddress import ip_address, ip_network
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowmint import ColumnSpec, PackError, TableSpec, extended, generate_table, read_catalog
 from rowmint.jobs.spec_tables import serve_open_specs
 from rowmint.queries.generators import gen_uncatalogued_methods
 from rowmint.queries.specs import gen_open_catalog, validate_specs
+from rowmint.sinks import stores
 from rowmint.sources import catalog as catalogs
 from rowmint.sources.open_catalog import parse_pack, starter_catalog, with_starter_packs
 from tests.helpers import assert_even, assert_same_rows, columns_of, rows_of
@@ -97,6 +100,29 @@ def test_the_open_catalog_accounts_for_every_spec(spark, tables):
     assert all(columns[key] == len(spec.methods_by_name) for key, spec in tables.specs.items() if key not in too_large)
 
 
+def test_stored_cells_take_less_room_than_half_their_text(spark, catalog, tmp_path):
+    body = spec([(name, name) for name in ("sentence", "date", "url", "ipv4")], 50_000)
+    serve_open_specs(stored_specs(spark, [body]), catalog, str(tmp_path))
+    cells = pq.read_table(tmp_path / "cells")
+    assert Counter(cells["row_no"].to_pylist()) == dict.fromkeys(range(1, 50_001), 4)
+    text = "".join(cells["value"].to_pylist()).encode()
+    assert sum(path.stat().st_size for path in (tmp_path / "cells").glob("*.parquet")) < len(text) / 2
+
+
+def test_a_task_sorts_the_cells_of_one_bounded_file(spark, catalog, tmp_path, monkeypatch):
+    monkeypatch.setitem(stores._CELL_OPTIONS, "maxRecordsPerFile", "7000")
+    bodies = [spec([("a", "name"), ("b", "city")], 60_000, locale="de_DE"), spec([("a", "name")], 7, locale="ja_JP")]
+    report = serve_open_specs(stored_specs(spark, bodies), catalog, str(tmp_path))
+    files = [pq.read_metadata(path).num_rows for path in (tmp_path / "cells").glob("*.parquet")]
+    tracker = spark.sparkContext.statusTracker()
+    scan = tracker.getStageInfo(min(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds))
+    assert max(files) == 7000 and scan.numTasks == len(files)
+
+    columns = spark.read.parquet(str(tmp_path / "cells")).groupBy("spec_id", "col_no")
+    expected = rows_of(columns.agg(F.count("value"), F.min("value")))
+    assert_same_rows(report.select("spec_id", "col_no", "rows_made", "least_value"), expected)
+
+
 def test_uncatalogued_methods(spark, stored):
     columns = columns_of(gen_uncatalogued_methods(spark, stored.folder))
     groups = ("[a-z]", "[A-Z]", "[0-9]", "[!@#$%^&*()_+]")
