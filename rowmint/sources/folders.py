@@ -11,10 +11,10 @@ from rowmint import storage
 from rowmint.functions.decoding import xml_decoded
 from rowmint.functions.layouts import XML_FRAME, checked_format, is_one_line, tag_clashes, xml_opening
 from rowmint.functions.sql import literal
-from rowmint.storage import existing, last_bytes, read_bytes
+from rowmint.storage import file_sizes, last_bytes, read_contents
 
 _FILE_PATH = "_metadata.file_path"
-_FILES_AT_ONCE = 16
+_BYTES_AT_ONCE = 2**20
 
 
 def read_folder(
@@ -53,20 +53,29 @@ def fetch_files(wanted: DataFrame, root: str, endings: Sequence[str] = ("",), wi
     """A row per file that is at a wanted row's `path` under `root`, followed by one of `endings`.
 
     It has that row's columns, the `file_name` and the `content`. Tasks ask for each name themselves, so no folder is
-    listed, however many files it holds.
+    listed, however many files it holds. They read a megabyte of files at a time, or one larger file by itself.
     """
     root = storage.qualified(wanted.sparkSession, root)
 
+    def portions(paths: list[str]) -> Iterator[list[tuple[int, str]]]:
+        found, held = [], 0
+        for row, path in enumerate(paths):
+            for uri, size in file_sizes([f"{root}/{path}{ending}" for ending in endings]):
+                if found and with_content and held + size > _BYTES_AT_ONCE:
+                    yield found
+                    found, held = [], 0
+                found.append((row, uri))
+                held += size
+        if found:
+            yield found
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, _FILES_AT_ONCE) for batch in batches for at in range(0, len(batch), _FILES_AT_ONCE))
-        for some in slices:
-            asked = ([f"{root}/{path}{ending}" for ending in endings] for path in some["path"].to_pylist())
-            found = [(row, uri) for row, uris in enumerate(asked) for uri in existing(uris)]
-            if found:
-                names = [uri.rpartition("/")[2] for _, uri in found]
-                contents = [read_bytes(uri) if with_content else b"" for _, uri in found]
-                rows = some.take([row for row, _ in found])
-                yield rows.append_column("file_name", pa.array(names)).append_column("content", pa.array(contents))
+        for batch in batches:
+            for found in portions(batch["path"].to_pylist()):
+                names = pa.array([uri.rpartition("/")[2] for _, uri in found])
+                contents = read_contents([uri for _, uri in found]) if with_content else pa.repeat(b"", len(found))
+                rows = batch.take([row for row, _ in found])
+                yield rows.append_column("file_name", names).append_column("content", contents)
 
     files = wanted.mapInArrow(fetch, f"{wanted.schema.toDDL()}, file_name STRING, content BINARY")
     return files.withColumn("content", files["content"].cast("string"))

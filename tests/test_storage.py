@@ -5,6 +5,7 @@ import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from rowmint import RowmintError, storage
 from rowmint.sinks import stores
 from rowmint.sinks.documents import write_named_files
 from rowmint.sinks.stores import Ledger
+from rowmint.sources.folders import fetch_files
 from tests.helpers import assert_same_rows, snapshot, visible_files
 
 
@@ -75,6 +77,34 @@ def test_a_task_that_dies_between_batches_publishes_no_part_of_its_file(spark, t
     assert visible_files(tmp_path) == []
 
 
+@pytest.fixture
+def task_functions(spark, monkeypatch):
+    """The functions that are handed to `mapInArrow`, so that a test can watch their batches."""
+    frame = type(spark.range(0))
+    functions, map_in_arrow = [], frame.mapInArrow
+
+    def noting(table, function, schema):
+        functions.append(function)
+        return map_in_arrow(table, function, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", noting)
+    return functions
+
+
+def test_files_are_fetched_a_megabyte_at_a_time_and_larger_ones_alone(spark, tmp_path, task_functions):
+    sizes = [3_000_000, 0, 10, 400_000, 400_000, 400_000, 2_000_000, 2_000_000, 5]
+    contents = {letter: letter.encode() * size for letter, size in zip("abcdefghi", sizes)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    wanted = pa.table({"path": ["missing", *contents]})
+    files = fetch_files(spark.createDataFrame(wanted), str(tmp_path))
+    assert_same_rows(files, [(name, name, content.decode()) for name, content in contents.items()])
+
+    (fetch,) = task_functions
+    portions = ["".join(batch["file_name"].to_pylist()) for batch in fetch(wanted.to_batches())]
+    assert portions == ["a", "bcde", "f", "g", "h", "i"]
+
+
 def test_a_ledger_lists_nothing_and_keeps_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "PARTS_PER_MERGE", 3)
     monkeypatch.setattr(stores, "REMEMBERED_LABELS", 2)
