@@ -16,7 +16,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, suppress
-from itertools import groupby
+from itertools import batched, groupby, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +33,7 @@ from rowmint.storage import create, discard, hidden_beside, is_lasting, move_if_
 QUARANTINE = "_quarantine"
 
 _DRAFT = pa.schema({"path": pa.string(), "rows": pa.int64(), "error": pa.string(), "draft": pa.string()})
+_RECEIPTS_AT_ONCE = 1000
 
 # Sending this module along with the tasks means that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,16 +67,19 @@ def write_named_files(pieces: DataFrame, root: str, frame: Frame = NO_FRAME, iso
             raise error
         receipt.update(rows=0, error=str(error))
 
+    def write_draft(path: str, chunks: Iterator[_Chunk]) -> dict:
+        receipt = {"path": path, "draft": hidden_beside(f"{root}/{path}")}
+        try:
+            with create(receipt["draft"]) as stream:
+                receipt["rows"] = _write_file(stream, chunks, *framing)
+        except OSError as error:
+            give_up(receipt, error)
+        return receipt
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        receipts = []
-        for path, chunks in groupby(_chunks(batches), lambda chunk: chunk.path):
-            receipts.append(receipt := {"path": path, "draft": hidden_beside(f"{root}/{path}")})
-            try:
-                with create(receipt["draft"]) as stream:
-                    receipt["rows"] = _write_file(stream, chunks, *framing)
-            except OSError as error:
-                give_up(receipt, error)
-        yield from pa.Table.from_pylist(receipts, _DRAFT).to_batches()
+        files = groupby(_chunks(batches), lambda chunk: chunk.path)
+        for receipts in batched(starmap(write_draft, files), _RECEIPTS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(receipts, _DRAFT)
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for receipts in (batch.to_pylist() for batch in batches):

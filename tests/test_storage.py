@@ -105,6 +105,16 @@ def test_files_are_fetched_a_megabyte_at_a_time_and_larger_ones_alone(spark, tmp
     assert portions == ["a", "bcde", "f", "g", "h", "i"]
 
 
+def test_a_task_hands_on_its_receipts_while_it_writes(spark, tmp_path, task_functions):
+    pieces = spark.range(0, 2500, 1, 1).selectExpr("string(id) AS path", "string(id) AS text", "1 AS rows")
+    assert_same_rows(write_named_files(pieces, f"file:{tmp_path}"), [(str(number), 1) for number in range(2500)])
+    assert [path.read_text() for path in visible_files(tmp_path)] == sorted(map(str, range(2500)))
+
+    write, _ = task_functions
+    first = next(write(pieces.toArrow().to_batches()))
+    assert len(first) == len(list(tmp_path.glob(".*.tmp"))) == 1000
+
+
 def test_a_ledger_lists_nothing_and_keeps_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "PARTS_PER_MERGE", 3)
     monkeypatch.setattr(stores, "REMEMBERED_LABELS", 2)
