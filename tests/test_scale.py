@@ -9,6 +9,7 @@ from rowmint.jobs.requests import RequestDesk
 from rowmint.learning.features import value_examples
 from rowmint.plans.requests import folder_load, plan_requests, spec_orders
 from rowmint.queries import sinks, staged
+from rowmint.queries.specs import generate_spec_tables_with_options
 from rowmint.session import CELLS_PER_TASK, spread, tasks_for_cells
 from rowmint.sinks import tables as table_sinks
 from rowmint.sinks.stores import store
@@ -59,6 +60,13 @@ def test_filters_do_not_repeat_a_parse(spark, data_dir, catalog):
     assert plan_of(file_cells(files, "file_id")).count("from_json") == 1
 
 
+def test_the_code_for_cells_with_options_is_short_enough_for_the_jvm_to_compile(spark, data_dir):
+    with settings(spark, {"spark.sql.codegen.hugeMethodLimit": "65535", "spark.sql.adaptive.enabled": "false"}):
+        plan = generate_spec_tables_with_options(spark, data_dir)._jdf.queryExecution().executedPlan()
+        stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    assert 0 < max(stages.apply(place)._3().maxMethodCodeSize() for place in range(stages.size())) < 8000
+
+
 def test_the_cell_limit_is_pushed_into_the_scan(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "LessThanOrEqual(row_id" in plan_of(staged.limit_cells(spark, data_dir))
